@@ -1 +1,95 @@
-"""Link analysis on Spark."""
+"""Link analysis on Spark: load a graph, rank its vertices, and compare rankings.
+
+The operators most often used are offered here. Jobs that read and write storage are in
+``linkrank.jobs`` and ``linkrank.streaming``, and learned models in ``linkrank.learning``.
+"""
+
+from linkrank.operators.changes import apply_changes
+from linkrank.operators.compare import rank_correlation, rank_errors, rank_position_changes, top_k_overlap
+from linkrank.operators.components import strong_components, weak_components
+from linkrank.operators.graph import (
+    build_graph,
+    dangling_vertices,
+    graph_summary,
+    out_degrees,
+    out_neighbors,
+    transition_matrix,
+    valid_edges,
+    vertex_count,
+    vertices,
+)
+from linkrank.operators.paths import random_walk_paths
+from linkrank.operators.ranking import (
+    dangling_mass,
+    pagerank,
+    pagerank_step,
+    pagerank_until_converged,
+    settled_pagerank,
+    static_pagerank,
+    uniform_ranks,
+)
+from linkrank.operators.reports import top_ranks
+from linkrank.operators.spectral import hubs_and_authorities
+from linkrank.operators.variants import topic_pagerank, weighted_pagerank
+from linkrank.operators.vectors import (
+    l2_distance,
+    l2_norm,
+    linf_distance,
+    linf_norm,
+    vector_add,
+    vector_matrix_product,
+    vector_normalize,
+    vector_scale,
+)
+from linkrank.operators.walks import monte_carlo_errors, monte_carlo_pagerank, random_walk_step
+from linkrank.sources.edge_files import read_edge_list, read_edges_tsv
+from linkrank.sources.labels import read_labeled_edges
+from linkrank.sources.vector_files import read_ranks, write_ranks, write_report
+
+__all__ = [
+    "apply_changes",
+    "build_graph",
+    "dangling_mass",
+    "dangling_vertices",
+    "graph_summary",
+    "hubs_and_authorities",
+    "l2_distance",
+    "l2_norm",
+    "linf_distance",
+    "linf_norm",
+    "monte_carlo_errors",
+    "monte_carlo_pagerank",
+    "out_degrees",
+    "out_neighbors",
+    "pagerank",
+    "pagerank_step",
+    "pagerank_until_converged",
+    "random_walk_paths",
+    "random_walk_step",
+    "rank_correlation",
+    "rank_errors",
+    "rank_position_changes",
+    "read_edge_list",
+    "read_edges_tsv",
+    "read_labeled_edges",
+    "read_ranks",
+    "settled_pagerank",
+    "static_pagerank",
+    "strong_components",
+    "top_k_overlap",
+    "top_ranks",
+    "topic_pagerank",
+    "transition_matrix",
+    "uniform_ranks",
+    "valid_edges",
+    "vector_add",
+    "vector_matrix_product",
+    "vector_normalize",
+    "vector_scale",
+    "vertex_count",
+    "vertices",
+    "weak_components",
+    "weighted_pagerank",
+    "write_ranks",
+    "write_report",
+]

@@ -14,7 +14,7 @@ def uniform(*keys: object) -> str:
 
 def choice(options: str, *keys: object) -> str:
     """SQL for a whole number from 0 to ``options`` - 1 fixed by the key expressions."""
-    return f"pmod(xxhash64({token(*keys)}), {options})"
+    return f"pmod({token(*keys)}, {options})"
 
 
 def token(*keys: object) -> str:

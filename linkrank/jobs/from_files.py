@@ -11,13 +11,24 @@ from linkrank.operators.walks import check_estimator, monte_carlo_pagerank
 from linkrank.parameters import DAMPING, SEED, STEPS, WALKS, check_choice, check_iteration
 from linkrank.plans.workspace import write_table
 from linkrank.sources import files
-from linkrank.sources.edge_files import read_edge_list, read_edges_tsv
-from linkrank.sources.labels import read_labeled_edges
+from linkrank.sources.edge_files import (
+    audit_edge_files,
+    read_edge_list,
+    read_edges_tsv,
+    read_lines,
+    read_numbered_lines,
+)
+from linkrank.sources.labels import LabelDictionary, read_labeled_edges
 from linkrank.sources.vector_files import read_ranks, write_ranks
 
 READERS = {"tsv": read_edges_tsv, "list": read_edge_list}
 
 
+def audit_files(spark: SparkSession, path: str) -> DataFrame:
+    """Tell for each edge file which loader accepts it and what is wrong with its lines."""
+    return audit_edge_files(read_numbered_lines(spark, path))
+
+
 def load_edges(spark: SparkSession, path: str, output: str, syntax: str = "tsv", strict: bool = False) -> DataFrame:
     """Load tab-separated (tsv) or whitespace-separated (list) edge files into the table ``edges``."""
     check_choice("syntax", syntax, READERS)
@@ -32,6 +43,13 @@ def load_labeled_graph(spark: SparkSession, path: str, output: str, strict: bool
     return write_table(graph.edges, f"{output}/edges")
 
 
+def update_dictionary(spark: SparkSession, path: str, store: str) -> DataFrame:
+    """Add the labels of those labelled edge files that are new to a stored label dictionary."""
+    dictionary = LabelDictionary(spark, store)
+    dictionary.add(read_lines(spark, path))
+    return dictionary.read()
+
+
 def power_rank(
     spark: SparkSession,
     path: str,

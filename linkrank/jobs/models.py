@@ -1,11 +1,12 @@
-"""Training jobs. Each writes ``predictions``, the report ``quality`` and, if it has one, a ``model``."""
+"""Training and scoring. Training writes ``predictions``, the report ``quality`` and any ``model``."""
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 
-from linkrank.learning.labels import Learned
-from linkrank.learning.spam import learn_spam
+from linkrank.learning.labels import Learned, latest_judgements, training_labels
+from linkrank.learning.spam import learn_spam, spam_features, spam_scores
 from linkrank.learning.topics import learn_topics
-from linkrank.learning.traffic import learn_traffic
+from linkrank.learning.traffic import learn_traffic, traffic_estimates, traffic_features
 from linkrank.operators.graph import valid_edges
 from linkrank.plans.workspace import write_table
 from linkrank.sources.vector_files import write_report
@@ -26,6 +27,18 @@ def train_traffic(links: DataFrame, visits: DataFrame, output: str) -> DataFrame
     return _store(learn_traffic(valid_edges(links), visits), output)
 
 
+def score_spam(links: DataFrame, reviews: DataFrame, model: str, output: str) -> DataFrame:
+    """Score the pages of a later crawl with a saved spam model."""
+    features = spam_features(valid_edges(links), training_labels(latest_judgements(reviews, "is_spam")))
+    return write_table(spam_scores(PipelineModel.load(model), features), f"{output}/predictions")
+
+
+def score_traffic(links: DataFrame, model: str, output: str) -> DataFrame:
+    """Estimate the traffic of the pages of a later crawl with a saved model."""
+    estimates = traffic_estimates(PipelineModel.load(model), traffic_features(valid_edges(links)))
+    return write_table(estimates, f"{output}/predictions")
+
+
 def _store(learned: Learned, output: str) -> DataFrame:
     if learned.model is not None:
         learned.model.save(f"{output}/model")

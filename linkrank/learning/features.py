@@ -12,7 +12,7 @@ from linkrank.operators.ranking import rank_graph
 from linkrank.parameters import STEPS
 from linkrank.plans.layout import LinkGraph
 from linkrank.plans.workspace import Workspace
-from linkrank.session import local_table
+from linkrank.session import derived_session, local_table
 
 OWN_FEATURES = {
     "log_rank": "ln(value)",
@@ -53,7 +53,10 @@ def fit(
     with Workspace(features.sparkSession) as work:
         labelled = features.join(labels, "id").selectExpr(*columns, "double(label) AS label")
         examples = work.save(labelled, vary="min(label) < max(label)")
-        if examples.metrics["vary"]:
-            return pipeline.fit(examples.frame)
-        neutral = [(*[0.0] * len(columns), float(label)) for label in neutral_labels]
-        return pipeline.fit(examples.frame.union(local_table(work.spark, neutral, examples.frame.schema)))
+        # A model is sent to the executors together with the session it was fitted in, and a session
+        # that has observed metrics cannot be serialised.
+        rows = examples.opened_in(derived_session(work.spark, {})).frame
+        if not examples.metrics["vary"]:
+            neutral = [(*[0.0] * len(columns), float(label)) for label in neutral_labels]
+            rows = rows.union(local_table(rows.sparkSession, neutral, rows.schema))
+        return pipeline.fit(rows)

@@ -52,7 +52,8 @@ def mark_later_added(suggestions: DataFrame, changes: DataFrame) -> DataFrame:
 
 
 def _returned_links(links: DataFrame) -> DataFrame:
-    proposals = links.select(*named(src="dst", dst="src"), *_classes("dst_in_degree", "src_in_degree"))
+    answerable = links.where("dst_out_degree > 0")
+    proposals = answerable.select(*named(src="dst", dst="src"), *_classes("dst_in_degree", "src_in_degree"))
     return _scored(proposals, proposals, links).select(*PAIR, "score")
 
 

@@ -112,7 +112,7 @@ class PowerIteration:
             inflows[f"inflow_{name}"] = f"sum({name} * try_divide({weight}, out_{weight}))"
             columns.append(
                 f"{double(damping)} * coalesce(inflow_{name}, 0D)"
-                f" + {double(restarting)} * {self._restart[name]} AS {name}"
+                f" + {_parameter(restarting)} * {self._restart[name]} AS {name}"
             )
             if keep_previous:
                 columns.append(f"{name} AS previous_{name}")
@@ -124,7 +124,7 @@ class PowerIteration:
         missing = _share(max(restart.total - mass.total, 0), restart.total)
         mass.total += missing * restart.total
         mass.dangling += missing * restart.dangling
-        return f"{surfer.name} + {double(missing)} * {self._restart[surfer.name]} AS {surfer.name}"
+        return f"{surfer.name} + {_parameter(missing)} * {self._restart[surfer.name]} AS {surfer.name}"
 
     def _sums(self, kind: str, columns: dict[str, str] | None = None) -> dict[str, str]:
         sums = {}
@@ -143,3 +143,12 @@ class PowerIteration:
 
 def _share(part: float, whole: float) -> float:
     return part / whole if whole else 0.0
+
+
+def _parameter(value: float) -> str:
+    """SQL for a number that differs from step to step.
+
+    A plain literal is pasted into the generated code, so every step would compile a new class and
+    run it cold. An array is passed by reference, and ids are never null, so this reads its element.
+    """
+    return f"array({double(value)})[int(id IS NULL)]"

@@ -1,6 +1,7 @@
 """What can be reached from where, at any depth."""
 
 from collections.abc import Callable
+from functools import cached_property
 from itertools import count
 
 from pyspark.sql import DataFrame
@@ -36,18 +37,14 @@ def spread_minimum(
     """
     names = [column for column in labels.columns if column != "id"]
     offers = {f"offer_{name}": f"min({name}) + {increment}" for name in names}
-    lowest = {name: f"least({name}, offer_{name})" for name in names}
-    lowered = " OR ".join(f"NOT {value} <=> {name}" for name, value in lowest.items())
-    columns = ["id", *[f"{value} AS {name}" for name, value in lowest.items()]]
     loop = Loop(work)
 
     def run(state: DataFrame, steps: int) -> Stored:
         # Each step is applied to the stored state, so whoever has sent in this job keeps sending.
         current = state
         for step in range(1, steps + 1):
-            changed = lowered if step == steps else f"changed OR {lowered}"
             delivered = links.deliver(current.where("changed"), state, **offers)
-            current = delivered.selectExpr(*columns, f"{changed} AS changed")
+            current = _accept(delivered, names, "false" if step == steps else "changed")
         return loop.advance(current, steps + 1, changed="count_if(changed)")
 
     state = labels.selectExpr("*", f"coalesce({', '.join(names)}) IS NOT NULL AS changed")
@@ -61,18 +58,54 @@ def spread_minimum(
             state = loop.advance(shortcut(state), 2).frame
 
 
+def _accept(offered: DataFrame, names: list[str], already_changed: str) -> DataFrame:
+    """Take each ``offer_<name>`` that is below its label, and flag the vertices that took one."""
+    lowest = {name: f"least({name}, offer_{name})" for name in names}
+    changed = " OR ".join([already_changed, *[f"NOT {value} <=> {name}" for name, value in lowest.items()]])
+    return offered.selectExpr("id", *[f"{value} AS {name}" for name, value in lowest.items()], f"{changed} AS changed")
+
+
 def topic_hop_distance(edges: DataFrame, topic_pages: DataFrame) -> DataFrame:
     """``(topic, id, hops)``: the fewest edges from a topic's start pages to each vertex they reach."""
     with Workspace(edges.sparkSession) as work:
         graph = LinkGraph(work, edges)
         starts = graph.adopt(topic_starts(topic_pages, graph.vertices))
+        chains = _Chains(graph)
         distances = [starts.selectExpr("topic", "id", "0 AS hops").limit(0)]
         for lanes in lane_batches(starts, "topic"):
             sources = graph.vertices.select("id").join(lanes.widen(starts, "0"), "id", "left")
-            distances.append(lanes.narrow(spread_minimum(work, graph.forward, sources, increment=1), "hops"))
+            hops = spread_minimum(work, graph.forward, sources, increment=1, shortcut=chains.skip)
+            distances.append(lanes.narrow(hops, "hops"))
         return work.result(union_all(distances).selectExpr("topic", "id", "int(hops) AS hops"))
 
 
+class _Chains:
+    """Runs of vertices with one in-link each, which a search can cross in a single join."""
+
+    def __init__(self, graph: LinkGraph):
+        self._graph = graph
+
+    def skip(self, distances: DataFrame) -> DataFrame:
+        """Lower the distances on each chain to those of its head plus the way from there."""
+        names = [column for column in distances.columns if column not in ("id", "changed")]
+        reached = lookup(self._heads, distances.withColumnRenamed("id", "head"), ["head"], size=self._graph.size)
+        offers = reached.select("id", *named(**{f"offer_{name}": f"{name} + gap" for name in names}))
+        return _accept(distances.join(offers, "id", "left"), names, "changed")
+
+    @cached_property
+    def _heads(self) -> DataFrame:
+        """``(id, head, gap)``, by pointer doubling. On a bare cycle it ends once gaps exceed its length."""
+        graph, loop = self._graph, Loop(self._graph.work)
+        entries = graph.links.groupBy(*named(id="dst")).agg(*named(head="max(src)", gap="count(*)"))
+        pointers = loop.advance(entries.where("gap = 1"), 1, size="count(*)", longest="max(gap)")
+        size, reach = pointers.metrics["size"], 1
+        while reach == pointers.metrics["longest"] and reach < size:
+            further = lookup(pointers.frame, pointers.frame.toDF("head", "next", "more"), ["head"], "left", size=size)
+            doubled = further.selectExpr("id", "coalesce(next, head) AS head", "gap + coalesce(more, 0) AS gap")
+            pointers, reach = loop.advance(doubled, 2, longest="max(gap)"), 2 * reach
+        return pointers.frame
+
+
 def dangling_peel(edges: DataFrame) -> DataFrame:
     """Remove all dangling vertices again and again; ``removed_in`` is the pass that took a vertex.
 
@@ -90,25 +123,34 @@ def dangling_peel(edges: DataFrame) -> DataFrame:
         next="max(dst)",
         next_gap="max(if(dst IS NULL, 0, gap))",
     )
-    target = "CASE WHEN dst_stays THEN src WHEN dst_links > 1 THEN dst ELSE dst_next END"
-    further = "gap + if(dst_links > 1, 0, dst_next_gap)"
-    height = "greatest(src_height, gap + dst_height)"
     with Workspace(edges.sparkSession) as work:
-        removed, previous = [], None
+        leaves, spent = [], None
         while True:
-            gaps = named(gap=f"least(max(gap), {ENDLESS})")
-            stored = work.save(bounds.groupBy("src", "dst").agg(*gaps), rows="count(*)")
-            if previous:
-                work.discard(previous)
-            previous = stored
+            merged = bounds.groupBy("src", "dst").agg(*named(gap=f"least(max(gap), {ENDLESS})"))
+            stored = work.save(merged, rows="count(*)")
+            if spent:
+                work.discard(spent)
             vertices = work.save(stored.frame.groupBy(*named(id="src")).agg(*summary), leaves="count_if(links = 0)")
-            removed.append(vertices.frame.where("links = 0").selectExpr("id", "int(height) AS removed_in"))
+            leaves.append(vertices.frame.where("links = 0"))
             if not vertices.metrics["leaves"]:
-                return work.result(structure.vertices(edges).join(union_all(removed), "id", "left"))
-            links = lookup_ends(stored.frame.where("dst IS NOT NULL"), vertices.frame, size=stored.metrics["rows"])
-            bounds = links.where("NOT src_stays").selectExpr(
-                "src", f"stack(2, {target}, {further}, NULL, {height}) AS (dst, gap)"
-            )
+                break
+            bounds, spent = _contract(stored, vertices.frame), stored
+        removed = union_all(leaves).groupBy("id").agg(*named(removed_in="int(max(height))"))
+        return work.result(structure.vertices(edges).join(removed, "id", "left"))
+
+
+def _contract(bounds: Stored, vertices: DataFrame) -> DataFrame:
+    """Rewrite each link by what is known of its target.
+
+    A vertex that stays is marked by a link to itself and then dropped, so a target that is no longer
+    there stays too. A leaf is kept for as long as something links to it.
+    """
+    links = lookup_ends(bounds.frame.where("dst IS NOT NULL"), vertices, "left", size=bounds.metrics["rows"])
+    target = "CASE WHEN dst_stays IS NOT FALSE THEN src WHEN dst_links > 1 THEN dst ELSE dst_next END"
+    onward = f"if(dst_links = 0, dst, src), {target}"
+    gap = "CASE dst_links WHEN 0 THEN dst_height WHEN 1 THEN gap + dst_next_gap ELSE gap END"
+    ground = "src, NULL, greatest(src_height, gap + dst_height)"
+    return links.where("NOT src_stays").selectExpr(f"stack(2, {onward}, {gap}, {ground}) AS (src, dst, gap)")
 
 
 def core_edges(edges: DataFrame, peeled: DataFrame) -> DataFrame:

@@ -35,7 +35,7 @@ LOOP_SETTINGS = {
 
 def partitions_for(spark: SparkSession, rows: int) -> int:
     spread = min(spark.sparkContext.defaultParallelism, math.ceil(rows / MIN_TASK_ROWS))
-    return max(1, spread, math.ceil(rows / MAX_TASK_ROWS))
+    return max(2, spread, math.ceil(rows / MAX_TASK_ROWS))
 
 
 class LinkGraph:

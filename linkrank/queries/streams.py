@@ -17,7 +17,7 @@ def _replay(kind: type[StreamJob], archive: Archive, table: str, **options) -> D
     folder = fresh_folder(archive.spark, "stream")
     job = kind(archive.spark, f"{folder}/landing", f"{folder}/job", **options)
     for _ in archive.replay(table, job.landing, DELIVERIES):
-        job.catch_up()
+        job.run()
     return job.read()
 
 
@@ -55,7 +55,7 @@ FROM latest"""
 def stream_host_activity(spark: SparkSession, folder: str) -> DataFrame:
     """The links that each site gained and lost per day."""
     archive = Archive(spark, folder)
-    return _replay(HostActivity, archive, "link_changes", hosts=archive.hosts())
+    return _replay(HostActivity, archive, "link_changes", pages=archive.table("web_nodes"))
 
 
 HOST_ACTIVITY_SQL = f"""

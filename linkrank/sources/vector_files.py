@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from linkrank.functions.lines import tuple_fields, tuple_line
 from linkrank.parameters import check_choice
+from linkrank.session import local_table
+from linkrank.sources import files
 
 FORMATS = ("text", "csv", "parquet")
 # Names that are safe in a folder name everywhere. Any other is written as a tilde and hex digits.
@@ -43,6 +45,9 @@ def write_vectors(vectors: DataFrame, path: str, format: str = "text", single_fi
 
 
 def read_vectors(spark: SparkSession, path: str, format: str = "text") -> DataFrame:
+    """Read back what ``write_vectors`` wrote."""
+    if files.exists(spark, path) and not any("=" in child for child in files.children(spark, path)):
+        return local_table(spark, [], "vector_name string, id long, value double")
     name = "if(startswith(vector_name, '~'), string(unhex(substr(vector_name, 2))), vector_name)"
     rows = _read(spark, "id", "long", path, format, ["vector_name"])
     return rows.selectExpr(f"{name} AS vector_name", "id", "value")

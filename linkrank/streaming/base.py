@@ -10,6 +10,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from linkrank.session import derived_session
 from linkrank.sources.commits import CommitLog
 
+BATCH_BYTES = 64 * 2**30
+
 # Without a watermark, state grows with the graph, so it is kept on disk instead of on the heap.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -22,7 +24,7 @@ STATE_SETTINGS = {
 class StreamJob(ABC):
     """Reads the files that arrive in ``landing``, at most ``batch_bytes`` of them per batch."""
 
-    def __init__(self, spark: SparkSession, landing: str, folder: str, batch_bytes: int = 64 * 2**30):
+    def __init__(self, spark: SparkSession, landing: str, folder: str, batch_bytes: int = BATCH_BYTES):
         self.spark = spark
         self.landing = landing
         self.folder = folder
@@ -44,12 +46,12 @@ class StreamJob(ABC):
             for name, writer in self.writers().items()
         ]
 
-    def catch_up(self) -> Self:
-        """Process every file that has arrived since the last run, then stop."""
-        queries = self.start()
+    def run(self, interval: str | None = None) -> Self:
+        """``start`` the job and wait until it has caught up or one of its queries fails."""
+        queries = self.start(interval)
         try:
-            for query in queries:
-                query.awaitTermination()
+            while not all([query.awaitTermination(1) for query in queries]):
+                pass
         finally:
             for query in queries:
                 query.stop()

@@ -8,11 +8,12 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from linkrank.functions.columns import named, utc_day
 from linkrank.operators.changes import IS_CHANGE, link_states
+from linkrank.operators.hosts import page_hosts
 from linkrank.plans.workspace import Workspace
 from linkrank.sources.archive import CHANGES
 from linkrank.sources.quarantine import rejected
 from linkrank.sources.tables import UpsertTable
-from linkrank.streaming.base import StreamJob, once_per_batch
+from linkrank.streaming.base import BATCH_BYTES, StreamJob, once_per_batch
 
 UNKNOWN_HOST = "(unknown)"
 LATE_MICROS = 3_600_000_000
@@ -46,9 +47,9 @@ class HostActivity(StreamJob):
     ``late`` counts changes received over an hour after they happened. They correct their own day.
     """
 
-    def __init__(self, spark: SparkSession, landing: str, folder: str, hosts: DataFrame, **options):
-        super().__init__(spark, landing, folder, **options)
-        self.hosts = hosts
+    def __init__(self, spark: SparkSession, landing: str, folder: str, pages: DataFrame, batch_bytes: int = BATCH_BYTES):
+        super().__init__(spark, landing, folder, batch_bytes)
+        self.hosts = page_hosts(pages)
         self.table = UpsertTable(spark, f"{folder}/activity", ["day", "host"])
 
     def writers(self) -> dict[str, DataStreamWriter]:
@@ -84,8 +85,8 @@ class BurstDetector(StreamJob):
     row of its own, so the sources of a popular page are spread over all tasks.
     """
 
-    def __init__(self, spark: SparkSession, landing: str, folder: str, min_sources: int = 20, **options):
-        super().__init__(spark, landing, folder, **options)
+    def __init__(self, spark: SparkSession, landing: str, folder: str, min_sources: int = 20, batch_bytes: int = BATCH_BYTES):
+        super().__init__(spark, landing, folder, batch_bytes)
         self.min_sources = min_sources
         self.table = UpsertTable(spark, f"{folder}/alerts", ["window_start", "dst"])
 
