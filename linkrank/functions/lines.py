@@ -5,24 +5,31 @@ from pyspark.sql import functions as F
 
 # An id is an optional sign and ASCII digits. Only ASCII spaces and tabs pad or separate fields, and
 # whatever follows the second field is ignored.
-_ID = r"([+-]?[0-9]++)"
+_ID = r"[+-]?[0-9]++"
 TAB_EDGE = rf"^ *+{_ID} *+\t *+{_ID} *+(?:\t|\z)"
 SPACE_EDGE = rf"^[ \t]*+{_ID}[ \t]++{_ID}(?:[ \t]|\z)"
 BLANK = r"^[ \t]*+\z"
 COMMENT = r"^[ \t]*+#"
 
 
-def edge_ids(pattern: str) -> tuple[Column, Column]:
-    """Source and target id; null if the line does not match or the number exceeds 64 bits."""
-    source, target = (F.regexp_extract("value", pattern, group) for group in (1, 2))
-    return source.try_cast("long"), target.try_cast("long")
+def edge_ids(pattern: str) -> Column:
+    """The columns ``src`` and ``dst``; null if the line does not match or a number exceeds 64 bits."""
+    spaced = r"ltrim(replace(value, '\t', ' '))"
+    first = f"substring_index({spaced}, ' ', 1)"
+    second = f"substring_index(ltrim(substr({spaced}, length({first}) + 1)), ' ', 1)"
+    ids = F.expr(f"struct(try_cast({first} AS long) AS src, try_cast({second} AS long) AS dst)")
+    return _fields_of(F.when(F.col("value").rlike(pattern), ids))
 
 
-def edge_labels() -> tuple[Column, Column]:
-    """The first two tab-separated fields, unchanged; null where missing or empty."""
-    fields = F.split("value", "\t", 3)
-    source, target = (F.nullif(F.get(fields, index), F.lit("")) for index in (0, 1))
-    return source, target
+def edge_labels() -> Column:
+    """The first two fields, unchanged, as ``src_label`` and ``dst_label``; null if missing or empty."""
+    first, second = (rf"nullif(split_part(value, '\t', {number}), '')" for number in (1, 2))
+    return _fields_of(F.expr(f"struct({first} AS src_label, {second} AS dst_label)"))
+
+
+def _fields_of(struct: Column) -> Column:
+    """Unpack a struct by a generator. Filters stay above it, so they do not parse the line again."""
+    return F.inline(F.array(struct))
 
 
 def tuple_line(key: str) -> Column:

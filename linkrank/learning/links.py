@@ -10,7 +10,7 @@ page with d links has to rule out at most d + 1 entries of any such list, itself
 the first d + 1 + count can matter.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkrank.functions.columns import named
@@ -19,7 +19,7 @@ from linkrank.parameters import check_count
 from linkrank.plans.lanes import union_all
 from linkrank.plans.ordering import top_per_group, with_total_before
 from linkrank.plans.skew import lookup, lookup_ends, repeat_rows
-from linkrank.plans.workspace import Workspace
+from linkrank.plans.workspace import Stored, Workspace
 
 PAIR = ["src", "dst"]
 CLASSES = ["first_class", "second_class"]
@@ -32,12 +32,12 @@ def suggest_links(edges: DataFrame, count: int = 5) -> DataFrame:
     check_count("count", count, 1)
     with Workspace(edges.sparkSession) as work:
         pairs = work.save(edges.select(*PAIR).distinct()).frame
-        pages = work.save(degrees(pairs), sources="count_if(out_degree > 0)", size="count(*)")
+        pages = work.save(degrees(pairs), sources="count_if(out_degree > 0)")
         links = work.save(lookup_ends(pairs.where("src <> dst"), pages.frame)).frame
         evidence = [
             _returned_links(links),
-            _second_steps(links, count),
-            _popular_pages(pages.frame, count, **pages.metrics),
+            _second_steps(work, links, count),
+            _popular_pages(work, pages, count),
         ]
         scores = union_all(evidence).where("src <> dst").groupBy(*PAIR).agg(*named(score="max(score)"))
         best = top_per_group(scores.join(pairs, PAIR, "left_anti"), ["src"], [F.desc("score"), "dst"], count)
@@ -57,25 +57,26 @@ def _returned_links(links: DataFrame) -> DataFrame:
     return _scored(proposals, proposals, links).select(*PAIR, "score")
 
 
-def _second_steps(links: DataFrame, count: int) -> DataFrame:
+def _second_steps(work: Workspace, links: DataFrame, count: int) -> DataFrame:
     first = links.selectExpr("src", "dst AS via", f"least(dst_out_degree, src_out_degree + {1 + count}) AS depth")
     second = links.select(*named(via="src"), "dst", *_classes("src_out_degree", "dst_in_degree"))
     # The rates are learned from one second step per page, which makes one example per link.
     drawn = named(step=f"min_by(struct(dst, {', '.join(CLASSES)}), xxhash64(via, dst))")
     examples = lookup(first, second.groupBy("via").agg(*drawn).select("via", "step.*"), ["via"])
     scored = _scored(second, examples.where("src <> dst"), links)
-    lists = with_total_before(scored, "place", [F.desc("score"), "dst"], by=["via"])
+    lists = with_total_before(scored, "place", [F.desc("score"), "dst"], by=["via"], work=work)
     return lookup(repeat_rows(first, "depth", "place"), lists, ["via", "place"]).select(*PAIR, "score")
 
 
-def _popular_pages(pages: DataFrame, count: int, sources: int, size: int) -> DataFrame:
-    scored = pages.selectExpr("id AS dst", f"in_degree / {sources + SMOOTHING} AS score")
-    chart = with_total_before(scored, "place", [F.desc("score"), "dst"])
-    readers = pages.where("out_degree > 0").selectExpr("id AS src", f"least({size}, out_degree + {1 + count}) AS depth")
+def _popular_pages(work: Workspace, pages: Stored, count: int) -> DataFrame:
+    scored = pages.frame.selectExpr("id AS dst", f"in_degree / {pages.metrics['sources'] + SMOOTHING} AS score")
+    chart = with_total_before(scored, "place", [F.desc("score"), "dst"], work=work)
+    depth = f"least({pages.rows}, out_degree + {1 + count}) AS depth"
+    readers = pages.frame.where("out_degree > 0").selectExpr("id AS src", depth)
     return lookup(repeat_rows(readers, "depth", "place"), chart, ["place"]).select(*PAIR, "score")
 
 
-def _classes(first: str, second: str) -> list:
+def _classes(first: str, second: str) -> list[Column]:
     return named(**{name: f"int(log2({degree}))" for name, degree in zip(CLASSES, (first, second))})
 
 

@@ -5,9 +5,8 @@ features (Castillo et al., "Know your Neighbors", 2007). Its own judgement never
 """
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
 
 from linkrank.functions.columns import named
@@ -39,15 +38,14 @@ def spam_features(edges: DataFrame, labels: DataFrame) -> DataFrame:
 
 def spam_scores(model: PipelineModel, features: DataFrame) -> DataFrame:
     """``(id, held_out, score)``: the probability of spam, for the ``spam_features`` of any crawl."""
-    score = vector_to_array("probability")[1].alias("score")
-    return model.transform(features).select("id", *named(held_out=HELD_OUT), score)
+    return model.transform(features).select("id", *named(held_out=HELD_OUT, score="prediction"))
 
 
 def learn_spam(edges: DataFrame, reviews: DataFrame) -> Learned:
     """Fit a logistic regression to the reviewed pages and score every vertex."""
     labels = latest_judgements(reviews, "is_spam")
     features = spam_features(edges, training_labels(labels))
-    regression = LogisticRegression(regParam=REGULARIZATION, tol=1e-4)
+    regression = GeneralizedLinearRegression(family="binomial", regParam=REGULARIZATION, tol=1e-3)
     model = fit(regression, features, training_labels(labels), neutral_labels=(0, 1))
     scores = materialize(spam_scores(model, features))
 

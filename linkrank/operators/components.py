@@ -3,7 +3,7 @@
 Both return ``(id, component, vertices)``: the smallest id in the vertex's component, and its size.
 """
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from linkrank.functions.columns import named
@@ -22,26 +22,23 @@ REGION = ["above", "below"]
 def weak_components(edges: DataFrame, vertices: DataFrame | None = None) -> DataFrame:
     """The pieces of the graph between which no edge runs, in either direction.
 
-    In each pass every vertex merges into whichever of itself and its neighbours hashes lowest. That
-    shrinks any graph, even one long chain, by a constant factor, so the passes are logarithmic in
-    number (Bögeholz et al., "In-database connected component analysis", 2020).
+    Each pass merges vertices with nearby ones that hash low. That shrinks any graph, even one long
+    chain, by a constant factor, so the passes are logarithmic in number (after Bögeholz et al.,
+    "In-database connected component analysis", 2020).
     """
     with Workspace(edges.sparkSession) as work:
         merges: list[Stored] = []
-        links = work.save(_unordered_pairs(edges, "src", "dst"), rows="count(*)")
-        while size := links.metrics["rows"]:
-            ends = links.frame.selectExpr("stack(2, src, dst, dst, src) AS (id, neighbor)")
-            own, other = (f"xxhash64({len(merges)}, {vertex})" for vertex in ("id", "neighbor"))
-            root = named(root=f"if({own} < min({other}), id, min_by(neighbor, {other}))")
-            merges.append(work.save(ends.groupBy("id").agg(*root), rows="count(*)"))
-            merged = _unordered_pairs(lookup_ends(links.frame, merges[-1].frame, size=size), "src_root", "dst_root")
-            spent, links = links, work.save(merged, rows="count(*)")
+        links = work.save(_unordered_pairs(edges, "src", "dst"))
+        while links.rows:
+            merges.append(_choose_roots(work, links.frame, seed=len(merges)))
+            merged = lookup_ends(links.frame, merges[-1].frame, size=links.rows)
+            spent, links = links, work.save(_unordered_pairs(merged, "src_root", "dst_root"))
             work.discard(spent)
 
         # Following the merges from the last back to the first joins the largest table only once.
         labels = links.frame.toDF("id", "label").limit(0)
         for merge in reversed(merges):
-            later = lookup(merge.frame, labels.toDF("root", "label"), ["root"], "left", size=merge.metrics["rows"])
+            later = lookup(merge.frame, labels.toDF("root", "label"), ["root"], "left", size=merge.rows)
             labels = later.selectExpr("id", "coalesce(label, root) AS label")
         return _describe(work, structure.vertices(edges, vertices), labels)
 
@@ -51,6 +48,18 @@ def _unordered_pairs(links: DataFrame, a: str, b: str) -> DataFrame:
     return pairs.distinct()
 
 
+def _choose_roots(work: Workspace, links: DataFrame, seed: int) -> Stored:
+    """``(id, root)``: the lower-hashing of a vertex's lowest neighbour and that one's lowest.
+
+    Looking two steps ahead gives the centre and all leaves of a star the same root at once.
+    """
+    lowest = named(first=f"min_by(dst, xxhash64({seed}, dst))")
+    nearest = work.save(structure.undirected(links).groupBy(*named(id="src")).agg(*lowest))
+    both = lookup(nearest.frame, nearest.frame.toDF("first", "second"), ["first"], size=nearest.rows)
+    root = f"if(xxhash64({seed}, first) < xxhash64({seed}, second), first, second)"
+    return work.save(both.select("id", *named(root=root)))
+
+
 def strong_components(edges: DataFrame) -> DataFrame:
     """The groups of vertices that all reach one another along directed edges.
 
@@ -63,19 +72,12 @@ def strong_components(edges: DataFrame) -> DataFrame:
         found, remaining = [], edges.where("src <> dst")
         while remaining is not None:
             regions = _regions(work, remaining)
-            found.append(_name_closed_regions(regions.where("above = below")))
-
-            ends = lookup_ends(remaining.select("src", "dst"), regions.where("above <> below").select("id", *REGION))
-            inside = ends.where("src_above = dst_above AND src_below = dst_below")
-            links = work.save(
-                inside.selectExpr("src", "dst", "src_above AS above", "src_below AS below").distinct(), rows="count(*)"
-            )
-            small, remaining = _split_by_size(work, links)
-            found.append(_search_regions(small, links.metrics["rows"]))
+            small, remaining = _split_by_size(work, _links_within(work, remaining, regions.frame))
+            found += [_whole_regions(regions), _search_regions(small)]
         return _describe(work, structure.vertices(edges), union_all(found))
 
 
-def _regions(work: Workspace, edges: DataFrame) -> DataFrame:
+def _regions(work: Workspace, edges: DataFrame) -> Stored:
     """``(id, priority, above, below)`` for the vertices with both in-edges and out-edges."""
     with Workspace(work.spark) as scratch:
         graph = LinkGraph(scratch, edges)
@@ -94,33 +96,42 @@ def _regions(work: Workspace, edges: DataFrame) -> DataFrame:
         start = inner.selectExpr("id", f"{priority} AS label")
         above = spread_minimum(scratch, graph.forward, start, shortcut=jump).toDF("id", "above")
         below = spread_minimum(scratch, graph.backward, start, shortcut=jump).toDF("id", "below")
-        return work.save(above.join(below, "id").selectExpr("*", f"{priority} AS priority")).frame
+        return work.save(above.join(below, "id").selectExpr("*", f"{priority} AS priority"))
 
 
-def _name_closed_regions(members: DataFrame) -> DataFrame:
+def _whole_regions(regions: Stored) -> DataFrame:
+    """``(id, label)`` for the regions that are one component."""
+    members = regions.frame.where("above = below")
     roots = members.where("priority = above").selectExpr("above", "id AS label")
-    return lookup(members.select("id", "above"), roots, ["above"]).select("id", "label")
+    return lookup(members.select("id", "above"), roots, ["above"], size=regions.rows).select("id", "label")
+
+
+def _links_within(work: Workspace, edges: DataFrame, regions: DataFrame) -> Stored:
+    """The distinct links that run inside one of the other regions."""
+    ends = lookup_ends(edges.select("src", "dst"), regions.where("above <> below").select("id", *REGION))
+    inside = ends.where("src_above = dst_above AND src_below = dst_below")
+    return work.save(inside.selectExpr("src", "dst", "src_above AS above", "src_below AS below").distinct())
 
 
 def _split_by_size(work: Workspace, links: Stored) -> tuple[DataFrame, DataFrame | None]:
-    """The links of the small regions, and those of the large ones if there are any."""
-    if links.metrics["rows"] > REGION_LINKS:
-        sizes = links.frame.groupBy(*REGION).count()
-        large = work.save(sizes.where(f"count > {REGION_LINKS}").select(*REGION), rows="count(*)")
-        if large.metrics["rows"]:
-            small = lookup(links.frame, large.frame, REGION, "left_anti")
-            return small, lookup(links.frame, large.frame, REGION, "left_semi")
-    return links.frame, None
+    """The links of small regions, hashed by region into bins, and those of large ones if any."""
+    bins = work.spark.sparkContext.defaultParallelism + links.rows // REGION_LINKS
+    binned = links.frame.selectExpr("*", f"pmod(xxhash64(above, below), {bins}) AS bin")
+    if links.rows > REGION_LINKS:
+        large = work.save(links.frame.groupBy(*REGION).count().where(f"count > {REGION_LINKS}"))
+        if large.rows:
+            return lookup(binned, large.frame, REGION, "left_anti"), lookup(binned, large.frame, REGION, "left_semi")
+    return binned, None
 
 
-def _search_regions(links: DataFrame, size: int) -> DataFrame:
-    """``(id, label)`` for small regions, which are hashed into bins of about ``REGION_LINKS`` links."""
+def _search_regions(links: DataFrame) -> DataFrame:
+    """``(id, label)`` for the small regions."""
 
     # Defined here so that it is sent to the executors, which then need no copy of this package.
-    def label_components(frame):
-        """Kosaraju's method: list vertices by finishing time, then flood against the edges."""
+    def label_components(table: pa.Table) -> pa.Table:
+        """Kosaraju's method: list the vertices by finishing time, then flood against the edges."""
         successors, predecessors = {}, {}
-        for src, dst in zip(frame["src"].tolist(), frame["dst"].tolist()):
+        for src, dst in zip(table["src"].to_pylist(), table["dst"].to_pylist()):
             successors.setdefault(src, []).append(dst)
             predecessors.setdefault(dst, []).append(src)
         finished, seen = [], set()
@@ -140,16 +151,14 @@ def _search_regions(links: DataFrame, size: int) -> DataFrame:
                 if (vertex := flood.pop()) not in labels:
                     labels[vertex] = root
                     flood.extend(predecessors.get(vertex, ()))
-        return pd.DataFrame({"id": list(labels), "label": list(labels.values())})
+        return pa.table({"id": list(labels), "label": list(labels.values())})
 
-    bins = named(bin=f"pmod(xxhash64(above, below), {links.sparkSession.sparkContext.defaultParallelism + size // REGION_LINKS})")
-    return links.select("src", "dst", *bins).groupBy("bin").applyInPandas(label_components, "id long, label long")
+    return links.select("bin", "src", "dst").groupBy("bin").applyInArrow(label_components, "id long, label long")
 
 
 def _describe(work: Workspace, vertices: DataFrame, labels: DataFrame) -> DataFrame:
     """Turn labels, each the id of some member, into the result. Unlabelled vertices stand alone."""
-    members = vertices.join(labels, "id", "left").selectExpr("id", "coalesce(label, id) AS label")
-    members = work.save(members, rows="count(*)")
+    members = work.save(vertices.join(labels, "id", "left").selectExpr("id", "coalesce(label, id) AS label"))
     summary = members.frame.groupBy("label").agg(*named(component="min(id)", vertices="count(*)"))
-    described = lookup(members.frame, summary, ["label"], size=members.metrics["rows"])
+    described = lookup(members.frame, summary, ["label"], size=members.rows)
     return work.result(described.select("id", "component", "vertices"))

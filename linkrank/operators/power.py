@@ -59,13 +59,13 @@ class PowerIteration:
         self._loop = Loop(graph.work)
         # A constant restart weight stays a literal; any other travels with the vertex.
         self._restart = {s.name: s.restart if s.restart.isdigit() else f"restart_{s.name}" for s in surfers}
-        fixed = {"id": "id"}
-        fixed.update({f"out_{s.weight}": f"out_{s.weight}" for s in surfers})
-        fixed.update({self._restart[s.name]: s.restart for s in surfers if not s.restart.isdigit()})
-        self._fixed = list(fixed)
-
+        # Columns that already exist must not be aliased, or a checkpoint loses their partitioning.
+        existing = ["id", *sorted({f"out_{s.weight}" for s in surfers})]
+        restarts = {self._restart[s.name]: s.restart for s in surfers if not s.restart.isdigit()}
         starts = {s.name: f"double({s.start or s.restart})" for s in surfers}
-        self.ranks = (graph.vertices if vertices is None else vertices).select(*named(**fixed, **starts))
+        self._fixed = [*existing, *restarts]
+        self.ranks = (graph.vertices if vertices is None else vertices).select(*existing, *named(**restarts, **starts))
+
         sums = {**self._sums("rank"), **self._sums("restart", self._restart)}
         measured = self.ranks.agg(*named(**sums)).collect()[0].asDict()
         self.mass = self._masses("rank", measured)

@@ -70,7 +70,7 @@ def topic_hop_distance(edges: DataFrame, topic_pages: DataFrame) -> DataFrame:
     with Workspace(edges.sparkSession) as work:
         graph = LinkGraph(work, edges)
         starts = graph.adopt(topic_starts(topic_pages, graph.vertices))
-        chains = _Chains(graph)
+        chains = _Chains(graph, starts)
         distances = [starts.selectExpr("topic", "id", "0 AS hops").limit(0)]
         for lanes in lane_batches(starts, "topic"):
             sources = graph.vertices.select("id").join(lanes.widen(starts, "0"), "id", "left")
@@ -80,10 +80,11 @@ def topic_hop_distance(edges: DataFrame, topic_pages: DataFrame) -> DataFrame:
 
 
 class _Chains:
-    """Runs of vertices with one in-link each, which a search can cross in a single join."""
+    """Runs of vertices with one in-link each and no start page, which a search crosses in one join."""
 
-    def __init__(self, graph: LinkGraph):
+    def __init__(self, graph: LinkGraph, starts: DataFrame):
         self._graph = graph
+        self._starts = starts
 
     def skip(self, distances: DataFrame) -> DataFrame:
         """Lower the distances on each chain to those of its head plus the way from there."""
@@ -97,7 +98,8 @@ class _Chains:
         """``(id, head, gap)``, by pointer doubling. On a bare cycle it ends once gaps exceed its length."""
         graph, loop = self._graph, Loop(self._graph.work)
         entries = graph.links.groupBy(*named(id="dst")).agg(*named(head="max(src)", gap="count(*)"))
-        pointers = loop.advance(entries.where("gap = 1"), 1, size="count(*)", longest="max(gap)")
+        inner = entries.where("gap = 1").join(self._starts, "id", "left_anti")
+        pointers = loop.advance(inner, 1, size="count(*)", longest="max(gap)")
         size, reach = pointers.metrics["size"], 1
         while reach == pointers.metrics["longest"] and reach < size:
             further = lookup(pointers.frame, pointers.frame.toDF("head", "next", "more"), ["head"], "left", size=size)
@@ -127,7 +129,7 @@ def dangling_peel(edges: DataFrame) -> DataFrame:
         leaves, spent = [], None
         while True:
             merged = bounds.groupBy("src", "dst").agg(*named(gap=f"least(max(gap), {ENDLESS})"))
-            stored = work.save(merged, rows="count(*)")
+            stored = work.save(merged)
             if spent:
                 work.discard(spent)
             vertices = work.save(stored.frame.groupBy(*named(id="src")).agg(*summary), leaves="count_if(links = 0)")
@@ -145,7 +147,7 @@ def _contract(bounds: Stored, vertices: DataFrame) -> DataFrame:
     A vertex that stays is marked by a link to itself and then dropped, so a target that is no longer
     there stays too. A leaf is kept for as long as something links to it.
     """
-    links = lookup_ends(bounds.frame.where("dst IS NOT NULL"), vertices, "left", size=bounds.metrics["rows"])
+    links = lookup_ends(bounds.frame.where("dst IS NOT NULL"), vertices, "left", size=bounds.rows)
     target = "CASE WHEN dst_stays IS NOT FALSE THEN src WHEN dst_links > 1 THEN dst ELSE dst_next END"
     onward = f"if(dst_links = 0, dst, src), {target}"
     gap = "CASE dst_links WHEN 0 THEN dst_height WHEN 1 THEN gap + dst_next_gap ELSE gap END"

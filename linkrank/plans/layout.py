@@ -58,19 +58,18 @@ class LinkGraph:
         weights = weights or {"weight": "count(*)"}
         links = work.save(
             edges.groupBy("src", "dst").agg(*named(**weights)),
-            rows="count(*)",
             broken="count_if(src IS NULL OR dst IS NULL)",
             heaviest=f"coalesce(max(abs({next(iter(weights))})), 0)",
         )
         tables = [links]
         if listed is not None:
-            tables.append(work.save(listed.select("id"), rows="count(*)", broken="count_if(id IS NULL)"))
+            tables.append(work.save(listed.select("id"), broken="count_if(id IS NULL)"))
         if any(table.metrics["broken"] for table in tables):
             raise ValueError("vertex ids must not be null; see linkrank.valid_edges")
 
-        self.link_count: int = links.metrics["rows"]
+        self.link_count: int = links.rows
         self.heaviest_link: float = links.metrics["heaviest"]
-        self.partitions = partitions_for(work.spark, sum(table.metrics["rows"] for table in tables))
+        self.partitions = partitions_for(work.spark, sum(table.rows for table in tables))
         self.session = derived_session(
             work.spark, {**LOOP_SETTINGS, "spark.sql.shuffle.partitions": str(self.partitions)}
         )

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.window import WindowSpec
 
-from linkrank.plans.workspace import materialize
+from linkrank.plans.workspace import Workspace, materialize
 
 Order = Sequence[Column | str]
 
@@ -18,18 +18,17 @@ def sum_before(amount: str, window: WindowSpec) -> Column:
 
 
 def with_total_before(
-    rows: DataFrame, name: str, order: Order, amount: str = "1", by: Sequence[str] = ()
+    rows: DataFrame, name: str, order: Order, amount: str = "1", by: Sequence[str] = (), work: Workspace | None = None
 ) -> DataFrame:
     """Add the total ``amount`` of the group's earlier rows: by default, a position from 0.
 
     ``order`` must not tie within a group. Rows are cut into ranges that are summed side by side,
-    and only one subtotal per range is accumulated in sequence. The ranges are written first, since
-    their bounds come from a sample and both uses must see the same ones.
+    and only one subtotal per range is accumulated in sequence. The ranges are written first, to
+    ``work`` if it is given, since their bounds come from a sample and both uses must see the same.
     """
     keys = [*by, "_range"]
-    ranged = materialize(
-        rows.repartitionByRange(*by, *order).withColumn("_range", F.spark_partition_id())
-    )
+    ranged = rows.repartitionByRange(*by, *order).withColumn("_range", F.spark_partition_id())
+    ranged = work.save(ranged).frame if work else materialize(ranged)
     offset = sum_before("_subtotal", Window.partitionBy(*by).orderBy("_range"))
     offsets = (
         ranged.groupBy(*keys)

@@ -50,9 +50,11 @@ def scatter(rows: DataFrame, keys: Sequence[str], hot: DataFrame) -> DataFrame:
     """Give each row one of its key's shards.
 
     Hashing in the input partition splits up even identical rows. Unlike a random salt it gives
-    the same shard when a lost task is run again and meets its rows in another order.
+    the same shard when a lost task is run again and meets its rows in another order. Doubles are
+    left out, as a recomputed sum may differ in its last digit.
     """
-    shard = F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), F.col(SHARDS))
+    exact = [name for name, kind in rows.dtypes if kind in ("bigint", "int", "string")]
+    shard = F.pmod(F.xxhash64(F.spark_partition_id(), *exact), F.col(SHARDS))
     return with_shard_count(rows, keys, hot).withColumn(SHARD, shard).drop(SHARDS)
 
 

@@ -61,6 +61,11 @@ class Stored:
     path: str
     metrics: dict[str, Any]
 
+    @property
+    def rows(self) -> int:
+        """The number of rows, which is measured for every saved table."""
+        return self.metrics["rows"]
+
     def opened_in(self, session: SparkSession) -> Stored:
         """The same Parquet table, read under another session's settings."""
         return replace(self, frame=session.read.schema(self.frame.schema).parquet(self.path))
@@ -97,7 +102,7 @@ class Workspace:
     def save(self, frame: DataFrame, /, **metrics: str) -> Stored:
         """Write as Parquet, whose size the planner knows, and open it in the caller's session."""
         path = self.folder()
-        frame, measured = observe(frame, metrics)
+        frame, measured = observe(frame, {"rows": "count(*)", **metrics})
         table = write_table(frame, path, self.spark)
         return Stored(table, path, measured())
 

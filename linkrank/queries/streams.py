@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from linkrank.operators.graph import distinct_links
+from linkrank.plans.layout import partitions_for
 from linkrank.plans.workspace import fresh_folder
 from linkrank.queries import sql
 from linkrank.sources.archive import Archive
@@ -15,7 +16,8 @@ DELIVERIES = 2
 
 def _replay(kind: type[StreamJob], archive: Archive, table: str, **options) -> DataFrame:
     folder = fresh_folder(archive.spark, "stream")
-    job = kind(archive.spark, f"{folder}/landing", f"{folder}/job", **options)
+    partitions = partitions_for(archive.spark, archive.table(table).count())
+    job = kind(archive.spark, f"{folder}/landing", f"{folder}/job", partitions=partitions, **options)
     for _ in archive.replay(table, job.landing, DELIVERIES):
         job.run()
     return job.read()

@@ -4,7 +4,7 @@ Each reader is strict unless it is given a ``quarantine`` path: then bad lines a
 the name of their file, and the load goes on.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkrank.functions import lines as syntax
@@ -47,10 +47,9 @@ def parse_edge_list(lines: DataFrame) -> DataFrame:
     return _parse(lines, syntax.SPACE_EDGE, F.when(skipped, SKIPPED).otherwise(BAD))
 
 
-def _parse(lines: DataFrame, pattern: str, otherwise) -> DataFrame:
-    src, dst = syntax.edge_ids(pattern)
+def _parse(lines: DataFrame, pattern: str, otherwise: Column) -> DataFrame:
     status = F.when(F.expr("src IS NOT NULL AND dst IS NOT NULL"), EDGE).otherwise(otherwise)
-    return lines.withColumns({"src": src, "dst": dst}).withColumn("status", status)
+    return lines.select("*", syntax.edge_ids(pattern)).withColumn("status", status)
 
 
 def accepted_lines(parsed: DataFrame, quarantine: str | None) -> DataFrame:

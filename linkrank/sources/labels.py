@@ -26,9 +26,8 @@ class LabelCollisionError(RuntimeError):
 
 def parse_labeled(lines: DataFrame) -> DataFrame:
     """Add ``src_label``, ``dst_label`` and ``status``. A line without two non-empty fields is bad."""
-    src, dst = syntax.edge_labels()
     status = F.expr(f"if(src_label IS NULL OR dst_label IS NULL, '{BAD}', '{EDGE}')")
-    return lines.withColumns({"src_label": src, "dst_label": dst}).withColumn("status", status)
+    return lines.select("*", syntax.edge_labels()).withColumn("status", status)
 
 
 def read_labeled_edges(spark: SparkSession, path: str, quarantine: str | None = None) -> Graph:
@@ -88,8 +87,8 @@ class LabelDictionary:
         parsed = parse_labeled(lines)
         with Workspace(lines.sparkSession) as work:
             names = lines.selectExpr("true AS is_file", "file_name AS name").distinct()
-            new_files = work.save(names, rows="count(*)")
-            if number and not new_files.metrics["rows"]:
+            new_files = work.save(names)
+            if number and not new_files.rows:
                 return
             bad = parsed.where(f"status = '{BAD}'").groupBy("file_name", "value").agg(*named(lines="count(*)"))
             self.quarantine.upsert(self.quarantine.log.next_number(), bad)
@@ -102,7 +101,7 @@ class LabelDictionary:
         both = seen.unionByName(stored.join(seen, "label", "left_semi"), allowMissingColumns=True)
         totals = named(id="max(id)", first_file="min(first_file)", last_file="max(last_file)", mentions="sum(mentions)")
         merged = work.save(both.groupBy("label").agg(*totals)).frame
-        new = with_total_before(merged.where("id IS NULL").drop("id"), "id", ["label"])
+        new = with_total_before(merged.where("id IS NULL").drop("id"), "id", ["label"], work=work)
         entries = merged.where("id IS NOT NULL").unionByName(new.withColumn("id", F.col("id") + stored.count()))
         return entries.withColumnRenamed("label", "name").withColumn("is_file", F.lit(False))
 

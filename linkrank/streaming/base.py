@@ -2,6 +2,7 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable
+from dataclasses import KW_ONLY, dataclass
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,8 +11,6 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from linkrank.session import derived_session
 from linkrank.sources.commits import CommitLog
 
-BATCH_BYTES = 64 * 2**30
-
 # Without a watermark, state grows with the graph, so it is kept on disk instead of on the heap.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -21,14 +20,20 @@ STATE_SETTINGS = {
 }
 
 
+@dataclass
 class StreamJob(ABC):
-    """Reads the files that arrive in ``landing``, at most ``batch_bytes`` of them per batch."""
+    """Reads the files that arrive in ``landing``, at most ``batch_bytes`` of them per batch.
+
+    Spark fixes the number of state ``partitions`` at the first start, so it should suit the size that
+    the state will grow to. It defaults to the session's shuffle partitions.
+    """
 
-    def __init__(self, spark: SparkSession, landing: str, folder: str, batch_bytes: int = BATCH_BYTES):
-        self.spark = spark
-        self.landing = landing
-        self.folder = folder
-        self.batch_bytes = batch_bytes
+    spark: SparkSession
+    landing: str
+    folder: str
+    _: KW_ONLY
+    batch_bytes: int = 64 * 2**30
+    partitions: int | None = None
 
     @abstractmethod
     def read(self) -> DataFrame:
@@ -59,7 +64,10 @@ class StreamJob(ABC):
 
     def source(self, schema: str, format: str = "parquet") -> DataFrame:
         chosen = self.spark.conf.getAll
-        session = derived_session(self.spark, {key: chosen.get(key, value) for key, value in STATE_SETTINGS.items()})
+        settings = {key: chosen.get(key, value) for key, value in STATE_SETTINGS.items()}
+        if self.partitions:
+            settings["spark.sql.shuffle.partitions"] = str(self.partitions)
+        session = derived_session(self.spark, settings)
         return session.readStream.load(self.landing, format, schema, maxBytesPerTrigger=self.batch_bytes)
 
 

@@ -1,8 +1,9 @@
 """Jobs over the link change feed, which arrives late, twice and out of order."""
 
+from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -13,7 +14,7 @@ from linkrank.plans.workspace import Workspace
 from linkrank.sources.archive import CHANGES
 from linkrank.sources.quarantine import rejected
 from linkrank.sources.tables import UpsertTable
-from linkrank.streaming.base import BATCH_BYTES, StreamJob, once_per_batch
+from linkrank.streaming.base import StreamJob, once_per_batch
 
 UNKNOWN_HOST = "(unknown)"
 LATE_MICROS = 3_600_000_000
@@ -41,16 +42,18 @@ class LinkStateTracker(StreamJob):
         return self.spark.read.schema(CHANGES).parquet(f"{self.folder}/quarantine")
 
 
+@dataclass
 class HostActivity(StreamJob):
     """Keeps ``(day, host, adds, removes, late)``: the links each site gains and loses per UTC day.
 
     ``late`` counts changes received over an hour after they happened. They correct their own day.
     """
 
-    def __init__(self, spark: SparkSession, landing: str, folder: str, pages: DataFrame, batch_bytes: int = BATCH_BYTES):
-        super().__init__(spark, landing, folder, batch_bytes)
-        self.hosts = page_hosts(pages)
-        self.table = UpsertTable(spark, f"{folder}/activity", ["day", "host"])
+    pages: DataFrame
+
+    @cached_property
+    def table(self) -> UpsertTable:
+        return UpsertTable(self.spark, f"{self.folder}/activity", ["day", "host"])
 
     def writers(self) -> dict[str, DataStreamWriter]:
         changes = self.source(CHANGES).where(IS_CHANGE).dropDuplicates(["change_id"])
@@ -68,16 +71,17 @@ class HostActivity(StreamJob):
         }
         sums = named(**{name: f"sum({name})" for name in counts})
         keys = self.table.keys
-        pages = changes.groupBy(utc_day("changed_at").alias("day"), F.expr("dst AS id")).agg(*named(**counts))
+        targets = changes.groupBy(utc_day("changed_at").alias("day"), F.expr("dst AS id")).agg(*named(**counts))
         with Workspace(self.spark) as work:
-            hosted = work.save(pages).frame.join(self.hosts, "id", "left").fillna({"host": UNKNOWN_HOST})
-            totals = hosted.groupBy(*keys).agg(*sums)
+            hosted = work.save(targets).frame.join(page_hosts(self.pages), "id", "left")
+            totals = hosted.fillna({"host": UNKNOWN_HOST}).groupBy(*keys).agg(*sums)
             if self.table.log.latest():
                 stored = self.table.read().join(totals, keys, "left_semi")
                 totals = totals.unionByName(stored).groupBy(*keys).agg(*sums)
             self.table.upsert(number, totals)
 
 
+@dataclass
 class BurstDetector(StreamJob):
     """Keeps one alert ``(window_start, dst, sources)`` per hour in which many pages link to one.
 
@@ -85,10 +89,11 @@ class BurstDetector(StreamJob):
     row of its own, so the sources of a popular page are spread over all tasks.
     """
 
-    def __init__(self, spark: SparkSession, landing: str, folder: str, min_sources: int = 20, batch_bytes: int = BATCH_BYTES):
-        super().__init__(spark, landing, folder, batch_bytes)
-        self.min_sources = min_sources
-        self.table = UpsertTable(spark, f"{folder}/alerts", ["window_start", "dst"])
+    min_sources: int = 20
+
+    @cached_property
+    def table(self) -> UpsertTable:
+        return UpsertTable(self.spark, f"{self.folder}/alerts", ["window_start", "dst"])
 
     def writers(self) -> dict[str, DataStreamWriter]:
         window_start = F.window("changed_at", "1 hour", "15 minutes").start.alias("window_start")

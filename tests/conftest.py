@@ -6,11 +6,11 @@ import pytest
 from linkrank.session import start_session
 from tests.support import shrink_limits
 
-# The tests run thousands of tiny jobs, so start-up costs matter more than peak speed.
+# The tests run thousands of tiny jobs, so the cost of starting a task matters most.
 SETTINGS = {
     "spark.master": "local[*]",
     "spark.driver.memory": "3g",
-    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+    "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
     "spark.buffer.pageSize": "1m",
     "spark.default.parallelism": "4",
     "spark.sql.shuffle.partitions": "3",

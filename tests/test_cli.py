@@ -29,4 +29,4 @@ def test_tables_dates_streams_and_queries_as_arguments(spark, data_dir, tmp_path
     assert main(["stream-degrees", links, str(tmp_path / "b")]) == 0
     assert main(["query", "graph_summary", str(data_dir / "sf0.001"), "--output", str(tmp_path / "c")]) == 0
     shown = capsys.readouterr().out
-    assert "1.425" in shown and "first_seen" in shown and "mutual_pairs" in shown
+    assert "2024-01-01|  2|1.42" in shown and "first_seen" in shown and "mutual_pairs" in shown
