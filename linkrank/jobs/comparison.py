@@ -1,4 +1,4 @@
-"""Jobs that rank one graph in two ways and report how far the results lie apart."""
+"""Jobs that rank one graph in several ways and report how far the results lie apart."""
 
 import time
 
@@ -10,14 +10,14 @@ from linkrank.operators.compare import NOISE, estimate_errors, rank_errors
 from linkrank.operators.graph import valid_edges
 from linkrank.operators.power import Surfer
 from linkrank.operators.ranking import rank_graph
-from linkrank.operators.walks import Walkers, check_estimator, even_starts, visit_shares
-from linkrank.parameters import DAMPING, SEED, STEPS, check_iteration
+from linkrank.operators.vectors import vector_scale
+from linkrank.operators.walks import walk_graph
+from linkrank.parameters import DAMPING, SEED, STEPS, check_iteration, check_walks
 from linkrank.plans.layout import LinkGraph
-from linkrank.plans.slots import WalkGraph
 from linkrank.plans.workspace import Workspace, write_table
 from linkrank.session import local_table
-from linkrank.sources import files
 from linkrank.sources.edge_files import read_edge_list
+from linkrank.sources.files import require_absent
 from linkrank.sources.vector_files import read_report, write_report
 
 
@@ -28,43 +28,60 @@ def compare_methods(
     label: str = "unknown",
     steps: int = STEPS,
     damping: float = DAMPING,
+    walks: int | None = None,
     strict: bool = False,
 ) -> DataFrame:
     """Rank edge lists by both PageRank variants and write the reports ``errors`` and ``times``.
 
     They go to ``output_root/label``, so runs on different clusters can be kept side by side. Returns
-    the errors, in which "Matrix" is power iteration and "Graph" the static variant.
+    the errors, in which "Matrix" is power iteration and "Graph" the static variant. With ``walks``,
+    that many random walks per vertex are compared too, as "MC".
     """
-    check_iteration(steps, damping)
+    _check_methods(steps, damping, walks)
     if label in ("", ".", "..") or "/" in label:
         raise ValueError(f"label must be a plain folder name, got {label!r}")
     output = f"{output_root}/{label}"
     edges = read_edge_list(spark, path, open_output(spark, output, strict, "errors", "times"))
-    errors, times = measure_methods(edges, steps, damping)
+    errors, times = measure_methods(edges, steps, damping, walks)
     write_report(times, f"{output}/times")
     write_report(errors, f"{output}/errors")
     return read_report(spark, f"{output}/errors")
 
 
-def measure_methods(edges: DataFrame, steps: int = STEPS, damping: float = DAMPING) -> tuple[DataFrame, DataFrame]:
-    """The ``rank_errors`` between both variants, and the seconds that each took.
+def measure_methods(
+    edges: DataFrame, steps: int = STEPS, damping: float = DAMPING, walks: int | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """The errors between the methods, all on the scale that sums to N, and the seconds each took.
 
-    The graph is laid out once beforehand, and both clocks run from there to the written ranks.
+    The graph is laid out once beforehand, and every clock runs from there to the written ranks.
     """
-    check_iteration(steps, damping)
-    methods = {"Power Iteration": Surfer(damping=damping), "Built-in": Surfer(damping=damping, leaks=True)}
-    ranks, times = [], []
+    _check_methods(steps, damping, walks)
+    times = []
     with Workspace(edges.sparkSession) as work:
         graph = LinkGraph(work, edges)
         graph.forward.load()
-        for name, surfer in methods.items():
+
+        def timed(name: str, method, *arguments) -> DataFrame:
             started = time.perf_counter()
-            ranks.append(rank_graph(graph, surfer, steps))
+            ranks = method(graph, *arguments)
             times.append((name, time.perf_counter() - started))
-        errors = work.result(rank_errors(*ranks).withColumn("value", zero_below("value", NOISE)))
+            return ranks
+
+        power = timed("Power Iteration", rank_graph, Surfer(damping=damping), steps)
+        errors = rank_errors(power, timed("Built-in", rank_graph, Surfer(damping=damping, leaks=True), steps))
+        if walks:
+            estimate = vector_scale(timed("Monte Carlo", walk_graph, walks, damping, SEED), graph.size)
+            errors = errors.union(estimate_errors(power, estimate).select("metric", "value"))
+        errors = work.result(errors.withColumn("value", zero_below("value", NOISE)).coalesce(1))
     return errors, local_table(edges.sparkSession, times, errors.schema)
 
 
+def _check_methods(steps: int, damping: float, walks: int | None) -> None:
+    check_iteration(steps, damping)
+    if walks is not None:
+        check_walks(walks, damping)
+
+
 def compare_rankings(
     old: DataFrame, new: DataFrame, output: str, old_name: str = "Old", new_name: str = "New"
 ) -> DataFrame:
@@ -77,16 +94,13 @@ def monte_carlo_error(
     links: DataFrame, output: str, walks: int = 50, seed: int = SEED, steps: int = 50, damping: float = DAMPING
 ) -> DataFrame:
     """Write the tables ``power_ranks`` and ``walk_ranks``, both summing to 1, and their ``errors``."""
-    check_iteration(steps, damping)
-    check_estimator(walks, damping, "every", None)
+    _check_methods(steps, damping, walks)
     spark = links.sparkSession
-    files.require_absent(spark, *[f"{output}/{name}" for name in ("power_ranks", "walk_ranks", "errors")])
+    require_absent(spark, output, "power_ranks", "walk_ranks", "errors")
     with Workspace(spark) as work:
         graph = LinkGraph(work, valid_edges(links))
         baseline = write_table(rank_graph(graph, Surfer(damping=damping), steps, "one"), f"{output}/power_ranks", spark)
-        paths = WalkGraph(graph, damping)
-        arrivals = Walkers(paths, seed).run(even_starts(paths, walks))
-        estimate = write_table(visit_shares(arrivals, walks), f"{output}/walk_ranks")
+        estimate = write_table(walk_graph(graph, walks, damping, seed), f"{output}/walk_ranks", spark)
     errors = estimate_errors(baseline, estimate)
     write_report(errors, f"{output}/errors")
     return errors

@@ -13,12 +13,14 @@ from linkrank.parameters import DAMPING, SEED, STEPS
 from linkrank.plans.workspace import write_table
 from linkrank.sources.commits import CommitLog
 from linkrank.sources.edge_files import write_edges_tsv
+from linkrank.sources.files import require_absent
 from linkrank.sources.quarantine import rejected, set_aside
 from linkrank.sources.tables import PartitionedTable
 
 
 def store_graph(links: DataFrame, output: str, pages: DataFrame | None = None) -> DataFrame:
     """Write the tables ``vertices`` and ``edges``, and rows with a null end to ``quarantine``."""
+    require_absent(links.sparkSession, output, "quarantine", "edges", "vertices")
     set_aside(rejected(links, graph.IS_EDGE), f"{output}/quarantine")
     built = graph.build_graph(graph.valid_edges(links), pages)
     write_table(built.edges, f"{output}/edges")
@@ -32,6 +34,7 @@ def store_transitions(links: DataFrame, output: str) -> DataFrame:
 
 def store_dense_graph(links: DataFrame, output: str) -> DataFrame:
     """Renumber the vertices from 0; write the table ``mapping`` and ``edges`` as tab-separated text."""
+    require_absent(links.sparkSession, output, "mapping", "edges")
     edges = graph.valid_edges(links)
     mapping = write_table(graph.dense_ids(edges), f"{output}/mapping")
     write_edges_tsv(graph.renumber_edges(edges, mapping), f"{output}/edges")
@@ -40,6 +43,7 @@ def store_dense_graph(links: DataFrame, output: str) -> DataFrame:
 
 def store_core(links: DataFrame, output: str) -> DataFrame:
     """Peel off dangling vertices until no rank can leak, and write the ``edges`` that are left."""
+    require_absent(links.sparkSession, output, "edges")
     edges = graph.valid_edges(links)
     peeled = dangling_peel(edges)
     write_table(core_edges(edges, peeled), f"{output}/edges")
@@ -50,6 +54,7 @@ def store_host_ranks(
     links: DataFrame, pages: DataFrame, output: str, steps: int = STEPS, damping: float = DAMPING
 ) -> DataFrame:
     """Write the graph of sites as the table ``host_links``, and its PageRank as ``ranks``."""
+    require_absent(links.sparkSession, output, "host_links", "ranks")
     sites = write_table(hosts.host_graph(graph.valid_edges(links), hosts.page_hosts(pages)), f"{output}/host_links")
     return write_table(hosts.host_pagerank(sites, steps, damping), f"{output}/ranks")
 
@@ -58,6 +63,7 @@ def sweep_damping(
     links: DataFrame, output: str, percents: Sequence[int] = (50, 70, 85, 95), baseline: int = 85, steps: int = STEPS
 ) -> DataFrame:
     """Write ``ranks`` with a column per damping factor, and return how far each is from the baseline."""
+    require_absent(links.sparkSession, output, "ranks")
     percents = sorted({*percents, baseline})
     ranks = write_table(variants.ranks_by_damping(graph.valid_edges(links), percents, steps), f"{output}/ranks")
     return variants.damping_effects(ranks, percents, baseline)
@@ -85,10 +91,12 @@ def track_growth(links: DataFrame, output: str, delivery: int = 0) -> DataFrame:
 
 def store_paths(links: DataFrame, output: str, damping: float = DAMPING, seed: int = SEED) -> DataFrame:
     """Write one complete random walk from every vertex as the table ``paths``."""
+    require_absent(links.sparkSession, output, "paths")
     paths = random_walk_paths(graph.valid_edges(links), damping=damping, seed=seed)
     return write_table(paths.selectExpr("id", "path", "size(path) - 1 AS hops"), f"{output}/paths")
 
 
 def store_embeddings(links: DataFrame, output: str, dimensions: int = 32, seed: int = SEED) -> DataFrame:
     """Write a unit vector per vertex, for finding related pages, as the table ``embeddings``."""
+    require_absent(links.sparkSession, output, "embeddings")
     return write_table(walk_embeddings(graph.valid_edges(links), dimensions, seed=seed), f"{output}/embeddings")

@@ -7,8 +7,8 @@ go to ``output/quarantine``; with ``strict`` the first of them fails the job ins
 from pyspark.sql import DataFrame, SparkSession
 
 from linkrank.operators.ranking import pagerank, static_pagerank
-from linkrank.operators.walks import check_estimator, monte_carlo_pagerank
-from linkrank.parameters import DAMPING, SEED, STEPS, WALKS, check_choice, check_iteration
+from linkrank.operators.walks import START_RULES, monte_carlo_pagerank
+from linkrank.parameters import DAMPING, SEED, STEPS, WALKS, check_choice, check_iteration, check_walks
 from linkrank.plans.workspace import write_table
 from linkrank.sources import files
 from linkrank.sources.edge_files import (
@@ -93,7 +93,8 @@ def monte_carlo_rank(
     single_file: bool = False,
 ) -> DataFrame:
     """Rank edge lists by random walks; write ``ranks`` as (id,value) lines and the table ``visits``."""
-    check_estimator(walks, damping, start_rule, max_hops)
+    check_walks(walks, damping, max_hops)
+    check_choice("start_rule", start_rule, START_RULES)
     edges = read_edge_list(spark, path, open_output(spark, output, strict, "ranks", "visits"))
     visits = monte_carlo_pagerank(
         edges, walks=walks, damping=damping, seed=seed, start_rule=start_rule, max_hops=max_hops
@@ -114,7 +115,7 @@ def labeled_rank(
 
 def open_output(spark: SparkSession, output: str, strict: bool, *results: str) -> str | None:
     """Make sure that no earlier run wrote these results, and tell where bad lines go."""
-    files.require_absent(spark, *[f"{output}/{name}" for name in (*results, "quarantine")])
+    files.require_absent(spark, output, *results, "quarantine")
     return None if strict else f"{output}/quarantine"
 
 

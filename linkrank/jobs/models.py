@@ -1,5 +1,7 @@
 """Training and scoring. Training writes ``predictions``, the report ``quality`` and any ``model``."""
 
+from collections.abc import Callable
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 
@@ -9,22 +11,23 @@ from linkrank.learning.topics import learn_topics
 from linkrank.learning.traffic import learn_traffic, traffic_estimates, traffic_features
 from linkrank.operators.graph import valid_edges
 from linkrank.plans.workspace import write_table
+from linkrank.sources.files import require_absent
 from linkrank.sources.vector_files import write_report
 
 
 def train_spam(links: DataFrame, reviews: DataFrame, output: str) -> DataFrame:
     """Learn to recognise link spam from reviewed pages, and score every page."""
-    return _store(learn_spam(valid_edges(links), reviews), output)
+    return _train(learn_spam, links, reviews, output)
 
 
 def train_topics(links: DataFrame, reviews: DataFrame, output: str) -> DataFrame:
     """Infer every page's topic from the reviewed pages and the links."""
-    return _store(learn_topics(valid_edges(links), reviews), output)
+    return _train(learn_topics, links, reviews, output)
 
 
 def train_traffic(links: DataFrame, visits: DataFrame, output: str) -> DataFrame:
     """Learn how ranks and degrees relate to measured visits, and estimate every page's traffic."""
-    return _store(learn_traffic(valid_edges(links), visits), output)
+    return _train(learn_traffic, links, visits, output)
 
 
 def score_spam(links: DataFrame, reviews: DataFrame, model: str, output: str) -> DataFrame:
@@ -39,7 +42,9 @@ def score_traffic(links: DataFrame, model: str, output: str) -> DataFrame:
     return write_table(estimates, f"{output}/predictions")
 
 
-def _store(learned: Learned, output: str) -> DataFrame:
+def _train(learn: Callable[..., Learned], links: DataFrame, labels: DataFrame, output: str) -> DataFrame:
+    require_absent(links.sparkSession, output, "model", "quality", "predictions")
+    learned = learn(valid_edges(links), labels)
     if learned.model is not None:
         learned.model.save(f"{output}/model")
     write_report(learned.quality, f"{output}/quality")

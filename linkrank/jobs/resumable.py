@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame
 
 from linkrank.operators.graph import valid_edges
 from linkrank.operators.power import PowerIteration, Surfer
-from linkrank.operators.walks import Walkers, check_estimator, even_starts, visit_shares
-from linkrank.parameters import DAMPING, SEED, WALKS, check_count, check_iteration
+from linkrank.operators.walkers import Walkers
+from linkrank.operators.walks import even_starts, visit_shares
+from linkrank.parameters import DAMPING, SEED, WALKS, check_count, check_iteration, check_walks
 from linkrank.plans.layout import LinkGraph
-from linkrank.plans.slots import WalkGraph
+from linkrank.plans.slots import WalkLayout
 from linkrank.plans.workspace import Workspace
 from linkrank.sources.commits import CommitLog
 from linkrank.sources.tables import SnapshotTable, claim_folder
@@ -59,14 +60,14 @@ def resumable_walks(
     Every start counts as a visit. With ``stop_after`` the run pauses at the first save on or after
     that hop, and returns None.
     """
-    check_estimator(walks, damping, "every", None)
+    check_walks(walks, damping)
     spark = links.sparkSession
     with Workspace(spark) as work:
         graph = LinkGraph(work, valid_edges(links), vertices)
         claim_folder(spark, state, job="walks", graph=graph.fingerprint, walks=walks, damping=damping, seed=seed)
-        paths = WalkGraph(graph, damping)
-        walkers = Walkers(paths, seed, log=CommitLog(spark, f"{state}/progress"))
-        arrivals = walkers.run(even_starts(paths, walks), pause_after=stop_after)
+        layout = WalkLayout(graph, damping)
+        walkers = Walkers(layout, seed, log=CommitLog(spark, f"{state}/progress"))
+        arrivals = walkers.run(even_starts(layout, walks), pause_after=stop_after)
         return _publish(work, state, visit_shares(arrivals, walks), walks=walks) if walkers.finished else None
 
 

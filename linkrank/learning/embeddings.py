@@ -23,7 +23,7 @@ def walk_embeddings(edges: DataFrame, dimensions: int = 32, steps: int = 3, seed
     axes = [f"x{axis}" for axis in range(dimensions)]
     with Workspace(edges.sparkSession) as work:
         graph = LinkGraph(work, undirected(edges))
-        random = {axis: f"{draws.uniform(f'{seed}L', 'id', number)} - 0.5D" for number, axis in enumerate(axes)}
+        random = {axis: f"{draws.uniform(seed, 'id', number)} - 0.5D" for number, axis in enumerate(axes)}
         points = _unit_length(graph.vertices.select("id", *named(**random)), axes)
         loop = Loop(work)
         for _ in range(steps):

@@ -1,4 +1,4 @@
-"""Labels as ``(id, label)`` rows, and the pages whose labels are kept back to judge a model by."""
+"""Labels as ``(id, label)`` rows, and the pages whose labels are kept back to test a model on."""
 
 from typing import NamedTuple
 

@@ -149,6 +149,6 @@ def _parameter(value: float) -> str:
     """SQL for a number that differs from step to step.
 
     A plain literal is pasted into the generated code, so every step would compile a new class and
-    run it cold. An array is passed by reference, and ids are never null, so this reads its element.
+    run it cold. An array is handed over as an object, and as no id is null this reads its element.
     """
     return f"array({double(value)})[int(id IS NULL)]"

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkrank.functions.columns import is_finite, l2, linf, named
-from linkrank.plans.lanes import Lanes, lane_batches, union_all
+from linkrank.plans.lanes import Lanes, aggregate_rows, lane_batches, union_all
 from linkrank.plans.skew import lookup
 
 # Two batches of this many vectors need 98 aggregates, which Spark still compiles into one loop.
@@ -106,13 +106,8 @@ def vector_distances(vectors: DataFrame, name: str) -> DataFrame:
 
 
 def _lane_distances(vectors: DataFrame, lanes: Lanes, pairs: list[tuple[str, str]]) -> DataFrame:
-    rows = [
-        F.struct(
-            F.lit(lanes.values[a]).alias("name_a"),
-            F.lit(lanes.values[b]).alias("name_b"),
-            *named(l2_distance=l2(f"{a} - {b}"), linf_distance=linf(f"{a} - {b}")),
-        )
+    rows = {
+        (lanes.values[a], lanes.values[b]): {"l2_distance": l2(f"{a} - {b}"), "linf_distance": linf(f"{a} - {b}")}
         for a, b in pairs
-    ]
-    table = lanes.widen(vectors, "value").fillna(0.0, lanes.names)
-    return table.agg(F.array(*rows).alias("pairs")).selectExpr("inline(pairs)")
+    }
+    return aggregate_rows(lanes.widen(vectors, "value").fillna(0.0, lanes.names), ["name_a", "name_b"], rows)

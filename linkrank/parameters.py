@@ -1,5 +1,7 @@
 """Default parameters, and the checks that reject bad ones before any work starts."""
 
+from collections.abc import Collection
+
 DAMPING = 0.85
 STEPS = 10
 WALKS = 10
@@ -21,7 +23,7 @@ def check_positive(name: str, value: float) -> None:
         raise ValueError(f"{name} must be positive, got {value}")
 
 
-def check_choice(name: str, value: str, choices) -> None:
+def check_choice(name: str, value: str, choices: Collection[str]) -> None:
     if value not in choices:
         raise ValueError(f"{name} must be one of {', '.join(choices)}, got {value!r}")
 
@@ -29,3 +31,12 @@ def check_choice(name: str, value: str, choices) -> None:
 def check_iteration(steps: int, damping: float) -> None:
     check_count("steps", steps, 0)
     check_damping(damping)
+
+
+def check_walks(walks: int, damping: float, max_hops: int | None = None) -> None:
+    check_count("walks", walks, 1)
+    check_damping(damping)
+    if max_hops is not None:
+        check_count("max_hops", max_hops, 0)
+    elif damping == 1:
+        raise ValueError("with damping 1 a walk on a cycle never ends, so max_hops must be given")

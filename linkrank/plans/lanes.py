@@ -4,7 +4,7 @@ Ranking eight topics as eight columns joins and shuffles every link once instead
 The number of topics, weeks or vectors is up to the data, so they are taken in bounded batches.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from typing import Any
@@ -12,6 +12,8 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from linkrank.functions.columns import named
+
 MAX_LANES = 24
 
 
@@ -57,5 +59,17 @@ def lane_batches(rows: DataFrame, key: str, width: int | None = None) -> Iterato
         remaining = distinct.where(F.col(key) > values[-1])
 
 
+def aggregate_rows(
+    table: DataFrame, keys: Sequence[str], rows: Mapping[tuple, Mapping[str, str]], none_if_empty: bool = False
+) -> DataFrame:
+    """Several result rows from one pass: each maps its values of ``keys`` to named SQL aggregates."""
+    structs = [
+        F.struct(*[F.lit(value).alias(key) for key, value in zip(keys, values)], *named(**aggregates))
+        for values, aggregates in rows.items()
+    ]
+    measured = table.agg(F.array(*structs).alias("rows"), *named(size="count(*)"))
+    return (measured.where("size > 0") if none_if_empty else measured).selectExpr("inline(rows)")
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)

@@ -132,7 +132,7 @@ class Adjacency:
         links = graph.links.withColumnsRenamed({sender: "id", receiver: "receiver"})
         if hubs is not None:
             links = skew.scatter(links, ["id"], hubs)
-        self._links = graph.work.cache(links.repartition(graph.partitions, *self._keys))
+        self._links = graph.work.cache(links.repartition(graph.partitions, *self._keys).sortWithinPartitions("id"))
 
     def load(self) -> None:
         """Fill the cache now instead of during the first step."""

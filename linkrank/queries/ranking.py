@@ -114,8 +114,8 @@ FIFTY_STEP_RANKS_SQL = f"{_GRAPH}, {sql.ranks(steps=50)} SELECT id, value FROM r
 
 def rank_refresh_job(spark: SparkSession, folder: str) -> DataFrame:
     """The inserts, updates and deletes that the change feed causes in the stored rank table."""
-    archive = Archive(spark, folder)
-    return refresh.refresh_ranks(archive.table("web_links"), archive.table("link_changes"), fresh_folder(spark, "ranks"))
+    archive, store = Archive(spark, folder), fresh_folder(spark, "ranks")
+    return refresh.refresh_ranks(archive.table("web_links"), archive.table("link_changes"), store)
 
 
 RANK_MERGE_SQL = f"""
@@ -180,8 +180,8 @@ FROM ranks JOIN trust USING (id)"""
 
 def host_pagerank(spark: SparkSession, folder: str) -> DataFrame:
     """The ranks of the sites, in the stored graph of links between sites."""
-    archive = Archive(spark, folder)
-    return exports.store_host_ranks(archive.table("web_links"), archive.table("web_nodes"), fresh_folder(spark, "hosts"))
+    archive, store = Archive(spark, folder), fresh_folder(spark, "hosts")
+    return exports.store_host_ranks(archive.table("web_links"), archive.table("web_nodes"), store)
 
 
 HOST_PAGERANK_SQL = f"""

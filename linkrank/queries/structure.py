@@ -119,13 +119,14 @@ def compact_vertex_ids(spark: SparkSession, folder: str) -> DataFrame:
     return exports.store_dense_graph(Archive(spark, folder).table("web_links"), fresh_folder(spark, "dense"))
 
 
-DENSE_IDS_SQL = f"WITH {sql.EDGES}, {sql.VERTICES} SELECT id, row_number() OVER (ORDER BY id) - 1 AS dense_id FROM vertices"
+DENSE_IDS_SQL = f"""
+WITH {sql.EDGES}, {sql.VERTICES} SELECT id, row_number() OVER (ORDER BY id) - 1 AS dense_id FROM vertices"""
 
 
 def apply_link_changes(spark: SparkSession, folder: str) -> DataFrame:
     """The link table after the change feed has been merged into it."""
-    archive = Archive(spark, folder)
-    return refresh.merge_link_changes(archive.table("web_links"), archive.table("link_changes"), fresh_folder(spark, "links"))
+    archive, store = Archive(spark, folder), fresh_folder(spark, "links")
+    return refresh.merge_link_changes(archive.table("web_links"), archive.table("link_changes"), store)
 
 
 MERGED_LINKS_SQL = f"WITH {sql.EDGES}, {sql.CHANGED_EDGES} SELECT * FROM changed_edges"

@@ -15,9 +15,9 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
-def require_absent(spark: SparkSession, *paths: str) -> None:
-    """Fail now, not after hours of work, if output would land on that of an earlier run."""
-    for path in paths:
+def require_absent(spark: SparkSession, folder: str, *names: str) -> None:
+    """Fail now, not after hours of work, if these outputs, or without names the folder, exist."""
+    for path in [f"{folder}/{name}" for name in names] or [folder]:
         if exists(spark, path):
             raise FileExistsError(f"{path} already exists and will not be overwritten")
 

@@ -1,4 +1,4 @@
-"""The learned models, judged on pages and links that they have not seen."""
+"""The learned models, tested on pages and links that they have not seen."""
 
 import random
 from collections import defaultdict

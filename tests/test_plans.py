@@ -12,7 +12,7 @@ from linkrank.operators.power import PowerIteration, Surfer
 from linkrank.plans import skew
 from linkrank.plans.layout import LinkGraph, partitions_for
 from linkrank.plans.ordering import top_per_group, with_total_before
-from linkrank.plans.slots import WalkGraph
+from linkrank.plans.slots import WalkLayout
 from linkrank.plans.workspace import Workspace, shared_folder
 from linkrank.queries.catalog import QUERIES
 from linkrank.session import derived_session
@@ -52,7 +52,7 @@ def test_a_step_shuffles_only_its_messages(spark):
 
 def test_a_hop_shuffles_only_its_walkers(spark):
     with Workspace(spark) as work:
-        graph = WalkGraph(LinkGraph(work, edge_table(spark, IRREGULAR)), 0.85)
+        graph = WalkLayout(LinkGraph(work, edge_table(spark, IRREGULAR)), 0.85)
         walks = graph.exits.selectExpr("degree", "first_slot", "array(id) AS path", "id AS walker", "9 AS patience")
         used = operators(graph.extend(walks, hops=3, size=4))
     assert used.count("ShuffleExchangeExec") == used.count("InMemoryTableScanExec") == 3
@@ -65,7 +65,7 @@ def test_the_links_of_a_hub_are_spread_over_the_partitions(spark, small_limits):
         graph = LinkGraph(work, edges)
         assert graph.partitions == 4
         assert largest_share(graph.forward._links) < 0.45
-        assert largest_share(WalkGraph(graph, 0.85)._slots) < 0.3
+        assert largest_share(WalkLayout(graph, 0.85)._slots) < 0.3
 
 
 def test_even_identical_rows_of_a_hot_key_are_joined_in_many_tasks(spark):

@@ -90,7 +90,11 @@ def test_step_falls_back_on_the_uniform_vector(spark):
 
 @pytest.mark.parametrize(
     "edges, options, steps, converged",
-    [(ONE_DANGLING, {}, 9, True), (IRREGULAR, {"tolerance": 1e-6}, 13, True), (NO_DANGLING, {"max_steps": 3}, 3, False)],
+    [
+        (ONE_DANGLING, {}, 9, True),
+        (IRREGULAR, {"tolerance": 1e-6}, 13, True),
+        (NO_DANGLING, {"max_steps": 3}, 3, False),
+    ],
 )
 def test_convergence_stops_at_the_first_calm_step(spark, edges, options, steps, converged):
     ranks = linkrank.pagerank_until_converged(edge_table(spark, edges), **options)
