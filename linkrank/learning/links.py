@@ -1,30 +1,27 @@
 """Suggesting the links that a crawl most likely lacks.
 
-Three kinds of evidence speak for a link from u to w: w links back to u, u links to a page that links
-to w, or w is simply popular. How often each kind goes along with an actual link is learned from the
-graph, by size class of the degrees involved, and a pair scores as its strongest evidence.
-
-The best targets under that score are found exactly without listing all two-step paths. The evidence
-for a second step does not depend on who took the first, so each page's links are ordered once. A
-page with d links has to rule out at most d + 1 entries of any such list, itself included, so only
-the first d + 1 + count can matter.
+A page finds new targets in lists: among the pages that link to it, and among the targets of each
+page it links to. The model learns from the graph how often a pick from either kind of list is a link,
+beyond what the target's popularity explains. A pair scores that rate divided by the length of the
+list, for the best list that holds it. Popular pages break ties, and fill up with the score 0.
+
+The best targets are found exactly without listing all two-step paths. A page with d links has to
+rule out at most d + 1 entries of any list, itself included, so no entry after the first
+d + 1 + count can be among its best.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkrank.functions.columns import named
+from linkrank.functions import draws
+from linkrank.functions.columns import double, named
 from linkrank.operators.graph import degrees
 from linkrank.parameters import check_count
-from linkrank.plans.lanes import union_all
 from linkrank.plans.ordering import top_per_group, with_total_before
 from linkrank.plans.skew import lookup, lookup_ends, repeat_rows
 from linkrank.plans.workspace import Stored, Workspace
 
 PAIR = ["src", "dst"]
-CLASSES = ["first_class", "second_class"]
-# Imaginary failures added to every class, so that a rare one does not get a high rate by chance.
-SMOOTHING = 20
 
 
 def suggest_links(edges: DataFrame, count: int = 5) -> DataFrame:
@@ -33,15 +30,19 @@ def suggest_links(edges: DataFrame, count: int = 5) -> DataFrame:
     with Workspace(edges.sparkSession) as work:
         pairs = work.save(edges.select(*PAIR).distinct()).frame
         pages = work.save(degrees(pairs), sources="count_if(out_degree > 0)")
-        links = work.save(lookup_ends(pairs.where("src <> dst"), pages.frame)).frame
-        evidence = [
-            _returned_links(links),
-            _second_steps(work, links, count),
-            _popular_pages(work, pages, count),
-        ]
-        scores = union_all(evidence).where("src <> dst").groupBy(*PAIR).agg(*named(score="max(score)"))
-        best = top_per_group(scores.join(pairs, PAIR, "left_anti"), ["src"], [F.desc("score"), "dst"], count)
-        return work.result(best.select("src", "position", "dst", "score"))
+        links = work.save(lookup_ends(pairs, pages.frame)).frame
+        entries = links.selectExpr("src AS via", "dst", "dst_in_degree AS popularity")
+        lists = work.save(_number_by_popularity(work, entries, by=["via"])).frame
+        onward = links.where("src <> dst AND dst_out_degree > 0")
+
+        rates = _learn_rates(onward, lists, pairs, pages.metrics["sources"])
+        returned = _linking_pages(onward).selectExpr("*", f"{double(rates['returned'])} / length AS score")
+        depth = f"least(length, own_links + {1 + count})"
+        second = lookup(repeat_rows(_first_steps(onward), depth, "place"), lists, ["via", "place"])
+        second = second.selectExpr("*", f"{double(rates['second'])} / length AS score")
+        best = work.save(_best(returned, second, pairs, count)).frame
+        filled = _best(best, _popular_pages(work, pages, best, count), pairs, count)
+        return work.result(filled.select("src", "position", "dst", "score"))
 
 
 def mark_later_added(suggestions: DataFrame, changes: DataFrame) -> DataFrame:
@@ -51,42 +52,46 @@ def mark_later_added(suggestions: DataFrame, changes: DataFrame) -> DataFrame:
     return marked.select(*suggestions.columns, "later_added")
 
 
-def _returned_links(links: DataFrame) -> DataFrame:
-    answerable = links.where("dst_out_degree > 0")
-    proposals = answerable.select(*named(src="dst", dst="src"), *_classes("dst_in_degree", "src_in_degree"))
-    return _scored(proposals, proposals, links).select(*PAIR, "score")
+def _linking_pages(links: DataFrame) -> DataFrame:
+    """Each page, as ``src``, with every page that links to it and the ``length`` of that list."""
+    return links.select(*named(src="dst", dst="src", popularity="src_in_degree", length="dst_in_degree"))
+
 
+def _first_steps(links: DataFrame) -> DataFrame:
+    """Each page with every page it links to, as ``via``, and the ``length`` of that one's list."""
+    return links.select("src", *named(via="dst", own_links="src_out_degree", length="dst_out_degree"))
 
-def _second_steps(work: Workspace, links: DataFrame, count: int) -> DataFrame:
-    first = links.selectExpr("src", "dst AS via", f"least(dst_out_degree, src_out_degree + {1 + count}) AS depth")
-    second = links.select(*named(via="src"), "dst", *_classes("src_out_degree", "dst_in_degree"))
-    # The rates are learned from one second step per page, which makes one example per link.
-    drawn = named(step=f"min_by(struct(dst, {', '.join(CLASSES)}), xxhash64(via, dst))")
-    examples = lookup(first, second.groupBy("via").agg(*drawn).select("via", "step.*"), ["via"])
-    scored = _scored(second, examples.where("src <> dst"), links)
-    lists = with_total_before(scored, "place", [F.desc("score"), "dst"], by=["via"], work=work)
-    return lookup(repeat_rows(first, "depth", "place"), lists, ["via", "place"]).select(*PAIR, "score")
 
+def _learn_rates(links: DataFrame, lists: DataFrame, pairs: DataFrame, sources: int) -> dict[str, float]:
+    """One example of either kind per link, weighted so that every page has the same say."""
+    returned = _linking_pages(links).selectExpr("'returned' AS kind", *PAIR, "popularity", "1 / length AS weight")
+    picks = _first_steps(links).selectExpr("*", f"{draws.choice('length', 'src', 'via')} AS place")
+    second = lookup(picks, lists, ["via", "place"]).where("src <> dst")
+    examples = returned.union(second.selectExpr("'second'", *PAIR, "popularity", "1 / own_links"))
+    merged = examples.groupBy(*PAIR, "kind", "popularity").agg(*named(weight="sum(weight)"))
+    outcomes = merged.join(pairs.selectExpr("*", "1 AS linked"), PAIR, "left")
+    excess = f"sum(weight * (coalesce(linked, 0) - popularity / {sources})) / sum(weight)"
+    learned = outcomes.groupBy("kind").agg(*named(rate=f"greatest(float({excess}), 0)")).collect()
+    return {"returned": 0.0, "second": 0.0} | dict(learned)
 
-def _popular_pages(work: Workspace, pages: Stored, count: int) -> DataFrame:
-    scored = pages.frame.selectExpr("id AS dst", f"in_degree / {pages.metrics['sources'] + SMOOTHING} AS score")
-    chart = with_total_before(scored, "place", [F.desc("score"), "dst"], work=work)
-    depth = f"least({pages.rows}, out_degree + {1 + count}) AS depth"
-    readers = pages.frame.where("out_degree > 0").selectExpr("id AS src", depth)
-    return lookup(repeat_rows(readers, "depth", "place"), chart, ["place"]).select(*PAIR, "score")
 
+def _popular_pages(work: Workspace, pages: Stored, best: DataFrame, count: int) -> DataFrame:
+    """The head of the list of all pages, for those that lack ``count`` targets with a positive score."""
+    chart = _number_by_popularity(work, pages.frame.selectExpr("id AS dst", "in_degree AS popularity"), by=[])
+    sources = pages.frame.where("out_degree > 0").selectExpr("id AS src", "out_degree")
+    short = sources.join(best.where(f"position = {count} AND score > 0"), "src", "left_anti")
+    places = repeat_rows(short, f"least({pages.rows}, out_degree + {1 + count})", "place")
+    return lookup(places, chart, ["place"]).selectExpr("*", "0D AS score")
 
-def _classes(first: str, second: str) -> list[Column]:
-    return named(**{name: f"int(log2({degree}))" for name, degree in zip(CLASSES, (first, second))})
 
+def _number_by_popularity(work: Workspace, entries: DataFrame, by: list[str]) -> DataFrame:
+    return with_total_before(entries, "place", [F.desc("popularity"), "dst"], by=by, work=work)
 
-def _scored(proposals: DataFrame, examples: DataFrame, links: DataFrame) -> DataFrame:
-    """Score proposals by the share of their class's examples that are links.
 
-    A degree has one of 64 classes, so the table of rates has at most 4096 rows to broadcast.
-    """
-    tried = examples.groupBy(*PAIR, *CLASSES).count()
-    outcomes = tried.join(links.selectExpr(*PAIR, "true AS linked"), PAIR, "left")
-    rate = named(score=f"sum(if(linked, count, 0)) / (sum(count) + {SMOOTHING})")
-    rates = outcomes.groupBy(*CLASSES).agg(*rate)
-    return proposals.join(F.broadcast(rates), CLASSES, "left").fillna({"score": 0.0}).drop(*CLASSES)
+def _best(first: DataFrame, second: DataFrame, existing: DataFrame, count: int) -> DataFrame:
+    """Each page's best candidates from two sets of them, leaving out itself and its existing links."""
+    columns = [*PAIR, "popularity", "score"]
+    candidates = first.select(*columns).union(second.select(*columns)).where("src <> dst")
+    scores = candidates.groupBy(*PAIR).agg(*named(popularity="max(popularity)", score="max(score)"))
+    order = [F.desc("score"), F.desc("popularity"), "dst"]
+    return top_per_group(scores.join(existing, PAIR, "left_anti"), ["src"], order, count)

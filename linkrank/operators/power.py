@@ -51,16 +51,22 @@ class Mass:
 
 
 class PowerIteration:
-    """Advances any number of surfers together, sharing each pass over a graph's links."""
+    """Advances any number of surfers together, sharing each pass over a graph's links.
 
-    def __init__(self, graph: LinkGraph, surfers: Sequence[Surfer], vertices: DataFrame | None = None):
+    ``vertices`` is the graph's vertex table with any columns that the surfers need. Those named in
+    ``carry`` stay beside the ``ranks``.
+    """
+
+    def __init__(
+        self, graph: LinkGraph, surfers: Sequence[Surfer], vertices: DataFrame | None = None, carry: Sequence[str] = ()
+    ):
         self._graph = graph
         self._surfers = surfers
         self._loop = Loop(graph.work)
         # A constant restart weight stays a literal; any other travels with the vertex.
         self._restart = {s.name: s.restart if s.restart.isdigit() else f"restart_{s.name}" for s in surfers}
         # Columns that already exist must not be aliased, or a checkpoint loses their partitioning.
-        existing = ["id", *sorted({f"out_{s.weight}" for s in surfers})]
+        existing = ["id", *sorted({f"out_{s.weight}" for s in surfers}), *carry]
         restarts = {self._restart[s.name]: s.restart for s in surfers if not s.restart.isdigit()}
         starts = {s.name: f"double({s.start or s.restart})" for s in surfers}
         self._fixed = [*existing, *restarts]
@@ -78,9 +84,11 @@ class PowerIteration:
             self._run(min(stride, steps - done), {})
         return self
 
-    def step(self, **metrics: str) -> dict[str, Any]:
-        """Take one step and measure SQL aggregates over the ranks and their ``previous_`` values."""
-        measured = self._run(1, metrics)
+    def measure(self, steps: int = 1, /, **metrics: str) -> dict[str, Any]:
+        """Advance, and return SQL aggregates over the new ranks and their ``previous_`` values."""
+        if steps > 1 and not all(s.leaks for s in self._surfers):
+            raise ValueError("only leaking surfers can be measured across several steps")
+        measured = self._run(steps, metrics)
         return {name: measured[name] for name in metrics}
 
     def scaled_to(self, total: float, name: str = "value") -> str:
@@ -93,9 +101,9 @@ class PowerIteration:
         Only the first knows its dangling rank. A second lets that rank leak, and the shortfall in
         the stored total then tells how much to hand back, which halves the jobs and the writes.
         """
-        ranks = self._update(self.ranks, refill=True, keep_previous=bool(metrics))
-        for _ in range(steps - 1):
-            ranks = self._update(ranks, refill=False, keep_previous=False)
+        ranks = self.ranks
+        for step in range(1, steps + 1):
+            ranks = self._update(ranks, refill=step == 1, keep_previous=step == steps and bool(metrics))
         stored = self._loop.advance(ranks, steps + 1, **self._sums("rank"), **metrics)
         self.mass = self._masses("rank", stored.metrics)
         columns = [self._hand_back(s) if steps > 1 and not s.leaks else s.name for s in self._surfers]

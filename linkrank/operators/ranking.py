@@ -5,7 +5,7 @@ no edge touches them. ``scale`` is ``"n"`` for ranks that sum to the number of v
 is average, or ``"one"`` for probabilities.
 """
 
-import math
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
@@ -14,13 +14,13 @@ from linkrank.operators import graph as structure
 from linkrank.operators.power import PowerIteration, Surfer
 from linkrank.operators.vectors import vector_normalize
 from linkrank.parameters import DAMPING, STEPS, check_choice, check_iteration, check_positive
-from linkrank.plans.layout import CHAINED_STEPS, LinkGraph
+from linkrank.plans.layout import LinkGraph
 from linkrank.plans.workspace import Workspace
 
 SCALES = ("n", "one")
 SETTLED_ERROR = 0.01
-# Below this a relative error cannot be told apart from floating-point noise.
-FINEST_ERROR = 1e-11
+# Steps between two checks whether the ranks have settled.
+SETTLE_STEPS = 5
 
 
 def uniform_ranks(edges: DataFrame, vertices: DataFrame | None = None) -> DataFrame:
@@ -28,7 +28,7 @@ def uniform_ranks(edges: DataFrame, vertices: DataFrame | None = None) -> DataFr
     return vector_normalize(structure.vertices(edges, vertices).selectExpr("id", "1D AS value"))
 
 
-def dangling_mass(edges: DataFrame, vector: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+def dangling_mass(edges: DataFrame, vector: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """How many entries of a vector lie on vertices without out-edges, and their sum."""
     dangling = structure.dangling_vertices(edges).selectExpr("id", "true AS dangling")
     totals = named(dangling_entries="count(dangling)", mass="coalesce(sum(if(dangling, value, 0D)), 0D)")
@@ -111,7 +111,7 @@ def pagerank_until_converged(
         run = PowerIteration(graph, [Surfer(damping=damping)])
         steps, converged = 0, False
         while steps < max_steps and not converged:
-            converged = run.step(change=linf("value - previous_value"))["change"] < tolerance
+            converged = run.measure(change=linf("value - previous_value"))["change"] < tolerance
             steps += 1
         outcome = named(iterations=f"int({steps})", converged=str(converged))
         return work.result(_on_scale(run, graph, scale).select("*", *outcome))
@@ -137,21 +137,26 @@ def settle(graph: LinkGraph, start: DataFrame | None, error: float, damping: flo
     """``settled_pagerank`` on a graph that is already laid out; valid while its workspace is open.
 
     The limit is the same whether dangling rank is spread or leaks, and leaking steps can be chained.
-    Suppose a step moves no rank ``r`` by more than ``e * (1 - d + r / age)``, where ``age`` bounds
-    the mean number of steps that the rank on a vertex has travelled. Summing what those moves still
-    pass on leaves each rank within about ``2e`` of its limit, and rescaling at most doubles that.
+    Let ``young`` be the ranks after one chain of steps from zero. The limit is the sum of what
+    ``young`` becomes over all later chains, and the error is the same sum for the last chain's move.
+    So a move of at most ``e * young`` everywhere leaves every rank within ``e`` of its limit.
     """
-    if not (0 <= damping < 1 and FINEST_ERROR <= error < 1):
-        raise ValueError(f"settling needs 0 <= damping < 1 and {FINEST_ERROR} <= error < 1")
+    check_positive("error", error)
+    if damping == 1:
+        raise ValueError("with damping 1 the ranks need not settle")
     vertices, first = (None, None) if start is None else _warm_start(graph, start, damping)
-    run = PowerIteration(graph, [Surfer(damping=damping, start=first, leaks=True)], vertices)
-
-    decay = -math.log(max(damping, FINEST_ERROR))
-    age = 1 + math.log(max(graph.size, 1) / (1 - damping)) / decay + 1 / (1 - damping)
-    allowed = f"{double(1 - damping)} + previous_value / {double(age)}"
-    target = error / (4 + 4 * error)
-    while (move := run.step(move=linf(f"(value - previous_value) / ({allowed})"))["move"]) > target:
-        run.advance(min(CHAINED_STEPS, int(math.log(move / target) / decay)))
+    surfers = [Surfer("value", damping, start=first, leaks=True), Surfer("young", damping, start="0", leaks=True)]
+    begun = PowerIteration(graph, surfers, vertices).advance(SETTLE_STEPS).ranks
+    run = PowerIteration(graph, [Surfer("value", damping, start="value", leaks=True)], begun, carry=["young"])
+
+    kept, move = damping**SETTLE_STEPS, "abs(value - previous_value)"
+    # Even if all rank began on the wrong vertex, this bounds the error, so the loop always ends.
+    worst = bound = 4 * graph.size * kept / (1 - damping)
+    while bound > error / (1 + 2 * error):
+        found = run.measure(SETTLE_STEPS, each=f"max({move} / young)", total=f"sum({move}) / sum(value)")
+        # Rescaling adds the relative error of the total to that of each rank.
+        worst *= kept
+        bound = min(worst, found["each"] + found["total"] * kept / (1 - kept))
     return _on_scale(run, graph, "n")
 
 

@@ -17,7 +17,7 @@ from linkrank.plans.workspace import Loop, Stored, Workspace
 # Steps between two checks whether labels are still moving.
 SPREAD_STEPS = 5
 # Checks after which a graph counts as deep, so that shortcuts pay for their extra joins.
-SHALLOW_CHECKS = 3
+SHALLOW_CHECKS = 4
 # Longer than any path without a cycle. Lengths inside a cycle stop doubling here.
 ENDLESS = 2**61
 

@@ -15,9 +15,11 @@ from linkrank.plans.workspace import Workspace
 from linkrank.session import derived_session
 
 # A small graph is spread over the cores only while each gets MIN_TASK_ROWS; a large one gets as many
-# partitions as it takes to stay under MAX_TASK_ROWS, which bounds every hash table in a loop.
+# partitions as it takes to stay under MAX_TASK_ROWS, which bounds every hash table in a loop. A
+# session whose executors have the memory can raise that limit with TASK_ROWS_SETTING.
 MIN_TASK_ROWS = 60_000
 MAX_TASK_ROWS = 4_000_000
+TASK_ROWS_SETTING = "spark.linkrank.maxTaskRows"
 
 # Steps planned as one job where no total is needed in between.
 CHAINED_STEPS = 10
@@ -35,7 +37,8 @@ LOOP_SETTINGS = {
 
 def partitions_for(spark: SparkSession, rows: int) -> int:
     spread = min(spark.sparkContext.defaultParallelism, math.ceil(rows / MIN_TASK_ROWS))
-    return max(2, spread, math.ceil(rows / MAX_TASK_ROWS))
+    limit = int(spark.conf.get(TASK_ROWS_SETTING, str(MAX_TASK_ROWS)))
+    return max(2, spread, math.ceil(rows / limit))
 
 
 class LinkGraph:

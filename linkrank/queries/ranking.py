@@ -23,7 +23,7 @@ UNIFORM_RANKS_SQL = f"{_GRAPH} SELECT id, 1 / count(*) OVER () AS value FROM ver
 def dangling_mass(spark: SparkSession, folder: str) -> DataFrame:
     """How much of each stored vector sits on pages that link nowhere."""
     archive = Archive(spark, folder)
-    return ranking.dangling_mass(archive.edges(), archive.vectors(), by=("vector_name",))
+    return ranking.dangling_mass(archive.edges(), archive.vectors(), by=["vector_name"])
 
 
 DANGLING_MASS_SQL = f"""

@@ -1,7 +1,6 @@
 """The learned models, tested on pages and links that they have not seen."""
 
 import random
-from collections import defaultdict
 
 import numpy as np
 import pytest
@@ -92,8 +91,5 @@ def test_the_best_suggestions_are_those_of_scoring_every_pair(spark):
     draw = random.Random(3)
     edges = [(draw.randrange(40), int(50 * draw.random() ** 2)) for _ in range(150)]
     edges = edge_table(spark, edges + [(0, page) for page in range(45)])
-    everything = defaultdict(list)
-    for src, _, _, score in rows(link_model.suggest_links(edges, count=50)):
-        everything[src].append(score)
-    best = [(src, position, score) for src, position, _, score in rows(link_model.suggest_links(edges, count=2))]
-    assert best == [(src, n, score) for src, scores in everything.items() for n, score in enumerate(scores[:2], 1)]
+    everything = rows(link_model.suggest_links(edges, count=50))
+    assert rows(link_model.suggest_links(edges, count=2)) == [row for row in everything if row[1] <= 2]
