@@ -1,6 +1,7 @@
 """Jobs that rank one graph in several ways and report how far the results lie apart."""
 
 import time
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,7 +16,7 @@ from linkrank.operators.walks import walk_graph
 from linkrank.parameters import DAMPING, SEED, STEPS, check_iteration, check_walks
 from linkrank.plans.layout import LinkGraph
 from linkrank.plans.workspace import Workspace, write_table
-from linkrank.session import local_table
+from linkrank.session import local_table, side_by_side
 from linkrank.sources.edge_files import read_edge_list
 from linkrank.sources.files import require_absent
 from linkrank.sources.vector_files import read_report, write_report
@@ -61,7 +62,7 @@ def measure_methods(
         graph = LinkGraph(work, edges)
         graph.forward.load()
 
-        def timed(name: str, method, *arguments) -> DataFrame:
+        def timed(name: str, method: Callable[..., DataFrame], *arguments) -> DataFrame:
             started = time.perf_counter()
             ranks = method(graph, *arguments)
             times.append((name, time.perf_counter() - started))
@@ -99,8 +100,13 @@ def monte_carlo_error(
     require_absent(spark, output, "power_ranks", "walk_ranks", "errors")
     with Workspace(spark) as work:
         graph = LinkGraph(work, valid_edges(links))
-        baseline = write_table(rank_graph(graph, Surfer(damping=damping), steps, "one"), f"{output}/power_ranks", spark)
-        estimate = write_table(walk_graph(graph, walks, damping, seed), f"{output}/walk_ranks", spark)
+        baseline, estimate = side_by_side(
+            spark,
+            lambda: rank_graph(graph, Surfer(damping=damping), steps, "one"),
+            lambda: walk_graph(graph, walks, damping, seed),
+        )
+        baseline = write_table(baseline, f"{output}/power_ranks", spark)
+        estimate = write_table(estimate, f"{output}/walk_ranks", spark)
     errors = estimate_errors(baseline, estimate)
     write_report(errors, f"{output}/errors")
     return errors

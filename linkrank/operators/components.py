@@ -13,6 +13,7 @@ from linkrank.plans.lanes import union_all
 from linkrank.plans.layout import LinkGraph
 from linkrank.plans.skew import lookup, lookup_ends
 from linkrank.plans.workspace import Stored, Workspace
+from linkrank.session import side_by_side
 
 # A region with at most this many links is finished within one task; a larger one is split again.
 REGION_LINKS = 20_000
@@ -94,8 +95,11 @@ def _regions(work: Workspace, edges: DataFrame) -> Stored:
             return jumped.selectExpr("id", "further AS label", "changed OR further < label AS changed")
 
         start = inner.selectExpr("id", f"{priority} AS label")
-        above = spread_minimum(scratch, graph.forward, start, shortcut=jump).toDF("id", "above")
-        below = spread_minimum(scratch, graph.backward, start, shortcut=jump).toDF("id", "below")
+        above, below = side_by_side(
+            work.spark,
+            lambda: spread_minimum(scratch, graph.forward, start, shortcut=jump).toDF("id", "above"),
+            lambda: spread_minimum(scratch, graph.backward, start, shortcut=jump).toDF("id", "below"),
+        )
         return work.save(above.join(below, "id").selectExpr("*", f"{priority} AS priority"))
 
 

@@ -28,7 +28,8 @@ class Surfer:
 
     ``restart`` and ``start`` are SQL over the vertex columns; ranks begin as ``restart`` unless
     ``start`` is given. ``weight`` names one of the graph's link weights. If ``leaks`` is set, rank
-    on dangling vertices is lost instead of being sent back to the restart vertices.
+    on dangling vertices is lost instead of being sent back to the restart vertices. Otherwise the
+    total is conserved, and ``start`` must have the same total as ``restart``.
     """
 
     name: str = "value"
@@ -128,6 +129,7 @@ class PowerIteration:
         return delivered.selectExpr(*self._fixed, *columns)
 
     def _hand_back(self, surfer: Surfer) -> str:
+        """SQL that returns leaked rank to the restart vertices; the surfer's mass is updated to match."""
         mass, restart = self.mass[surfer.name], self._restart_mass[surfer.name]
         missing = _share(max(restart.total - mass.total, 0), restart.total)
         mass.total += missing * restart.total

@@ -24,13 +24,15 @@ TASK_ROWS_SETTING = "spark.linkrank.maxTaskRows"
 # Steps planned as one job where no total is needed in between.
 CHAINED_STEPS = 10
 
-# Adaptive execution would re-plan after every stage and make checkpoints forget their
-# partitioning, and has nothing to add: partitions are sized and hubs are split beforehand. Without
-# stage numbers in class names, all steps share one compiled class.
 LOOP_SETTINGS = {
+    # Adaptive execution would re-plan after every stage and make checkpoints forget their
+    # partitioning. It has nothing to add here: partitions are sized and hubs are split beforehand.
     "spark.sql.adaptive.enabled": "false",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
+    # Chained steps make deep plans, which are slow to derive constraints for and to describe.
     "spark.sql.constraintPropagation.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
+    # Without stage numbers in class names, all steps share one compiled class.
     "spark.sql.codegen.useIdInClassName": "false",
 }
 

@@ -8,6 +8,7 @@ from linkrank.operators.graph import valid_edges
 from linkrank.operators.ranking import pagerank
 from linkrank.plans.skew import lookup
 from linkrank.queries import sql
+from linkrank.session import side_by_side
 from linkrank.sources.archive import Archive
 
 _RANKS = f"WITH RECURSIVE {sql.WEB_RANKS}, {sql.DEGREES}"
@@ -112,4 +113,5 @@ FROM placed GROUP BY bucket"""
 def rank_sinks(spark: SparkSession, folder: str) -> DataFrame:
     """The closed groups of pages that trap rank, and how much each holds."""
     edges = Archive(spark, folder).edges()
-    return reports.rank_sinks(pagerank(edges), edges, strong_components(edges))
+    ranks, components = side_by_side(spark, lambda: pagerank(edges), lambda: strong_components(edges))
+    return reports.rank_sinks(ranks, edges, components)

@@ -1,16 +1,18 @@
 """Spark sessions. The library never changes the settings of a session it is given."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow as pa
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-# Recording the Python call site of every column costs more than planning a step of a loop does.
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # Recording the Python call site of every column costs several calls into the JVM each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -32,6 +34,16 @@ def derived_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSe
     return session
 
 
+def side_by_side(spark: SparkSession, *computations: Callable[[], DataFrame]) -> list[DataFrame]:
+    """Run independent iterations at the same time, since each leaves cores idle between its steps.
+
+    Their jobs stay in the caller's job group and scheduler pool.
+    """
+    with ThreadPoolExecutor(len(computations)) as pool:
+        pending = [pool.submit(inheritable_thread_target(spark)(computation)) for computation in computations]
+    return [result.result() for result in pending]
+
+
 def local_table(spark: SparkSession, rows: Sequence[Sequence], schema: StructType | str) -> DataFrame:
     """A few rows as a table inside the plan, which needs no Python worker to be read."""
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
