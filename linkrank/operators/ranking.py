@@ -13,7 +13,7 @@ from linkrank.functions.columns import double, linf, named
 from linkrank.operators import graph as structure
 from linkrank.operators.power import PowerIteration, Surfer
 from linkrank.operators.vectors import vector_normalize
-from linkrank.parameters import DAMPING, STEPS, check_choice, check_iteration, check_positive
+from linkrank.parameters import DAMPING, STEPS, check_choice, check_iteration, check_positive, check_settling
 from linkrank.plans.layout import LinkGraph
 from linkrank.plans.workspace import Workspace
 
@@ -124,6 +124,7 @@ def settled_pagerank(
 
     ``start`` holds earlier ranks to continue from; it need not cover the same vertices.
     """
+    check_settling(error, damping)
     with Workspace(edges.sparkSession) as work:
         return work.result(settle(LinkGraph(work, edges), start, error, damping))
 
@@ -141,9 +142,6 @@ def settle(graph: LinkGraph, start: DataFrame | None, error: float, damping: flo
     ``young`` becomes over all later chains, and the error is the same sum for the last chain's move.
     So a move of at most ``e * young`` everywhere leaves every rank within ``e`` of its limit.
     """
-    check_positive("error", error)
-    if damping == 1:
-        raise ValueError("with damping 1 the ranks need not settle")
     vertices, first = (None, None) if start is None else _warm_start(graph, start, damping)
     surfers = [Surfer("value", damping, start=first, leaks=True), Surfer("young", damping, start="0", leaks=True)]
     begun = PowerIteration(graph, surfers, vertices).advance(SETTLE_STEPS).ranks

@@ -40,3 +40,10 @@ def check_walks(walks: int, damping: float, max_hops: int | None = None) -> None
         check_count("max_hops", max_hops, 0)
     elif damping == 1:
         raise ValueError("with damping 1 a walk on a cycle never ends, so max_hops must be given")
+
+
+def check_settling(error: float, damping: float) -> None:
+    check_positive("error", error)
+    check_damping(damping)
+    if damping == 1:
+        raise ValueError("with damping 1 the ranks need not settle")

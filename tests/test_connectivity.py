@@ -1,6 +1,7 @@
-"""Graphs that are much deeper than a crawl's usual few hops."""
+"""Graphs that are much deeper than a crawl's usual few hops, and small graphs of every shape."""
 
 import random
+from functools import partial
 from itertools import pairwise
 
 import pytest
@@ -8,7 +9,7 @@ import pytest
 import linkrank
 from linkrank.operators.reachability import core_edges, dangling_peel, topic_hop_distance
 from linkrank.plans.workspace import Workspace
-from linkrank.session import local_table
+from linkrank.session import local_table, side_by_side
 from tests import brute_force
 from tests.support import column, edge_table, rows
 
@@ -25,6 +26,20 @@ def deep_graph() -> list[tuple]:
     return edges + [(draw.choice(rest[40:90]), draw.choice(rest[:90])) for _ in range(110)]
 
 
+def test_a_thousand_small_random_graphs_at_once(spark):
+    draw, edges = random.Random(4), []
+    for first in range(0, 20_000, 20):
+        ids = range(first, first + draw.randint(1, 20))
+        edges += [(draw.choice(ids), draw.choice(ids)) for _ in range(draw.randint(1, 2 * len(ids)))]
+    table = edge_table(spark, edges)
+    weak, strong, peeled = side_by_side(
+        spark, *[partial(find, table) for find in (linkrank.weak_components, linkrank.strong_components, dangling_peel)]
+    )
+    assert rows(weak) == brute_force.weak_components(edges)
+    assert rows(strong) == brute_force.strong_components(edges)
+    assert column(peeled, "removed_in") == brute_force.peel(edges)
+
+
 @pytest.fixture
 def writes(monkeypatch):
     """Counts intermediate tables. An algorithm that takes one step per hop would need hundreds."""

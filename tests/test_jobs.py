@@ -46,6 +46,12 @@ def test_comparison_writes_two_reports_and_never_overwrites_them(spark, tmp_path
     assert text_of(tmp_path / "unknown" / "errors") == errors
 
 
+def test_comparison_can_include_random_walks(spark):
+    errors, times = comparison.measure_methods(edge_table(spark, ONE_DANGLING), steps=4, damping=0.3, walks=5000)
+    assert [row.metric for row in times.collect()] == ["Power Iteration", "Built-in", "Monte Carlo"]
+    assert 0 < column(errors, key="metric")["MC Euclidean Error Relative to Matrix"] < 0.02
+
+
 def test_ranking_resumes_without_redoing_saved_steps(spark, tmp_path, monkeypatch):
     links, state = edge_table(spark, IRREGULAR), str(tmp_path)
     assert resumable.resumable_rank(links, state, steps=7, save_every=2, stop_after=3) is None
