@@ -20,10 +20,10 @@ NGRAM_SIZES = (3, 4, 5)
 BUCKET_BITS = 18
 DIMENSIONS = 8
 
-STEPS = 120
-LEARNING_RATE = 0.1
-# The pull of every embedding towards zero, which leaves only subwords with real evidence.
-SPARSITY = 1e-5
+STEPS = 150
+LEARNING_RATE = 0.05
+# A subword's embedding stays zero unless its likelihood-ratio statistic against chance reaches this.
+MIN_EVIDENCE = 15
 # Adam's decay rates for the mean and the square of the gradient.
 DECAY = (0.9, 0.99)
 
@@ -50,6 +50,18 @@ class SubwordBags:
         per_word = np.bincount(self._words, per_text[self._owners] * self._shares, self._kinds)
         return np.bincount(self._buckets, per_word[self._holders], 1 << BUCKET_BITS)
 
+    def occurrences(self, chosen: np.ndarray) -> np.ndarray:
+        """How often each subword occurs in the chosen texts, a word counting once per text."""
+        per_word = np.bincount(self._words, chosen[self._owners], self._kinds)
+        return np.bincount(self._buckets, per_word[self._holders], 1 << BUCKET_BITS)
+
+    def narrow(self, buckets: np.ndarray) -> None:
+        """Forget all other columns of the matrix, which makes its products faster."""
+        wanted = np.isin(self._buckets, buckets)
+        self._holders, self._buckets = self._holders[wanted], self._buckets[wanted]
+        used = np.isin(self._words, self._holders)
+        self._owners, self._words, self._shares = self._owners[used], self._words[used], self._shares[used]
+
 
 @dataclass(frozen=True)
 class SubwordModel:
@@ -99,33 +111,44 @@ def train(sample: Sample, seed: int = SEED) -> SubwordModel:
     if len(set(sample.labels)) < 2:
         return model
 
-    bags, signs = SubwordBags(sample.texts), np.array([-1, 1], np.float32)
-    optimizers = [_Adam(values) for values in (embeddings, output, model.bias)]
-    for step in range(STEPS):
+    bags, signs = SubwordBags(sample.texts), np.array([-1, 1])
+    telling, contrast = _telling_subwords(bags, sample.labels)
+    bags.narrow(telling)
+    rates = (LEARNING_RATE * contrast[:, None] ** 2, LEARNING_RATE, LEARNING_RATE)
+    for_embeddings, for_output, for_bias = map(_Adam, rates)
+    for _ in range(STEPS):
         errors = (model.probabilities(bags) - sample.labels) * sample.weights / len(sample.labels)
-        per_bucket = bags.spread(errors).astype(np.float32)
-        gradients = (
-            np.outer(per_bucket, output[1] - output[0]),
-            np.outer(signs, per_bucket @ embeddings),
-            signs * errors.sum(),
-        )
-        for optimizer, gradient, penalty in zip(optimizers, gradients, (SPARSITY, 0, 0)):
-            optimizer.update(gradient, step + 1, penalty)
+        per_bucket, learned = bags.spread(errors)[telling], embeddings[telling]
+        embeddings[telling] -= for_embeddings.step(np.outer(per_bucket, output[1] - output[0]))
+        output -= for_output.step(np.outer(signs, per_bucket @ learned))
+        model.bias[:] -= for_bias.step(signs * errors.sum())
     return model
 
 
-class _Adam:
-    """Changes an array in place, with a proximal step for a penalty on its absolute values."""
+def _telling_subwords(bags: SubwordBags, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The buckets whose frequency depends on the label, and by what factor, as a logarithm.
 
-    def __init__(self, values: np.ndarray):
-        self._values, self._mean, self._square = values, np.zeros_like(values), np.zeros_like(values)
+    A few insults are a tiny part of a long text's mean. Learning faster where that contrast is high
+    lets them stand out before the many common subwords have memorised the sample.
+    """
+    counts = np.array([bags.occurrences(labels == label) for label in (0, 1)])
+    shares = (counts.sum(axis=1, keepdims=True) + 1) / (counts.sum() + 2)
+    surprise = np.log((counts + shares) / (shares * (counts.sum(axis=0) + 1)))
+    telling = np.flatnonzero(2 * (counts * surprise).sum(axis=0) >= MIN_EVIDENCE)
+    return telling, np.abs(surprise[1] - surprise[0])[telling]
+
+
+class _Adam:
+    def __init__(self, rate: float | np.ndarray):
+        self._rate, self._steps, self._mean, self._square = rate, 0, 0.0, 0.0
 
-    def update(self, gradient: np.ndarray, step: int, penalty: float) -> None:
+    def step(self, gradient: np.ndarray) -> np.ndarray:
+        """What to subtract from the parameters."""
+        self._steps += 1
         self._mean += (1 - DECAY[0]) * (gradient - self._mean)
         self._square += (1 - DECAY[1]) * (gradient * gradient - self._square)
-        rates = LEARNING_RATE / (np.sqrt(self._square / (1 - DECAY[1] ** step)) + 1e-8)
-        self._values -= rates * self._mean / (1 - DECAY[0] ** step)
-        self._values -= np.clip(self._values, -penalty * rates, penalty * rates)
+        scale = np.sqrt(self._square / (1 - DECAY[1] ** self._steps)) + 1e-10
+        return self._rate * self._mean / (1 - DECAY[0] ** self._steps) / scale
 
 
 def _subwords(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
