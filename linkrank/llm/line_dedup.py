@@ -47,9 +47,7 @@ def drop_boilerplate_lines(
 
     keyed = docs.select(F.struct("*").alias("row"), row_key().alias("key"))
     split = keyed.join(dropped, "key", "left").select("row", "dropped", F.split("row.text", "\n").alias("lines"))
-    numbered = F.expr("transform(lines, (line, position) -> struct(position, line))")
-    unwanted = F.expr("transform(dropped, position -> struct(position, lines[position] AS line))")
-    rest = F.array_join(F.array_except(numbered, unwanted).getField("line"), "\n")
+    rest = F.array_join(F.expr("transform(array_except(sequence(0, size(lines) - 1), dropped), at -> lines[at])"), "\n")
     row = F.col("row").withField("text", F.when(F.isnull("dropped"), F.col("row.text")).otherwise(rest))
     if count_column:
         row = row.withField(count_column, F.expr("bigint(coalesce(array_size(dropped), 0))"))
