@@ -172,8 +172,10 @@ class _Template:
         votes = Counter(at - self._pairs[pair] for at, pair in enumerate(pairwise(words)) if pair in self._pairs)
         slack = self._allowed + 4
         for start in (start for start, count in votes.items() if count > len(self.words) // 10):
-            first = max(0, start - slack)
-            if match := self._align(words[first : start + len(self.words) + slack], saving):
+            first, stop = max(0, start - slack), start + len(self.words)
+            if start >= 0 and words[start:stop] == self.words:
+                yield Match(self.name, start, stop, saving, [], [])
+            elif match := self._align(words[first : stop + slack], saving):
                 yield replace(match, start=first + match.start, stop=first + match.stop)
 
     def _align(self, words: list[str], saving: float) -> Match | None:
