@@ -40,7 +40,7 @@ class RunIndex:
         by_symbol = np.argsort(transform[starts], kind="stable")
         self._shift, self._above = np.empty((2, self.runs), np.int64)
         self._shift[by_symbol] = offsets_of(lengths[by_symbol])[:-1] - starts[by_symbol]
-        self._above[by_symbol] = np.roll(last_samples[by_symbol], 1) - 1
+        self._above[by_symbol] = (np.roll(last_samples[by_symbol], 1) - 1) % len(text)
         self._match = _common_prefixes(text, first_samples - 1, self._above, longest_match)
 
         longest_first = np.argsort(-np.diff(offsets), kind="stable")
