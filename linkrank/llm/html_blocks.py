@@ -73,7 +73,7 @@ def read_blocks(page: str) -> tuple[list[str], list[int]]:
         name, zone = name.lower(), stack[-1][1]
         if closing:
             close(name)
-        elif name not in VOID and not attributes.endswith("/"):
+        elif name not in VOID and not f" {attributes}".endswith((" /", '"/', "'/")):
             if name in SIBLINGS and stack[-1][0] == name:
                 close(name)
             elif name not in INLINE:
