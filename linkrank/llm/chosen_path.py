@@ -86,42 +86,36 @@ class ChosenPath:
         return sum(total <= (1 - self.recall) * SKETCH_MISS_SHARE for total in accumulate(chances))
 
     def summarize(self, batches: Batches) -> Iterator[pa.RecordBatch]:
-        """For each text its set's size and digest, and the children of all roots that it goes to."""
-        branches = mix(mix(np.array([self.seed])) + np.arange(self.trees * self.branches(0), dtype=np.uint64))
+        """For each text its set's size, digest and sketch, and the children of all roots that it goes to."""
+        roots = self.trees * self.branches(0)
+        functions = mix(mix(np.array([self.seed])) + np.arange(roots + SKETCH_SIZE, dtype=np.uint64))
         for batch in slices(batches):
             sets = shingle_sets(batch["text"], self.shingle_words)
-            nodes = mix(_minwise(sets, branches) + branches).view(np.int64)
+            tokens, bounds = mix(_minwise(sets, functions) + functions), np.arange(len(sets) + 1)
             yield pa.record_batch(
                 {
                     "doc_id": batch["doc_id"],
                     "text_hash": batch["text_hash"],
                     "n_shingles": np.fromiter(map(len, sets), np.int64),
                     "digest": pa.array(map(xxhash.xxh3_128_digest, sets), pa.binary()),
-                    "nodes": list_array(nodes.ravel(), np.arange(len(sets) + 1) * len(branches)),
+                    "sketch": binary_array(tokens[:, roots:].astype(np.uint8).ravel(), bounds * SKETCH_SIZE),
+                    "nodes": list_array(tokens[:, :roots].ravel().view(np.int64), bounds * roots),
                 }
             )
 
-    def describe(self, batches: Batches) -> Iterator[pa.RecordBatch]:
-        """For each text its full set and a sketch of it."""
-        functions = mix(mix(np.array([~self.seed])) + np.arange(SKETCH_SIZE, dtype=np.uint64))
+    def list_shingles(self, batches: Batches) -> Iterator[pa.RecordBatch]:
+        """The full set of each text that has one."""
         for batch in slices(batches):
             sets = shingle_sets(batch["text"], self.shingle_words)
             sizes = np.fromiter(map(len, sets), np.int64)
-            sketches = mix(_minwise(sets, functions)).astype(np.uint8)
-            yield pa.record_batch(
-                {
-                    "doc_id": batch["doc_id"],
-                    "n_shingles": sizes,
-                    "sketch": binary_array(sketches.ravel(), np.arange(len(sets) + 1) * SKETCH_SIZE),
-                    "shingles": list_array(np.concatenate(sets).view(np.int64), offsets_of(sizes)),
-                }
-            )
+            shingles = list_array(np.concatenate(sets).view(np.int64), offsets_of(sizes))
+            yield pa.record_batch({"doc_id": batch["doc_id"], "shingles": shingles}).filter(sizes > 0)
 
     def screen(self, batches: Batches) -> Iterator[pa.RecordBatch]:
         """Compare all sketches of each block, and list the documents whose sets must meet in a task."""
         needed = self.min_agreement
         for batch in whole_groups(batches, "block"):
-            ids, sizes, pivots = batch["doc_id"].to_numpy(), batch["n_shingles"].to_numpy(), batch["pivot"]
+            ids, sizes = batch["doc_id"].to_numpy(), batch["n_shingles"].to_numpy()
             settled = batch["settled"].to_numpy(zero_copy_only=False)
             sketches = flat_bytes(batch["sketch"])[0].reshape(-1, SKETCH_SIZE)
             tiles, first_rows = [], []
@@ -138,7 +132,7 @@ class ChosenPath:
                         first_rows.append(start)
             if tiles:
                 members = pa.array(tiles, pa.list_(pa.int64()))
-                yield pa.record_batch({"members": members, "pivot": pivots.take(first_rows)})
+                yield batch.select(["pivot", "whole_node"]).take(first_rows).append_column("members", members)
 
     def confirm(self, batches: Batches) -> Iterator[pa.RecordBatch]:
         """Compare all full sets of each tile, and tie every linked document to one of its component.
@@ -168,8 +162,8 @@ def descend(batches: Batches) -> Iterator[pa.RecordBatch]:
         paths, path_offsets = flat_lists(batch["paths"])
         branches, owners = paths.field("branch").to_numpy().view(np.uint64), owners_of(np.diff(path_offsets))
         tokens = np.array([(sets[owner] * odd).min() for owner, odd in zip(owners, branches | 1)], np.uint64)
-        nodes = mix(tokens + branches).view(np.int64)
-        yield pa.record_batch({"doc_id": batch["doc_id"].take(owners), "node": nodes, "settled": paths.field("settled")})
+        ids, nodes = batch["doc_id"].take(owners), mix(tokens + branches).view(np.int64)
+        yield pa.record_batch({"doc_id": ids, "node": nodes, "settled": paths.field("settled")})
 
 
 def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:

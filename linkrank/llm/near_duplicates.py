@@ -41,9 +41,8 @@ def near_duplicates(
     of all their texts. Further columns are ignored.
     """
     search = ChosenPath(threshold, shingle_words, recall, seed)
-    summaries = docs.select(doc_id(), text_hash(), whole_text()).mapInArrow(
-        search.summarize, "doc_id long, text_hash long, n_shingles long, digest binary, nodes array<long>"
-    )
+    schema = "doc_id long, text_hash long, n_shingles long, digest binary, sketch binary, nodes array<long>"
+    summaries = docs.select(doc_id(), text_hash(), whole_text()).mapInArrow(search.summarize, schema)
     with Stages(docs.sparkSession) as work:
         rows = work.save(summaries).frame
         linkable = rows.where("doc_id IS NOT NULL AND n_shingles > 0")
@@ -53,28 +52,39 @@ def near_duplicates(
         copied = work.save(originals.where("copies > 1").drop("nodes"))
         copies = attach(linkable, copied, ["digest"], "copies").selectExpr("doc_id AS src", "dst")
         first_level = originals.selectExpr("dst AS doc_id", "explode(nodes) AS node", "false AS settled")
-        links = union_all([copies, *_search_trees(work, id_and_text(docs), first_level, search)])
+        texts, sketches = id_and_text(docs), linkable.select("doc_id", "n_shingles", "sketch")
+        if not linkable.groupBy("doc_id").count().where("count > 1").isEmpty():
+            texts, sketches = texts.distinct(), sketches.distinct()
+        links = union_all([copies, *_search_trees(work, first_level, sketches, texts, search)])
 
         labelled = rows.join(weak_components(links).withColumnRenamed("id", "doc_id"), "doc_id", "left")
         verdict = named(component_id="coalesce(component, doc_id)", kept="coalesce(component = doc_id, true)")
         return work.keep(labelled.select("doc_id", "n_shingles", *verdict, "text_hash")).frame
 
 
-def _search_trees(work: Stages, texts: DataFrame, frontier: DataFrame, search: ChosenPath) -> list[DataFrame]:
-    """Tables of ``(src, dst)`` that together connect whatever the links found in the trees connect."""
+def _search_trees(
+    work: Stages, frontier: DataFrame, sketches: DataFrame, texts: DataFrame, search: ChosenPath
+) -> list[DataFrame]:
+    """Tables of ``(src, dst)`` that together connect whatever the links found in the trees connect.
+
+    Every block is compared exhaustively: first by sketches, then what is left of it by full sets. Those
+    are made once, and only for the documents that the first level leaves in play.
+    """
     found, sets = [], None
     for depth in range(1, MAX_DEPTH + 1):
         members = _open_nodes(work, frontier, last=depth == MAX_DEPTH)
         if not members.rows:
             break
-        if sets is None:
-            sets = work.save(_full_sets(texts, members.frame, search)).frame
         large = members.frame.where("large")
         seats = _leaf_seats(members.frame.where("NOT large"))
         if members.metrics["large"]:
             large = attach(large, _pivots(work, large), ["node"], "led")
             seats = seats.unionByName(_pivot_seats(large))
-        found.append(_compare(work, seats, sets, search))
+        tiles = work.save(_screen(seats.join(prefilter(sketches, members.frame, "doc_id"), "doc_id"), search)).frame
+        if sets is None:
+            in_play = prefilter(texts, tiles.select("doc_id").union(large.select("doc_id")), "doc_id")
+            sets = work.save(in_play.mapInArrow(search.list_shingles, "doc_id long, shingles array<long>")).frame
+        found.append(work.save(_confirm(tiles, sets, search)).frame)
         if not members.metrics["large"]:
             break
         frontier = work.save(_branch(large, found[-1], sets, search.branches(depth))).frame
@@ -90,14 +100,6 @@ def _open_nodes(work: Stages, frontier: DataFrame, last: bool) -> Stored:
     return work.save(attach(frontier, nodes, ["node"], "size").withColumn("large", large), large="count_if(large)")
 
 
-def _full_sets(texts: DataFrame, members: DataFrame, search: ChosenPath) -> DataFrame:
-    """Sets and sketches for only those documents that share a node with another."""
-    ids = members.select("doc_id").distinct()
-    needed = prefilter(texts, ids, "doc_id").join(ids, "doc_id", "left_semi").distinct()
-    schema = "doc_id long, n_shingles long, sketch binary, shingles array<long>"
-    return needed.mapInArrow(search.describe, schema).where("n_shingles > 0")
-
-
 def _pivots(work: Stages, large: DataFrame) -> Stored:
     """For each large node the member found in most large nodes, which lies near the heart of a crowd."""
     counted = large.selectExpr("node", "doc_id", "count(*) OVER (PARTITION BY doc_id) AS nodes")
@@ -121,7 +123,8 @@ def _leaf_seats(members: DataFrame) -> DataFrame:
     across = "transform(sequence(0L, width - 1), x -> xxhash64(node, pmod(place, height), x))"
     down = "transform(sequence(0L, height - 1), y -> xxhash64(node, y, pmod(place, width)))"
     blocks = f"array_union(if(settled, array(), {across}), if({must_be_met}, {down}, array()))"
-    return grid.selectExpr(f"explode({blocks}) AS block", "doc_id", "settled", "bigint(NULL) AS pivot")
+    traits = ["bigint(NULL) AS pivot", "height * width = 1 AS whole_node"]
+    return grid.selectExpr(f"explode({blocks}) AS block", "doc_id", "settled", *traits)
 
 
 def _pivot_seats(members: DataFrame) -> DataFrame:
@@ -129,20 +132,34 @@ def _pivot_seats(members: DataFrame) -> DataFrame:
     count = f"ceil(size / {LEAF_SIZE})"
     numbers = f"if(doc_id = pivot, sequence(0L, {count} - 1), array(pmod(xxhash64(doc_id, node), {count})))"
     blocks = f"transform({numbers}, number -> xxhash64(node, number))"
-    return members.selectExpr(f"explode({blocks}) AS block", "doc_id", "false AS settled", "pivot")
+    return members.selectExpr(f"explode({blocks}) AS block", "doc_id", "false AS settled", "pivot", "false AS whole_node")
 
 
-def _compare(work: Stages, seats: DataFrame, sets: DataFrame, search: ChosenPath) -> DataFrame:
-    """Compare every block exhaustively: first by sketches, then what is left of it by full sets.
+def _screen(seats: DataFrame, search: ChosenPath) -> DataFrame:
+    """``(tile, doc_id, is_pivot)``: the groups of documents whose sketches are alike.
 
-    The same few documents usually meet in every tree, and their sets are then fetched only once.
+    Much the same few documents meet in every tree. Their groups are united, if that at most doubles
+    one, so that their sets travel once and not once per tree.
     """
-    sketched = grouped(seats.join(sets.drop("shingles"), "doc_id"), "block", "doc_id")
-    tiles = sketched.mapInArrow(search.screen, "members array<long>, pivot long").distinct()
-    listed = work.save(tiles.selectExpr("xxhash64(members, pivot) AS tile", "explode(members) AS doc_id", "pivot")).frame
-    filled = listed.join(prefilter(sets, listed, "doc_id"), "doc_id")
-    filled = filled.selectExpr("tile", "doc_id", "doc_id <=> pivot AS is_pivot", "shingles")
-    return work.save(grouped(filled, "tile", "doc_id").mapInArrow(search.confirm, "src long, dst long")).frame
+    alike = grouped(seats, "block", "doc_id").mapInArrow(
+        search.screen, "pivot long, whole_node boolean, members array<long>"
+    )
+    family = named(family="if(whole_node, members[0], xxhash64(members))")
+    overlapping = f"size(united) <= least({LEAF_SIZE}, 2 * array_max(transform(lists, ids -> size(ids))))"
+    return (
+        alike.groupBy("pivot", *family)
+        .agg(*named(lists="collect_set(members)"))
+        .selectExpr("*", "sort_array(array_distinct(flatten(lists))) AS united")
+        .selectExpr("pivot", "family", f"explode(if({overlapping}, array(united), lists)) AS members")
+        .selectExpr("pivot", "members", "xxhash64(family, members, pivot) AS tile")
+        .selectExpr("pivot", "tile", "explode(members) AS doc_id")
+        .selectExpr("tile", "doc_id", "doc_id <=> pivot AS is_pivot")
+    )
+
+
+def _confirm(tiles: DataFrame, sets: DataFrame, search: ChosenPath) -> DataFrame:
+    filled = tiles.join(prefilter(sets, tiles, "doc_id"), "doc_id")
+    return grouped(filled, "tile", "doc_id").mapInArrow(search.confirm, "src long, dst long")
 
 
 def _branch(members: DataFrame, links: DataFrame, sets: DataFrame, branches: float) -> DataFrame:
@@ -151,7 +168,8 @@ def _branch(members: DataFrame, links: DataFrame, sets: DataFrame, branches: flo
     count = f"floor({double(branches)} + pmod(node, 1000003) / 1000003)"
     paths = (
         members.join(tied, ["doc_id", "pivot"], "left")
-        .selectExpr("doc_id", "node", "doc_id = pivot OR tied <=> true AS settled", f"explode(sequence(1, {count})) AS n")
+        .selectExpr("doc_id", "node", "doc_id = pivot OR tied <=> true AS settled")
+        .selectExpr("*", f"explode(sequence(1, {count})) AS n")
         .groupBy("doc_id")
         .agg(*named(paths="collect_list(struct(xxhash64(node, n) AS branch, settled))"))
     )
