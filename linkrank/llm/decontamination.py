@@ -121,10 +121,8 @@ def _context(seeds: SpacedSeeds) -> str:
 def _verify(hits: DataFrame, seeds: SpacedSeeds) -> DataFrame:
     """``(key, item_id, start, width)`` for the windows around each hit that are overlaps."""
     ends = [f"{side}[{end}] <> 0" for side in ("found", "expected") for end in ("shift", "shift + width - 1")]
-    changed = " + ".join(
-        f"int({offset} < width AND found[shift + {offset}] <> expected[shift + {offset}])"
-        for offset in range(seeds.window)
-    )
+    differences = "zip_with(slice(found, shift + 1, width), slice(expected, shift + 1, width), (a, b) -> a <> b)"
+    changed = f"size(array_remove({differences}, false))"
     return (
         hits.selectExpr("*", f"explode(sequence(0, {seeds.reach})) AS shift")
         .where(" AND ".join([*ends, f"{changed} <= if(width = {seeds.window}, {seeds.substitutions}, 0)"]))
