@@ -27,8 +27,20 @@ def zero_below(column: str, threshold: float) -> Column:
 
 
 def l2(expression: str) -> str:
-    """SQL aggregate for the Euclidean norm; 0 over no rows."""
-    return f"coalesce(sqrt(sum(({expression}) * ({expression}))), 0D)"
+    """SQL aggregate for the Euclidean norm; 0 over no rows.
+
+    Squares of tiny and of huge entries would vanish or overflow, so these are summed apart, scaled by
+    a power of two (Blue, "A portable Fortran program to find the Euclidean norm of a vector", 1978).
+    """
+    size, low, high = f"abs({expression})", double(2.0**-480), double(2.0**480)
+
+    def norm(chosen: str, scale: float) -> str:
+        scaled = f"(if({chosen}, {size}, 0D) * {double(scale)})"
+        return f"sqrt(sum({scaled} * {scaled})) / {double(scale)}"
+
+    small, large = norm(f"{size} < {low}", 2.0**600), norm(f"{size} > {high}", 2.0**-600)
+    middle = norm(f"{size} >= {low} AND {size} <= {high}", 1)
+    return f"coalesce(hypot(hypot({large}, {middle}), {small}), 0D)"
 
 
 def linf(expression: str) -> str:
@@ -36,6 +48,11 @@ def linf(expression: str) -> str:
     return f"coalesce(max(abs({expression})), 0D)"
 
 
+def bag_digest(columns: str) -> str:
+    """SQL aggregate for a text that identifies rows, repeats included, in whatever order they come."""
+    return f"concat(count(*), ':', coalesce(sum(CAST(xxhash64({columns}) AS decimal(28, 0))), 0))"
+
+
 def utc_day(timestamp: str) -> Column:
     """The UTC date of an instant, whatever the session's time zone."""
     micros = f"unix_micros({timestamp})"

@@ -64,3 +64,12 @@ def test_correlation_matches_counting_all_pairs(spark, small_limits, levels):
 def test_correlation_with_a_constant_vector_is_undefined(spark):
     found = linkrank.rank_correlation(vector(spark, {1: 2, 2: 2, 3: 2}), vector(spark, {1: 1, 2: 2, 3: 3}))
     assert rows(found) == [(3, None, 0, 0, None)]
+
+
+@pytest.mark.parametrize("unit", [1e200, 1e-200, 1e307, 5e-324, 2.0**480 / 3.5, 2.0**-480 / 3.5])
+def test_euclidean_measures_at_extreme_magnitudes(spark, unit):
+    x, half = vector(spark, {1: 6 * unit, 2: -8 * unit}), vector(spark, {1: 3 * unit, 2: -4 * unit})
+    errors = column(linkrank.rank_errors(x, half), key="metric")
+    found = [scalar(linkrank.l2_norm(half)), scalar(linkrank.l2_distance(x, half)), errors["Euclidean Error"]]
+    assert found == approx([5 * unit] * 3, rel=1e-14, abs=0)
+    assert errors["Euclidean Error Relative to Matrix"] == approx(0.5, rel=1e-14, abs=0)
