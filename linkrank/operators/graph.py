@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from linkrank.functions.columns import named
 from linkrank.parameters import check_count
 from linkrank.plans.ordering import with_total_before
-from linkrank.plans.skew import lookup, lookup_ends, repeat_rows
+from linkrank.plans.skew import frequent_keys, lookup_ends, repeat_rows, salted_join
 
 IS_EDGE = "src IS NOT NULL AND dst IS NOT NULL"
 BOTH_ENDS = "stack(2, src, true, dst, false) AS (id, leaving)"
@@ -71,8 +71,9 @@ def build_graph(edges: DataFrame, listed: DataFrame | None = None) -> Graph:
 
 def transition_matrix(edges: DataFrame) -> DataFrame:
     """Every edge with the ``weight`` 1 / out-degree of its source, whatever weight it had."""
-    shares = out_degrees(edges).selectExpr("id AS src", "1D / out_degree AS weight")
-    return lookup(edges.select("src", "dst"), shares, ["src"])
+    sources = out_degrees(edges.where("src IS NOT NULL")).withColumnRenamed("id", "src")
+    shares = sources.selectExpr("src", "1D / out_degree AS weight")
+    return salted_join(edges.select("src", "dst"), shares, ["src"], frequent_keys(sources, ["src"], "out_degree"))
 
 
 def out_neighbors(edges: DataFrame) -> DataFrame:

@@ -26,7 +26,7 @@ def top_ranks(ranks: DataFrame, count: int = 20) -> DataFrame:
 def top_pages(ranks: DataFrame, edges: DataFrame, pages: DataFrame, count: int = 20) -> DataFrame:
     """``top_ranks`` with each page's ``url``, null if ``pages`` lacks it, and its ``in_degree``."""
     top = top_ranks(ranks, count)
-    ids = F.broadcast(top.select("id"))
+    ids = top.select("id")
     urls = pages.join(ids, "id", "left_semi").groupBy("id").agg(*named(url="max(url)"))
     targets = edges.selectExpr("dst AS id").join(ids, "id", "left_semi")
     in_degrees = targets.groupBy("id").agg(*named(in_degree="count(*)"))

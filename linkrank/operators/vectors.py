@@ -12,9 +12,8 @@ from pyspark.sql import functions as F
 
 from linkrank.functions.columns import is_finite, l2, linf, named
 from linkrank.plans.lanes import Lanes, aggregate_rows, lane_batches, union_all
-from linkrank.plans.skew import lookup
 
-# Two batches of this many vectors need 98 aggregates, which Spark still compiles into one loop.
+# The pairs among this many vectors need 84 aggregates, which Spark still compiles into one loop.
 DISTANCE_LANES = 7
 
 
@@ -42,18 +41,23 @@ def vector_add(a: DataFrame, b: DataFrame) -> DataFrame:
 
 
 def vector_matrix_product(vector: DataFrame, matrix: DataFrame) -> DataFrame:
-    """Row vector times ``(src, dst, weight)`` matrix. Columns that no entry reaches get no row."""
-    rows = vector.selectExpr("id AS src", "value")
-    terms = lookup(matrix.select("src", "dst", "weight"), rows, ["src"])
+    """Row vector times ``(src, dst, weight)`` matrix. Columns that no entry reaches get no row.
+
+    Nothing after the join needs a matrix row in one task, so adaptive execution can split a long one.
+    """
+    terms = matrix.select("src", "dst", "weight").join(vector.selectExpr("id AS src", "value"), "src")
     return terms.groupBy(F.expr("dst AS id")).agg(*named(value="sum(value * weight)"))
 
 
 def vector_normalize(vector: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Every entry divided by the signed sum of its vector; null where that sum is 0."""
+    """Every entry divided by the signed sum of its vector; null where that sum is 0.
+
+    Adaptive execution measures the totals, one per vector, and broadcasts them unless they are many.
+    """
     totals = vector.groupBy(*by).agg(*named(_total="sum(value)"))
     if not by:
         return vector.withColumn("value", F.try_divide("value", totals.scalar()))
-    shares = lookup(vector, totals, by).withColumn("value", F.try_divide("value", "_total"))
+    shares = vector.join(totals, list(by)).withColumn("value", F.try_divide("value", "_total"))
     return shares.select(*vector.columns)
 
 

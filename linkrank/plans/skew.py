@@ -14,36 +14,35 @@ SHARDS = "_shards"
 # Rows of one key that one task is given.
 SHARD_ROWS = 250_000
 SAMPLE_RATE = 0.002
-# Bounds the broadcast list of hot keys. A key outside it holds under 1/10,000 of the rows and is
-# joined in the ordinary way.
-MAX_HOT_KEYS = 10_000
+# A key is hot only with more than this share of all rows, so no list of hot keys can be longer than
+# its inverse.
+HOT_SHARE = 1e-5
+
+
+def frequent_keys(counts: DataFrame, keys: Sequence[str], rows: str) -> DataFrame:
+    """Keys too frequent for one task, with the shards each needs, given SQL for each key's ``rows``."""
+    total = counts.agg(*named(total=f"sum({rows})")).scalar()
+    hot = counts.where(f"{rows} > {SHARD_ROWS}").where(F.expr(rows) > total * HOT_SHARE)
+    return hot.select(*keys, *named(**{SHARDS: f"ceil({rows} / {SHARD_ROWS})"}))
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str], size: int | None = None) -> DataFrame | None:
-    """Keys too frequent for one task, with the shards each needs; None if there is no such key.
+    """The ``frequent_keys`` of rows that have not been counted; None if there is no such key.
 
     The counts come from a sample. They decide where rows are joined, never which rows are. No
     sample is taken if ``size``, a known row count, already rules out a hot key.
     """
     if size is not None and size <= SHARD_ROWS:
         return None
-    shards = f"ceil(count(*) / {double(SAMPLE_RATE * SHARD_ROWS)})"
-    hot = (
-        rows.select(*keys)
-        .sample(SAMPLE_RATE, seed=0)
-        .groupBy(*keys)
-        .agg(*named(**{SHARDS: shards}))
-        .where(f"{SHARDS} > 1")
-        .orderBy(F.desc(SHARDS))
-        .limit(MAX_HOT_KEYS)
-    )
+    sampled = rows.select(*keys).sample(SAMPLE_RATE, seed=0).groupBy(*keys).agg(*named(_sampled="count(*)"))
+    hot = frequent_keys(sampled, keys, f"_sampled / {double(SAMPLE_RATE)}")
     found = hot.collect()
     return local_table(rows.sparkSession, found, hot.schema) if found else None
 
 
 def with_shard_count(rows: DataFrame, keys: Sequence[str], hot: DataFrame) -> DataFrame:
-    """Add the number of shards of each row's key, which is 1 unless ``hot`` lists it."""
-    return rows.join(F.broadcast(hot), list(keys), "left").fillna({SHARDS: 1})
+    """Add the number of shards of each row's key, which is 1 unless ``hot`` lists it or a part of it."""
+    return rows.join(F.broadcast(hot), [key for key in keys if key in hot.columns], "left").fillna({SHARDS: 1})
 
 
 def scatter(rows: DataFrame, keys: Sequence[str], hot: DataFrame) -> DataFrame:

@@ -7,7 +7,6 @@ top of written data, so losing an executor costs a re-read and never a restart.
 from __future__ import annotations
 
 import re
-import tempfile
 import uuid
 from collections.abc import Callable
 from dataclasses import dataclass, replace
@@ -27,13 +26,13 @@ MAX_ESTIMATE_GROWTH = 500
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The checkpoint folder. Only a local session falls back on a temporary one."""
+    """The checkpoint folder. Only a local session gets a default, which goes when its JVM ends."""
     context = spark.sparkContext
     configured = spark.conf.get(CHECKPOINT_SETTING, None)
     if context.getCheckpointDir() is None:
         if not configured and not re.fullmatch(r"local(\[.*\])?", context.master):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="linkrank-"))
+        context.setCheckpointDir(configured or files.session_scratch(spark))
     return configured or context.getCheckpointDir()
 
 
@@ -150,6 +149,44 @@ class Loop:
         return stored
 
 
+class Frontier:
+    """The state, one row per ``id``, of an iteration that may change only few vertices at a time.
+
+    It is kept as a cached base and the rows that differ from it. Only those are written, until they
+    have cost as much as writing the whole state would, which is then done once.
+    """
+
+    def __init__(self, work: Workspace):
+        self._work = work
+        self._base: Stored | None = None
+        self._patch: Stored | None = None
+        self._credit = 0
+
+    def advance(self, state: DataFrame, active: str) -> tuple[DataFrame, int]:
+        """Store the next state; returns it, and how many of its rows meet the condition ``active``."""
+        session, counted, spent = state.sparkSession, f"count_if({active})", [self._patch]
+        if self._credit <= 0:
+            stored = self._work.save(state, active=counted).opened_in(session)
+            if self._base:
+                self._base.frame.unpersist()
+                spent.append(self._base)
+            state = self._work.cache(stored.frame.repartition("id"))
+            self._base, self._patch = replace(stored, frame=state), None
+            self._credit = stored.rows - 4 * stored.metrics["active"]
+        else:
+            values = [name for name in state.columns if name != "id"]
+            row = f"struct({', '.join(values)})"
+            base = self._base.frame.selectExpr("id", f"{row} AS base")
+            differing = state.join(base.hint("shuffle_hash"), "id", "left").where(f"{active} OR NOT {row} <=> base")
+            stored = self._patch = self._work.save(differing.drop("base"), active=counted).opened_in(session)
+            patched = base.join(stored.frame.selectExpr("id", f"{row} AS patch").hint("shuffle_hash"), "id", "left")
+            state = patched.selectExpr("id", *[f"coalesce(patch, base).{name} AS {name}" for name in values])
+            self._credit -= stored.rows
+        for table in filter(None, spent):
+            self._work.discard(table)
+        return state, stored.metrics["active"]
+
+
 def observe(frame: DataFrame, metrics: dict[str, str]) -> tuple[DataFrame, Callable[[], dict[str, Any]]]:
     """The frame, measuring SQL aggregates as it is written, and a function that then returns them.
 

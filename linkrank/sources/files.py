@@ -52,6 +52,15 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         raise FileExistsError(f"{path} was created by another run")
 
 
+def session_scratch(spark: SparkSession) -> str:
+    """Make a folder in the temporary area of the default file system, to be removed at exit."""
+    area = spark._jsparkSession.sessionState().newHadoopConf().get("hadoop.tmp.dir")
+    system, location = _locate(spark, f"{area}/linkrank-{uuid.uuid4().hex}")
+    system.mkdirs(location)
+    system.deleteOnExit(location)
+    return system.makeQualified(location).toString()
+
+
 def remove_scratch(spark: SparkSession, folder: str) -> None:
     """Delete a folder of intermediate data. Only a workspace calls this, on folders it made."""
     system, location = _locate(spark, folder)

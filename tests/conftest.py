@@ -3,6 +3,7 @@ from pathlib import Path
 
 import pytest
 
+from linkrank.plans.workspace import Workspace
 from linkrank.session import start_session
 from tests.support import shrink_limits
 
@@ -32,9 +33,25 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def data_dir() -> Path:
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
 @pytest.fixture
 def small_limits(monkeypatch):
     shrink_limits(monkeypatch)
+
+
+@pytest.fixture
+def writes(monkeypatch):
+    """The intermediate tables made so far. An algorithm that takes one step per hop needs hundreds."""
+    made = []
+    for name in ("save", "checkpoint"):
+
+        def counted(*arguments, _original=getattr(Workspace, name), **metrics):
+            made.append(stored := _original(*arguments, **metrics))
+            return stored
+
+        monkeypatch.setattr(Workspace, name, counted)
+    return made
