@@ -73,10 +73,14 @@ class PowerIteration:
         self._fixed = [*existing, *restarts]
         self.ranks = (graph.vertices if vertices is None else vertices).select(*existing, *named(**restarts, **starts))
 
-        sums = {**self._sums("rank"), **self._sums("restart", self._restart)}
-        measured = self.ranks.agg(*named(**sums)).collect()[0].asDict()
-        self.mass = self._masses("rank", measured)
-        self._restart_mass = self._masses("restart", measured)
+        if all(s.restart == "1" and s.start is None for s in surfers):
+            self._restart_mass = {s.name: Mass(graph.size, graph.dangling[s.weight]) for s in surfers}
+            self.mass = dict(self._restart_mass)
+        else:
+            sums = {**self._sums("rank"), **self._sums("restart", self._restart)}
+            measured = self.ranks.agg(*named(**sums)).collect()[0].asDict()
+            self.mass = self._masses("rank", measured)
+            self._restart_mass = self._masses("restart", measured)
 
     def advance(self, steps: int) -> PowerIteration:
         """Take ``steps`` steps, in as few jobs as the surfers allow."""

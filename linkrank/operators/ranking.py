@@ -45,7 +45,7 @@ def pagerank_step(
     """
     check_iteration(1, damping)
     with Workspace(edges.sparkSession) as work:
-        graph = LinkGraph(work, edges, vertices)
+        graph = LinkGraph(work, edges, vertices, merge=False)
         given = graph.vertices_with(ranks.where("value > 0").selectExpr("id", "value AS given"))
         total = given.agg(*named(total="sum(given)")).first().total
         start = f"coalesce(given, 0D) / {double(total)} * {graph.size}" if total else None
@@ -86,7 +86,7 @@ def pagerank_both_ways(
     check_iteration(steps, damping)
     surfers = [Surfer("value", damping), Surfer("static_value", damping, leaks=True)]
     with Workspace(edges.sparkSession) as work:
-        graph = LinkGraph(work, edges, vertices)
+        graph = LinkGraph(work, edges, vertices, merge=False)
         run = PowerIteration(graph, surfers).advance(steps)
         return work.result(run.ranks.selectExpr("id", "value", run.scaled_to(graph.size, "static_value")))
 
@@ -107,7 +107,7 @@ def pagerank_until_converged(
     check_positive("tolerance", tolerance)
     check_choice("scale", scale, SCALES)
     with Workspace(edges.sparkSession) as work:
-        graph = LinkGraph(work, edges, vertices)
+        graph = LinkGraph(work, edges, vertices, merge=False)
         run = PowerIteration(graph, [Surfer(damping=damping)])
         steps, converged = 0, False
         while steps < max_steps and not converged:
@@ -126,7 +126,7 @@ def settled_pagerank(
     """
     check_settling(error, damping)
     with Workspace(edges.sparkSession) as work:
-        return work.result(settle(LinkGraph(work, edges), start, error, damping))
+        return work.result(settle(LinkGraph(work, edges, merge=False), start, error, damping))
 
 
 def rank_graph(graph: LinkGraph, surfer: Surfer, steps: int, scale: str = "n") -> DataFrame:
@@ -174,7 +174,7 @@ def _fixed_steps(
     check_iteration(steps, surfer.damping)
     check_choice("scale", scale, SCALES)
     with Workspace(edges.sparkSession) as work:
-        return work.result(rank_graph(LinkGraph(work, edges, vertices), surfer, steps, scale))
+        return work.result(rank_graph(LinkGraph(work, edges, vertices, merge=False), surfer, steps, scale))
 
 
 def _on_scale(run: PowerIteration, graph: LinkGraph, scale: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""A graph laid out for iteration: links are shuffled once, and after that only messages move."""
+"""A graph laid out for iteration: links are partitioned once, and after that only messages move."""
 
 from __future__ import annotations
 
@@ -50,6 +50,9 @@ class LinkGraph:
     edges of one link; the default, ``weight``, counts them. ``vertices`` is ``(id, fan_out, fan_in)``,
     the numbers of distinct links, with ``out_<weight>`` and ``in_<weight>`` totals. The ids in
     ``listed`` are vertices even if no edge touches them.
+
+    Merging repeated edges takes a shuffle of its own. Work that only adds weights up can do without,
+    by passing ``merge=False``: then each edge is a link, and ``weights`` are SQL over that one row.
     """
 
     def __init__(
@@ -58,11 +61,13 @@ class LinkGraph:
         edges: DataFrame,
         listed: DataFrame | None = None,
         weights: Mapping[str, str] | None = None,
+        merge: bool = True,
     ):
         self.work = work
-        weights = weights or {"weight": "count(*)"}
+        weights = weights or {"weight": "count(*)" if merge else "1L"}
+        weighed = named(**weights)
         links = work.save(
-            edges.groupBy("src", "dst").agg(*named(**weights)),
+            edges.groupBy("src", "dst").agg(*weighed) if merge else edges.select("src", "dst", *weighed),
             broken="count_if(src IS NULL OR dst IS NULL)",
             heaviest=f"coalesce(max(abs({next(iter(weights))})), 0)",
         )
@@ -85,20 +90,22 @@ class LinkGraph:
             size="count(*)",
             fan_out="coalesce(max(fan_out), 0)",
             fan_in="coalesce(max(fan_in), 0)",
+            **{f"dangling_{weight}": f"count_if(NOT out_{weight} > 0)" for weight in weights},
         )
         self.vertices = vertices.frame
         self.size: int = vertices.metrics["size"]
+        self.dangling: dict[str, int] = {weight: vertices.metrics[f"dangling_{weight}"] for weight in weights}
         self._widest = vertices.metrics
 
     @cached_property
     def forward(self) -> Adjacency:
         """Carries messages along the links."""
-        return Adjacency(self, "src", "dst", self.hubs("fan_out", "id"))
+        return Adjacency(self, self.links, "src", "dst", self.hubs("fan_out", "id"))
 
     @cached_property
     def backward(self) -> Adjacency:
         """Carries messages against the links."""
-        return Adjacency(self, "dst", "src", self.hubs("fan_in", "id"))
+        return Adjacency(self, self.links, "dst", "src", self.hubs("fan_in", "id"))
 
     @cached_property
     def fingerprint(self) -> str:
@@ -129,12 +136,12 @@ class LinkGraph:
 
 
 class Adjacency:
-    """A graph's links, cached by sending vertex, with the links of each hub split into shards."""
+    """Links between a graph's vertices, cached by sender, with the links of each hub split into shards."""
 
-    def __init__(self, graph: LinkGraph, sender: str, receiver: str, hubs: DataFrame | None):
+    def __init__(self, graph: LinkGraph, links: DataFrame, sender: str, receiver: str, hubs: DataFrame | None):
         self._hubs = hubs
         self._keys = ["id"] if hubs is None else ["id", skew.SHARD]
-        links = graph.links.withColumnsRenamed({sender: "id", receiver: "receiver"})
+        links = links.withColumnsRenamed({sender: "id", receiver: "receiver"})
         if hubs is not None:
             links = skew.scatter(links, ["id"], hubs)
         self._links = graph.work.cache(links.repartition(graph.partitions, *self._keys).sortWithinPartitions("id"))

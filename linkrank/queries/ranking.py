@@ -273,5 +273,5 @@ FROM ranks JOIN clean USING (id)"""
 
 
 def sampled_edge_rank(spark: SparkSession, folder: str) -> DataFrame:
-    """A preview of every page's rank from a random tenth of the links."""
+    """A preview of the ranks of the pages that a random tenth of the links touches."""
     return variants.sampled_edge_rank(Archive(spark, folder).edges())

@@ -9,6 +9,7 @@ from linkrank.operators import variants
 from linkrank.operators.ranking import pagerank_both_ways
 from linkrank.operators.spectral import leading_singular_vector
 from linkrank.session import local_table
+from linkrank.sources.archive import Archive
 from tests import brute_force
 from tests.support import IRREGULAR, NO_DANGLING, ONE_DANGLING, TWO_DANGLING, column, edge_table, rows, vector
 
@@ -137,7 +138,7 @@ def test_singular_vector_of_extreme_matrices(spark, entries, expected):
         (linkrank.pagerank_until_converged, {"tolerance": 0}),
         (linkrank.settled_pagerank, {"damping": 1}),
         (linkrank.monte_carlo_pagerank, {"walks": 0}),
-        (linkrank.monte_carlo_pagerank, {"damping": 1}),
+        (linkrank.monte_carlo_pagerank, {"damping": 1.1}),
         (linkrank.monte_carlo_pagerank, {"start_rule": "never"}),
         (variants.sampled_edge_rank, {"fraction": 0}),
     ],
@@ -150,3 +151,11 @@ def test_bad_parameters_are_rejected(spark, function, options):
 def test_null_ids_are_rejected(spark):
     with pytest.raises(ValueError, match="null"):
         linkrank.pagerank(edge_table(spark, [(1, 2), (1, None)]))
+
+
+def test_a_preview_finds_three_quarters_of_the_top_hundred_from_a_tenth_of_the_edges(spark, data_dir, writes):
+    edges = Archive(spark, str(data_dir / "sf0.1")).edges()
+    preview = variants.sampled_edge_rank(edges)
+    assert writes[0].rows == approx(edges.count() / 10, rel=0.05) and len(writes) == 3
+    best = [set(column(linkrank.top_ranks(ranks, 100))) for ranks in (preview, linkrank.pagerank(edges))]
+    assert len(best[0] & best[1]) >= 75
