@@ -3,21 +3,19 @@
 Both return ``(id, component, vertices)``: the smallest id in the vertex's component, and its size.
 """
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from linkrank.functions.columns import named
 from linkrank.operators import graph as structure
+from linkrank.operators.chains import find_series, fold_series
 from linkrank.operators.reachability import spread_minimum
-from linkrank.plans.lanes import union_all
 from linkrank.plans.layout import LinkGraph
 from linkrank.plans.skew import lookup, lookup_ends
 from linkrank.plans.workspace import Stored, Workspace
 from linkrank.session import side_by_side
 
-# A region with at most this many links is finished within one task; a larger one is split again.
-REGION_LINKS = 20_000
-REGION = ["above", "below"]
+# Independent orders of the vertices that every pass after the first tries side by side.
+ORDERS = 8
 
 
 def weak_components(edges: DataFrame, vertices: DataFrame | None = None) -> DataFrame:
@@ -64,100 +62,78 @@ def _choose_roots(work: Workspace, links: DataFrame, seed: int) -> Stored:
 def strong_components(edges: DataFrame) -> DataFrame:
     """The groups of vertices that all reach one another along directed edges.
 
-    The members of a component have the same ancestors and the same descendants. So each vertex
-    learns the lowest priority ``above`` it and ``below`` it, and no component spans two regions that
-    differ in these. A region where both are equal is exactly one component, which is how a giant
-    one is found. Of the other regions, large ones are split again and small ones searched directly.
+    The members of a component have the same ancestors and the same descendants. So the vertices are
+    put in a random order, each learns the first one above it and the first one below it, and no
+    component spans two regions that differ in these. A region where both are the same vertex is
+    exactly one component, which is how a giant one is found. The other regions have their series
+    folded and are split again, so the passes are logarithmic in number even for a chain of cycles.
     """
     with Workspace(edges.sparkSession) as work:
-        found, remaining = [], edges.where("src <> dst")
-        while remaining is not None:
-            regions = _regions(work, remaining)
-            small, remaining = _split_by_size(work, _links_within(work, remaining, regions.frame))
-            found += [_whole_regions(regions), _search_regions(small)]
-        return _describe(work, structure.vertices(edges), union_all(found))
+        return _describe(work, structure.vertices(edges), _strong_labels(work, edges.where("src <> dst"), orders=1))
 
 
-def _regions(work: Workspace, edges: DataFrame) -> Stored:
-    """``(id, priority, above, below)`` for the vertices with both in-edges and out-edges."""
+def _strong_labels(work: Workspace, edges: DataFrame, orders: int) -> DataFrame:
+    """``(id, label)`` for at least the vertices on a cycle; a label is the id of some member."""
+    regions = _regions(work, edges, orders)
+    members = regions.frame.where("found IS NOT NULL").select("id", "found.*")
+    roots = members.where("is_root").selectExpr("lane", "first", "id AS label")
+    labels = lookup(members, roots, ["lane", "first"], size=regions.rows).select("id", "label")
+
+    ends = lookup_ends(edges.select("src", "dst"), regions.frame.where("found IS NULL").select("id", "region"))
+    inside = work.save(ends.where("src_region = dst_region").select("src", "dst").distinct())
+    if not inside.rows:
+        return labels
+    series = find_series(work, inside.frame)
+    folded = work.save(fold_series(inside.frame, series), between="count_if(src <> dst)")
+
+    # A series lies in one component if it lies on any cycle; otherwise its vertices all stand alone.
+    on_cycles = folded.frame.where("src = dst").selectExpr("src AS head", "bigint(NULL) AS label")
+    if folded.metrics["between"]:
+        shared = _strong_labels(work, folded.frame.where("src <> dst"), ORDERS).where("id <> label")
+        on_cycles = on_cycles.union(shared.selectExpr("stack(2, id, label) AS head", "label"))
+    heads = work.save(on_cycles.groupBy("head").agg(*named(label="coalesce(max(label), head)"))).frame
+    return labels.union(lookup(series.frame, heads, ["head"], size=series.rows).select("id", "label"))
+
+
+def _regions(work: Workspace, edges: DataFrame, orders: int) -> Stored:
+    """``(id, region, found)`` for the vertices with both in-edges and out-edges.
+
+    ``found`` is null unless some order, or lane, has the same vertex first above and below this one.
+    """
+    lanes = range(orders)
     with Workspace(work.spark) as scratch:
-        graph = LinkGraph(scratch, edges)
+        graph = LinkGraph(scratch, edges, merge=False)
         inner = graph.vertices.where("fan_in > 0 AND fan_out > 0")
         # Hashing a 64-bit number is one-to-one, and so is the exclusive or that moves the
         # best-connected vertex, which most likely lies in the giant component, to the front.
-        pivot = named(hash="coalesce(max_by(xxhash64(id), double(fan_in) * fan_out), 0)")
-        priority = f"xxhash64(id) ^ {inner.agg(*pivot).first().hash}L ^ {-(2**63)}L"
+        pivot = inner.agg(*named(hash="coalesce(max_by(xxhash64(0, id), double(fan_in) * fan_out), 0)")).first().hash
+
+        def priority(lane: int | str) -> str:
+            return f"(xxhash64({lane}, id) ^ {pivot}L ^ {-(2**63)}L)"
+
+        start = inner.select("id", *named(**{f"first_{n}": priority(n) for n in lanes}))
 
         def jump(labels: DataFrame) -> DataFrame:
             """What reaches the vertex that reaches us reaches us too; this shortens long chains."""
-            owners = labels.selectExpr(f"{priority} AS label", "label AS further")
-            jumped = lookup(labels, owners, ["label"], size=graph.size)
-            return jumped.selectExpr("id", "further AS label", "changed OR further < label AS changed")
+            each = labels.selectExpr("*", f"posexplode(array({', '.join(start.columns[1:])})) AS (lane, first)")
+            owners = each.selectExpr("lane", f"{priority('lane')} AS first", "first AS further")
+            own = each.select("id", "changed", "lane", "first")
+            firsts = {f"first_{n}": f"min(if(lane = {n}, further, NULL))" for n in lanes}
+            jumped = lookup(own, owners, ["lane", "first"], size=graph.size).groupBy("id")
+            return jumped.agg(*named(**firsts, changed="bool_or(changed OR further < first)"))
 
-        start = inner.selectExpr("id", f"{priority} AS label")
         above, below = side_by_side(
             work.spark,
-            lambda: spread_minimum(scratch, graph.forward, start, shortcut=jump).toDF("id", "above"),
-            lambda: spread_minimum(scratch, graph.backward, start, shortcut=jump).toDF("id", "below"),
+            lambda: spread_minimum(scratch, graph.forward, start, shortcut=jump),
+            lambda: spread_minimum(scratch, graph.backward, start, shortcut=jump),
+        )
+        both = above.join(below.toDF("id", *[f"below_{n}" for n in lanes]), "id")
+        cases = (
+            f"WHEN first_{n} = below_{n} THEN ({n} AS lane, first_{n} AS first, first_{n} = {priority(n)} AS is_root)"
+            for n in lanes
         )
-        return work.save(above.join(below, "id").selectExpr("*", f"{priority} AS priority"))
-
-
-def _whole_regions(regions: Stored) -> DataFrame:
-    """``(id, label)`` for the regions that are one component."""
-    members = regions.frame.where("above = below")
-    roots = members.where("priority = above").selectExpr("above", "id AS label")
-    return lookup(members.select("id", "above"), roots, ["above"], size=regions.rows).select("id", "label")
-
-
-def _links_within(work: Workspace, edges: DataFrame, regions: DataFrame) -> Stored:
-    """The distinct links that run inside one of the other regions."""
-    ends = lookup_ends(edges.select("src", "dst"), regions.where("above <> below").select("id", *REGION))
-    inside = ends.where("src_above = dst_above AND src_below = dst_below")
-    return work.save(inside.selectExpr("src", "dst", "src_above AS above", "src_below AS below").distinct())
-
-
-def _split_by_size(work: Workspace, links: Stored) -> tuple[DataFrame, DataFrame | None]:
-    """The links of small regions, hashed by region into bins, and those of large ones if any."""
-    bins = work.spark.sparkContext.defaultParallelism + links.rows // REGION_LINKS
-    binned = links.frame.selectExpr("*", f"pmod(xxhash64(above, below), {bins}) AS bin")
-    if links.rows > REGION_LINKS:
-        large = work.save(links.frame.groupBy(*REGION).count().where(f"count > {REGION_LINKS}"))
-        if large.rows:
-            return lookup(binned, large.frame, REGION, "left_anti"), lookup(binned, large.frame, REGION, "left_semi")
-    return binned, None
-
-
-def _search_regions(links: DataFrame) -> DataFrame:
-    """``(id, label)`` for the small regions."""
-
-    # Defined here so that it is sent to the executors, which then need no copy of this package.
-    def label_components(table: pa.Table) -> pa.Table:
-        """Kosaraju's method: list the vertices by finishing time, then flood against the edges."""
-        successors, predecessors = {}, {}
-        for src, dst in zip(table["src"].to_pylist(), table["dst"].to_pylist()):
-            successors.setdefault(src, []).append(dst)
-            predecessors.setdefault(dst, []).append(src)
-        finished, seen = [], set()
-        stack = [(vertex, False) for vertex in successors]
-        while stack:
-            vertex, done = stack.pop()
-            if done:
-                finished.append(vertex)
-            elif vertex not in seen:
-                seen.add(vertex)
-                stack.append((vertex, True))
-                stack.extend((target, False) for target in successors.get(vertex, ()))
-        labels = {}
-        for root in reversed(finished):
-            flood = [root]
-            while flood:
-                if (vertex := flood.pop()) not in labels:
-                    labels[vertex] = root
-                    flood.extend(predecessors.get(vertex, ()))
-        return pa.table({"id": list(labels), "label": list(labels.values())})
-
-    return links.select("bin", "src", "dst").groupBy("bin").applyInArrow(label_components, "id long, label long")
+        outcome = named(region=f"xxhash64({', '.join(both.columns[1:])})", found=f"CASE {' '.join(cases)} END")
+        return work.save(both.select("id", *outcome))
 
 
 def _describe(work: Workspace, vertices: DataFrame, labels: DataFrame) -> DataFrame:

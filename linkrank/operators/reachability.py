@@ -8,18 +8,17 @@ from pyspark.sql import DataFrame
 
 from linkrank.functions.columns import named
 from linkrank.operators import graph as structure
+from linkrank.operators.chains import ENDLESS, follow_chains
 from linkrank.operators.variants import topic_starts
 from linkrank.plans.lanes import lane_batches, union_all
 from linkrank.plans.layout import Adjacency, LinkGraph
-from linkrank.plans.skew import lookup, lookup_ends
-from linkrank.plans.workspace import Loop, Stored, Workspace
+from linkrank.plans.skew import hot_keys, lookup, lookup_ends
+from linkrank.plans.workspace import Frontier, Workspace
 
 # Steps between two checks whether labels are still moving.
 SPREAD_STEPS = 5
 # Checks after which a graph counts as deep, so that shortcuts pay for their extra joins.
 SHALLOW_CHECKS = 4
-# Longer than any path without a cycle. Lengths inside a cycle stop doubling here.
-ENDLESS = 2**61
 
 
 def spread_minimum(
@@ -37,25 +36,24 @@ def spread_minimum(
     """
     names = [column for column in labels.columns if column != "id"]
     offers = {f"offer_{name}": f"min({name}) + {increment}" for name in names}
-    loop = Loop(work)
+    frontier = Frontier(work)
 
-    def run(state: DataFrame, steps: int) -> Stored:
+    def run(state: DataFrame, steps: int) -> DataFrame:
         # Each step is applied to the stored state, so whoever has sent in this job keeps sending.
         current = state
         for step in range(1, steps + 1):
             delivered = links.deliver(current.where("changed"), state, **offers)
             current = _accept(delivered, names, "false" if step == steps else "changed")
-        return loop.advance(current, steps + 1, changed="count_if(changed)")
+        return current
 
     state = labels.selectExpr("*", f"coalesce({', '.join(names)}) IS NOT NULL AS changed")
     for checks in count(1):
-        for steps in (SPREAD_STEPS, 1):
-            stored = run(state, steps)
-            state = stored.frame
-            if not stored.metrics["changed"]:
-                return state.drop("changed")
-        if shortcut and checks >= SHALLOW_CHECKS:
-            state = loop.advance(shortcut(state), 2).frame
+        state, changed = frontier.advance(run(state, SPREAD_STEPS), "changed")
+        if changed:
+            deep = shortcut and checks >= SHALLOW_CHECKS
+            state, changed = frontier.advance(shortcut(state) if deep else run(state, 1), "changed")
+        if not changed:
+            return state.drop("changed")
 
 
 def _accept(offered: DataFrame, names: list[str], already_changed: str) -> DataFrame:
@@ -74,11 +72,19 @@ def topic_hop_distance(edges: DataFrame, topic_pages: DataFrame) -> DataFrame:
         distances = [starts.selectExpr("topic", "id", "0 AS hops").limit(0)]
         for lanes in lane_batches(starts, "topic"):
             sources = graph.vertices.select("id").join(lanes.widen(starts, "0"), "id", "left")
-            hops = spread_minimum(work, graph.forward, sources, increment=1, shortcut=chains.skip)
+            hops = spread_minimum(work, graph.forward, sources, increment=1, shortcut=chains.shortcut(lanes.names))
             distances.append(lanes.narrow(hops, "hops"))
         return work.result(union_all(distances).selectExpr("topic", "id", "int(hops) AS hops"))
 
 
+def reached_from(graph: LinkGraph, starts: DataFrame) -> DataFrame:
+    """``(id, reached)`` for every vertex, given the ids to start at; valid while the workspace is open."""
+    starts = graph.adopt(starts.selectExpr("id", "0 AS mark"))
+    labels = graph.vertices.select("id").join(starts, "id", "left")
+    marked = spread_minimum(graph.work, graph.forward, labels, shortcut=_Chains(graph, starts).shortcut(["mark"], 0))
+    return marked.selectExpr("id", "mark IS NOT NULL AS reached")
+
+
 class _Chains:
     """Runs of vertices with one in-link each and no start page, which a search crosses in one join."""
 
@@ -86,73 +92,85 @@ class _Chains:
         self._graph = graph
         self._starts = starts
 
-    def skip(self, distances: DataFrame) -> DataFrame:
-        """Lower the distances on each chain to those of its head plus the way from there."""
-        names = [column for column in distances.columns if column not in ("id", "changed")]
-        reached = lookup(self._heads, distances.withColumnRenamed("id", "head"), ["head"], size=self._graph.size)
-        offers = reached.select("id", *named(**{f"offer_{name}": f"{name} + gap" for name in names}))
-        return _accept(distances.join(offers, "id", "left"), names, "changed")
+    def shortcut(self, names: list[str], increment: int = 1) -> Callable[[DataFrame], DataFrame]:
+        """Lowers the distances on each chain to those of its head plus the way from there.
+
+        All heads send the first time, and later only those that have changed.
+        """
+        offers, uses = {f"offer_{name}": f"min({name} + {increment} * gap)" for name in names}, count()
+
+        def skip(distances: DataFrame) -> DataFrame:
+            senders = distances.where("changed") if next(uses) else distances
+            return _accept(self._from_heads.deliver(senders, distances, **offers), names, "changed")
+
+        return skip
 
     @cached_property
-    def _heads(self) -> DataFrame:
-        """``(id, head, gap)``, by pointer doubling. On a bare cycle it ends once gaps exceed its length."""
-        graph, loop = self._graph, Loop(self._graph.work)
+    def _from_heads(self) -> Adjacency:
+        graph = self._graph
         entries = graph.links.groupBy(*named(id="dst")).agg(*named(head="max(src)", gap="count(*)"))
-        inner = entries.where("gap = 1").join(self._starts, "id", "left_anti")
-        pointers = loop.advance(inner, 1, size="count(*)", longest="max(gap)")
-        size, reach = pointers.metrics["size"], 1
-        while reach == pointers.metrics["longest"] and reach < size:
-            further = lookup(pointers.frame, pointers.frame.toDF("head", "next", "more"), ["head"], "left", size=size)
-            doubled = further.selectExpr("id", "coalesce(next, head) AS head", "gap + coalesce(more, 0) AS gap")
-            pointers, reach = loop.advance(doubled, 2, longest="max(gap)"), 2 * reach
-        return pointers.frame
+        pointers = follow_chains(graph.work, entries.where("gap = 1").join(self._starts, "id", "left_anti"))
+        links = pointers.opened_in(graph.session).frame.where("ended").selectExpr("head AS src", "id AS dst", "gap")
+        return Adjacency(graph, links, "src", "dst", hot_keys(links.selectExpr("src AS id"), ["id"], pointers.rows))
 
 
 def dangling_peel(edges: DataFrame) -> DataFrame:
     """Remove all dangling vertices again and again; ``removed_in`` is the pass that took a vertex.
 
     It is null for the vertices that stay, which are those that can reach a cycle. For the others it
-    equals the number of vertices on their longest path onward, and is computed as that: each pass
-    settles the leaves and lets links skip over vertices with one link left, so the length of a
-    chain is halved instead of shortened by one (Miller and Reif, "Parallel tree contraction", 1985).
+    is the number of vertices on their longest path onward, their *height*. The links stay where they
+    are, and each level moves only the news of its own removal. After ever longer runs of levels what
+    is left is laid out anew, with each chain's links pointing straight to its end.
     """
-    # A row says that src lies at least `gap` above dst; a null dst stands for the ground.
-    bounds = edges.selectExpr("stack(2, src, dst, dst, NULL) AS (src, dst)", "1L AS gap")
-    summary = named(
-        height="max(if(dst IS NULL, gap, 1))",
-        stays="bool_or(src <=> dst)",
-        links="count(dst)",
-        next="max(dst)",
-        next_gap="max(if(dst IS NULL, 0, gap))",
-    )
     with Workspace(edges.sparkSession) as work:
-        leaves, spent = [], None
-        while True:
-            merged = bounds.groupBy("src", "dst").agg(*named(gap=f"least(max(gap), {ENDLESS})"))
-            stored = work.save(merged)
-            if spent:
-                work.discard(spent)
-            vertices = work.save(stored.frame.groupBy(*named(id="src")).agg(*summary), leaves="count_if(links = 0)")
-            leaves.append(vertices.frame.where("links = 0"))
-            if not vertices.metrics["leaves"]:
-                break
-            bounds, spent = _contract(stored, vertices.frame), stored
-        removed = union_all(leaves).groupBy("id").agg(*named(removed_in="int(max(height))"))
-        return work.result(structure.vertices(edges).join(removed, "id", "left"))
-
-
-def _contract(bounds: Stored, vertices: DataFrame) -> DataFrame:
-    """Rewrite each link by what is known of its target.
-
-    A vertex that stays is marked by a link to itself and then dropped, so a target that is no longer
-    there stays too. A leaf is kept for as long as something links to it.
+        # A link says that src lies at least `gap` above dst.
+        links, floors, removed = edges.selectExpr("src", "dst", "1L AS gap"), None, []
+        for layouts in count():
+            with Workspace(work.spark) as scratch:
+                graph = LinkGraph(scratch, links, weights={"gap": "max(gap)"})
+                vertices = graph.vertices_with(floors) if layouts else graph.vertices.selectExpr("*", "1L AS height")
+                state, unfinished = _peel(graph, vertices, SHALLOW_CHECKS << layouts)
+                state = work.save(state).frame
+                removed.append(state.where("remaining = 0"))
+                if not unfinished:
+                    break
+                links, floors = _skip_chains(work, graph.links, state.where("remaining > 0 OR step = 0"))
+        heights = union_all(removed).groupBy("id").agg(*named(removed_in="int(max(height))"))
+        return work.result(structure.vertices(edges).join(heights, "id", "left"))
+
+
+def _peel(graph: LinkGraph, vertices: DataFrame, jobs: int) -> tuple[DataFrame, int]:
+    """``(id, remaining, height, step)`` after at most so many jobs, and the removals not yet announced.
+
+    ``remaining`` counts a vertex's links to vertices not known to be gone. ``step`` is the step of the
+    current job that removed it, or 0 if the job before did so in its last.
     """
-    links = lookup_ends(bounds.frame.where("dst IS NOT NULL"), vertices, "left", size=bounds.rows)
-    target = "CASE WHEN dst_stays IS NOT FALSE THEN src WHEN dst_links > 1 THEN dst ELSE dst_next END"
-    onward = f"if(dst_links = 0, dst, src), {target}"
-    gap = "CASE dst_links WHEN 0 THEN dst_height WHEN 1 THEN gap + dst_next_gap ELSE gap END"
-    ground = "src, NULL, greatest(src_height, gap + dst_height)"
-    return links.where("NOT src_stays").selectExpr(f"stack(2, {onward}, {gap}, {ground}) AS (src, dst, gap)")
+    frontier = Frontier(graph.work)
+    state = vertices.selectExpr("id", "fan_out AS remaining", "height", "if(fan_out = 0, 0, NULL) AS step")
+    news = {"gone": "count(*)", "highest": "max(height + gap)", "latest": "max(step) + 1"}
+    updated = named(
+        remaining="remaining - coalesce(gone, 0)",
+        height="greatest(height, highest)",
+        step="if(remaining = gone, latest, step)",
+    )
+    for _ in range(jobs):
+        current = state
+        for _ in range(SPREAD_STEPS):
+            current = graph.backward.deliver(current.where("step IS NOT NULL"), state, **news).select("id", *updated)
+        current = current.selectExpr("id", "remaining", "height", f"if(step = {SPREAD_STEPS}, 0, NULL) AS step")
+        state, unfinished = frontier.advance(current, "step = 0")
+        if not unfinished:
+            break
+    return state, unfinished
+
+
+def _skip_chains(work: Workspace, links: DataFrame, vertices: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The links among these vertices with all chains skipped, and the least height of each vertex."""
+    live = work.save(lookup_ends(links, vertices.drop("step"))).frame
+    single = live.where("src_remaining = 1").selectExpr("src AS id", "dst AS head", "gap", "src_height AS height")
+    chains = follow_chains(work, single, height=f"least(greatest(height, gap + next_height), {ENDLESS})").frame
+    skipping = live.where("src_remaining > 1").select("src", "dst", "gap").union(chains.select("id", "head", "gap"))
+    return skipping, vertices.where("remaining <> 1").select("id", "height").union(chains.select("id", "height"))
 
 
 def core_edges(edges: DataFrame, peeled: DataFrame) -> DataFrame:

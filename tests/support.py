@@ -2,7 +2,7 @@
 
 from datetime import UTC, datetime, timedelta
 
-from linkrank.operators import compare, components
+from linkrank.operators import compare
 from linkrank.plans import lanes, layout, skew, slots
 from linkrank.session import local_table
 from linkrank.sources.archive import CHANGES, LINKS
@@ -22,7 +22,6 @@ def shrink_limits(patch) -> None:
     patch.setattr(lanes, "MAX_LANES", 2)
     patch.setattr(slots, "CHAIN_ROWS", 1000)
     patch.setattr(compare, "CHUNK_CELLS", 7)
-    patch.setattr(components, "REGION_LINKS", 6)
 
 
 def at(minutes: float) -> datetime:
