@@ -68,7 +68,7 @@ def resumable_walks(
         layout = WalkLayout(graph, damping)
         walkers = Walkers(layout, seed, log=CommitLog(spark, f"{state}/progress"))
         arrivals = walkers.run(even_starts(layout, walks), pause_after=stop_after)
-        return _publish(work, state, visit_shares(arrivals, walks), walks=walks) if walkers.finished else None
+        return None if walkers.under_way else _publish(work, state, visit_shares(arrivals, walks), walks=walks)
 
 
 def _publish(work: Workspace, state: str, ranks: DataFrame, **note: Any) -> DataFrame:

@@ -38,8 +38,6 @@ def check_walks(walks: int, damping: float, max_hops: int | None = None) -> None
     check_damping(damping)
     if max_hops is not None:
         check_count("max_hops", max_hops, 0)
-    elif damping == 1:
-        raise ValueError("with damping 1 a walk on a cycle never ends, so max_hops must be given")
 
 
 def check_settling(error: float, damping: float) -> None:

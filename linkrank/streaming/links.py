@@ -12,9 +12,8 @@ from linkrank.parameters import DAMPING
 from linkrank.plans.layout import LinkGraph
 from linkrank.plans.workspace import Workspace
 from linkrank.sources.archive import LINKS
-from linkrank.sources.commits import CommitLog
 from linkrank.sources.edge_files import BAD, EDGE, LINE_COLUMNS, SKIPPED, parse_edge_list
-from linkrank.sources.tables import SnapshotTable, UpsertTable
+from linkrank.sources.tables import CountTable, SnapshotTable, UpsertTable
 from linkrank.streaming.base import StreamJob, once_per_batch
 
 
@@ -66,8 +65,8 @@ class RankPublisher(StreamJob):
     """Adds each batch to a stored graph and publishes its settled ranks, starting from the last."""
 
     @cached_property
-    def links(self) -> CommitLog:
-        return CommitLog(self.spark, f"{self.folder}/links")
+    def links(self) -> CountTable:
+        return CountTable(self.spark, f"{self.folder}/links", ["src", "dst"])
 
     @cached_property
     def table(self) -> SnapshotTable:
@@ -80,9 +79,9 @@ class RankPublisher(StreamJob):
         return self.table.read()
 
     def _publish(self, number: int, edges: DataFrame) -> None:
-        if not self.links.has(number):
-            self.links.add(number, distinct_links(edges))
+        if not self.links.log.has(number):
+            self.links.upsert(number, distinct_links(edges))
         earlier = self.table.read() if self.table.log.latest() else None
         with Workspace(self.spark) as work:
-            graph = LinkGraph(work, self.links.read(self.links.commits()), weights={"weight": "sum(copies)"})
+            graph = LinkGraph(work, self.links.read(), weights={"weight": "copies"}, merge=False)
             self.table.log.add(number, settle(graph, earlier, SETTLED_ERROR, DAMPING))
