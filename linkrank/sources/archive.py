@@ -9,7 +9,7 @@ from linkrank.operators.graph import valid_edges
 from linkrank.operators.hosts import page_hosts
 from linkrank.operators.vectors import clean_matrix, clean_vectors
 from linkrank.plans.ordering import with_total_before
-from linkrank.plans.workspace import fresh_folder
+from linkrank.plans.workspace import fresh_folder, observe
 
 LINKS = "src long, dst long, weight double, seen_at timestamp"
 CHANGES = (
@@ -27,6 +27,7 @@ SCHEMAS = {
     "walker_counts": "id long, walkers long",
     "page_reviews": "review_id long, id long, is_spam boolean, topic string",
     "topic_pages": "topic string, id long, weight double",
+    "archive_links": "src long, dst long",
     "orders": "o_orderkey long, o_custkey long",
     "lineitem": "l_orderkey long, l_partkey long",
 }
@@ -59,9 +60,18 @@ class Archive:
         return clean_matrix(self.table("matrix_entries"))
 
     def unpack(self, name: str) -> str:
-        """Write a table of lines out as text files, and return their folder."""
-        folder = fresh_folder(self.spark, name)
-        write_lines(self.table(name), folder)
+        """Write a table of lines out as text, in one subfolder per file, and return the folder.
+
+        The few lines that start with a byte order mark go to parts of their own; see ``write_lines``.
+        """
+        folder, marked = fresh_folder(self.spark, name), f"startswith(value, '{BYTE_ORDER_MARK}')"
+        lines, measured = observe(self.table(name), {"marked": f"count_if({marked})"})
+        lines.where(f"NOT {marked}").select("file_name", "value").write.partitionBy("file_name").text(folder)
+        if measured()["marked"]:
+            first = "row_number() OVER (PARTITION BY file_name ORDER BY line_id) = 1"
+            guarded = f"concat(if({first}, '{BYTE_ORDER_MARK}', ''), value) AS value"
+            rest = self.table(name).where(marked).selectExpr("file_name", guarded)
+            rest.write.partitionBy("file_name").mode("append").text(folder)
         return folder
 
     def replay(self, name: str, landing: str, deliveries: int) -> Iterator[int]:

@@ -4,6 +4,8 @@ Each reader is strict unless it is given a ``quarantine`` path: then bad lines a
 the name of their file, and the load goes on.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,8 +22,16 @@ NARROW_IDS = "BETWEEN -2147483648 AND 2147483647"
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """``(file_name, value)`` for each line of a UTF-8 text file or a folder of them."""
-    return spark.read.text(path).selectExpr(*LINE_COLUMNS)
+    """``(file_name, value, file)`` for each line of a UTF-8 text file or a folder of them.
+
+    ``file`` tells apart files of the same name. A subfolder ``file_name=<name>`` holds the parts of one
+    file of that name.
+    """
+    lines = spark.read.text(path)
+    if "file_name" in lines.columns:
+        parts = spark.read.schema("value string, file_name string").text(path)
+        return parts.selectExpr("file_name", "value", "file_name AS file")
+    return lines.selectExpr(*LINE_COLUMNS, "_metadata.file_path AS file")
 
 
 def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -52,10 +62,15 @@ def _parse(lines: DataFrame, pattern: str, otherwise: Column) -> DataFrame:
     return lines.select("*", syntax.edge_ids(pattern)).withColumn("status", status)
 
 
-def accepted_lines(parsed: DataFrame, quarantine: str | None) -> DataFrame:
-    """The parsed lines that are edges, once the bad ones have been dealt with."""
-    set_aside(parsed.where(f"status = '{BAD}'").select("file_name", "value"), quarantine)
-    return parsed.where(f"status = '{EDGE}'")
+def accepted_lines(parsed: DataFrame, quarantine: str | None, ends: Sequence[str] = ("src", "dst")) -> DataFrame:
+    """The ``ends`` of the parsed lines that are edges, once the bad ones have been dealt with.
+
+    Both kinds are written to one table, so the text is read and parsed once.
+    """
+    if_bad = [f"if(status = '{BAD}', {name}, NULL) AS {name}" for name in ("file_name", "value")]
+    stored = materialize(parsed.where(f"status <> '{SKIPPED}'").selectExpr(*ends, *if_bad, f"status = '{BAD}' AS bad"))
+    set_aside(stored.where("bad").select("file_name", "value"), quarantine)
+    return stored.where("NOT bad").select(*ends)
 
 
 def read_edges_tsv(spark: SparkSession, path: str, quarantine: str | None = None) -> DataFrame:

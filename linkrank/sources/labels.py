@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkrank.functions import lines as syntax
-from linkrank.functions.columns import named
+from linkrank.functions.columns import bag_digest, named
 from linkrank.operators.graph import Graph
 from linkrank.plans.ordering import with_total_before
-from linkrank.plans.skew import lookup, lookup_ends
+from linkrank.plans.skew import frequent_keys, lookup_ends, salted_join
 from linkrank.plans.workspace import Workspace, materialize
 from linkrank.sources.edge_files import BAD, EDGE, accepted_lines, read_lines
 from linkrank.sources.tables import UpsertTable
@@ -32,7 +32,8 @@ def parse_labeled(lines: DataFrame) -> DataFrame:
 
 def read_labeled_edges(spark: SparkSession, path: str, quarantine: str | None = None) -> Graph:
     """The ``labeled_graph`` of tab-separated files. Bad lines fail the load or go to ``quarantine``."""
-    return labeled_graph(accepted_lines(parse_labeled(read_lines(spark, path)), quarantine))
+    parsed = parse_labeled(read_lines(spark, path))
+    return labeled_graph(accepted_lines(parsed, quarantine, ["src_label", "dst_label"]))
 
 
 def labeled_graph(pairs: DataFrame) -> Graph:
@@ -65,13 +66,14 @@ def _shared_ids(vertices: DataFrame) -> DataFrame:
 class LabelDictionary:
     """A stored table of labels whose ids, counted up from 0, never change once they are given.
 
-    The names of the files already taken in are rows of the same table, so both change in one commit
-    and a file that is delivered again, even after a stop, is never counted twice.
+    A file is known by its name and a digest of its lines, so other content under a known name is a new
+    file. The files already taken in are rows of the same table, so both change in one commit and a
+    file that is delivered again, even after a stop, is never counted twice.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self._table = UpsertTable(spark, f"{folder}/entries", ["is_file", "name"])
-        self.quarantine = UpsertTable(spark, f"{folder}/quarantine", ["file_name", "value"])
+        self.quarantine = UpsertTable(spark, f"{folder}/quarantine", ["file_name", "digest", "value"])
 
     def read(self) -> DataFrame:
         """``(label, id, first_file, last_file, mentions)``; a self-loop mentions its label twice."""
@@ -79,21 +81,31 @@ class LabelDictionary:
         return labels.selectExpr("name AS label", "id", "first_file", "last_file", "mentions")
 
     def add(self, lines: DataFrame) -> None:
-        """Take in a delivery of whole files, given as ``(file_name, value)`` lines."""
+        """Take in a delivery of whole files, given as ``(file_name, value)`` lines.
+
+        If names can recur within the delivery, a column ``file`` must tell the files apart.
+        """
         number = self._table.log.next_number()
+        lines = lines.selectExpr("file_name", "value", "file" if "file" in lines.columns else "file_name AS file")
+        delivered = (
+            lines.groupBy("file", "file_name")
+            .agg(*named(digest=bag_digest("value"), size="count(*)"))
+            .groupBy("digest", "size", *named(name="concat(file_name, '/', digest)", is_file="true"))
+            .agg(*named(file="min(file)"))
+        )
         if number:
-            known = self._table.read().where("is_file").selectExpr("name AS file_name")
-            lines = lookup(lines.select("file_name", "value"), known, ["file_name"], "left_anti")
-        parsed = parse_labeled(lines)
+            delivered = delivered.join(self._table.read().where("is_file"), "name", "left_anti")
         with Workspace(lines.sparkSession) as work:
-            names = lines.selectExpr("true AS is_file", "file_name AS name").distinct()
-            new_files = work.save(names)
-            if number and not new_files.rows:
+            new = work.save(delivered)
+            if number and not new.rows:
                 return
-            bad = parsed.where(f"status = '{BAD}'").groupBy("file_name", "value").agg(*named(lines="count(*)"))
+            long_files = frequent_keys(new.frame, ["file"], "size")
+            parsed = parse_labeled(salted_join(lines, new.frame.select("file", "digest"), ["file"], long_files))
+            bad = parsed.where(f"status = '{BAD}'").groupBy(*self.quarantine.keys).agg(*named(lines="count(*)"))
             self.quarantine.upsert(self.quarantine.log.next_number(), bad)
-            entries = self._entries(work, _mentions(parsed.where(f"status = '{EDGE}'")), number)
-            self._table.upsert(number, entries.unionByName(new_files.frame, allowMissingColumns=True))
+            seen = work.save(_mentions(parsed.where(f"status = '{EDGE}'"))).frame
+            names = new.frame.select("is_file", "name")
+            self._table.upsert(number, self._entries(work, seen, number).unionByName(names, allowMissingColumns=True))
 
     def _entries(self, work: Workspace, seen: DataFrame, number: int) -> DataFrame:
         """The new state of the labels ``seen``. Those without an id are numbered after all others."""

@@ -60,6 +60,7 @@ def odd_tables() -> dict[str, list[tuple]]:
         ],
         "topic_pages": [(draw.choice([None, "arts", "Arts", "it's"]), page(), draw.choice(WEIGHTS)) for _ in range(30)]
         + [("arts", 1, 1.0), ("arts", 1, 1.0), ("nowhere", 10_000, 1.0)],
+        "archive_links": [link[:2] for link in links] + [(702, 700), (700, 701), (701, 702), (None, 700), (701, None)],
         "orders": [(order, page()) for order in range(50)],
         "lineitem": [(draw.choice([0, draw.randrange(60)]), page()) for _ in range(200)],
     }

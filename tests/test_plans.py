@@ -9,7 +9,7 @@ from pytest import approx
 
 import linkrank
 from linkrank.operators.power import PowerIteration, Surfer
-from linkrank.plans import skew
+from linkrank.plans import layout, skew, slots
 from linkrank.plans.layout import LinkGraph, partitions_for
 from linkrank.plans.ordering import top_per_group, with_total_before
 from linkrank.plans.slots import WalkLayout
@@ -17,7 +17,7 @@ from linkrank.plans.workspace import Workspace, shared_folder
 from linkrank.queries.catalog import QUERIES
 from linkrank.session import derived_session
 from tests import brute_force
-from tests.support import IRREGULAR, column, edge_table, rows
+from tests.support import IRREGULAR, column, edge_table, rows, vector, write_files
 
 
 def plan(frame) -> str:
@@ -59,6 +59,54 @@ def test_a_hop_shuffles_only_its_walkers(spark):
     assert not {"WindowExec", "FileSourceScanExec"} & set(used)
 
 
+def test_a_late_hop_reads_only_the_partitions_that_its_walkers_need(spark, monkeypatch):
+    monkeypatch.setattr(layout, "MAX_TASK_ROWS", 100)
+    with Workspace(spark) as work:
+        graph = WalkLayout(LinkGraph(work, spark.range(3200).selectExpr("id AS src", "id + 1 AS dst")), 0.85)
+        assert graph.graph.partitions == 32 and graph.hops_per_job(2) == 1 < slots.MAX_CHAINED_HOPS
+        walkers = work.save(graph.exits.where("id IN (5, 77)").selectExpr("id", "first_slot AS slot")).frame
+        moved = graph.follow(walkers, walkers=2)
+        assert column(moved, "dst") == {5: 6, 77: 78}
+        assert sum("/part=" in file for file in moved.inputFiles()) <= 2 and "InMemoryTableScan" not in plan(moved)
+
+
+def test_plain_ranking_shuffles_its_links_once(spark, monkeypatch):
+    plans = []
+    for name in ("save", "cache"):
+
+        def noted(work, frame, _original=getattr(Workspace, name), **metrics):
+            plans.append(plan(frame.select("*")))
+            return _original(work, frame, **metrics)
+
+        monkeypatch.setattr(Workspace, name, noted)
+    linkrank.pagerank(edge_table(spark, IRREGULAR), steps=1)
+    assert [text.count("Exchange") for text in plans] == [0, 1]
+
+
+def test_one_pass_operators_start_no_job_before_they_are_used(spark):
+    edges, entries = edge_table(spark, IRREGULAR).selectExpr("*", "1D AS weight"), vector(spark, {10: 1, 20: 3})
+    spark.sparkContext.setJobGroup("lazy", "operators that must stay lazy")
+    linkrank.transition_matrix(edges)
+    linkrank.vector_matrix_product(entries, edges)
+    shares = linkrank.vector_normalize(entries.selectExpr("*", "id % 3 AS name"), ["name"])
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert not spark.sparkContext.statusTracker().getJobIdsForGroup("lazy")
+    assert skew.SHARD not in plan(shares)
+
+
+def test_text_is_parsed_once(spark, tmp_path):
+    folder = write_files(tmp_path / "in", edges="1\t2\nbad\n")
+    plain = linkrank.read_edges_tsv(spark, folder, str(tmp_path / "bad"))
+    labelled = linkrank.read_labeled_edges(spark, folder, str(tmp_path / "worse"))
+    assert not any(file.endswith(".txt") for frame in (plain, *labelled) for file in frame.inputFiles())
+
+
+def test_a_key_is_hot_only_with_a_share_of_all_rows(spark, small_limits, monkeypatch):
+    monkeypatch.setattr(skew, "HOT_SHARE", 0.1)
+    keys = spark.range(1000).selectExpr("if(id < 300, -1, id % 14) AS id")
+    assert rows(skew.hot_keys(keys, ["id"])) == [(-1, 15)]
+
+
 def test_the_links_of_a_hub_are_spread_over_the_partitions(spark, small_limits):
     edges = spark.range(4000).selectExpr("if(id < 3000, 0, id) AS src", "id AS dst")
     with Workspace(spark) as work:

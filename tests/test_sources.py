@@ -8,9 +8,11 @@ import linkrank
 from linkrank.jobs import from_files
 from linkrank.session import derived_session, local_table
 from linkrank.sources import labels, vector_files
-from linkrank.sources.edge_files import parse_edge_list, parse_tsv, read_numbered_lines
+from linkrank.sources.archive import Archive
+from linkrank.sources.edge_files import parse_edge_list, parse_tsv, read_lines, read_numbered_lines
 from linkrank.sources.quarantine import MalformedInputError
-from linkrank.sources.tables import PartitionedTable, SnapshotTable, UpsertTable
+from linkrank.sources.tables import CountTable, PartitionedTable, SnapshotTable, UpsertTable
+from tests.odd_archive import write_archive
 from tests.support import column, rows, text_of, vector, write_files
 
 # A line, and what the tab-separated, edge list and labelled readers make of it.
@@ -69,7 +71,22 @@ def test_dictionary_keeps_ids_and_ignores_redelivered_files(spark, tmp_path):
     expected = [("a", 2, "b.txt", "b.txt", 1), ("x", 0, "m.txt", "m.txt", 3), ("y", 1, "b.txt", "m.txt", 2)]
     for _ in range(2):
         assert rows(from_files.update_dictionary(spark, write_files(tmp_path / "in", b="a\ty\n"), store)) == expected
-    assert rows(labels.LabelDictionary(spark, store).quarantine.read()) == [("m.txt", "bad", 1)]
+    assert rows(labels.LabelDictionary(spark, store).quarantine.read().drop("digest")) == [("m.txt", "bad", 1)]
+
+
+def test_dictionary_takes_in_a_new_file_under_a_known_name(spark, tmp_path):
+    store = str(tmp_path / "store")
+    for folder, text in [("in1", "a\tb\n"), ("in2", "b\tc\n"), ("in3", "a\tb\n")]:
+        from_files.update_dictionary(spark, write_files(tmp_path / folder, part=text), store)
+    all_again = from_files.update_dictionary(spark, str(tmp_path / "in*"), store)
+    assert column(all_again, "mentions", "label") == {"a": 1, "b": 2, "c": 1}
+
+
+def test_unpacked_lines_keep_the_names_of_their_files(spark, tmp_path):
+    marked = "\N{BYTE ORDER MARK}x"
+    lines = [("007", marked), ("007", marked), ("007", ""), ("a/b c=%.txt", "1\t2"), ("a/b c=%.txt", marked)]
+    archive = Archive(spark, write_archive(tmp_path, {"edge_lines": [(n, *line) for n, line in enumerate(lines)]}))
+    assert rows(read_lines(spark, archive.unpack("edge_lines")).select("file_name", "value")) == sorted(lines)
 
 
 @pytest.mark.parametrize("format", vector_files.FORMATS)
@@ -111,6 +128,15 @@ def test_the_newest_upsert_wins_across_rewrites(spark, tmp_path, monkeypatch):
     assert all(table.log.latest().path in file for file in table.read().inputFiles())
 
 
+def test_counts_add_up_and_a_read_opens_a_bounded_number_of_commits(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(CountTable, "MAX_LAYERS", 3)
+    table = CountTable(spark, str(tmp_path), ["id"])
+    for number in range(7):
+        table.upsert(number, local_table(spark, [(-1, 2), (number, 1)], "id long, copies long"))
+        assert len({file.rpartition("/")[0] for file in table.read().inputFiles()}) <= 3
+    assert rows(table.read().groupBy("id").sum("copies")) == [(-1, 14), *[(number, 1) for number in range(7)]]
+
+
 def test_replacing_a_partition_leaves_the_others(spark, tmp_path):
     table, first, second = PartitionedTable(spark, str(tmp_path), "day"), date(2024, 1, 1), date(2024, 1, 8)
     table.replace(local_table(spark, [(first, 1), (second, 2), (second, 3)], "day date, id long"))
