@@ -1,18 +1,16 @@
 """What the links say about a page, as numeric columns beside its ``id``."""
 
-from collections.abc import Sequence
-
 from pyspark.ml import Estimator, Pipeline, PipelineModel
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.sql import DataFrame
 
-from linkrank.functions.columns import named
+from linkrank.functions.columns import double, named
 from linkrank.operators.power import Surfer
 from linkrank.operators.ranking import rank_graph
 from linkrank.parameters import STEPS
 from linkrank.plans.layout import LinkGraph
 from linkrank.plans.workspace import Workspace
-from linkrank.session import derived_session, local_table
+from linkrank.session import derived_session
 
 OWN_FEATURES = {
     "log_rank": "ln(value)",
@@ -40,23 +38,21 @@ def with_neighborhood(graph: LinkGraph, pages: DataFrame, **summaries: str) -> D
     return described
 
 
-def fit(
-    estimator: Estimator, features: DataFrame, labels: DataFrame, neutral_labels: Sequence[float]
-) -> PipelineModel:
+def fit(estimator: Estimator, features: DataFrame, labels: DataFrame, default: float) -> PipelineModel:
     """Fit an estimator to the labelled rows, on all the columns of ``features`` but ``id``.
 
-    If the labels do not vary there is nothing to learn, so all-zero examples with the
-    ``neutral_labels`` are added and the model still predicts something finite.
+    If the labels do not vary there is nothing to learn, so the model predicts their one value, or
+    ``default`` if there is no label.
     """
     columns = [column for column in features.columns if column != "id"]
     pipeline = Pipeline(stages=[VectorAssembler(inputCols=columns, outputCol="features"), estimator])
     with Workspace(features.sparkSession) as work:
         labelled = features.join(labels, "id").selectExpr(*columns, "double(label) AS label")
-        examples = work.save(labelled, vary="min(label) < max(label)")
+        examples = work.save(labelled, low="min(label)", high="max(label)")
         # A model is sent to the executors together with the session it was fitted in, and a session
         # that has observed metrics cannot be serialised.
         rows = examples.opened_in(derived_session(work.spark, {})).frame
-        if not examples.metrics["vary"]:
-            neutral = [(*[0.0] * len(columns), float(label)) for label in neutral_labels]
-            rows = rows.union(local_table(rows.sparkSession, neutral, rows.schema))
+        if (label := examples.metrics["low"]) == examples.metrics["high"]:
+            constant = double(default if label is None else label)
+            return PipelineModel([SQLTransformer(statement=f"SELECT *, {constant} AS prediction FROM __THIS__")])
         return pipeline.fit(rows)

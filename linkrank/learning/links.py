@@ -7,7 +7,8 @@ list, for the best list that holds it. Popular pages break ties, and fill up wit
 
 The best targets are found exactly without listing all two-step paths. A page with d links has to
 rule out at most d + 1 entries of any list, itself included, so no entry after the first
-d + 1 + count can be among its best.
+d + 1 + count can be among its best. And short lists score highest, so they are opened first, in
+rounds, and a page is done once no longer list could displace any of its best.
 """
 
 from pyspark.sql import DataFrame
@@ -18,10 +19,12 @@ from linkrank.functions.columns import double, named
 from linkrank.operators.graph import degrees
 from linkrank.parameters import check_count
 from linkrank.plans.ordering import top_per_group, with_total_before
-from linkrank.plans.skew import lookup, lookup_ends, repeat_rows
+from linkrank.plans.skew import frequent_keys, lookup, lookup_ends, repeat_rows, salted_join
 from linkrank.plans.workspace import Stored, Workspace
 
 PAIR = ["src", "dst"]
+# The first round opens the lists up to this length, and each further one up to this many times more.
+ROUND_GROWTH = 8
 
 
 def suggest_links(edges: DataFrame, count: int = 5) -> DataFrame:
@@ -37,10 +40,7 @@ def suggest_links(edges: DataFrame, count: int = 5) -> DataFrame:
 
         rates = _learn_rates(onward, lists, pairs, pages.metrics["sources"])
         returned = _linking_pages(onward).selectExpr("*", f"{double(rates['returned'])} / length AS score")
-        depth = f"least(length, own_links + {1 + count})"
-        second = lookup(repeat_rows(_first_steps(onward), depth, "place"), lists, ["via", "place"])
-        second = second.selectExpr("*", f"{double(rates['second'])} / length AS score")
-        best = work.save(_best(returned, second, pairs, count)).frame
+        best = _open_lists(work, returned, _first_steps(onward), lists, pairs, pages.frame, rates["second"], count)
         filled = _best(best, _popular_pages(work, pages, best, count), pairs, count)
         return work.result(filled.select("src", "position", "dst", "score"))
 
@@ -62,6 +62,32 @@ def _first_steps(links: DataFrame) -> DataFrame:
     return links.select("src", *named(via="dst", own_links="src_out_degree", length="dst_out_degree"))
 
 
+def _open_lists(
+    work: Workspace,
+    best: DataFrame,
+    steps: DataFrame,
+    lists: DataFrame,
+    pairs: DataFrame,
+    pages: DataFrame,
+    rate: float,
+    count: int,
+) -> DataFrame:
+    """Each page's best among the given candidates and the entries of the lists that its ``steps`` lead to."""
+    hubs = frequent_keys(pages.withColumnRenamed("id", "via"), ["via"], "in_degree")
+    longest = ROUND_GROWTH
+    while True:
+        places = repeat_rows(steps.where(f"length <= {longest}"), f"least(length, own_links + {1 + count})", "place")
+        opened = salted_join(places, lists, ["via", "place"], hubs).selectExpr("*", f"{double(rate)} / length AS score")
+        best = work.save(_best(best, opened, pairs, count)).frame
+        bars = best.where(f"position = {count}").selectExpr("src", "score AS bar")
+        longer = lookup(steps.where(f"length > {longest}"), bars, ["src"], "left")
+        promising = longer.where(f"bar IS NULL OR bar <= {double(rate)} / length")
+        waiting = work.save(promising.drop("bar"), next="min(length)")
+        if not waiting.rows:
+            return best
+        steps, longest = waiting.frame, waiting.metrics["next"] * ROUND_GROWTH
+
+
 def _learn_rates(links: DataFrame, lists: DataFrame, pairs: DataFrame, sources: int) -> dict[str, float]:
     """One example of either kind per link, weighted so that every page has the same say."""
     returned = _linking_pages(links).selectExpr("'returned' AS kind", *PAIR, "popularity", "1 / length AS weight")

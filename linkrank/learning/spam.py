@@ -46,7 +46,7 @@ def learn_spam(edges: DataFrame, reviews: DataFrame) -> Learned:
     labels = latest_judgements(reviews, "is_spam")
     features = spam_features(edges, training_labels(labels))
     regression = GeneralizedLinearRegression(family="binomial", regParam=REGULARIZATION, tol=1e-3)
-    model = fit(regression, features, training_labels(labels), neutral_labels=(0, 1))
+    model = fit(regression, features, training_labels(labels), default=0.5)
     scores = materialize(spam_scores(model, features))
 
     judged = held_out_pairs(scores, labels).selectExpr("score", "double(label) AS label")

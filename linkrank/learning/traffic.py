@@ -30,7 +30,7 @@ def learn_traffic(edges: DataFrame, visits: DataFrame) -> Learned:
     labels = log_traffic(visits)
     features = traffic_features(edges)
     regression = LinearRegression(regParam=REGULARIZATION, solver="normal")
-    model = fit(regression, features, training_labels(labels), neutral_labels=(0, 1))
+    model = fit(regression, features, training_labels(labels), default=0)
     estimates = traffic_estimates(model, features)
 
     mean = training_labels(labels).agg(F.avg("label")).scalar()

@@ -12,7 +12,7 @@ from linkrank.learning.labels import latest_judgements, log_traffic
 from linkrank.sources.archive import Archive
 from linkrank.sources.vector_files import read_report
 from tests import brute_force
-from tests.support import column, edge_table, rows
+from tests.support import column, edge_table, rows, vector
 
 
 @pytest.fixture(scope="module")
@@ -93,3 +93,18 @@ def test_the_best_suggestions_are_those_of_scoring_every_pair(spark):
     edges = edge_table(spark, edges + [(0, page) for page in range(45)])
     everything = rows(link_model.suggest_links(edges, count=50))
     assert rows(link_model.suggest_links(edges, count=2)) == [row for row in everything if row[1] <= 2]
+
+
+def test_lists_are_opened_only_until_a_pages_best_are_proven(crawl, monkeypatch):
+    opened, join = [], link_model.salted_join
+    monkeypatch.setattr(link_model, "salted_join", lambda rows, *rest: opened.append(rows.count()) or join(rows, *rest))
+    link_model.suggest_links(crawl.edges())
+    assert sum(opened) < 3.5 * crawl.edges().select("src", "dst").distinct().count()
+
+
+def test_labels_that_do_not_vary_give_a_constant_model(spark, tmp_path):
+    links, visits = edge_table(spark, [(1, 2), (2, 3), (1, 3)]), vector(spark, {1: 7, 2: 7})
+    (label,) = set(column(log_traffic(visits), "label").values())
+    assert set(column(models.train_traffic(links, visits, str(tmp_path)), "log_visits").values()) == {label}
+    rescored = models.score_traffic(links, str(tmp_path / "model"), str(tmp_path / "later"))
+    assert set(column(rescored, "log_visits").values()) == {label}
