@@ -19,7 +19,10 @@ from linkrank.plans.workspace import Workspace, write_table
 from linkrank.session import local_table, side_by_side
 from linkrank.sources.edge_files import read_edge_list
 from linkrank.sources.files import require_absent
-from linkrank.sources.vector_files import read_report, write_report
+from linkrank.sources.vector_files import read_report, write_ranks, write_report
+
+# The folders of the ranks by power iteration and by the static variant.
+VECTORS = ("matrixOutput", "graphOutput")
 
 
 def compare_methods(
@@ -31,35 +34,49 @@ def compare_methods(
     damping: float = DAMPING,
     walks: int | None = None,
     strict: bool = False,
+    keep_vectors: bool = False,
+    single_file: bool = False,
 ) -> DataFrame:
     """Rank edge lists by both PageRank variants and write the reports ``errors`` and ``times``.
 
     They go to ``output_root/label``, so runs on different clusters can be kept side by side. Returns
     the errors, in which "Matrix" is power iteration and "Graph" the static variant. With ``walks``,
-    that many random walks per vertex are compared too, as "MC".
+    that many random walks per vertex are compared too, as "MC". With ``keep_vectors`` the very ranks
+    that were compared are written beside the reports, as (id,value) lines in ``matrixOutput`` and
+    ``graphOutput``.
     """
     _check_methods(steps, damping, walks)
     if label in ("", ".", "..") or "/" in label:
         raise ValueError(f"label must be a plain folder name, got {label!r}")
     output = f"{output_root}/{label}"
-    edges = read_edge_list(spark, path, open_output(spark, output, strict, "errors", "times"))
-    errors, times = measure_methods(edges, steps, damping, walks)
+    edges = read_edge_list(spark, path, open_output(spark, output, strict, "errors", "times", *VECTORS))
+
+    def write_vectors(*vectors: DataFrame) -> None:
+        for name, ranks in zip(VECTORS, vectors):
+            write_ranks(ranks, f"{output}/{name}", single_file=single_file)
+
+    errors, times = measure_methods(edges, steps, damping, walks, write_vectors if keep_vectors else None)
     write_report(times, f"{output}/times")
     write_report(errors, f"{output}/errors")
     return read_report(spark, f"{output}/errors")
 
 
 def measure_methods(
-    edges: DataFrame, steps: int = STEPS, damping: float = DAMPING, walks: int | None = None
+    edges: DataFrame,
+    steps: int = STEPS,
+    damping: float = DAMPING,
+    walks: int | None = None,
+    keep: Callable[[DataFrame, DataFrame], None] | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """The errors between the methods, all on the scale that sums to N, and the seconds each took.
 
     The graph is laid out once beforehand, and every clock runs from there to the written ranks.
+    ``keep`` is called with the ranks of both PageRank variants before they are released.
     """
     _check_methods(steps, damping, walks)
     times = []
     with Workspace(edges.sparkSession) as work:
-        graph = LinkGraph(work, edges)
+        graph = LinkGraph(work, edges, merge=bool(walks))
         graph.forward.load()
 
         def timed(name: str, method: Callable[..., DataFrame], *arguments) -> DataFrame:
@@ -69,7 +86,10 @@ def measure_methods(
             return ranks
 
         power = timed("Power Iteration", rank_graph, Surfer(damping=damping), steps)
-        errors = rank_errors(power, timed("Built-in", rank_graph, Surfer(damping=damping, leaks=True), steps))
+        static = timed("Built-in", rank_graph, Surfer(damping=damping, leaks=True), steps)
+        if keep:
+            keep(power, static)
+        errors = rank_errors(power, static)
         if walks:
             estimate = vector_scale(timed("Monte Carlo", walk_graph, walks, damping, SEED), graph.size)
             errors = errors.union(estimate_errors(power, estimate).select("metric", "value"))

@@ -83,6 +83,19 @@ WITH RECURSIVE {sql.SPACE_EDGES}, {sql.VERTICES}, {sql.ranks()}, {sql.ranks("lea
 SELECT metric, CASE WHEN value < 1e-9 THEN 0 ELSE value END AS value FROM errors"""
 
 
+def compared_vectors_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The two rank vectors that the comparison of the edge files measured, as written beside its reports."""
+    root = fresh_folder(spark, "comparison")
+    comparison.compare_methods(spark, Archive(spark, folder).unpack("edge_lines"), root, "run", keep_vectors=True)
+    power, static = (vector_files.read_ranks(spark, f"{root}/run/{name}") for name in comparison.VECTORS)
+    return power.toDF("id", "matrix_value").join(static.toDF("id", "graph_value"), "id")
+
+
+FILE_RANKS_BOTH_WAYS_SQL = f"""
+WITH RECURSIVE {sql.SPACE_EDGES}, {sql.VERTICES}, {sql.ranks()}, {sql.ranks("leaky", leaks=True)}
+SELECT id, ranks.value AS matrix_value, leaky.rescaled AS graph_value FROM ranks JOIN leaky USING (id)"""
+
+
 def power_rank_job(spark: SparkSession, folder: str) -> DataFrame:
     """The written power-iteration ranks of the tab-separated edges."""
     return _run(from_files.power_rank, spark, folder, "edge_lines")

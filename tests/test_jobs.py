@@ -1,5 +1,6 @@
 """What the batch jobs write, and what they do when they are stopped or run again."""
 
+from collections import Counter
 from datetime import date
 
 import pytest
@@ -10,6 +11,7 @@ from linkrank.operators.power import PowerIteration
 from linkrank.sources.commits import CommitLog
 from linkrank.sources.edge_files import read_edges_tsv
 from linkrank.sources.tables import SnapshotTable, StateMismatchError
+from linkrank.sources.vector_files import read_ranks
 from tests import brute_force
 from tests.support import (
     IRREGULAR,
@@ -46,6 +48,15 @@ def test_comparison_writes_two_reports_and_never_overwrites_them(spark, tmp_path
     assert text_of(tmp_path / "unknown" / "errors") == errors
 
 
+def test_comparison_can_keep_the_vectors_it_measured(spark, tmp_path):
+    folder = write_files(tmp_path / "in", edges="".join(f"{a} {b}\n" for a, b in ONE_DANGLING))
+    errors = comparison.compare_methods(spark, folder, str(tmp_path), "run", 1, keep_vectors=True, single_file=True)
+    power, static = (column(read_ranks(spark, str(tmp_path / "run" / name))) for name in comparison.VECTORS)
+    assert power == approx(brute_force.pagerank(ONE_DANGLING, 1))
+    assert column(errors, key="metric")["Infinity Error"] == max(abs(power[id] - static[id]) for id in power)
+    assert len(text_of(tmp_path / "run" / "graphOutput")) == 4
+
+
 def test_comparison_can_include_random_walks(spark):
     errors, times = comparison.measure_methods(edge_table(spark, ONE_DANGLING), steps=4, damping=0.3, walks=5000)
     assert [row.metric for row in times.collect()] == ["Power Iteration", "Built-in", "Monte Carlo"]
@@ -110,6 +121,41 @@ def test_applying_a_feed_twice_equals_applying_it_once(spark, tmp_path):
     assert rows(refresh.merge_link_changes(once, changes, str(tmp_path))) == rows(once)
 
 
+def test_feeds_are_merged_into_the_stored_links_and_a_rerun_writes_nothing(spark, tmp_path):
+    def merge(changes):
+        links = link_table(spark, [(*edge, None, at(9)) for edge in IRREGULAR])
+        return rows(refresh.merge_link_changes(links, change_table(spark, changes), str(tmp_path)).select("src", "dst"))
+
+    merge(CHANGES[:1])
+    second = [*CHANGES[1:], (0, 10, 30, "add", 1.0, at(0), at(5))]
+    assert merge(second) == sorted(CHANGED)
+    stored = set(tmp_path.rglob("*"))
+    assert merge(second) == sorted(CHANGED) and set(tmp_path.rglob("*")) == stored
+
+
+def test_continuing_from_stored_ranks_saves_steps(spark, tmp_path, monkeypatch):
+    taken, measure = Counter(), PowerIteration.measure
+
+    def counted(run, steps, /, **metrics):
+        taken[run] += steps
+        return measure(run, steps, **metrics)
+
+    monkeypatch.setattr(PowerIteration, "measure", counted)
+    edges = [(page, 100) for page in range(102, 150)] + [(100, 101), (101, 100), (20, 21)]
+    ranks = refresh.refresh_settled_ranks(edge_table(spark, edges), change_table(spark, CHANGES), str(tmp_path))
+    assert column(ranks) == approx(brute_force.true_ranks([*edges, (20, 40)]), rel=0.01)
+    cold, warm = taken.values()
+    assert warm <= cold / 2
+
+
+def test_one_changed_link_rewrites_only_the_walks_that_meet_it(spark, tmp_path):
+    edges = [(20, 21), *[(page, page + 1) for page in range(100, 500)]]
+    refresh.refresh_walks(edge_table(spark, edges), change_table(spark, CHANGES[1:]), str(tmp_path), 3, damping=0.4)
+    log = CommitLog(spark, str(tmp_path / "walks"))
+    walks = [(False, page, walk) for page in (20, 40) for walk in range(3)]
+    assert rows(log.read([log.latest()]).select("is_link", "id", "other")) == [*walks, (True, 20, 40)]
+
+
 def test_stored_walks_follow_a_growing_feed(spark, tmp_path):
     def run(store, changes):
         links, feed = edge_table(spark, IRREGULAR), change_table(spark, changes)
