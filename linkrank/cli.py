@@ -42,6 +42,8 @@ COMMANDS: dict[str, Callable] = {
     "store-transitions": exports.store_transitions,
     "store-dense-graph": exports.store_dense_graph,
     "store-core": exports.store_core,
+    "store-bow-tie": exports.store_bow_tie,
+    "collapse-series": exports.collapse_series,
     "store-host-ranks": exports.store_host_ranks,
     "store-paths": exports.store_paths,
     "store-embeddings": exports.store_embeddings,

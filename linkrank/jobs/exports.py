@@ -5,17 +5,22 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
+from linkrank.functions.columns import named
 from linkrank.learning.embeddings import walk_embeddings
-from linkrank.operators import graph, hosts, sketches, variants
+from linkrank.operators import graph, hosts, shape, sketches, variants
+from linkrank.operators.chains import find_series, fold_series
 from linkrank.operators.paths import random_walk_paths
+from linkrank.operators.ranking import pagerank
 from linkrank.operators.reachability import core_edges, dangling_peel
-from linkrank.parameters import DAMPING, SEED, STEPS
-from linkrank.plans.workspace import write_table
+from linkrank.parameters import DAMPING, SEED, STEPS, check_iteration
+from linkrank.plans.skew import lookup
+from linkrank.plans.workspace import Workspace, write_table
 from linkrank.sources.commits import CommitLog
 from linkrank.sources.edge_files import write_edges_tsv
 from linkrank.sources.files import require_absent
 from linkrank.sources.quarantine import rejected, set_aside
 from linkrank.sources.tables import PartitionedTable
+from linkrank.sources.vector_files import write_report
 
 
 def store_graph(links: DataFrame, output: str, pages: DataFrame | None = None) -> DataFrame:
@@ -50,6 +55,33 @@ def store_core(links: DataFrame, output: str) -> DataFrame:
     return peeled
 
 
+def collapse_series(links: DataFrame, output: str, steps: int = STEPS, damping: float = DAMPING) -> DataFrame:
+    """Fold every run of next-page links into its first page, so that a long series is ranked as one.
+
+    Writes the ``mapping`` from pages to heads, the ``edges`` between heads, and the heads' ``ranks``.
+    Returns each page with its head, its position in the series, that series' pages and its rank.
+    """
+    check_iteration(steps, damping)
+    require_absent(links.sparkSession, output, "mapping", "edges", "ranks")
+    edges = graph.valid_edges(links)
+    with Workspace(links.sparkSession) as work:
+        series = find_series(work, edges)
+        sizes = series.frame.groupBy("head").agg(*named(pages="count(*)"))
+        mapping = lookup(series.frame, sizes, ["head"], size=series.rows).select("id", "head", "position", "pages")
+        mapping = write_table(mapping, f"{output}/mapping")
+        folded = write_table(fold_series(edges, series).where("src <> dst"), f"{output}/edges")
+    ranks = write_table(pagerank(folded, mapping.where("position = 0"), steps, damping), f"{output}/ranks")
+    return lookup(mapping, ranks.toDF("head", "value"), ["head"], size=series.rows).select(*mapping.columns, "value")
+
+
+def store_bow_tie(links: DataFrame, output: str) -> DataFrame:
+    """Write each page's place around the graph's core as the table ``regions``, and the report ``sizes``."""
+    require_absent(links.sparkSession, output, "regions", "sizes")
+    regions = write_table(shape.bow_tie(graph.valid_edges(links)), f"{output}/regions")
+    write_report(regions.groupBy(*named(metric="region")).agg(*named(value="double(count(*))")), f"{output}/sizes")
+    return regions
+
+
 def store_host_ranks(
     links: DataFrame, pages: DataFrame, output: str, steps: int = STEPS, damping: float = DAMPING
 ) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from linkrank.jobs import exports, refresh
-from linkrank.operators import components, graph, reachability
+from linkrank.operators import components, graph, reachability, shape
 from linkrank.plans.workspace import fresh_folder
 from linkrank.queries import sql
 from linkrank.sources.archive import Archive
@@ -152,3 +152,32 @@ def topic_hop_distance(spark: SparkSession, folder: str) -> DataFrame:
     """How many clicks each page lies from each topic's start pages."""
     archive = Archive(spark, folder)
     return reachability.topic_hop_distance(archive.edges(), archive.table("topic_pages"))
+
+
+def series_collapse_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Each page of the archive crawl with its series, and the rank of that series as one document."""
+    return exports.collapse_series(Archive(spark, folder).table("archive_links"), fresh_folder(spark, "series"))
+
+
+def bow_tie_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored place of each page inside, upstream, downstream or aside of the graph's core."""
+    return exports.store_bow_tie(Archive(spark, folder).table("web_links"), fresh_folder(spark, "bow-tie"))
+
+
+def link_triangles(spark: SparkSession, folder: str) -> DataFrame:
+    """How tightly each page's neighbours link to one another."""
+    return shape.link_triangles(Archive(spark, folder).edges())
+
+
+LINK_TRIANGLES_SQL = f"""
+WITH {sql.EDGES}, {sql.VERTICES},
+near AS (SELECT src AS id, dst AS other FROM edges WHERE src <> dst UNION SELECT dst, src FROM edges WHERE src <> dst),
+corners AS (
+    SELECT unnest([a.id, b.id, b.other]) AS id
+    FROM near a JOIN near b ON a.other = b.id JOIN near c ON c.id = a.id AND c.other = b.other
+    WHERE a.id < a.other AND b.id < b.other)
+SELECT id, coalesce(neighbours, 0) AS degree, coalesce(closed, 0) AS triangles,
+       2 * triangles / nullif(degree * (degree - 1), 0) AS clustering
+FROM vertices
+LEFT JOIN (SELECT id, count(*) AS neighbours FROM near GROUP BY id) USING (id)
+LEFT JOIN (SELECT id, count(*) AS closed FROM corners GROUP BY id) USING (id)"""

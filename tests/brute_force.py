@@ -17,8 +17,8 @@ def transitions(edges, ids) -> np.ndarray:
     return matrix / np.maximum(matrix.sum(axis=1, keepdims=True), 1)
 
 
-def pagerank(edges, steps=10, damping=0.85) -> dict:
-    ids = endpoints(edges)
+def pagerank(edges, steps=10, damping=0.85, extra=()) -> dict:
+    ids = endpoints(edges, extra)
     matrix = transitions(edges, ids)
     matrix[matrix.sum(axis=1) == 0] = 1 / len(ids)
     surfer = damping * matrix + (1 - damping) / len(ids)
@@ -49,10 +49,11 @@ def reverse(edges) -> list:
 
 
 def hops_from(starts, following) -> dict:
-    distances, frontier = {}, set(starts)
+    distances, frontier, hops = {}, set(starts), 0
     while frontier:
-        distances |= dict.fromkeys(frontier, max(distances.values(), default=-1) + 1)
-        frontier = {target for vertex in frontier for target in following[vertex]} - distances.keys()
+        distances |= dict.fromkeys(frontier, hops)
+        frontier = {target for vertex in frontier for target in following[vertex] if target not in distances}
+        hops += 1
     return distances
 
 
@@ -79,6 +80,21 @@ def peel(edges) -> dict:
     return removed
 
 
+def series(edges) -> list[tuple]:
+    """Each vertex with the head of its series, its position there, and the size of the series."""
+    links = [(src, dst) for src, dst in edges if src != dst]
+    after, before = successors(links), successors(reverse(links))
+    next_page = {src: dst for src, dst in links if len(after[src]) == len(before[dst]) == 1}
+    followers, found = set(next_page.values()), {}
+    for head in sorted(endpoints(edges), key=followers.__contains__):
+        if head not in found:
+            run = [head]
+            while next_page.get(run[-1], head) != head:
+                run.append(next_page[run[-1]])
+            found |= {page: (page, head, position, len(run)) for position, page in enumerate(run)}
+    return sorted(found.values())
+
+
 def assert_near_expected(visits: dict, expected: dict) -> None:
     """Visits scatter around their expectation no more than walks that may circle can explain."""
     assert {vertex for vertex in visits if expected[vertex] < 1e-12} == set()

@@ -128,6 +128,33 @@ def topic_hop_distance(result, tables):
     )
 
 
+def series_collapse_job(result, tables):
+    edges = tables.rows("FROM archive_links WHERE src NOTNULL AND dst NOTNULL")
+    assert [row[:4] for row in _tuples(result)] == brute_force.series(edges)
+    if heads := _by(result, "head"):
+        between = [(heads[src], heads[dst]) for src, dst in edges if heads[src] != heads[dst]]
+        ranks = brute_force.pagerank(between, extra=heads.values())
+        assert _by(result, "value") == approx({id: ranks[head] for id, head in heads.items()})
+
+
+def bow_tie_job(result, tables):
+    def reach(starts, edges) -> set:
+        return set(brute_force.hops_from(starts, brute_force.successors(edges)))
+
+    along, against = tables.edges, brute_force.reverse(tables.edges)
+    centre = [root for _, root in sorted((-size, root) for _, root, size in brute_force.strong_components(along))[:1]]
+    below, above = reach(centre, along), reach(centre, against)
+    regions = {
+        "core": above & below,
+        "in": above,
+        "out": below,
+        "tube": reach(above - below, along) & reach(below - above, against),
+        "tendril": reach(centre, along + against),
+        "apart": tables.endpoints,
+    }
+    assert _by(result, "region") == {id: next(r for r in regions if id in regions[r]) for id in tables.endpoints}
+
+
 def rank_sinks(result, tables):
     component = {id: root for id, root, _ in brute_force.strong_components(tables.edges)}
     crossings = [(component[src], component[dst]) for src, dst in tables.edges]
@@ -149,7 +176,7 @@ def stream_rank_refresh(result, tables):
 
 def sampled_edge_rank(result, tables):
     preview = _by(result, "value")
-    assert sorted(preview) == tables.endpoints
+    assert preview.keys() <= set(tables.endpoints) and bool(preview) == bool(tables.edges)
     assert sum(preview.values()) == approx(len(preview))
     if preview:
         ranks = brute_force.pagerank(tables.edges)

@@ -7,8 +7,9 @@ from itertools import pairwise
 import pytest
 
 import linkrank
+from linkrank.jobs.exports import collapse_series
 from linkrank.operators.reachability import core_edges, dangling_peel, topic_hop_distance
-from linkrank.plans.workspace import Workspace
+from linkrank.operators.shape import bow_tie
 from linkrank.session import local_table, side_by_side
 from tests import brute_force
 from tests.support import column, edge_table, rows
@@ -40,20 +41,6 @@ def test_a_thousand_small_random_graphs_at_once(spark):
     assert column(peeled, "removed_in") == brute_force.peel(edges)
 
 
-@pytest.fixture
-def writes(monkeypatch):
-    """Counts intermediate tables. An algorithm that takes one step per hop would need hundreds."""
-    made = []
-    for name in ("save", "checkpoint"):
-
-        def counted(*arguments, _original=getattr(Workspace, name), **metrics):
-            made.append(_original(*arguments, **metrics))
-            return made[-1]
-
-        monkeypatch.setattr(Workspace, name, counted)
-    return made
-
-
 def test_weak_components(spark, writes):
     edges = deep_graph()
     assert rows(linkrank.weak_components(edge_table(spark, edges))) == brute_force.weak_components(edges)
@@ -82,3 +69,43 @@ def test_hop_distance(spark, writes):
     distances = topic_hop_distance(edge_table(spark, edges), pages)
     assert column(distances, "hops") == brute_force.hops_from(starts, brute_force.successors(edges))
     assert len(writes) < 60
+
+
+def test_strong_components_of_a_long_chain_of_small_cycles(spark, writes):
+    ids, edges = random.Random(2).sample(range(10_000), 3 * DEPTH), []
+    for a, b, c in zip(ids[::3], ids[1::3], ids[2::3]):
+        edges += [(a, b), (b, c), (c, a)]
+    edges += zip(ids[1::3], ids[3::3])
+    assert rows(linkrank.strong_components(edge_table(spark, edges))) == brute_force.strong_components(edges)
+    assert len(writes) < 160
+
+
+@pytest.mark.parametrize("measure", ["removed_in", "hops"])
+def test_further_levels_of_a_ladder_write_only_the_ladder(spark, writes, measure):
+    def rows_written(depth: int) -> int:
+        edges = [(2 * level + a, 2 * level + 2 + b) for level in range(depth) for a in (0, 1) for b in (0, 1)]
+        edges += [(page, page) for page in range(1000, 6000)]
+        writes.clear()
+        if measure == "hops":
+            pages = local_table(spark, [("t", 0, 1.0)], "topic string, id long, weight double")
+            found = topic_hop_distance(edge_table(spark, edges), pages)
+            assert column(found, measure) == brute_force.hops_from([0], brute_force.successors(edges))
+        else:
+            assert column(dangling_peel(edge_table(spark, edges)), measure) == brute_force.peel(edges)
+        return sum(table.metrics.get("rows", table.metrics.get("size", 0)) for table in writes)
+
+    assert rows_written(55) - rows_written(30) < 25 * 50
+
+
+def test_long_series_and_rings_are_folded(spark, writes, tmp_path):
+    ring = random.Random(3).sample(range(10_000, 20_000), DEPTH)
+    edges = [*deep_graph(), *pairwise([*ring, ring[0]]), (ring[5], ring[5]), (ring[7], ring[8])]
+    found = collapse_series(edge_table(spark, edges), str(tmp_path), steps=1)
+    assert rows(found.drop("value")) == brute_force.series(edges)
+    assert len(writes) < 25
+
+
+def test_every_region_of_the_bow_tie(spark):
+    edges = [(1, 2), (2, 1), (3, 1), (2, 4), (3, 5), (5, 4), (3, 6), (7, 4), (8, 9), (9, 8)]
+    regions = ["core", "core", "in", "out", "tube", "tendril", "tendril", "apart", "apart"]
+    assert column(bow_tie(edge_table(spark, edges)), "region") == dict(enumerate(regions, 1))
