@@ -1,10 +1,10 @@
 """Removal of lines that are boilerplate on their own site. Built-in Spark functions only."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkrank.functions.columns import double, named
-from linkrank.llm.columns import WHITE_SPACE, host_of, row_key
+from linkrank.llm.columns import WHITE_SPACE, host_of
 from linkrank.llm.staging import Stages, attach
 from linkrank.parameters import check_count
 from linkrank.plans.workspace import Stored
@@ -31,33 +31,51 @@ def drop_boilerplate_lines(
     returned, if need be with an empty text. A null text stays null. Blank lines stay, as do lines
     exactly at the ratio and all lines of a row without a host.
     """
-    if not 0 <= max_ratio <= 1:
-        raise ValueError(f"max_ratio must lie between 0 and 1, got {max_ratio}")
+    if not 0 < max_ratio <= 1:
+        raise ValueError(f"max_ratio must be above 0 and at most 1, got {max_ratio}")
     check_count("min_pages", min_pages, 2)
     site = host_of(host)
-    trimmed = F.transform(F.split("text", "\n"), lambda line: F.btrim(line, F.lit(WHITE_SPACE)))
-    hashes = F.transform(trimmed, lambda line: F.when(line != "", F.xxhash64(line)))
-    hashed = docs.where(site.isNotNull()).select(row_key(), F.xxhash64(site), hashes).toDF("key", "host", "lines")
-
+    pages = docs.select(F.struct("*"), F.xxhash64(site), site.isNotNull()).toDF("row", "host", "known")
     with Stages(docs.sparkSession) as work:
-        pages = work.save(hashed).frame
-        lines = pages.selectExpr("key", "host", "posexplode(lines) AS (position, line)").where("line IS NOT NULL")
-        found = attach(lines, _boilerplate(work, pages, max_ratio, min_pages), ["host", "line"], "pages")
-        dropped = work.keep(found.groupBy("key").agg(*named(dropped="collect_set(position)"))).frame
-
-    keyed = docs.select(F.struct("*").alias("row"), row_key().alias("key"))
-    split = keyed.join(dropped, "key", "left").select("row", "dropped", F.split("row.text", "\n").alias("lines"))
-    rest = F.array_join(F.expr("transform(array_except(sequence(0, size(lines) - 1), dropped), at -> lines[at])"), "\n")
-    row = F.col("row").withField("text", F.when(F.isnull("dropped"), F.col("row.text")).otherwise(rest))
+        boilerplate = _boilerplate(work, pages, max_ratio, min_pages)
+
+    lines = F.split("row.text", "\n")
+    dropped = F.transform(F.transform(lines, _line_hash), lambda hashed: _holds(F.col("boilerplate"), hashed))
+    kept = F.array_compact(F.zip_with(lines, dropped, lambda line, goes: F.when(~goes, line)))
+    marked = attach(pages, boilerplate, ["host"], "host_pages", "left").select("row", kept.alias("kept"))
+    row = F.col("row").withField("text", F.array_join("kept", "\n"))
     if count_column:
-        row = row.withField(count_column, F.expr("bigint(coalesce(array_size(dropped), 0))"))
-    return split.select(F.inline(F.array(row)))
+        row = row.withField(count_column, F.coalesce(F.array_size(lines) - F.array_size("kept"), F.lit(0)).cast("long"))
+    return marked.select(row.alias("row")).select("row.*")
 
 
 def _boilerplate(work: Stages, pages: DataFrame, max_ratio: float, min_pages: int) -> Stored:
-    """``(host, line, pages)`` for the lines to drop."""
+    """``(host, host_pages, boilerplate)``, the latter being the sorted hashes of the lines to drop.
+
+    However large a host is, there are fewer of those than its mean lines per page over ``max_ratio``.
+    """
     hosts = work.save(pages.groupBy("host").agg(*named(host_pages="count(*)")).where(f"host_pages >= {min_pages}"))
-    held = pages.selectExpr("host", "explode(array_distinct(lines)) AS line").where("line IS NOT NULL")
+    hashes = F.array_compact(F.array_distinct(F.transform(F.split("row.text", "\n"), _line_hash)))
+    held = pages.where("known").select("host", F.explode(hashes).alias("line"))
     repeated = held.groupBy("host", "line").agg(*named(pages="count(*)")).where(f"pages >= {min_pages}")
     frequent = attach(repeated, hosts, ["host"], "host_pages").where(f"pages / host_pages > {double(max_ratio)}")
-    return work.save(frequent.select("host", "line", "pages"))
+    lists = frequent.groupBy("host").agg(*named(boilerplate="sort_array(collect_list(line))"))
+    return work.keep(hosts.frame.join(lists, "host", "left"), entries="sum(array_size(boilerplate))")
+
+
+def _line_hash(line: Column) -> Column:
+    """Null for a blank line."""
+    trimmed = F.btrim(line, F.lit(WHITE_SPACE))
+    return F.when(trimmed != "", F.xxhash64(trimmed))
+
+
+def _holds(ordered: Column, value: Column) -> Column:
+    """Whether a sorted array holds a value, by binary search; false if either is null."""
+    steps = F.transform(F.sequence(F.floor(F.log2(F.array_size(ordered))), F.lit(0)), lambda bit: (2**bit).cast("int"))
+    found = F.aggregate(
+        steps,
+        F.lit(0),
+        lambda at, step: F.when(F.get(ordered, at + step) <= value, at + step).otherwise(at),
+        lambda at: F.get(ordered, at) == value,
+    )
+    return found.eqNullSafe(True)

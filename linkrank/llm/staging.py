@@ -59,13 +59,19 @@ def grouped(rows: DataFrame, key: str, *order: str) -> DataFrame:
     return rows.repartition(shuffle_partitions(rows), key).sortWithinPartitions(key, *order)
 
 
+def broadcast_if_small(table: Stored) -> DataFrame:
+    """A table of narrow rows, marked for broadcast if it is within ``BROADCAST_ROWS``."""
+    return F.broadcast(table.frame) if table.rows <= BROADCAST_ROWS else table.frame
+
+
 def attach(rows: DataFrame, table: Stored, keys: Sequence[str], count: str, how: str = "inner") -> DataFrame:
-    """Join rows to a table of narrow rows, whose column ``count`` says how many rows have each key.
+    """Join rows to a table whose column ``count`` says how many rows have each key.
 
-    A table within ``BROADCAST_ROWS`` is broadcast. Otherwise every key with more than a quarter of
-    a partition's rows is salted; there are at most four such keys per partition.
+    A table within ``BROADCAST_ROWS`` is broadcast; one with lists must have measured their ``entries``,
+    which count as rows. Otherwise every key with more than a quarter of a partition's rows is salted,
+    and there are at most four such keys per partition.
     """
-    if table.rows <= BROADCAST_ROWS:
+    if table.rows + (table.metrics.get("entries") or 0) <= BROADCAST_ROWS:
         return rows.join(F.broadcast(table.frame), list(keys), how)
     counts = table.frame.select(*keys, count).distinct()
     total = counts.agg(F.sum(count)).first()[0]
@@ -103,4 +109,4 @@ def _match_rows(docs: DataFrame, listed: DataFrame, how: str) -> DataFrame:
     with Stages(docs.sparkSession) as work:
         keys = work.keep(listed.select(F.struct("doc_id", "text_hash").alias("key")).distinct())
     keyed = docs.select(F.struct("*").alias("row"), row_key().alias("key"))
-    return keyed.join(F.broadcast(keys.frame) if keys.rows <= BROADCAST_ROWS else keys.frame, "key", how)
+    return keyed.join(broadcast_if_small(keys), "key", how)
