@@ -43,6 +43,7 @@ COMMANDS: dict[str, Callable] = {
     "store-dense-graph": exports.store_dense_graph,
     "store-core": exports.store_core,
     "store-bow-tie": exports.store_bow_tie,
+    "store-shards": exports.store_shards,
     "collapse-series": exports.collapse_series,
     "store-host-ranks": exports.store_host_ranks,
     "store-paths": exports.store_paths,

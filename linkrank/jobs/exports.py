@@ -9,11 +9,12 @@ from linkrank.functions.columns import named
 from linkrank.learning.embeddings import walk_embeddings
 from linkrank.operators import graph, hosts, shape, sketches, variants
 from linkrank.operators.chains import find_series, fold_series
+from linkrank.operators.partition import partition_graph
 from linkrank.operators.paths import random_walk_paths
 from linkrank.operators.ranking import pagerank
 from linkrank.operators.reachability import core_edges, dangling_peel
 from linkrank.parameters import DAMPING, SEED, STEPS, check_iteration
-from linkrank.plans.skew import lookup
+from linkrank.plans.skew import frequent_keys, lookup, salted_join
 from linkrank.plans.workspace import Workspace, write_table
 from linkrank.sources.commits import CommitLog
 from linkrank.sources.edge_files import write_edges_tsv
@@ -82,6 +83,23 @@ def store_bow_tie(links: DataFrame, output: str) -> DataFrame:
     return regions
 
 
+def store_shards(links: DataFrame, output: str, shards: int = 8) -> DataFrame:
+    """Divide the graph into evenly loaded shards with few edges between them.
+
+    Writes the ``assignment`` of pages, all ``edges`` in one folder per shard of their source, and the
+    ``report`` of each shard's vertices, edges and cut edges.
+    """
+    require_absent(links.sparkSession, output, "assignment", "edges", "report")
+    edges = graph.valid_edges(links).drop("shard")
+    assignment = write_table(partition_graph(edges, shards), f"{output}/assignment")
+    sources = assignment.withColumnRenamed("id", "src")
+    placed = salted_join(edges, sources.select("src", "shard"), ["src"], frequent_keys(sources, ["src"], "out_degree"))
+    placed.write.partitionBy("shard").parquet(f"{output}/edges")
+    sizes = named(vertices="count(*)", edges="sum(out_degree)", cut_edges="sum(cut_edges)")
+    write_table(assignment.groupBy("shard").agg(*sizes), f"{output}/report")
+    return assignment
+
+
 def store_host_ranks(
     links: DataFrame, pages: DataFrame, output: str, steps: int = STEPS, damping: float = DAMPING
 ) -> DataFrame:

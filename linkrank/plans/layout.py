@@ -150,16 +150,19 @@ class Adjacency:
         """Fill the cache now instead of during the first step."""
         self._links.count()
 
+    def meet(self, senders: DataFrame) -> DataFrame:
+        """The links of these senders, each with its sender's columns and its ``receiver``."""
+        if self._hubs is not None:
+            senders = skew.replicate(senders, ["id"], self._hubs)
+        return self._links.join(senders.hint("shuffle_hash"), self._keys)
+
     def gather(self, senders: DataFrame, /, **messages: str) -> DataFrame:
         """Aggregate, per receiving ``id``, SQL over the columns of each link and its sender.
 
         Messages are combined before the shuffle, so a vertex that most links point to receives one
         row per task. Without hubs that is the only shuffle, as its output lines up with the links.
         """
-        if self._hubs is not None:
-            senders = skew.replicate(senders, ["id"], self._hubs)
-        joined = self._links.join(senders.hint("shuffle_hash"), self._keys)
-        return joined.groupBy(F.expr("receiver AS id")).agg(*named(**messages))
+        return self.meet(senders).groupBy(F.expr("receiver AS id")).agg(*named(**messages))
 
     def deliver(self, senders: DataFrame, receivers: DataFrame, /, **messages: str) -> DataFrame:
         """``receivers`` with the columns that ``gather`` makes, null where nothing arrived."""

@@ -164,6 +164,11 @@ def bow_tie_job(spark: SparkSession, folder: str) -> DataFrame:
     return exports.store_bow_tie(Archive(spark, folder).table("web_links"), fresh_folder(spark, "bow-tie"))
 
 
+def graph_partition_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Each page's place among the eight shards in which the graph is stored, and its edges that leave it."""
+    return exports.store_shards(Archive(spark, folder).table("web_links"), fresh_folder(spark, "shards"))
+
+
 def link_triangles(spark: SparkSession, folder: str) -> DataFrame:
     """How tightly each page's neighbours link to one another."""
     return shape.link_triangles(Archive(spark, folder).edges())

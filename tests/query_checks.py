@@ -155,6 +155,16 @@ def bow_tie_job(result, tables):
     assert _by(result, "region") == {id: next(r for r in regions if id in regions[r]) for id in tables.endpoints}
 
 
+def graph_partition_job(result, tables):
+    shards, degrees = _by(result, "shard"), Counter(src for src, _ in tables.edges)
+    cut = Counter(src for src, dst in tables.edges if shards[src] != shards[dst])
+    assert _tuples(result) == [(id, shards[id], degrees[id], cut[id]) for id in tables.endpoints]
+    assert set(shards.values()) <= set(range(8))
+    for load in Counter(shards[src] for src, _ in tables.edges).values():
+        assert load <= 1.1 * len(tables.edges) / 8 + max(degrees.values())
+    assert len(tables.edges) < 5000 or cut.total() <= 0.45 * len(tables.edges)
+
+
 def rank_sinks(result, tables):
     component = {id: root for id, root, _ in brute_force.strong_components(tables.edges)}
     crossings = [(component[src], component[dst]) for src, dst in tables.edges]
