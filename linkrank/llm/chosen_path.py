@@ -32,6 +32,9 @@ from linkrank.llm.batches import (
     window_hashes,
 )
 
+# In a large corpus nearly every document shares one token with some other, so all trees are grown to
+# this depth at once, in the pass that reads the texts.
+FIRST_DEPTH = 2
 # A node at this depth is compared exhaustively whatever its size, so no tree is deeper.
 MAX_DEPTH = 24
 # One-byte minwise hashes that tell which pairs of a node are worth fetching the full sets for.
@@ -63,8 +66,8 @@ class ChosenPath:
         With ``1 / threshold`` of them, a pair at the threshold stays together on one path on average.
         The margin on top fades with depth, so it adds only linearly many paths.
         """
-        mean = (depth + 3) / (depth + 2) / self.threshold
-        return mean if depth else math.ceil(mean)
+        most = math.ceil(1.5 / self.threshold)
+        return most if depth < FIRST_DEPTH else min(most, (depth + 1) / depth / self.threshold)
 
     @property
     def trees(self) -> int:
@@ -86,20 +89,23 @@ class ChosenPath:
         return sum(total <= (1 - self.recall) * SKETCH_MISS_SHARE for total in accumulate(chances))
 
     def summarize(self, batches: Batches) -> Iterator[pa.RecordBatch]:
-        """For each text its set's size, digest and sketch, and the children of all roots that it goes to."""
-        roots = self.trees * self.branches(0)
-        functions = mix(mix(np.array([self.seed])) + np.arange(roots + SKETCH_SIZE, dtype=np.uint64))
+        """For each text its set's size, digest and sketch, and the nodes it reaches at ``FIRST_DEPTH``."""
+        paths = [self.trees * self.branches(0) ** depth for depth in range(1, FIRST_DEPTH + 1)]
+        functions = mix(mix(np.array([self.seed])) + np.arange(sum(paths) + SKETCH_SIZE, dtype=np.uint64))
         for batch in slices(batches):
             sets = shingle_sets(batch["text"], self.shingle_words)
-            tokens, bounds = mix(_minwise(sets, functions) + functions), np.arange(len(sets) + 1)
+            nodes, *deeper, sketches = np.split(mix(_minwise(sets, functions) + functions), np.cumsum(paths), axis=1)
+            for tokens in deeper:
+                nodes = mix(np.tile(nodes, self.branches(0))) + tokens
+            bounds = np.arange(len(sets) + 1)
             yield pa.record_batch(
                 {
                     "doc_id": batch["doc_id"],
                     "text_hash": batch["text_hash"],
                     "n_shingles": np.fromiter(map(len, sets), np.int64),
                     "digest": pa.array(map(xxhash.xxh3_128_digest, sets), pa.binary()),
-                    "sketch": binary_array(tokens[:, roots:].astype(np.uint8).ravel(), bounds * SKETCH_SIZE),
-                    "nodes": list_array(tokens[:, :roots].ravel().view(np.int64), bounds * roots),
+                    "sketch": binary_array(sketches.astype(np.uint8).ravel(), bounds * SKETCH_SIZE),
+                    "nodes": list_array(nodes.ravel().view(np.int64), bounds * paths[-1]),
                 }
             )
 

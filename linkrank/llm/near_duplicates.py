@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkrank.functions.columns import double, named
-from linkrank.llm.chosen_path import MAX_DEPTH, ChosenPath, descend
+from linkrank.llm.chosen_path import FIRST_DEPTH, MAX_DEPTH, ChosenPath, descend
 from linkrank.llm.columns import doc_id, id_and_text, text_hash, whole_text
-from linkrank.llm.staging import Stages, attach, grouped, prefilter
+from linkrank.llm.staging import Stages, attach, broadcast_if_small, grouped, prefilter
 from linkrank.operators.components import weak_components
 from linkrank.parameters import SEED
 from linkrank.plans.lanes import union_all
@@ -71,7 +71,7 @@ def _search_trees(
     are made once, and only for the documents that the first level leaves in play.
     """
     found, sets = [], None
-    for depth in range(1, MAX_DEPTH + 1):
+    for depth in range(FIRST_DEPTH, MAX_DEPTH + 1):
         members = _open_nodes(work, frontier, last=depth == MAX_DEPTH)
         if not members.rows:
             break
@@ -80,9 +80,9 @@ def _search_trees(
         if members.metrics["large"]:
             large = attach(large, _pivots(work, large), ["node"], "led")
             seats = seats.unionByName(_pivot_seats(large))
-        tiles = work.save(_screen(seats.join(prefilter(sketches, members.frame, "doc_id"), "doc_id"), search)).frame
+        tiles = work.save(_screen(seats.join(prefilter(sketches, members.frame, "doc_id"), "doc_id"), search))
         if sets is None:
-            in_play = prefilter(texts, tiles.select("doc_id").union(large.select("doc_id")), "doc_id")
+            in_play = prefilter(texts, tiles.frame.select("doc_id").union(large.select("doc_id")), "doc_id")
             sets = work.save(in_play.mapInArrow(search.list_shingles, "doc_id long, shingles array<long>")).frame
         found.append(work.save(_confirm(tiles, sets, search)).frame)
         if not members.metrics["large"]:
@@ -97,7 +97,8 @@ def _open_nodes(work: Stages, frontier: DataFrame, last: bool) -> Stored:
     sizes = frontier.groupBy("node").agg(*named(size="count(*)", unsettled="count_if(NOT settled)"))
     nodes = work.save(sizes.where("size > 1 AND unsettled > 0"))
     large = F.lit(False) if last else F.col("unsettled") > LEAF_SIZE
-    return work.save(attach(frontier, nodes, ["node"], "size").withColumn("large", large), large="count_if(large)")
+    members = attach(prefilter(frontier, nodes.frame, "node"), nodes, ["node"], "size")
+    return work.save(members.withColumn("large", large), large="count_if(large)")
 
 
 def _pivots(work: Stages, large: DataFrame) -> Stored:
@@ -132,7 +133,8 @@ def _pivot_seats(members: DataFrame) -> DataFrame:
     count = f"ceil(size / {LEAF_SIZE})"
     numbers = f"if(doc_id = pivot, sequence(0L, {count} - 1), array(pmod(xxhash64(doc_id, node), {count})))"
     blocks = f"transform({numbers}, number -> xxhash64(node, number))"
-    return members.selectExpr(f"explode({blocks}) AS block", "doc_id", "false AS settled", "pivot", "false AS whole_node")
+    traits = ["pivot", "false AS whole_node"]
+    return members.selectExpr(f"explode({blocks}) AS block", "doc_id", "false AS settled", *traits)
 
 
 def _screen(seats: DataFrame, search: ChosenPath) -> DataFrame:
@@ -157,8 +159,8 @@ def _screen(seats: DataFrame, search: ChosenPath) -> DataFrame:
     )
 
 
-def _confirm(tiles: DataFrame, sets: DataFrame, search: ChosenPath) -> DataFrame:
-    filled = tiles.join(prefilter(sets, tiles, "doc_id"), "doc_id")
+def _confirm(tiles: Stored, sets: DataFrame, search: ChosenPath) -> DataFrame:
+    filled = prefilter(sets, tiles.frame, "doc_id").join(broadcast_if_small(tiles), "doc_id")
     return grouped(filled, "tile", "doc_id").mapInArrow(search.confirm, "src long, dst long")
 
 
