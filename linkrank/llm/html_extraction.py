@@ -16,7 +16,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from linkrank.functions.columns import named
@@ -41,6 +41,7 @@ SHARD_PAGES = 512
 SHARD_BYTES = 4 << 20
 SHARD = ["host", "shard"]
 
+REPORT_SCHEMA = "host long, shards long, needed long, substring long, pages long"
 RESULT_SCHEMA = "page_id long, url string, text string, n_chars long, n_blocks long, n_repeated long, n_marked long"
 
 
@@ -104,13 +105,13 @@ def extract_main_text(pages: DataFrame, rules: TemplateRules | None = None) -> D
     if not large.rows:
         return dealt.applyInArrow(lambda shard: _extract(shard, None, rules), RESULT_SCHEMA)
 
-    reported = "host long, shards long, needed long, substring long, pages long"
-    nominated = dealt.applyInArrow(lambda shard: _nominate(shard, rules), reported)
-    counted = dealt.cogroup(_frequent(nominated)).applyInArrow(lambda shard, asked: _count(shard, asked, rules), reported)
-    return dealt.cogroup(_frequent(counted)).applyInArrow(lambda shard, told: _extract(shard, told, rules), RESULT_SCHEMA)
+    nominees = _frequent(dealt.applyInArrow(lambda shard: _nominate(shard, rules), REPORT_SCHEMA))
+    counts = dealt.cogroup(nominees).applyInArrow(lambda shard, asked: _count(shard, asked, rules), REPORT_SCHEMA)
+    informed = dealt.cogroup(_frequent(counts))
+    return informed.applyInArrow(lambda shard, totals: _extract(shard, totals, rules), RESULT_SCHEMA)
 
 
-def _frequent(reports: DataFrame):
+def _frequent(reports: DataFrame) -> GroupedData:
     """The substrings whose reported pages add up to what is needed, sent to every shard of their host.
 
     Each takes a fixed share of the host's pages, so their number does not grow with the host.
