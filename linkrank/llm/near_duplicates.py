@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from linkrank.functions.columns import double, named
 from linkrank.llm.chosen_path import FIRST_DEPTH, MAX_DEPTH, ChosenPath, descend
 from linkrank.llm.columns import doc_id, id_and_text, text_hash, whole_text
-from linkrank.llm.staging import Stages, attach, broadcast_if_small, grouped, prefilter
+from linkrank.llm.staging import Stages, attach, broadcast_if_small, grouped
 from linkrank.operators.components import weak_components
 from linkrank.parameters import SEED
 from linkrank.plans.lanes import union_all
@@ -68,7 +68,8 @@ def _search_trees(
     """Tables of ``(src, dst)`` that together connect whatever the links found in the trees connect.
 
     Every block is compared exhaustively: first by sketches, then what is left of it by full sets. Those
-    are made once, and only for the documents that the first level leaves in play.
+    are made once, and only for the documents that the first level leaves in play. Each level drops
+    the sketches and sets that it is done with, so the next one costs only as much as it has documents.
     """
     found, sets = [], None
     for depth in range(FIRST_DEPTH, MAX_DEPTH + 1):
@@ -80,25 +81,30 @@ def _search_trees(
         if members.metrics["large"]:
             large = attach(large, _pivots(work, large), ["node"], "led")
             seats = seats.unionByName(_pivot_seats(large))
-        tiles = work.save(_screen(seats.join(prefilter(sketches, members.frame, "doc_id"), "doc_id"), search))
+        tiles = work.save(_screen(seats.join(sketches, "doc_id"), search))
         if sets is None:
-            in_play = prefilter(texts, tiles.frame.select("doc_id").union(large.select("doc_id")), "doc_id")
+            in_play = _only(texts, work.save(tiles.frame.select("doc_id").union(large.select("doc_id")).distinct()))
             sets = work.save(in_play.mapInArrow(search.list_shingles, "doc_id long, shingles array<long>")).frame
         found.append(work.save(_confirm(tiles, sets, search)).frame)
         if not members.metrics["large"]:
             break
+        left = work.save(large.select("doc_id").distinct())
+        sketches, sets = (work.save(_only(table, left)).frame for table in (sketches, sets))
         frontier = work.save(_branch(large, found[-1], sets, search.branches(depth))).frame
         work.discard(members)
     return found
 
 
+def _only(table: DataFrame, ids: Stored) -> DataFrame:
+    return table.join(broadcast_if_small(ids), "doc_id", "left_semi")
+
+
 def _open_nodes(work: Stages, frontier: DataFrame, last: bool) -> Stored:
     """The members of the nodes that have anything left to compare, with their node's sizes."""
     sizes = frontier.groupBy("node").agg(*named(size="count(*)", unsettled="count_if(NOT settled)"))
     nodes = work.save(sizes.where("size > 1 AND unsettled > 0"))
     large = F.lit(False) if last else F.col("unsettled") > LEAF_SIZE
-    members = attach(prefilter(frontier, nodes.frame, "node"), nodes, ["node"], "size")
-    return work.save(members.withColumn("large", large), large="count_if(large)")
+    return work.save(attach(frontier, nodes, ["node"], "size").withColumn("large", large), large="count_if(large)")
 
 
 def _pivots(work: Stages, large: DataFrame) -> Stored:
@@ -160,7 +166,7 @@ def _screen(seats: DataFrame, search: ChosenPath) -> DataFrame:
 
 
 def _confirm(tiles: Stored, sets: DataFrame, search: ChosenPath) -> DataFrame:
-    filled = prefilter(sets, tiles.frame, "doc_id").join(broadcast_if_small(tiles), "doc_id")
+    filled = sets.join(broadcast_if_small(tiles), "doc_id")
     return grouped(filled, "tile", "doc_id").mapInArrow(search.confirm, "src long, dst long")
 
 
@@ -175,5 +181,5 @@ def _branch(members: DataFrame, links: DataFrame, sets: DataFrame, branches: flo
         .groupBy("doc_id")
         .agg(*named(paths="collect_list(struct(xxhash64(node, n) AS branch, settled))"))
     )
-    with_sets = paths.join(prefilter(sets, members, "doc_id"), "doc_id").select("doc_id", "paths", "shingles")
+    with_sets = paths.join(sets, "doc_id").select("doc_id", "paths", "shingles")
     return with_sets.mapInArrow(descend, "doc_id long, node long, settled boolean")
