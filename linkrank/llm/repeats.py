@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from linkrank.functions.columns import named
 from linkrank.llm import stretches as tasks
 from linkrank.llm.columns import doc_id
-from linkrank.llm.staging import Stages, attach, grouped, prefilter
+from linkrank.llm.staging import Stages, attach, grouped
 from linkrank.parameters import check_count
 from linkrank.plans.lanes import union_all
 
@@ -23,7 +23,7 @@ DOCUMENT = ["owner", "version"]
 # A home is a block of 2 ** HOME_BITS bytes of one document.
 HOME_BITS = 12
 # A home that attracts more text than this is split up by longer anchors.
-HOME_BYTES = 1 << 20
+HOME_BYTES = tasks.INDEX_BYTES
 
 
 def remove_repeats(docs: DataFrame, min_length: int = 100) -> DataFrame:
@@ -65,7 +65,7 @@ def _suspects(work: Stages, texts: DataFrame, min_length: int, choices: int) ->
     anchors = texts.mapInArrow(partial(tasks.list_anchors, min_length=min_length, choices=choices), tasks.ANCHOR_SCHEMA)
     home = f"min(shiftleft(owner, {31 - HOME_BITS}) | shiftright(start, {HOME_BITS}))"
     repeated = work.save(anchors.groupBy("anchor").agg(*named(seen="sum(sightings)", home=home)).where("seen > 1"))
-    found = attach(prefilter(anchors, repeated.frame, "anchor"), repeated, ["anchor"], "seen")
+    found = attach(anchors, repeated, ["anchor"], "seen")
     return found.groupBy(*DOCUMENT).agg(*named(suspects="sort_array(collect_set(struct(start, windows, home)))"))
 
 
