@@ -1,20 +1,29 @@
 """The wording of common licenses and license notices, by SPDX identifier."""
 
+# The kinds of Creative Commons license, abbreviated and spelled out.
+COMMONS_TERMS = {
+    "BY": "Attribution",
+    "BY-NC": "Attribution-NonCommercial",
+    "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+    "BY-ND": "Attribution-NoDerivatives",
+    "BY-SA": "Attribution-ShareAlike",
+}
+
 # How notices name each license, as in "released under the MIT License".
 NAMES = {
     "AGPL-3.0": ["the GNU Affero General Public License, version 3"],
     "Apache-2.0": ["the Apache License, Version 2.0", "the Apache 2.0 License"],
     "BSD-2-Clause": ["the BSD 2-Clause License"],
     "BSD-3-Clause": ["the BSD 3-Clause License"],
-    "CC-BY-4.0": ["CC BY 4.0", "a Creative Commons Attribution 4.0 International License"],
-    "CC-BY-NC-4.0": ["CC BY-NC 4.0", "a Creative Commons Attribution-NonCommercial 4.0 International License"],
-    "CC-BY-NC-ND-4.0": ["CC BY-NC-ND 4.0"],
-    "CC-BY-NC-SA-4.0": ["CC BY-NC-SA 4.0"],
-    "CC-BY-ND-4.0": ["CC BY-ND 4.0"],
-    "CC-BY-SA-4.0": ["CC BY-SA 4.0", "a Creative Commons Attribution-ShareAlike 4.0 International License"],
+    **{
+        f"CC-{terms}-{version}": [f"CC {terms} {version}", f"a Creative Commons {spelled_out} {version} License"]
+        for terms, spelled_out in COMMONS_TERMS.items()
+        for version in ("3.0", "4.0")
+    },
     "CC0-1.0": ["CC0 1.0 Universal"],
-    "GPL-2.0": ["the GNU General Public License, version 2"],
-    "GPL-3.0": ["the GNU General Public License, version 3"],
+    "GPL-2.0": ["the GNU General Public License, version 2", "the GPLv2"],
+    "GPL-3.0": ["the GNU General Public License, version 3", "the GPLv3"],
     "ISC": ["the ISC License"],
     "LGPL-2.1": ["the GNU Lesser General Public License, version 2.1"],
     "LGPL-3.0": ["the GNU Lesser General Public License, version 3"],
@@ -22,6 +31,16 @@ NAMES = {
     "MPL-2.0": ["the Mozilla Public License, version 2.0"],
 }
 
+# The titles with which the full texts of long licenses begin.
+TITLES = {
+    "AGPL-3.0": "GNU AFFERO GENERAL PUBLIC LICENSE Version 3, 19 November 2007",
+    "Apache-2.0": "Apache License Version 2.0, January 2004",
+    "GPL-2.0": "GNU GENERAL PUBLIC LICENSE Version 2, June 1991",
+    "GPL-3.0": "GNU GENERAL PUBLIC LICENSE Version 3, 29 June 2007",
+    "LGPL-2.1": "GNU LESSER GENERAL PUBLIC LICENSE Version 2.1, February 1999",
+    "LGPL-3.0": "GNU LESSER GENERAL PUBLIC LICENSE Version 3, 29 June 2007",
+}
+
 # The published texts of short licenses, and the published file headers of long ones.
 APACHE_HEADER = """
 Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in
@@ -48,6 +67,11 @@ Neither the name of the copyright holder nor the names of its contributors may b
 promote products derived from this software without specific prior written permission.
 """
 
+BSD_AUTHOR_ENDORSEMENT = """
+The name of the author may not be used to endorse or promote products derived from this software
+without specific prior written permission.
+"""
+
 BSD_DISCLAIMER = """
 THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED
 WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A
@@ -112,6 +136,7 @@ TEMPLATES = (
     ("Apache-2.0", APACHE_HEADER),
     ("BSD-2-Clause", BSD_CONDITIONS + BSD_DISCLAIMER),
     ("BSD-3-Clause", BSD_CONDITIONS + BSD_ENDORSEMENT + BSD_DISCLAIMER),
+    ("BSD-3-Clause", BSD_CONDITIONS + BSD_AUTHOR_ENDORSEMENT + BSD_DISCLAIMER),
     ("GPL-2.0-or-later", GNU_HEADER.format(name="GNU General Public License", version="2")),
     ("GPL-3.0-or-later", GNU_HEADER.format(name="GNU General Public License", version="3")),
     ("ISC", ISC_TEXT),
@@ -122,6 +147,7 @@ TEMPLATES = (
     ("MIT", MIT_GRANT + MIT_DISCLAIMER),
     ("MPL-2.0", MOZILLA_HEADER),
     ("Unlicense", UNLICENSE_GRANT),
+    *TITLES.items(),
     *((identifier, f"under {name}") for identifier, names in NAMES.items() for name in names),
     *((identifier, f"SPDX-License-Identifier: {identifier}") for identifier in NAMES),
 )

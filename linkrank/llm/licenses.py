@@ -27,7 +27,7 @@ from linkrank.llm.license_templates import TEMPLATES
 # Candidate blocks are the text within MARGIN characters of one of these cues.
 CUES = (
     r"(?i)licen[cs]e|copyright|rights\W+reserved|permission|redistribut|warrant|liab|damages|public\W+domain"
-    r"|\bcc\W?(?:by|0)\b"
+    r"|gpl|\bcc\W?(?:by|0)\b"
 )
 MARGIN = 200
 # A word, or a version number without its "v".
@@ -35,14 +35,15 @@ WORD = re.compile(r"(?:\bv(?=\d))?(\d+(?:\.\d+)*|[^\W\d_]+)", re.IGNORECASE)
 LIST_NUMBER = re.compile(r"^[ \t#*/]{0,12}\(?\d[.)](?= [A-Z])", re.MULTILINE)
 
 # Words whose absence or presence changes nothing, and words that, like numbers, change the license.
-FILLERS = frozenset("a an the of terms v version international universal".split())
+FILLERS = frozenset("a an the of terms v version international universal unported".split())
 NEGATIONS = frozenset("neither never no non nor not".split())
 DECISIVE = NEGATIONS | frozenset(
     "affero agpl apache attribution bsd by cc gnu gpl isc later lesser lgpl mit mozilla mpl nc nd noderivatives "
     "noderivs noncommercial only sa sharealike".split()
 )
 
-COMPRESSION_LEVEL = 5
+# With these settings literals are not entropy-coded, whose noise would drown the saving on a short notice.
+COMPRESSION = {"strategy": zstandard.STRATEGY_FAST, "target_length": 1, "min_match": 4, "hash_log": 14}
 # So many of the best-ranked templates are aligned with a block.
 WINNERS = 8
 
@@ -205,4 +206,5 @@ def _spelled(words: Sequence[str]) -> bytes:
 
 def _compressor(known: bytes) -> zstandard.ZstdCompressor:
     dictionary = zstandard.ZstdCompressionDict(known, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-    return zstandard.ZstdCompressor(level=COMPRESSION_LEVEL, dict_data=dictionary)
+    settings = zstandard.ZstdCompressionParameters(**COMPRESSION)
+    return zstandard.ZstdCompressor(dict_data=dictionary, compression_params=settings)

@@ -50,7 +50,10 @@ def test_compression_ranks_the_right_template_first(scanner):
         ("under the GNU General Public License v2.0", ["GPL-2.0"]),
         ("under the GNU Lesser General Public License, version 3", ["LGPL-3.0"]),
         ("under the GNU General Public License, version 4", []),
-        ("Licensed under CC BY-NC 3.0", []),
+        ("Licensed under CC BY-NC 3.0", ["CC-BY-NC-3.0"]),
+        ("Licensed under CC BY-NC 7.0", []),
+        ("under a Creative Commons Attribution-ShareAlike 4.0 International License.", ["CC-BY-SA-4.0"]),
+        ("Free software, released under the GPLv3.", ["GPL-3.0"]),
         ("This is not released under the MIT License.", []),
         ("She lost her driving license, and all her rights were reserved for later.", []),
         ("\n".join(NOTICES), list(NOTICES.values())),
