@@ -36,11 +36,12 @@ LIST_NUMBER = re.compile(r"^[ \t#*/]{0,12}\(?\d[.)](?= [A-Z])", re.MULTILINE)
 
 # Words whose absence or presence changes nothing, and words that, like numbers, change the license.
 FILLERS = frozenset("a an the of terms v version international universal unported".split())
-NEGATIONS = frozenset("neither never no non nor not".split())
-DECISIVE = NEGATIONS | frozenset(
-    "affero agpl apache attribution bsd by cc gnu gpl isc later lesser lgpl mit mozilla mpl nc nd noderivatives "
-    "noderivs noncommercial only sa sharealike".split()
+DECISIVE = frozenset(
+    "affero agpl apache attribution bsd by cc gnu gpl isc later lesser lgpl mit mozilla mpl nc nd neither never no "
+    "noderivatives noderivs non noncommercial nor not only sa sharealike".split()
 )
+# What turns the notice after it into its opposite, as in "not released under".
+DENIAL = re.compile(r"\b(?:not|never|no longer) +(?:\w+ +)?\Z", re.IGNORECASE)
 
 # With these settings literals are not entropy-coded, whose noise would drown the saving on a short notice.
 COMPRESSION = {"strategy": zstandard.STRATEGY_FAST, "target_length": 1, "min_match": 4, "hash_log": 14}
@@ -114,7 +115,7 @@ class Scanner:
             words, spans = _words(text[start:stop])
             for match in self._read_block(words):
                 found.append(replace(match, start=start + spans[match.start][0], stop=start + spans[match.stop - 1][1]))
-        return found
+        return [match for match in found if not DENIAL.search(text, max(0, match.start - MARGIN), match.start)]
 
     def rank(self, words: Sequence[str]) -> list[tuple[float, "_Template"]]:
         """The templates that help to compress these words, by the bytes saved per byte of template."""
@@ -140,8 +141,7 @@ class Scanner:
         ]
         chosen, taken = [], set()
         for match in sorted(candidates, key=lambda match: (-match.agreement, match.license, match.start)):
-            denied = NEGATIONS.intersection(words[max(0, match.start - 2) : match.start])
-            if not denied and taken.isdisjoint(range(match.start, match.stop)):
+            if taken.isdisjoint(range(match.start, match.stop)):
                 chosen.append(match)
                 taken.update(range(match.start, match.stop))
         return sorted(chosen, key=lambda match: match.start)

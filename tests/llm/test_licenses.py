@@ -55,6 +55,7 @@ def test_compression_ranks_the_right_template_first(scanner):
         ("under a Creative Commons Attribution-ShareAlike 4.0 International License.", ["CC-BY-SA-4.0"]),
         ("Free software, released under the GPLv3.", ["GPL-3.0"]),
         ("This is not released under the MIT License.", []),
+        ("It is not new. All rights reserved.", ["LicenseRef-All-Rights-Reserved"]),
         ("She lost her driving license, and all her rights were reserved for later.", []),
         ("\n".join(NOTICES), list(NOTICES.values())),
     ],
