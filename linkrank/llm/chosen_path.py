@@ -24,6 +24,7 @@ from linkrank.llm.batches import (
     mix,
     offsets_of,
     owners_of,
+    ranges,
     run_heads,
     runs,
     slices,
@@ -32,9 +33,9 @@ from linkrank.llm.batches import (
     window_hashes,
 )
 
-# In a large corpus nearly every document shares one token with some other, so all trees are grown to
-# this depth at once, in the pass that reads the texts.
-FIRST_DEPTH = 2
+# Levels that the trees grow in one pass. In a large corpus nearly every document shares one token with
+# some other, so looking at the nodes after each level would mostly find chance meetings.
+STRIDE = 2
 # A node at this depth is compared exhaustively whatever its size, so no tree is deeper.
 MAX_DEPTH = 24
 # One-byte minwise hashes that tell which pairs of a node are worth fetching the full sets for.
@@ -67,7 +68,7 @@ class ChosenPath:
         The margin on top fades with depth, so it adds only linearly many paths.
         """
         most = math.ceil(1.5 / self.threshold)
-        return most if depth < FIRST_DEPTH else min(most, (depth + 1) / depth / self.threshold)
+        return most if depth < STRIDE else min(most, (depth + 1) / depth / self.threshold)
 
     @property
     def trees(self) -> int:
@@ -89,8 +90,8 @@ class ChosenPath:
         return sum(total <= (1 - self.recall) * SKETCH_MISS_SHARE for total in accumulate(chances))
 
     def summarize(self, batches: Batches) -> Iterator[pa.RecordBatch]:
-        """For each text its set's size, digest and sketch, and the nodes it reaches at ``FIRST_DEPTH``."""
-        paths = [self.trees * self.branches(0) ** depth for depth in range(1, FIRST_DEPTH + 1)]
+        """For each text its set's size, digest and sketch, and the nodes it reaches at depth ``STRIDE``."""
+        paths = [self.trees * self.branches(0) ** depth for depth in range(1, STRIDE + 1)]
         functions = mix(mix(np.array([self.seed])) + np.arange(sum(paths) + SKETCH_SIZE, dtype=np.uint64))
         for batch in slices(batches):
             sets = shingle_sets(batch["text"], self.shingle_words)
@@ -159,17 +160,25 @@ class ChosenPath:
                 centres[start:stop] = ids[start + labels]
             yield pa.record_batch({"src": ids, "dst": centres}).filter(ids != centres)
 
+    def descend(self, batches: Batches, depth: int) -> Iterator[pa.RecordBatch]:
+        """Send each document ``STRIDE`` levels down from its ``places``, the nodes that hold it at ``depth``.
 
-def descend(batches: Batches) -> Iterator[pa.RecordBatch]:
-    """Send each document down its ``paths``, to the child named by its minwise token for that branch."""
-    for batch in batches:
-        shingles, set_offsets = flat_lists(batch["shingles"])
-        sets = np.split(shingles.to_numpy().view(np.uint64), set_offsets[1:-1])
-        paths, path_offsets = flat_lists(batch["paths"])
-        branches, owners = paths.field("branch").to_numpy().view(np.uint64), owners_of(np.diff(path_offsets))
-        tokens = np.array([(sets[owner] * odd).min() for owner, odd in zip(owners, branches | 1)], np.uint64)
-        ids, nodes = batch["doc_id"].take(owners), mix(tokens + branches).view(np.int64)
-        yield pa.record_batch({"doc_id": ids, "node": nodes, "settled": paths.field("settled")})
+        A node's hash rounds its number of branches. On each, the document's minwise token names the child.
+        """
+        for batch in batches:
+            shingles, set_offsets = flat_lists(batch["shingles"])
+            sets = np.split(shingles.to_numpy().view(np.uint64), set_offsets[1:-1])
+            places, offsets = flat_lists(batch["places"])
+            nodes, owners = places.field("node").to_numpy().view(np.uint64), owners_of(np.diff(offsets))
+            origins = np.arange(len(places))
+            for level in range(depth, depth + STRIDE):
+                counts = (self.branches(level) + (nodes >> 32) / 2**32).astype(np.int64)
+                branches = mix(np.repeat(mix(nodes), counts) + ranges(np.zeros_like(counts), counts).view(np.uint64))
+                origins = np.repeat(origins, counts)
+                tokens = [(sets[owner] * odd).min() for owner, odd in zip(owners[origins], branches | 1)]
+                nodes = mix(np.array(tokens, np.uint64) + branches)
+            ids, anchors = batch["doc_id"].take(owners[origins]), places.field("anchor").take(origins)
+            yield pa.record_batch({"doc_id": ids, "node": nodes.view(np.int64), "anchor": anchors})
 
 
 def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:

@@ -1,19 +1,22 @@
 """Groups of near-duplicate documents, by a chosen-path set similarity join.
 
-All trees grow together, one level per pass. A node of few documents is compared exhaustively. A
+All trees grow together, in passes. A node of few documents is compared exhaustively. A
 larger one branches: each of its documents goes to the child named by its least shingle under a hash
 function chosen for that branch, so similar documents tend to stay together.
 
 Branching never breaks up a crowd of near copies, and comparing all its pairs would be quadratic. So
-a large node is first compared in blocks that share one pivot. Documents found connected to the
-pivot are *settled*: they need no comparing with one another, and do not count towards a child's size.
+each large node names a central member as its pivot, and the nodes of one pivot, which hold much the
+same documents, form a *crowd* that is compared once, in blocks that share the pivot. Documents found
+connected to it are *settled*: they need no comparing with one another, and do not count towards the
+size of a node. A crowd branches only while that is cheaper than comparing its other documents.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from linkrank.functions.columns import double, named
-from linkrank.llm.chosen_path import FIRST_DEPTH, MAX_DEPTH, ChosenPath, descend
+from linkrank.functions.columns import named
+from linkrank.llm.chosen_path import MAX_DEPTH, STRIDE, ChosenPath
 from linkrank.llm.columns import doc_id, id_and_text, text_hash, whole_text
 from linkrank.llm.staging import Stages, attach, broadcast_if_small, grouped
 from linkrank.operators.components import weak_components
@@ -23,6 +26,7 @@ from linkrank.plans.workspace import Stored
 
 # A node with at most so many unsettled documents is a leaf.
 LEAF_SIZE = 512
+SIZES = {"size": "count(*)", "unsettled": "count_if(NOT settled)"}
 
 
 def near_duplicates(
@@ -51,7 +55,7 @@ def near_duplicates(
         ).frame
         copied = work.save(originals.where("copies > 1").drop("nodes"))
         copies = attach(linkable, copied, ["digest"], "copies").selectExpr("doc_id AS src", "dst")
-        first_level = originals.selectExpr("dst AS doc_id", "explode(nodes) AS node", "false AS settled")
+        first_level = originals.select(*named(doc_id="dst", node="explode(nodes)", anchor="bigint(NULL)"))
         texts, sketches = id_and_text(docs), linkable.select("doc_id", "n_shingles", "sketch")
         if not linkable.groupBy("doc_id").count().where("count > 1").isEmpty():
             texts, sketches = texts.distinct(), sketches.distinct()
@@ -67,31 +71,37 @@ def _search_trees(
 ) -> list[DataFrame]:
     """Tables of ``(src, dst)`` that together connect whatever the links found in the trees connect.
 
-    Every block is compared exhaustively: first by sketches, then what is left of it by full sets. Those
-    are made once, and only for the documents that the first level leaves in play. Each level drops
-    the sketches and sets that it is done with, so the next one costs only as much as it has documents.
+    The frontier is ``(doc_id, node, anchor)``, the anchor being the pivot that a settled document is tied
+    to. Every block is compared exhaustively: first by sketches, then what is left of it by full sets.
+    Those are made once, for the documents that the first pass leaves in play, and each pass drops the
+    sketches and sets that it is done with.
     """
     found, sets = [], None
-    for depth in range(FIRST_DEPTH, MAX_DEPTH + 1):
-        members = _open_nodes(work, frontier, last=depth == MAX_DEPTH)
+    for depth in range(STRIDE, MAX_DEPTH + 1, STRIDE):
+        members = _open_nodes(work, frontier)
         if not members.rows:
             break
-        large = members.frame.where("large")
-        seats = _leaf_seats(members.frame.where("NOT large"))
+        seats, branching = _leaf_seats(members.frame.where(f"unsettled <= {LEAF_SIZE}")), None
         if members.metrics["large"]:
-            large = attach(large, _pivots(work, large), ["node"], "led")
-            seats = seats.unionByName(_pivot_seats(large))
+            large = members.frame.where(f"unsettled > {LEAF_SIZE}")
+            leaves, branching = _crowds(work, large, search.branches(depth) ** STRIDE, last=depth == MAX_DEPTH)
+            seats = seats.unionByName(_leaf_seats(leaves))
+        if branching is not None:
+            seats = seats.unionByName(_pivot_seats(branching))
         tiles = work.save(_screen(seats.join(sketches, "doc_id"), search))
+
+        in_play = tiles
+        if branching is not None:
+            in_play = work.save(branching.select("doc_id").union(tiles.frame.select("doc_id")))
         if sets is None:
-            in_play = _only(texts, work.save(tiles.frame.select("doc_id").union(large.select("doc_id")).distinct()))
-            sets = work.save(in_play.mapInArrow(search.list_shingles, "doc_id long, shingles array<long>")).frame
+            sets = _only(texts, in_play).mapInArrow(search.list_shingles, "doc_id long, shingles array<long>")
+            sets = work.save(sets).frame
         found.append(work.save(_confirm(tiles, sets, search)).frame)
-        if not members.metrics["large"]:
+        if branching is None:
             break
-        left = work.save(large.select("doc_id").distinct())
-        sketches, sets = (work.save(_only(table, left)).frame for table in (sketches, sets))
-        frontier = work.save(_branch(large, found[-1], sets, search.branches(depth))).frame
-        work.discard(members)
+        sketches = work.save(_only(sketches, in_play)).frame
+        sets = work.save(_only(sets, in_play)).frame if depth > STRIDE else sets
+        frontier = work.save(_children(branching, found[-1], sets, search, depth)).frame
     return found
 
 
@@ -99,19 +109,32 @@ def _only(table: DataFrame, ids: Stored) -> DataFrame:
     return table.join(broadcast_if_small(ids), "doc_id", "left_semi")
 
 
-def _open_nodes(work: Stages, frontier: DataFrame, last: bool) -> Stored:
+def _open_nodes(work: Stages, frontier: DataFrame) -> Stored:
     """The members of the nodes that have anything left to compare, with their node's sizes."""
-    sizes = frontier.groupBy("node").agg(*named(size="count(*)", unsettled="count_if(NOT settled)"))
-    nodes = work.save(sizes.where("size > 1 AND unsettled > 0"))
-    large = F.lit(False) if last else F.col("unsettled") > LEAF_SIZE
-    return work.save(attach(frontier, nodes, ["node"], "size").withColumn("large", large), large="count_if(large)")
+    frontier = frontier.selectExpr("*", "anchor IS NOT NULL AS settled")
+    nodes = work.save(frontier.groupBy("node").agg(*named(**SIZES)).where("size > 1 AND unsettled > 0"))
+    return work.save(attach(frontier, nodes, ["node"], "size"), large=f"count_if(unsettled > {LEAF_SIZE})")
+
 
+def _crowds(work: Stages, large: DataFrame, children: float, last: bool) -> tuple[DataFrame, DataFrame | None]:
+    """The members of the crowds that become one leaf each, and of those that branch if any do.
+
+    A node's pivot is its member found in most large nodes, or that one's anchor. A crowd is a leaf if
+    its unsettled members fill no more blocks than a member would have ``children`` in the next pass.
+    """
+    counted = large.selectExpr("node", "doc_id", "anchor", "count(*) OVER (PARTITION BY doc_id) AS nodes")
+    choice = named(pivot="max_by(coalesce(anchor, doc_id), struct(nodes, xxhash64(doc_id)))", led="count(*)")
+    pivots = work.save(counted.groupBy("node").agg(*choice))
+    # An anchor may have taken another path, but still joins the crowd that it is the pivot of.
+    themselves = pivots.frame.selectExpr("pivot", "pivot AS doc_id")
+    led = attach(large, pivots, ["node"], "led").unionByName(themselves, allowMissingColumns=True)
+    merged = named(nodes="collect_list(node)", settled="bool_or(doc_id = pivot OR anchor <=> pivot)")
+    members = work.save(led.groupBy("pivot", "doc_id").agg(*merged)).frame
 
-def _pivots(work: Stages, large: DataFrame) -> Stored:
-    """For each large node the member found in most large nodes, which lies near the heart of a crowd."""
-    counted = large.selectExpr("node", "doc_id", "count(*) OVER (PARTITION BY doc_id) AS nodes")
-    choice = named(pivot="max_by(doc_id, struct(nodes, xxhash64(node, doc_id)))", led="count(*)")
-    return work.save(counted.groupBy("node").agg(*choice))
+    leaf = f"{last} OR {SIZES['unsettled']} / {LEAF_SIZE} <= {children} * avg(size(nodes))"
+    crowds = work.save(members.groupBy("pivot").agg(*named(**SIZES, leaf=leaf)), branching="count_if(NOT leaf)")
+    members = attach(members, crowds, ["pivot"], "size").selectExpr("*", "xxhash64(pivot) AS node")
+    return members.where("leaf"), members.where("NOT leaf") if crowds.metrics["branching"] else None
 
 
 def _leaf_seats(members: DataFrame) -> DataFrame:
@@ -134,13 +157,13 @@ def _leaf_seats(members: DataFrame) -> DataFrame:
     return grid.selectExpr(f"explode({blocks}) AS block", "doc_id", "settled", *traits)
 
 
-def _pivot_seats(members: DataFrame) -> DataFrame:
-    """The same for large nodes: each member sits in one block, and the pivot in all."""
+def _pivot_seats(crowds: DataFrame) -> DataFrame:
+    """The same for crowds: each member sits in one block, and the pivot in all."""
     count = f"ceil(size / {LEAF_SIZE})"
-    numbers = f"if(doc_id = pivot, sequence(0L, {count} - 1), array(pmod(xxhash64(doc_id, node), {count})))"
-    blocks = f"transform({numbers}, number -> xxhash64(node, number))"
+    numbers = f"if(doc_id = pivot, sequence(0L, {count} - 1), array(pmod(xxhash64(doc_id, pivot), {count})))"
+    blocks = f"transform({numbers}, number -> xxhash64(pivot, number))"
     traits = ["pivot", "false AS whole_node"]
-    return members.selectExpr(f"explode({blocks}) AS block", "doc_id", "false AS settled", *traits)
+    return crowds.selectExpr(f"explode({blocks}) AS block", "doc_id", "false AS settled", *traits)
 
 
 def _screen(seats: DataFrame, search: ChosenPath) -> DataFrame:
@@ -170,16 +193,14 @@ def _confirm(tiles: Stored, sets: DataFrame, search: ChosenPath) -> DataFrame:
     return grouped(filled, "tile", "doc_id").mapInArrow(search.confirm, "src long, dst long")
 
 
-def _branch(members: DataFrame, links: DataFrame, sets: DataFrame, branches: float) -> DataFrame:
-    """The next level's ``(doc_id, node, settled)``. A node's hash rounds its number of branches."""
+def _children(members: DataFrame, links: DataFrame, sets: DataFrame, search: ChosenPath, depth: int) -> DataFrame:
+    """The next frontier below the crowds that branch, with the members now tied to their pivot settled."""
     tied = links.distinct().selectExpr("src AS doc_id", "dst AS pivot", "true AS tied")
-    count = f"floor({double(branches)} + pmod(node, 1000003) / 1000003)"
-    paths = (
+    places = (
         members.join(tied, ["doc_id", "pivot"], "left")
-        .selectExpr("doc_id", "node", "doc_id = pivot OR tied <=> true AS settled")
-        .selectExpr("*", f"explode(sequence(1, {count})) AS n")
+        .selectExpr("doc_id", "if(settled OR tied, pivot, NULL) AS anchor", "explode(nodes) AS node")
         .groupBy("doc_id")
-        .agg(*named(paths="collect_list(struct(xxhash64(node, n) AS branch, settled))"))
+        .agg(*named(places="collect_list(struct(node, anchor))"))
     )
-    with_sets = paths.join(sets, "doc_id").select("doc_id", "paths", "shingles")
-    return with_sets.mapInArrow(descend, "doc_id long, node long, settled boolean")
+    descend = partial(search.descend, depth=depth)
+    return places.join(sets, "doc_id").mapInArrow(descend, "doc_id long, node long, anchor long")

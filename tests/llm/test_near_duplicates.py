@@ -42,23 +42,24 @@ def test_pairs_at_and_just_under_the_threshold_chains_and_odd_texts(spark):
     assert found[419][1] == 400
 
 
-@pytest.mark.parametrize("max_depth", [chosen_path.FIRST_DEPTH + 1, chosen_path.MAX_DEPTH])
-def test_crowds_larger_than_a_leaf_lose_no_link(spark, monkeypatch, salted, max_depth):
-    monkeypatch.setattr(operator, "LEAF_SIZE", 16)
+@pytest.mark.parametrize("leaf_size, max_depth", [(8, chosen_path.STRIDE), (2, chosen_path.MAX_DEPTH)])
+def test_crowds_larger_than_a_leaf_lose_no_link(spark, monkeypatch, salted, leaf_size, max_depth):
+    passes, children = [], operator._children
+    monkeypatch.setattr(operator, "_children", lambda *arguments: passes.append(1) or children(*arguments))
+    monkeypatch.setattr(operator, "LEAF_SIZE", leaf_size)
     monkeypatch.setattr(operator, "MAX_DEPTH", max_depth)
-    monkeypatch.setattr(chosen_path, "TILE_SHINGLES", 1000)
+    monkeypatch.setattr(chosen_path, "TILE_SHINGLES", 400)
     sharing_a_passage = [f"{prose('passage', 30)} {prose(n // 2, 40)} {n}" for n in range(80)]
-    assert_exact(spark, crowd(1, 100, 7) + crowd(2, 30, 2) + sharing_a_passage + [prose(3)] * 40)
+    assert_exact(spark, crowd(1, 200, 7) + crowd(2, 30, 2) + sharing_a_passage + [prose(3)] * 40)
+    assert bool(passes) == (max_depth > chosen_path.STRIDE)
 
 
 def test_a_crowd_costs_links_in_proportion_to_its_size(spark, monkeypatch):
     counted, components = [], operator.weak_components
-    monkeypatch.setattr(operator, "LEAF_SIZE", 64)
+    monkeypatch.setattr(operator, "LEAF_SIZE", 8)
     monkeypatch.setattr(operator, "weak_components", lambda links: counted.append(links.count()) or components(links))
     found = by_id(operator.near_duplicates(documents(spark, crowd(1, 1500, 1))), "component_id")
-    search = ChosenPath(0.75, 5, 0.9999, 0)
-    paths = search.trees * search.branches(0) ** chosen_path.FIRST_DEPTH
-    assert set(found.values()) == {0} and counted[0] < paths * 1500
+    assert set(found.values()) == {0} and counted[0] < 6 * 1500
 
 
 def test_missing_and_repeated_ids(spark):
@@ -78,4 +79,4 @@ def test_two_texts_stay_together_at_each_level_as_often_as_they_are_similar():
     texts = [" ".join(f"{n}w{at}" for at in range(size)) for n in range(2000) for size in (44, 34)]
     batch = pa.record_batch({"doc_id": range(4000), "text_hash": range(4000), "text": texts})
     nodes = np.array(pa.Table.from_batches(ChosenPath(0.75, 5, 0.9999, 0).summarize([batch]))["nodes"].to_pylist())
-    assert (nodes[::2] == nodes[1::2]).mean() == pytest.approx(0.75**chosen_path.FIRST_DEPTH, abs=0.01)
+    assert (nodes[::2] == nodes[1::2]).mean() == pytest.approx(0.75**chosen_path.STRIDE, abs=0.01)
