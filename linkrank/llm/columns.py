@@ -11,12 +11,17 @@ HOST_PATTERN = r"^(?:(?:[a-z][a-z0-9+.-]*:)?//)?(?:[^/?#@]*@)?(?:www\.)?(\[[^\]]
 
 def host_of(column: str) -> Column:
     """The lower-case host of a URL or of a bare site name; null if there is none."""
-    return F.nullif(F.regexp_extract(F.lower(F.trim(quoted(column))), HOST_PATTERN, 1), F.lit(""))
+    return F.nullif(F.regexp_extract(F.lower(F.trim(column)), HOST_PATTERN, 1), F.lit(""))
+
+
+def text_or_empty(column: str = "text") -> Column:
+    """The cast is for a column of nothing but nulls, which may have been stored without a type."""
+    return F.coalesce(F.col(column).cast("string"), F.lit(""))
 
 
 def whole_text(column: str = "text") -> Column:
     """A text as tasks get it: null is empty, and bytes that are not UTF-8 become U+FFFD."""
-    return F.coalesce(F.make_valid_utf8(column), F.lit("")).alias(column)
+    return F.make_valid_utf8(text_or_empty(column)).alias(column)
 
 
 def doc_id() -> Column:
@@ -25,7 +30,7 @@ def doc_id() -> Column:
 
 def text_hash() -> Column:
     """With ``doc_id``, this tells rows apart even where ids are missing or used twice."""
-    return F.xxhash64(F.coalesce("text", F.lit(""))).alias("text_hash")
+    return F.xxhash64(text_or_empty()).alias("text_hash")
 
 
 def row_key() -> Column:
@@ -35,8 +40,3 @@ def row_key() -> Column:
 
 def id_and_text(docs: DataFrame) -> DataFrame:
     return docs.select(doc_id(), whole_text())
-
-
-def quoted(name: str) -> Column:
-    """The column of exactly this name, whatever characters it holds."""
-    return F.col("`" + name.replace("`", "``") + "`")

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkrank.functions.columns import named
-from linkrank.llm.columns import row_key
+from linkrank.llm.columns import row_key, text_or_empty
 from linkrank.llm.staging import Stages, attach, prefilter
 
 WORD = r"[\p{L}\p{M}\p{N}]+"
@@ -97,7 +97,7 @@ def _hash_positions(texts: DataFrame, key: Column, seeds: SpacedSeeds) -> DataFr
 
     Generated code hands that array on by reference, and it is cut down before any shuffle.
     """
-    words = F.regexp_extract_all(F.lower(F.coalesce("text", F.lit(""))), F.lit(WORD), 0)
+    words = F.regexp_extract_all(F.lower(text_or_empty()), F.lit(WORD), 0)
     padding = F.array_repeat(F.lit(0).cast("long"), seeds.reach)
     padded = F.concat(padding, F.transform(words, lambda word: F.xxhash64(word)), padding)
     hashes = ", ".join(

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from linkrank.functions.columns import named
 from linkrank.llm import stretches as tasks
-from linkrank.llm.columns import doc_id
+from linkrank.llm.columns import doc_id, text_or_empty
 from linkrank.llm.staging import Stages, attach, grouped
 from linkrank.parameters import check_count
 from linkrank.plans.lanes import union_all
@@ -40,7 +40,7 @@ def remove_repeats(docs: DataFrame, min_length: int = 100) -> DataFrame:
     Further columns are ignored.
     """
     check_count("min_length", min_length, 24)
-    body = F.coalesce("text", F.lit("")).cast("binary")
+    body = text_or_empty().cast("binary")
     texts = docs.select(
         doc_id(),
         *named(owner=f"coalesce(bigint(doc_id), {2**63 - 1}L)", start="0"),

@@ -66,6 +66,12 @@ def test_odd_rows_all_return_and_further_columns_change_nothing(spark, name):
     assert sorted(crowded, key=str) == sorted(plain, key=str)
 
 
+@pytest.mark.parametrize("name", OPERATORS)
+def test_columns_of_untyped_nulls(spark, name):
+    docs = spark.range(1).selectExpr("id AS doc_id", "int(NULL) AS text", "int(NULL) AS source")
+    assert len(records(OPERATORS[name](docs))) == 1
+
+
 @pytest.mark.parametrize("name", ["line_dedup", "decontamination"])
 def test_no_python_runs_in_tasks(spark, monkeypatch, name):
     frames, save = [], staging.Stages.save
