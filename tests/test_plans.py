@@ -16,6 +16,7 @@ from linkrank.plans.slots import WalkLayout
 from linkrank.plans.workspace import Workspace, shared_folder
 from linkrank.queries.catalog import QUERIES
 from linkrank.session import derived_session
+from linkrank.sources import files
 from tests import brute_force
 from tests.support import IRREGULAR, column, edge_table, rows, vector, write_files
 
@@ -175,3 +176,8 @@ def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_the_default_folder_lies_on_the_sessions_file_system(spark, tmp_path):
+    folder = files.session_scratch(derived_session(spark, {"hadoop.tmp.dir": str(tmp_path)}))
+    assert [f"file:{made}" for made in tmp_path.iterdir()] == [folder]
