@@ -24,8 +24,6 @@ from linkrank.llm.batches import (
 from linkrank.llm.columns import doc_id, id_and_text
 
 WORD_MARK = "\N{LOWER ONE EIGHTH BLOCK}"
-# Each distinct word of so much text is encoded once.
-BATCH_BYTES = 4 << 20
 # A word takes one round per merge, so a longer one than this is encoded in parts that are then joined.
 PART_SYMBOLS = 128
 
@@ -62,7 +60,7 @@ class PieceModel:
         self._pairs, self._merged = np.array([*merges, (2**62, self._size)]).T.copy()
 
     def encode(self, texts: pa.Array) -> pa.Array:
-        """The list of ids of each text."""
+        """The list of ids of each text. Each distinct word is encoded once."""
         spaced = pc.replace_substring(texts, WORD_MARK, " ")
         data, offsets = flat_bytes(pc.if_else(pc.equal(spaced, ""), spaced, pc.binary_replace_slice(spaced, 0, 0, " ")))
         space = data == ord(" ")
@@ -202,7 +200,7 @@ def encode_texts(docs: DataFrame, model: PieceModel, with_decoded: bool = False)
     """
 
     def encode(batches: Batches) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, limit=BATCH_BYTES):
+        for batch in slices(batches):
             encoded = pa.record_batch({"doc_id": batch["doc_id"], "ids": model.encode(batch["text"])})
             yield encoded.append_column("decoded", model.decode(encoded["ids"])) if with_decoded else encoded
 
