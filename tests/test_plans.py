@@ -55,7 +55,7 @@ def test_a_hop_shuffles_only_its_walkers(spark):
     with Workspace(spark) as work:
         graph = WalkLayout(LinkGraph(work, edge_table(spark, IRREGULAR)), 0.85)
         walks = graph.exits.selectExpr("degree", "first_slot", "array(id) AS path", "id AS walker", "9 AS patience")
-        used = operators(graph.extend(walks, hops=3, size=4))
+        used = operators(graph.extend(walks.selectExpr("*", "0 AS earlier"), hops=3, size=4))
     assert used.count("ShuffleExchangeExec") == used.count("InMemoryTableScanExec") == 3
     assert not {"WindowExec", "FileSourceScanExec"} & set(used)
 
