@@ -15,7 +15,7 @@ from linkrank.llm.line_dedup import drop_boilerplate_lines
 from linkrank.llm.near_duplicates import near_duplicates
 from linkrank.llm.pieces import encode_texts
 from linkrank.llm.queries import TOKEN_DIGESTS, piece_model, read_table
-from linkrank.llm.staging import once_each, without_rows
+from linkrank.llm.staging import Stages, once_each, without_rows
 from linkrank.plans.workspace import Workspace
 
 
@@ -44,8 +44,10 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document's token ``ids``, with digests of them and of the text they decode to."""
-    return encode_texts(docs, piece_model(), with_decoded=True).select("doc_id", *named(**TOKEN_DIGESTS), "ids")
+    """A written table of each document's token ``ids``, with digests of them and of their decoding."""
+    encoded = encode_texts(docs, piece_model(), with_decoded=True)
+    with Stages(spark) as work:
+        return work.keep(encoded.select("doc_id", *named(**TOKEN_DIGESTS), "ids")).frame
 
 
 STAGES = [
@@ -67,4 +69,4 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             if previous:
                 work.discard(previous)
             docs, previous = written.frame, written
-        return work.result(last(spark, docs, sf_dir))
+        return last(spark, docs, sf_dir)
