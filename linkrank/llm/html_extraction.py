@@ -95,7 +95,7 @@ def extract_main_text(pages: DataFrame, rules: TemplateRules | None = None) -> D
     sizes = pages.groupBy("host").agg(*named(host_pages="count(*)", shards=f"least(count(*), {shards})"))
     with Stages(pages.sparkSession) as work:
         large = work.keep(sizes.where("shards > 1"))
-    parsed = pages.mapInArrow(_parse, "page_id long, url string, host long, parts array<string>, zones binary")
+    parsed = pages.mapInArrow(_parse, "page_id long, url string, host long, parts string, zones binary")
     dealt = (
         attach(parsed, large, ["host"], "host_pages", "left")
         .withColumn("shard", F.expr("pmod(xxhash64(page_id, url, parts), coalesce(shards, 1))"))
@@ -127,7 +127,7 @@ class _Substrings:
     """The distinct substrings of ``length`` tokens in a shard, and the number of pages that hold each."""
 
     def __init__(self, shard: pa.Table, length: int):
-        parts, offsets = flat_lists(shard["parts"].combine_chunks())
+        parts, offsets = _parts(shard)
         self._tokens, self._length = split_words(parts), length
         page_of = owners_of(np.diff(offsets))[self._tokens.owners]
         order, rank = sort_suffixes(self._tokens.ids, length)
@@ -158,10 +158,15 @@ class _Substrings:
 def _parse(batches: Batches) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches, "html"):
         parts, zones = zip(*map(read_blocks, batch["html"].to_pylist()))
-        blocks = {"parts": pa.array(parts, pa.list_(pa.string())), "zones": pa.array(map(bytes, zones), pa.binary())}
+        blocks = {"parts": pa.array(map("\n".join, parts)), "zones": pa.array(map(bytes, zones), pa.binary())}
         yield pa.record_batch({name: batch[name] for name in ("page_id", "url", "host")} | blocks)
 
 
+def _parts(shard: pa.Table) -> tuple[pa.Array, np.ndarray]:
+    """The tags and texts of all pages, which travel as the lines of one string per page, and their offsets."""
+    return flat_lists(pc.split_pattern(shard["parts"].combine_chunks(), "\n"))
+
+
 def _nominate(shard: pa.Table, rules: TemplateRules) -> pa.Table:
     """Report the substrings with over half of this shard's share of the pages needed.
 
@@ -207,7 +212,7 @@ def _extract(shard: pa.Table, totals: pa.Table | None, rules: TemplateRules) ->
     host_pages = host_pages or len(shard)
     spreads = found.spreads(np.where(pages >= rules.fewest_pages(host_pages), pages, 0)).tolist()
 
-    parts, offsets = flat_lists(shard["parts"].combine_chunks())
+    parts, offsets = _parts(shard)
     parts, texts, counts = parts.to_numpy(zero_copy_only=False), [], []
     for (start, stop), zones in zip(pairwise(offsets.tolist()), shard["zones"].to_pylist()):
         kept, repeated = _choose_blocks(zones, spreads[start + 1 : stop : 2], host_pages, rules)

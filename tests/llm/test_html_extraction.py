@@ -55,6 +55,13 @@ def test_counts_are_those_of_the_whole_host_however_it_is_sharded(spark, monkeyp
         assert by_id(found, "text", key="page_id") == expected | {200: prose(0), 201: prose(1)}
 
 
+def test_sharded_hosts_that_repeat_nothing_or_hold_nothing(spark, monkeypatch):
+    monkeypatch.setattr(html_extraction, "SHARD_PAGES", 1)
+    rows = [(n, "http://a.example/", prose(n)) for n in range(6)] + [(n, "http://b.example/", None) for n in (6, 7, 8)]
+    found = by_id(extract_main_text(pages(spark, rows)), "text", key="page_id")
+    assert found == {id: page or "" for id, _, page in rows}
+
+
 def test_copies_and_odd_rows_keep_their_text(spark):
     footer, long = prose("footer", 15), prose("long", 200_000)
     rows = [(n, "http://a.example/", unmarked(prose(n // 3), footer)) for n in (0, 1, 2, 3, 3)]
