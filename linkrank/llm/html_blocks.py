@@ -4,8 +4,9 @@ import html
 import re
 from collections import Counter
 
-# What the markup says about a block: nothing, that it is the article, or that it is not.
-PLAIN, ARTICLE, CHROME = 0, 1, 2
+# What the markup says about a block: nothing, that it is the article, that it is not, or both. The last
+# is mostly a comment or a teaser, but may be the article itself in a wrapper with a misleading name.
+PLAIN, ARTICLE, CHROME, DISPUTED = range(4)
 
 # A comment, an element whose content is never shown, a tag, or a declaration. Each may be cut off.
 MARKUP = re.compile(
@@ -102,11 +103,12 @@ def _zone(name: str, attributes: str, outer: int) -> int:
         return outer
     if name == "main" or values.get("role") == "main" or values.get("itemprop") == "articlebody":
         return ARTICLE
+    excluded = DISPUTED if name == "article" else CHROME
     if outer == CHROME or name in CHROME_ELEMENTS or (name == "header" and outer == PLAIN):
-        return CHROME
+        return excluded
     if values:
         names = " ".join(values.get(key, "") for key in ("class", "id", "role"))
         hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
         if hidden or CHROME_NAME.search(names) or (outer == PLAIN and HEADER_NAME.search(names)):
-            return CHROME
-    return ARTICLE if name == "article" else outer
+            return excluded
+    return ARTICLE if name == "article" and outer == PLAIN else outer

@@ -31,7 +31,7 @@ from linkrank.llm.batches import (
     window_hashes,
 )
 from linkrank.llm.columns import host_of, whole_text
-from linkrank.llm.html_blocks import ARTICLE, CHROME, read_blocks
+from linkrank.llm.html_blocks import ARTICLE, DISPUTED, PLAIN, read_blocks
 from linkrank.llm.staging import Stages, attach, shuffle_partitions
 from linkrank.llm.suffixes import sort_suffixes
 from linkrank.parameters import check_count
@@ -225,8 +225,8 @@ def _extract(shard: pa.Table, totals: pa.Table | None, rules: TemplateRules) ->
 
 def _choose_blocks(zones: bytes, spreads: list[int], host_pages: int, rules: TemplateRules) -> tuple[list[int], int]:
     """The numbers of a page's blocks that stay, and how many go for being repeated."""
-    declared = [block for block, zone in enumerate(zones) if zone == ARTICLE]
-    eligible = declared or [block for block, zone in enumerate(zones) if zone != CHROME]
+    best_zone = next((zone for zone in (ARTICLE, PLAIN, DISPUTED) if zone in zones), None)
+    eligible = [block for block, zone in enumerate(zones) if zone == best_zone]
     copies = min((spreads[block] for block in eligible), default=0)
     own = [block for block in eligible if spreads[block] == copies]
     inside = range(own[0], own[-1]) if own else ()

@@ -5,7 +5,7 @@ import re
 import pytest
 
 from linkrank.llm import html_extraction, queries
-from linkrank.llm.html_blocks import CHROME, read_blocks
+from linkrank.llm.html_blocks import ARTICLE, PLAIN, read_blocks
 from linkrank.llm.html_extraction import Evidence, TemplateRules, extract_main_text
 from linkrank.session import local_table
 from tests.llm.support import by_id, prose, records, sample_column
@@ -62,6 +62,13 @@ def test_sharded_hosts_that_repeat_nothing_or_hold_nothing(spark, monkeypatch):
     assert found == {id: page or "" for id, _, page in rows}
 
 
+def test_an_article_inside_other_parts_counts_only_if_there_is_nothing_else(spark):
+    wrapped = "<form><div class='content-sidebar-wrap'><article>story<nav>more</nav></article>links</div></form>"
+    commented = "<div>story</div><div id=comments><article>first<article>reply</article></article></div>"
+    found = extract_main_text(pages(spark, [(1, None, wrapped), (2, None, commented)]))
+    assert by_id(found, "text", key="page_id") == {1: "story", 2: "story"}
+
+
 def test_copies_and_odd_rows_keep_their_text(spark):
     footer, long = prose("footer", 15), prose("long", 200_000)
     rows = [(n, "http://a.example/", unmarked(prose(n // 3), footer)) for n in (0, 1, 2, 3, 3)]
@@ -86,7 +93,7 @@ def test_copies_and_odd_rows_keep_their_text(spark):
 )
 def test_blocks(page, expected):
     parts, zones = read_blocks(page)
-    assert [text for text, zone in zip(parts[1::2], zones) if zone != CHROME] == expected
+    assert [text for text, zone in zip(parts[1::2], zones) if zone in (PLAIN, ARTICLE)] == expected
 
 
 @pytest.mark.parametrize("unit", ["<div>", "<", "<a b='", "<!--", "<script", "</p>", "9"])
