@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from linkrank.functions.columns import named
 from linkrank.llm.chosen_path import MAX_DEPTH, STRIDE, ChosenPath
 from linkrank.llm.columns import doc_id, id_and_text, text_hash, whole_text
-from linkrank.llm.staging import Stages, attach, broadcast_if_small, grouped
+from linkrank.llm.staging import Stages, attach, broadcast_if_small, grouped, only_listed
 from linkrank.operators.components import weak_components
 from linkrank.parameters import SEED
 from linkrank.plans.lanes import union_all
@@ -94,21 +94,17 @@ def _search_trees(
         if branching is not None:
             in_play = work.save(branching.select("doc_id").union(tiles.frame.select("doc_id")))
         if sets is None:
-            sets = _only(texts, in_play).mapInArrow(search.list_shingles, "doc_id long, shingles array<long>")
-            sets = work.save(sets).frame
+            needed = only_listed(texts, in_play, "doc_id")
+            sets = work.save(needed.mapInArrow(search.list_shingles, "doc_id long, shingles array<long>")).frame
         found.append(work.save(_confirm(tiles, sets, search)).frame)
         if branching is None:
             break
-        sketches = work.save(_only(sketches, in_play)).frame
-        sets = work.save(_only(sets, in_play)).frame if depth > STRIDE else sets
+        sketches = work.save(only_listed(sketches, in_play, "doc_id")).frame
+        sets = work.save(only_listed(sets, in_play, "doc_id")).frame if depth > STRIDE else sets
         frontier = work.save(_children(branching, found[-1], sets, search, depth)).frame
     return found
 
 
-def _only(table: DataFrame, ids: Stored) -> DataFrame:
-    return table.join(broadcast_if_small(ids), "doc_id", "left_semi")
-
-
 def _open_nodes(work: Stages, frontier: DataFrame) -> Stored:
     """The members of the nodes that have anything left to compare, with their node's sizes."""
     frontier = frontier.selectExpr("*", "anchor IS NOT NULL AS settled")

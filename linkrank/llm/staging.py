@@ -74,39 +74,56 @@ def attach(rows: DataFrame, table: Stored, keys: Sequence[str], count: str, how:
     if table.rows + (table.metrics.get("entries") or 0) <= BROADCAST_ROWS:
         return rows.join(F.broadcast(table.frame), list(keys), how)
     counts = table.frame.select(*keys, count).distinct()
-    total = counts.agg(F.sum(count)).first()[0]
+    total = counts.agg(F.sum(count)).first()[0] or 0
     limit = max(MIN_SHARD_ROWS, math.ceil(total / (4 * shuffle_partitions(rows))))
     hot = counts.where(f"{count} > {limit}").selectExpr(*keys, f"ceil({count} / {limit}) AS {SHARDS}")
     return salted_join(rows, table.frame, keys, hot, how)
 
 
-def prefilter(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+def prefilter(rows: DataFrame, wanted: DataFrame, key: str, how: str = "left_semi") -> DataFrame:
     """All rows whose key is among the ``wanted``, and some others, found without shuffling them.
 
     This is a blocked Bloom filter, one row per word, so its size is bounded however many keys are
-    wanted. More keys only let more rows through to the exact join that must follow.
+    wanted. More keys only let more rows through to the exact join that must follow. With
+    ``how="left_anti"`` the result is all the remaining rows, none of which is wanted.
     """
     hashed = f"xxhash64({key})"
     word = F.expr(f"shiftrightunsigned({hashed}, {64 - FILTER_BITS})")
     bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright({hashed}, {6 * n}) & 63))" for n in range(3)))
     sieve = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
     passes = (F.col("_word") == word) & (F.col("_bits").bitwiseAND(bits) == bits)
-    return rows.join(F.broadcast(sieve), passes, "left_semi")
+    return rows.join(F.broadcast(sieve), passes, how)
+
+
+def only_listed(rows: DataFrame, listed: Stored, key: str) -> DataFrame:
+    """The rows whose key is listed. For a list too long to broadcast, only the likely rows are shuffled."""
+    likely = rows if listed.rows <= BROADCAST_ROWS else prefilter(rows, listed.frame, key)
+    return likely.join(broadcast_if_small(listed), key, "left_semi")
+
+
+def not_listed(rows: DataFrame, listed: Stored, key: str) -> DataFrame:
+    """The rows that ``only_listed`` leaves out. Those that are surely not listed go round the shuffle."""
+    if listed.rows <= BROADCAST_ROWS:
+        return rows.join(F.broadcast(listed.frame), key, "left_anti")
+    cleared = prefilter(rows, listed.frame, key).join(listed.frame, key, "left_anti")
+    return cleared.unionByName(prefilter(rows, listed.frame, key, "left_anti"))
 
 
 def without_rows(docs: DataFrame, listed: DataFrame) -> DataFrame:
     """The documents, with all their columns, that are not ``listed`` by ``(doc_id, text_hash)``."""
-    return _match_rows(docs, listed, "left_anti").select("row.*")
+    return not_listed(_keyed(docs), _stored_keys(listed), "key").select("row.*")
 
 
 def once_each(docs: DataFrame, listed: DataFrame) -> DataFrame:
     """One row for each document ``listed`` by ``(doc_id, text_hash)``: the first in JSON order."""
-    copies = _match_rows(docs, listed, "left_semi").groupBy("key")
+    copies = only_listed(_keyed(docs), _stored_keys(listed), "key").groupBy("key")
     return copies.agg(F.min_by("row", F.to_json("row")).alias("row")).select("row.*")
 
 
-def _match_rows(docs: DataFrame, listed: DataFrame, how: str) -> DataFrame:
-    with Stages(docs.sparkSession) as work:
-        keys = work.keep(listed.select(F.struct("doc_id", "text_hash").alias("key")).distinct())
-    keyed = docs.select(F.struct("*").alias("row"), row_key().alias("key"))
-    return keyed.join(broadcast_if_small(keys), "key", how)
+def _keyed(docs: DataFrame) -> DataFrame:
+    return docs.select(F.struct("*").alias("row"), row_key().alias("key"))
+
+
+def _stored_keys(listed: DataFrame) -> Stored:
+    with Stages(listed.sparkSession) as work:
+        return work.keep(listed.select(F.struct("doc_id", "text_hash").alias("key")).distinct())
