@@ -1,7 +1,7 @@
 """Benchmark passages in training text, found despite changed words. Built-in Spark functions only."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
@@ -12,6 +12,9 @@ from linkrank.llm.columns import row_key, text_or_empty
 from linkrank.llm.staging import Stages, attach, prefilter
 
 WORD = r"[\p{L}\p{M}\p{N}]+"
+# A hit is compared with at most so many benchmark contexts. A seed that has more is a crowd, which is
+# split by finer masks. That decides how windows meet, never which of them overlap.
+CROWD_CONTEXTS = 64
 
 
 @dataclass(frozen=True)
@@ -55,8 +58,9 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds
     Words are runs of letters and digits, compared in lower case. Every position of both sides is
     hashed under each mask, equal hashes are joined, and the words around each hit are compared. No
     overlap is missed. ``spans`` are the ranges of word positions that overlaps cover, from 0 and
-    without their ``stop``. ``item_ids`` are the items met; of items that share a passage word for word
-    the smallest id stands for all, so a common preamble does not multiply the hits.
+    without their ``stop``. ``item_ids`` are the items met; of those that one window overlaps, the
+    smallest id stands for all. So a preamble that many items and many documents share costs work in
+    proportion to the sum of their numbers, not to the product.
 
     An item shorter than the window must appear whole and unchanged, and one shorter than every mask
     is no evidence and is ignored. Null and empty texts overlap nothing. Repeated rows and rows without
@@ -75,8 +79,15 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds
         index = work.save(items).frame
         likely = prefilter(_hash_positions(docs, row_key(), seeds), index, "seed")
         hits = work.save(likely.select("key", "position", "seed", *named(found=_context(seeds)))).frame
-        met = work.save(index.join(hits.groupBy("seed").agg(*named(hits="count(*)")), "seed"))
-        overlaps = work.keep(_summarize(_verify(attach(hits, met, ["seed"], "hits"), seeds))).frame
+        in_docs = hits.groupBy("seed").agg(*named(hits="count(*)"))
+        in_items = index.groupBy("seed").agg(*named(crowded=f"count(*) > {CROWD_CONTEXTS}"))
+        met = work.save(index.join(in_docs.join(in_items, "seed"), "seed"), crowds="bool_or(crowded)")
+
+        pairs = attach(hits, replace(met, frame=met.frame.where("NOT crowded")), ["seed"], "hits")
+        windows = _verify(_windows(pairs, seeds, "found", "expected"), seeds).select(*_place(seeds), "item_id")
+        if met.metrics["crowds"]:
+            windows = windows.unionByName(_match_crowds(work, hits, met.frame.where("crowded"), seeds))
+        overlaps = work.keep(_summarize(windows)).frame
 
     verdicts = named(
         contaminated="spans IS NOT NULL",
@@ -118,22 +129,59 @@ def _context(seeds: SpacedSeeds) -> str:
     return f"slice(words, position + 1, {seeds.reach + seeds.window})"
 
 
-def _verify(hits: DataFrame, seeds: SpacedSeeds) -> DataFrame:
-    """``(key, item_id, start, width)`` for the windows around each hit that are overlaps."""
-    ends = [f"{side}[{end}] <> 0" for side in ("found", "expected") for end in ("shift", "shift + width - 1")]
-    differences = "zip_with(slice(found, shift + 1, width), slice(expected, shift + 1, width), (a, b) -> a <> b)"
-    changed = f"size(array_remove({differences}, false))"
-    return (
-        hits.selectExpr("*", f"explode(sequence(0, {seeds.reach})) AS shift")
-        .where(" AND ".join([*ends, f"{changed} <= if(width = {seeds.window}, {seeds.substitutions}, 0)"]))
-        .selectExpr("key", "item_id", f"position + shift - {seeds.reach} AS start", "width")
-    )
+def _windows(rows: DataFrame, seeds: SpacedSeeds, *sides: str) -> DataFrame:
+    """A row for each window around a seed that lies within the texts, with the contexts ``sides`` cut to it."""
+    ends = [f"{side}[{end}] <> 0" for side in sides for end in ("shift", "shift + width - 1")]
+    shifted = rows.selectExpr("*", f"explode(sequence(0, {seeds.reach})) AS shift").where(" AND ".join(ends))
+    return shifted.withColumns({side: F.expr(f"slice({side}, shift + 1, width)") for side in sides})
+
+
+def _place(seeds: SpacedSeeds) -> list[Column]:
+    """The document that a window around a hit lies in, and where."""
+    return named(key="key", start=f"position + shift - {seeds.reach}", width="width")
+
+
+def _verify(pairs: DataFrame, seeds: SpacedSeeds) -> DataFrame:
+    """The pairs of windows, ``found`` and ``expected``, that differ in few enough words."""
+    changed = "size(array_remove(zip_with(found, expected, (a, b) -> a <> b), false))"
+    return pairs.where(f"{changed} <= if(width = {seeds.window}, {seeds.substitutions}, 0)")
+
+
+def _match_crowds(work: Stages, hits: DataFrame, contexts: DataFrame, seeds: SpacedSeeds) -> DataFrame:
+    """``(key, start, width, item_id)`` for the overlaps around seeds that have many benchmark ``contexts``.
+
+    Windows that agree under a fine mask overlap, so one item per hash is enough to compare with. Each
+    wording is looked up once, however many documents hold it.
+    """
+    items = _hash_finely(_windows(contexts, seeds, "expected"), "expected", seeds)
+    index = work.save(items.groupBy("fine").agg(*named(item_id="min(item_id)", expected="min(expected)"))).frame
+
+    crowds = work.save(contexts.select("seed", "width", "hits").distinct())
+    around = _windows(attach(hits, crowds, ["seed"], "hits"), seeds, "found")
+    windows = work.save(around.select(*_place(seeds), "found", *named(wording="xxhash64(found)")).distinct()).frame
+    wordings = windows.groupBy("wording", "found", "width").agg(*named(holders="count(*)"))
+
+    likely = work.save(prefilter(_hash_finely(wordings, "found", seeds), index, "fine")).frame
+    met = work.save(index.join(likely.groupBy("fine").agg(*named(hits="count(*)")), "fine"))
+    alike = _verify(attach(likely, met, ["fine"], "hits"), seeds)
+    overlapping = work.save(alike.groupBy("wording", "holders").agg(*named(item_id="min(item_id)")))
+    return attach(windows, overlapping, ["wording"], "holders").select("key", "start", "width", "item_id")
+
+
+def _hash_finely(windows: DataFrame, side: str, seeds: SpacedSeeds) -> DataFrame:
+    """A row for each choice of words that may differ in the window ``side``, with a ``fine`` hash of the rest."""
+    choices = combinations(map(str, range(seeds.window)), seeds.substitutions)
+    listed = ", ".join(f"array({', '.join(choice)})" for choice in choices)
+    masks = f"CAST(if(width = {seeds.window}, array({listed}), array(array())) AS array<array<int>>)"
+    read = f"transform({side}, (word, place) -> if(array_contains(ignored, place), 0L, word))"
+    return windows.selectExpr("*", f"explode({masks}) AS ignored").selectExpr("*", f"xxhash64({read}) AS fine")
 
 
 def _summarize(windows: DataFrame) -> DataFrame:
     """One row per contaminated document, with its windows merged into spans."""
-    positions = "transform(collect_set(struct(start, width)), w -> sequence(w.start, w.start + w.width - 1))"
-    covered = windows.groupBy("key").agg(
+    credited = windows.groupBy("key", "start", "width").agg(*named(item_id="min(item_id)"))
+    positions = "transform(collect_list(struct(start, width)), w -> sequence(w.start, w.start + w.width - 1))"
+    covered = credited.groupBy("key").agg(
         *named(item_ids="sort_array(collect_set(item_id))", words=f"sort_array(array_distinct(flatten({positions})))")
     )
     following = "transform(words, position -> position + 1)"

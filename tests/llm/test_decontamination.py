@@ -3,7 +3,7 @@ from itertools import combinations
 
 import pytest
 
-from linkrank.llm import queries
+from linkrank.llm import decontamination, queries
 from linkrank.llm.decontamination import SpacedSeeds, find_contamination
 from linkrank.session import local_table
 from tests.llm import brute_force
@@ -14,6 +14,11 @@ def benchmark(spark, items):
     return local_table(spark, list(items), "item_id long, text string")
 
 
+@pytest.fixture(params=[decontamination.CROWD_CONTEXTS, 0], ids=["direct", "all_crowded"])
+def crowd_limit(request, monkeypatch):
+    monkeypatch.setattr(decontamination, "CROWD_CONTEXTS", request.param)
+
+
 def test_sample_corpus_loses_exactly_the_documents_that_quote_an_item(spark, data_dir):
     folder = data_dir / "sf0.01"
     items = sample_column(folder, "benchmark")
@@ -24,7 +29,7 @@ def test_sample_corpus_loses_exactly_the_documents_that_quote_an_item(spark, dat
     assert {id: found[id] for id in others} == {id: met for id, (met, _) in brute_force.overlaps(others, items).items()}
 
 
-def test_any_two_substitutions_are_tolerated_and_no_three(spark):
+def test_any_two_substitutions_are_tolerated_and_no_three(spark, crowd_limit):
     item = " ".join(f"word{n}" for n in range(13))
     changes = [changed for count in range(4) for changed in combinations(range(13), count)]
     docs = documents(spark, [f"before {edited(item, changed)} after" for changed in changes])
@@ -32,7 +37,7 @@ def test_any_two_substitutions_are_tolerated_and_no_three(spark):
     assert found == {id: len(changed) <= 2 for id, changed in enumerate(changes)}
 
 
-def test_random_excerpts_agree_with_brute_force(spark, salted):
+def test_random_excerpts_agree_with_brute_force(spark, salted, crowd_limit):
     draw = random.Random(3)
     items = dict(enumerate([*(prose(size, size) for size in (5, 8, 12, 13, 20, 40)), None, ""]))
     texts = [None, "", "?!", items[0], items[1], items[2].upper().replace(" ", ",\n")]
@@ -43,6 +48,33 @@ def test_random_excerpts_agree_with_brute_force(spark, salted):
     assert found == brute_force.overlaps(dict(enumerate(texts)), items)
 
 
+def test_the_smallest_item_that_a_window_overlaps_stands_for_all(spark, crowd_limit):
+    item = " ".join(f"word{n}" for n in range(13))
+    items = [(1, edited(item, [0, 1, 2])), (2, edited(item, [11, 12])), (3, item)]
+    docs = documents(spark, [item, edited(item, [0]), edited(item, [5])])
+    assert by_id(find_contamination(docs, benchmark(spark, items)), "item_ids") == {0: [2], 1: [1], 2: [3]}
+
+
+def test_a_shared_preamble_does_not_pair_every_document_with_every_item(spark, monkeypatch):
+    compared, verify = [], decontamination._verify
+
+    def counted(pairs, seeds):
+        compared.append(pairs.count())
+        return verify(pairs, seeds)
+
+    def framed(name: str) -> str:
+        return " ".join([*(f"preamble{at}" for at in range(15)), *(f"{name}w{at}" for at in range(15))])
+
+    monkeypatch.setattr(decontamination, "_verify", counted)
+    size = 300
+    docs = documents(spark, [*(framed(f"doc{n}") for n in range(size)), framed("item77")])
+    found = find_contamination(docs, benchmark(spark, [(n, framed(f"item{n}")) for n in range(size)]))
+    # The two words after the preamble pass as substitutions.
+    expected = dict.fromkeys(range(size), ([0], 17)) | {size: ([0, 77], 30)}
+    assert sum(compared) < 50 * size
+    assert by_id(found, "item_ids", "n_overlap_words") == expected
+
+
 def test_the_end_of_a_very_long_text_missing_ids_and_repeated_items(spark):
     item = prose("item", 20)
     rows = [(1, f"{'filler ' * 300_000}{item}"), (None, item), (None, "clean")]
