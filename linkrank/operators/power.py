@@ -10,13 +10,13 @@ where ``D`` is the rank on dangling vertices, those with nowhere to send it (Lan
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, replace
 from typing import Any
 
 from pyspark.sql import DataFrame
 
-from linkrank.functions.columns import double, named
+from linkrank.functions.columns import double, linf, named
 from linkrank.parameters import DAMPING, check_damping
 from linkrank.plans.layout import CHAINED_STEPS, LinkGraph
 from linkrank.plans.workspace import Loop
@@ -96,6 +96,41 @@ class PowerIteration:
         measured = self._run(steps, metrics)
         return {name: measured[name] for name in metrics}
 
+    def converge(self, tolerance: float, max_steps: int) -> tuple[int, bool]:
+        """Stop after the first step that moves no rank by ``tolerance``: the steps taken, and whether one did.
+
+        This is for a single surfer that restarts evenly and does not leak. A job takes two steps and stores
+        the ranks after each. What the second leaks comes back to all vertices alike, so its largest
+        move follows from its largest rise and fall.
+        """
+        (surfer,) = self._surfers
+        if surfer.leaks or surfer.restart != "1":
+            raise ValueError("only a surfer that restarts evenly and does not leak can be run until it converges")
+        name, halfway = surfer.name, replace(surfer, name="halfway")
+        sums = {**self._sums("rank"), **self._sums("halfway", {name: "halfway"})}
+        moves = {
+            "first": linf("halfway - earlier"),
+            "rise": f"coalesce(max({name} - halfway), 0D)",
+            "fall": f"coalesce(max(halfway - {name}), 0D)",
+        }
+        for done in range(0, max_steps, 2):
+            # The second pass takes the first step again in a column of its own, which spares a third pass.
+            refilled, leaking = self._restarting(surfer, refill=True), self._restarting(surfer, refill=False)
+            first = self._update(self.ranks, {surfer: refilled}, keep=[f"{name} AS halfway"])
+            second = self._update(first, {surfer: leaking, halfway: refilled}, keep=[f"{name} AS earlier"])
+            stored = self._loop.advance(second, 3, **sums, **moves)
+            found = stored.metrics
+            if found["first"] < tolerance or done + 1 == max_steps:
+                self.mass = self._masses("halfway", found)
+                self.ranks = stored.frame.selectExpr(*self._fixed, f"halfway AS {name}")
+                return done + 1, found["first"] < tolerance
+            self.mass = self._masses("rank", found)
+            returned = self._leaked(surfer)
+            self.ranks = stored.frame.selectExpr(*self._fixed, self._hand_back(surfer))
+            if max(found["rise"] + returned, found["fall"] - returned) < tolerance:
+                return done + 2, True
+        return max_steps, False
+
     def scaled_to(self, total: float, name: str = "value") -> str:
         """SQL for a rank column rescaled to sum to ``total``."""
         return f"{name} * {double(_share(total, self.mass[name].total))} AS {name}"
@@ -107,35 +142,42 @@ class PowerIteration:
         the stored total then tells how much to hand back, which halves the jobs and the writes.
         """
         ranks = self.ranks
+        previous = [f"{s.name} AS previous_{s.name}" for s in self._surfers] if metrics else []
         for step in range(1, steps + 1):
-            ranks = self._update(ranks, refill=step == 1, keep_previous=step == steps and bool(metrics))
+            restarts = {surfer: self._restarting(surfer, refill=step == 1) for surfer in self._surfers}
+            ranks = self._update(ranks, restarts, keep=previous if step == steps else [])
         stored = self._loop.advance(ranks, steps + 1, **self._sums("rank"), **metrics)
         self.mass = self._masses("rank", stored.metrics)
         columns = [self._hand_back(s) if steps > 1 and not s.leaks else s.name for s in self._surfers]
         self.ranks = stored.frame.selectExpr(*self._fixed, *columns)
         return stored.metrics
 
-    def _update(self, senders: DataFrame, refill: bool, keep_previous: bool) -> DataFrame:
+    def _update(self, senders: DataFrame, restarts: Mapping[Surfer, str], keep: Sequence[str]) -> DataFrame:
+        """One step of each surfer in ``restarts``. ``keep`` is SQL over the stored ranks to put beside the new."""
         inflows, columns = {}, []
-        for surfer in self._surfers:
-            name, weight, damping = surfer.name, surfer.weight, surfer.damping
-            restarting = 1 - damping
-            if refill and not surfer.leaks:
-                restarting += damping * _share(self.mass[name].dangling, self._restart_mass[name].total)
+        for surfer, restarting in restarts.items():
+            name, weight = surfer.name, surfer.weight
             inflows[f"inflow_{name}"] = f"sum({name} * try_divide({weight}, out_{weight}))"
-            columns.append(
-                f"{double(damping)} * coalesce(inflow_{name}, 0D)"
-                f" + {_parameter(restarting)} * {self._restart[name]} AS {name}"
-            )
-            if keep_previous:
-                columns.append(f"{name} AS previous_{name}")
+            columns.append(f"{double(surfer.damping)} * coalesce(inflow_{name}, 0D) + {restarting} AS {name}")
         delivered = self._graph.forward.deliver(senders, self.ranks, **inflows)
-        return delivered.selectExpr(*self._fixed, *columns)
+        return delivered.selectExpr(*self._fixed, *columns, *keep)
+
+    def _restarting(self, surfer: Surfer, refill: bool) -> str:
+        """SQL for the rank that restarts on a vertex; with ``refill``, its share of the dangling rank too."""
+        share = 1 - surfer.damping
+        if refill and not surfer.leaks:
+            share += surfer.damping * _share(self.mass[surfer.name].dangling, self._restart_mass[surfer.name].total)
+        return f"{_parameter(share)} * {self._restart[surfer.name]}"
+
+    def _leaked(self, surfer: Surfer) -> float:
+        """The rank that the surfer's mass falls short of, per unit of restart weight."""
+        restart = self._restart_mass[surfer.name]
+        return _share(max(restart.total - self.mass[surfer.name].total, 0), restart.total)
 
     def _hand_back(self, surfer: Surfer) -> str:
         """SQL that returns leaked rank to the restart vertices; the surfer's mass is updated to match."""
         mass, restart = self.mass[surfer.name], self._restart_mass[surfer.name]
-        missing = _share(max(restart.total - mass.total, 0), restart.total)
+        missing = self._leaked(surfer)
         mass.total += missing * restart.total
         mass.dangling += missing * restart.dangling
         return f"{surfer.name} + {_parameter(missing)} * {self._restart[surfer.name]} AS {surfer.name}"

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from linkrank.functions.columns import double, linf, named
+from linkrank.functions.columns import double, named
 from linkrank.operators import graph as structure
 from linkrank.operators.power import PowerIteration, Surfer
 from linkrank.operators.vectors import vector_normalize
@@ -109,10 +109,7 @@ def pagerank_until_converged(
     with Workspace(edges.sparkSession) as work:
         graph = LinkGraph(work, edges, vertices, merge=False)
         run = PowerIteration(graph, [Surfer(damping=damping)])
-        steps, converged = 0, False
-        while steps < max_steps and not converged:
-            converged = run.measure(change=linf("value - previous_value"))["change"] < tolerance
-            steps += 1
+        steps, converged = run.converge(tolerance, max_steps)
         outcome = named(iterations=f"int({steps})", converged=str(converged))
         return work.result(_on_scale(run, graph, scale).select("*", *outcome))
 

@@ -103,6 +103,18 @@ def test_convergence_stops_at_the_first_calm_step(spark, edges, options, steps,
     assert column(ranks) == approx(brute_force.pagerank(edges, steps))
 
 
+@pytest.mark.parametrize("steps", [3, 4, 5, 6])
+def test_convergence_sees_each_step_though_it_stores_every_second(spark, writes, steps):
+    before, after = (brute_force.pagerank(TWO_DANGLING, taken) for taken in (steps - 1, steps))
+    move = max(abs(after[id] - before[id]) for id in after)
+    edges = edge_table(spark, TWO_DANGLING)
+    ranks = linkrank.pagerank_until_converged(edges, tolerance=move * 1.000001)
+    assert {row[2:] for row in rows(ranks)} == {(steps, True)} and column(ranks) == approx(after)
+    assert len(writes) == 2 + (steps + 1) // 2
+    stopped = linkrank.pagerank_until_converged(edges, tolerance=move * 0.999999, max_steps=steps)
+    assert {row[2:] for row in rows(stopped)} == {(steps, False)}
+
+
 def test_settled_ranks_keep_their_bound_from_a_misleading_start(spark):
     """The rank of a crowd has to travel down a long chain before the last pages have theirs."""
     edges = [(page, 0) for page in range(100, 400)] + [(page, page + 1) for page in range(25)] + [(25, 24)]
