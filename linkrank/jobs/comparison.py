@@ -76,7 +76,7 @@ def measure_methods(
     _check_methods(steps, damping, walks)
     times = []
     with Workspace(edges.sparkSession) as work:
-        graph = LinkGraph(work, edges, merge=bool(walks))
+        graph = LinkGraph(work, edges, merge=False)
         graph.forward.load()
 
         def timed(name: str, method: Callable[..., DataFrame], *arguments) -> DataFrame:
@@ -119,7 +119,7 @@ def monte_carlo_error(
     spark = links.sparkSession
     require_absent(spark, output, "power_ranks", "walk_ranks", "errors")
     with Workspace(spark) as work:
-        graph = LinkGraph(work, valid_edges(links))
+        graph = LinkGraph(work, valid_edges(links), merge=False)
         baseline, estimate = side_by_side(
             spark,
             lambda: rank_graph(graph, Surfer(damping=damping), steps, "one"),

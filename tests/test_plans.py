@@ -51,6 +51,20 @@ def test_a_step_shuffles_only_its_messages(spark):
     assert not {"SortExec", "BroadcastExchangeExec", "FileSourceScanExec"} & set(used)
 
 
+def test_two_measured_steps_pass_over_the_links_twice(spark, monkeypatch):
+    used, checkpoint = [], Workspace.checkpoint
+
+    def noted(work, frame, **metrics):
+        used.extend(operators(frame))
+        return checkpoint(work, frame, **metrics)
+
+    with Workspace(spark) as work:
+        run = PowerIteration(LinkGraph(work, edge_table(spark, IRREGULAR)), [Surfer()]).advance(2)
+        monkeypatch.setattr(Workspace, "checkpoint", noted)
+        assert run.converge(1e-9, 2) == (2, False)
+    assert used.count("ShuffleExchangeExec") == used.count("InMemoryTableScanExec") == 2
+
+
 def test_a_hop_shuffles_only_its_walkers(spark):
     with Workspace(spark) as work:
         graph = WalkLayout(LinkGraph(work, edge_table(spark, IRREGULAR)), 0.85)
@@ -117,6 +131,14 @@ def test_the_links_of_a_hub_are_spread_over_the_partitions(spark, small_limits):
         assert largest_share(WalkLayout(graph, 0.85)._slots) < 0.3
 
 
+def test_edges_get_the_same_slots_whether_or_not_their_copies_are_merged(spark, small_limits):
+    edges = edge_table(spark, [(0, 1)] * 150 + [(0, n) for n in range(60)] + [(n % 40, n % 6) for n in range(240)])
+    with Workspace(spark) as work:
+        merged, apart = (WalkLayout(LinkGraph(work, edges, merge=merge), 0.85) for merge in (True, False))
+        assert rows(apart.graph.hubs("fan_out", "src").select("src")) == [(0,)]
+        assert rows(apart._slots) == rows(merged._slots) and len(column(apart._slots, "dst", key="slot")) == 450
+
+
 def test_even_identical_rows_of_a_hot_key_are_joined_in_many_tasks(spark):
     fixed = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
     session = derived_session(spark, {**fixed, "spark.sql.shuffle.partitions": "16"})
