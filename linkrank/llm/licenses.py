@@ -2,7 +2,8 @@
 
 A block that holds a license shrinks much further when the compressor already knows that license.
 This ranks all templates cheaply and forgives rewording, but cannot tell version 2 from version 3,
-so the winners are then aligned with the block word by word.
+and the prose around a short notice can drown its saving. So the rank rules no template out: each is
+aligned with the block word by word, wherever its word pairs suggest it.
 """
 
 import re
@@ -45,8 +46,6 @@ DENIAL = re.compile(r"\b(?:not|never|no longer) +(?:\w+ +)?\Z", re.IGNORECASE)
 
 # With these settings literals are not entropy-coded, whose noise would drown the saving on a short notice.
 COMPRESSION = {"strategy": zstandard.STRATEGY_FAST, "target_length": 1, "min_match": 4, "hash_log": 14}
-# So many of the best-ranked templates are aligned with a block.
-WINNERS = 8
 
 SCHEMA = (
     "doc_id long, matches array<struct<license: string, start: long, stop: long, saving: double,"
@@ -118,11 +117,11 @@ class Scanner:
         return [match for match in found if not DENIAL.search(text, max(0, match.start - MARGIN), match.start)]
 
     def rank(self, words: Sequence[str]) -> list[tuple[float, "_Template"]]:
-        """The templates that help to compress these words, by the bytes saved per byte of template."""
+        """All templates, by the bytes that they save on these words per byte of template, which may be none."""
         block = _spelled(words)
         alone = len(self._plain.compress(block))
         savings = [((alone - len(t.compressor.compress(block))) / t.size, t) for t in self._templates]
-        return sorted((entry for entry in savings if entry[0] > 0), key=lambda entry: -entry[0])
+        return sorted(savings, key=lambda entry: -entry[0])
 
     def _blocks(self, text: str) -> list[list[int]]:
         blocks = []
@@ -137,7 +136,7 @@ class Scanner:
         candidates = [
             replace(match, start=first + match.start, stop=first + match.stop)
             for first in range(0, max(1, len(words) - self._stride), self._stride)
-            for match in self._confirm_winners(words[first : first + 2 * self._stride])
+            for match in self._confirm(words[first : first + 2 * self._stride])
         ]
         chosen, taken = [], set()
         for match in sorted(candidates, key=lambda match: (-match.agreement, match.license, match.start)):
@@ -146,19 +145,9 @@ class Scanner:
                 taken.update(range(match.start, match.stop))
         return sorted(chosen, key=lambda match: match.start)
 
-    def _confirm_winners(self, words: list[str]) -> list[Match]:
-        """Rank and confirm, then rank what is still unexplained, so that no license hides another."""
-        found, tried, unexplained = [], set(), dict(enumerate(words))
-        while self._cues.search(" ".join(unexplained.values())):
-            winners = [entry for entry in self.rank(list(unexplained.values())) if entry[1] not in tried][:WINNERS]
-            matches = [match for saving, template in winners for match in template.find(words, saving)]
-            if not matches:
-                break
-            found += matches
-            tried.update(template for _, template in winners)
-            for position in (position for match in matches for position in range(match.start, match.stop)):
-                unexplained.pop(position, None)
-        return found
+    def _confirm(self, words: list[str]) -> list[Match]:
+        """The matches of every template, the best-ranked first. They may overlap."""
+        return [match for saving, template in self.rank(words) for match in template.find(words, saving)]
 
 
 class _Template:

@@ -1,3 +1,5 @@
+import re
+
 import pytest
 
 from linkrank.llm import queries
@@ -38,6 +40,21 @@ def test_every_template_is_found_as_itself_alone_and_inside_prose(scanner):
         assert names(scanner, f"{prose(name)}\n{wording.upper()}\n{prose(wording)}") == [name], wording
 
 
+@pytest.mark.parametrize("notice", NOTICES)
+def test_a_short_notice_is_found_whatever_prose_surrounds_it(scanner, data_dir, notice):
+    texts = sample_column(data_dir / "sf0.1")
+    plain = {id: text.partition("\n") for id, text in texts.items() if id < 1000 and not re.search(CUES, text)}
+    found = {id: names(scanner, f"{first}\n{notice}\n{rest}") for id, (first, _, rest) in plain.items()}
+    assert plain and found == dict.fromkeys(plain, [NOTICES[notice]])
+
+
+def test_a_template_that_saves_nothing_is_still_confirmed():
+    scanner = Scanner(TEMPLATES, CUES, 0.15)
+    for template in scanner._templates:
+        template.compressor = scanner._plain
+    assert names(scanner, "\n".join(NOTICES)) == list(NOTICES.values())
+
+
 def test_compression_ranks_the_right_template_first(scanner):
     saving, template = scanner.rank(f"{prose(1)} {MIT_GRANT.lower().replace(',', '')}".split())[0]
     assert template.name == "MIT" and saving > 0.3
