@@ -40,7 +40,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that overlap the table ``benchmark``."""
-    return without_rows(docs, find_contamination(docs, read_table(spark, sf_dir, "benchmark")).where("contaminated"))
+    verdicts = find_contamination(docs, read_table(spark, sf_dir, "benchmark"), with_items=False)
+    return without_rows(docs, verdicts.where("contaminated"))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -52,15 +52,19 @@ class SpacedSeeds:
         return self.window - self.shortest
 
 
-def find_contamination(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds | None = None) -> DataFrame:
+def find_contamination(
+    docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds | None = None, with_items: bool = True
+) -> DataFrame:
     """One row per input row: whether it overlaps a benchmark of ``(item_id, text)``, and where.
 
     Words are runs of letters and digits, compared in lower case. Every position of both sides is
     hashed under each mask, equal hashes are joined, and the words around each hit are compared. No
     overlap is missed. ``spans`` are the ranges of word positions that overlaps cover, from 0 and
-    without their ``stop``. ``item_ids`` are the items met; of those that one window overlaps, the
-    smallest id stands for all. So a preamble that many items and many documents share costs work in
-    proportion to the sum of their numbers, not to the product.
+    without their ``stop``. ``item_ids`` are all the items that any window overlaps.
+
+    Items that share a wording are compared as one set. So a preamble that many items and many documents
+    share costs comparisons in proportion to the sum of their numbers. Only the lists ``item_ids`` grow
+    with the product, and ``with_items=False`` leaves that column out.
 
     An item shorter than the window must appear whole and unchanged, and one shorter than every mask
     is no evidence and is ignored. Null and empty texts overlap nothing. Repeated rows and rows without
@@ -73,7 +77,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds
         _hash_positions(benchmark, F.col("item_id").cast("long"), seeds)
         .where(f"position + array({spans})[mask] <= n_words")
         .groupBy("seed", *named(expected=_context(seeds), width=f"least(n_words, {seeds.window})"))
-        .agg(*named(item_id="min(key)"))
+        .agg(*_item_set("key"))
     )
     with Stages(docs.sparkSession) as work:
         index = work.save(items).frame
@@ -83,16 +87,19 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds
         in_items = index.groupBy("seed").agg(*named(crowded=f"count(*) > {CROWD_CONTEXTS}"))
         met = work.save(index.join(in_docs.join(in_items, "seed"), "seed"), crowds="bool_or(crowded)")
 
-        pairs = attach(hits, replace(met, frame=met.frame.where("NOT crowded")), ["seed"], "hits")
-        windows = _verify(_windows(pairs, seeds, "found", "expected"), seeds).select(*_place(seeds), "item_id")
+        pairs = attach(hits, replace(met, frame=met.frame.where("NOT crowded").drop("item_ids")), ["seed"], "hits")
+        windows = _verify(_windows(pairs, seeds, "found", "expected"), seeds).select(*_place(seeds), "item_set")
+        members = met.frame.where("NOT crowded").select("item_set", "item_ids")
         if met.metrics["crowds"]:
-            windows = windows.unionByName(_match_crowds(work, hits, met.frame.where("crowded"), seeds))
-        overlaps = work.keep(_summarize(windows)).frame
+            crowd_windows, crowd_members = _match_crowds(work, hits, met.frame.where("crowded"), seeds)
+            windows, members = windows.unionByName(crowd_windows), members.unionByName(crowd_members)
+        summary = _list_items(work, _summarize(windows), members) if with_items else _summarize(windows)
+        overlaps = work.keep(summary.drop("item_sets")).frame
 
     verdicts = named(
         contaminated="spans IS NOT NULL",
         n_overlap_words="coalesce(n_overlap_words, 0L)",
-        item_ids="coalesce(item_ids, array())",
+        **({"item_ids": "coalesce(item_ids, array())"} if with_items else {}),
         spans="coalesce(spans, array())",
     )
     judged = docs.select(row_key().alias("key")).join(overlaps, "key", "left")
@@ -103,6 +110,12 @@ def _ones(mask: str) -> list[int]:
     return [offset for offset, bit in enumerate(mask) if bit == "1"]
 
 
+def _item_set(item_id: str) -> list[Column]:
+    """Aggregates for a group's ``item_ids``, and for ``item_set``, a hash that stands for them in joins."""
+    ids = f"sort_array(collect_set({item_id}))"
+    return named(item_ids=ids, item_set=f"xxhash64({ids})")
+
+
 def _hash_positions(texts: DataFrame, key: Column, seeds: SpacedSeeds) -> DataFrame:
     """A row for each word position and mask, beside the text's word hashes, padded with zeros.
 
@@ -147,14 +160,18 @@ def _verify(pairs: DataFrame, seeds: SpacedSeeds) -> DataFrame:
     return pairs.where(f"{changed} <= if(width = {seeds.window}, {seeds.substitutions}, 0)")
 
 
-def _match_crowds(work: Stages, hits: DataFrame, contexts: DataFrame, seeds: SpacedSeeds) -> DataFrame:
-    """``(key, start, width, item_id)`` for the overlaps around seeds that have many benchmark ``contexts``.
+def _match_crowds(
+    work: Stages, hits: DataFrame, contexts: DataFrame, seeds: SpacedSeeds
+) -> tuple[DataFrame, DataFrame]:
+    """The overlaps around seeds that have many benchmark ``contexts``, and the items behind them.
 
-    Windows that agree under a fine mask overlap, so one item per hash is enough to compare with. Each
-    wording is looked up once, however many documents hold it.
+    These are ``(key, start, width, item_set)`` and ``(item_set, item_ids)``. Windows that agree under a
+    fine mask overlap, so one comparison per hash settles all its items. Each wording is looked up once,
+    however many documents hold it.
     """
-    items = _hash_finely(_windows(contexts, seeds, "expected"), "expected", seeds)
-    index = work.save(items.groupBy("fine").agg(*named(item_id="min(item_id)", expected="min(expected)"))).frame
+    held = contexts.select("expected", "width", F.explode_outer("item_ids").alias("item_id"))
+    items = _hash_finely(_windows(held, seeds, "expected"), "expected", seeds)
+    index = work.save(items.groupBy("fine").agg(*_item_set("item_id"), *named(expected="min(expected)"))).frame
 
     crowds = work.save(contexts.select("seed", "width", "hits").distinct())
     around = _windows(attach(hits, crowds, ["seed"], "hits"), seeds, "found")
@@ -163,9 +180,10 @@ def _match_crowds(work: Stages, hits: DataFrame, contexts: DataFrame, seeds: Spa
 
     likely = work.save(prefilter(_hash_finely(wordings, "found", seeds), index, "fine")).frame
     met = work.save(index.join(likely.groupBy("fine").agg(*named(hits="count(*)")), "fine"))
-    alike = _verify(attach(likely, met, ["fine"], "hits"), seeds)
-    overlapping = work.save(alike.groupBy("wording", "holders").agg(*named(item_id="min(item_id)")))
-    return attach(windows, overlapping, ["wording"], "holders").select("key", "start", "width", "item_id")
+    alike = _verify(attach(likely, replace(met, frame=met.frame.drop("item_ids")), ["fine"], "hits"), seeds)
+    overlapping = work.save(alike.select("wording", "holders", "item_set").distinct())
+    matched = attach(windows, overlapping, ["wording"], "holders")
+    return matched.select("key", "start", "width", "item_set"), met.frame.select("item_set", "item_ids")
 
 
 def _hash_finely(windows: DataFrame, side: str, seeds: SpacedSeeds) -> DataFrame:
@@ -179,12 +197,20 @@ def _hash_finely(windows: DataFrame, side: str, seeds: SpacedSeeds) -> DataFrame
 
 def _summarize(windows: DataFrame) -> DataFrame:
     """One row per contaminated document, with its windows merged into spans."""
-    credited = windows.groupBy("key", "start", "width").agg(*named(item_id="min(item_id)"))
-    positions = "transform(collect_list(struct(start, width)), w -> sequence(w.start, w.start + w.width - 1))"
-    covered = credited.groupBy("key").agg(
-        *named(item_ids="sort_array(collect_set(item_id))", words=f"sort_array(array_distinct(flatten({positions})))")
-    )
+    positions = "transform(collect_set(struct(start, width)), w -> sequence(w.start, w.start + w.width - 1))"
+    totals = named(item_sets="collect_set(item_set)", words=f"sort_array(array_distinct(flatten({positions})))")
+    covered = windows.distinct().groupBy("key").agg(*totals)
     following = "transform(words, position -> position + 1)"
     starts, stops = f"array_except(words, {following})", f"array_except({following}, words)"
     spans = f"zip_with({starts}, {stops}, (start, stop) -> struct(start, stop))"
-    return covered.select("key", "item_ids", *named(n_overlap_words="bigint(size(words))", spans=spans))
+    return covered.select("key", "item_sets", *named(n_overlap_words="bigint(size(words))", spans=spans))
+
+
+def _list_items(work: Stages, summary: DataFrame, members: DataFrame) -> DataFrame:
+    """The summary with ``item_ids``, the ``members`` of all of a document's ``item_sets``."""
+    summary = work.save(summary).frame
+    held = summary.select("key", F.explode("item_sets").alias("item_set"))
+    holders = held.groupBy("item_set").agg(*named(holders="count(*)"))
+    sets = work.save(members.distinct().join(holders, "item_set"), entries="sum(array_size(item_ids))")
+    united = named(item_ids="sort_array(array_distinct(flatten(collect_list(item_ids))))")
+    return summary.join(attach(held, sets, ["item_set"], "holders").groupBy("key").agg(*united), "key")

@@ -48,11 +48,28 @@ def test_random_excerpts_agree_with_brute_force(spark, salted, crowd_limit):
     assert found == brute_force.overlaps(dict(enumerate(texts)), items)
 
 
-def test_the_smallest_item_that_a_window_overlaps_stands_for_all(spark, crowd_limit):
+def test_every_item_that_a_window_overlaps_is_listed(spark, crowd_limit):
     item = " ".join(f"word{n}" for n in range(13))
     items = [(1, edited(item, [0, 1, 2])), (2, edited(item, [11, 12])), (3, item)]
     docs = documents(spark, [item, edited(item, [0]), edited(item, [5])])
-    assert by_id(find_contamination(docs, benchmark(spark, items)), "item_ids") == {0: [2], 1: [1], 2: [3]}
+    assert by_id(find_contamination(docs, benchmark(spark, items)), "item_ids") == {0: [2, 3], 1: [1, 3], 2: [3]}
+
+
+def test_equal_similar_and_nested_items_agree_with_brute_force(spark, salted, crowd_limit):
+    item, unnamed = prose("item", 30), prose("unnamed", 20)
+    parts = [" ".join(item.split()[start:stop]) for start, stop in [(5, 20), (2, 11), (2, 11)]]
+    items = dict(enumerate([item, item, edited(item, [3, 9, 20]), edited(item, range(12)), *parts]))
+    texts = dict(enumerate([*items.values(), edited(item, [4, 10, 21]), prose("clean")]))
+    docs = documents(spark, [*texts.items(), (99, unnamed)])
+    found = by_id(find_contamination(docs, benchmark(spark, [*items.items(), (None, unnamed)])), "item_ids", "spans")
+    assert found == brute_force.overlaps(texts, items) | {99: ([], [{"start": 0, "stop": 20}])}
+    assert found[0][0] == list(items)
+
+
+def test_verdicts_are_the_same_without_the_lists_of_items(spark):
+    docs, items = documents(spark, [prose(1), prose(2)]), benchmark(spark, [(1, prose(1, 20)), (2, prose(1, 30))])
+    listed, bare = find_contamination(docs, items).drop("item_ids"), find_contamination(docs, items, with_items=False)
+    assert bare.columns == listed.columns and by_id(bare, *bare.columns) == by_id(listed, *listed.columns)
 
 
 def test_a_shared_preamble_does_not_pair_every_document_with_every_item(spark, monkeypatch):
@@ -69,8 +86,9 @@ def test_a_shared_preamble_does_not_pair_every_document_with_every_item(spark, m
     size = 300
     docs = documents(spark, [*(framed(f"doc{n}") for n in range(size)), framed("item77")])
     found = find_contamination(docs, benchmark(spark, [(n, framed(f"item{n}")) for n in range(size)]))
+    every_item = list(range(size))
     # The two words after the preamble pass as substitutions.
-    expected = dict.fromkeys(range(size), ([0], 17)) | {size: ([0, 77], 30)}
+    expected = dict.fromkeys(range(size), (every_item, 17)) | {size: (every_item, 30)}
     assert sum(compared) < 50 * size
     assert by_id(found, "item_ids", "n_overlap_words") == expected
 
@@ -80,7 +98,7 @@ def test_the_end_of_a_very_long_text_missing_ids_and_repeated_items(spark):
     rows = [(1, f"{'filler ' * 300_000}{item}"), (None, item), (None, "clean")]
     found = records(find_contamination(documents(spark, rows), benchmark(spark, [(None, item), (4, item), (9, item)])))
     summary = [(row["n_overlap_words"], [span["start"] for span in row["spans"]], row["item_ids"]) for row in found]
-    assert sorted(summary) == [(0, [], []), (20, [0], [4]), (20, [300_000], [4])]
+    assert sorted(summary) == [(0, [], []), (20, [0], [4, 9]), (20, [300_000], [4, 9])]
 
 
 def test_an_empty_benchmark_contaminates_nothing(spark):
