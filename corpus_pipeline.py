@@ -25,8 +25,11 @@ def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop each site's boilerplate lines, and bring ``n_chars`` up to date."""
-    cleaned = drop_boilerplate_lines(docs)
+    """Drop each site's boilerplate lines, and bring ``n_chars`` up to date.
+
+    A page that would lose all its lines stays whole, so that the next stage keeps one of its copies.
+    """
+    cleaned = drop_boilerplate_lines(docs, spare_whole_pages=True)
     return cleaned.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else cleaned
 
 

@@ -19,13 +19,15 @@ def drop_boilerplate_lines(
     max_ratio: float = MAX_RATIO,
     min_pages: int = MIN_PAGES,
     count_column: str | None = None,
+    spare_whole_pages: bool = False,
 ) -> DataFrame:
     """The documents, with all their columns, without the lines that their site keeps repeating.
 
     A line goes, wherever it stands, if more than ``max_ratio`` of its host's pages hold it and
     those are at least ``min_pages``; the latter spares small sites. Lines end at line feeds and are
     compared without surrounding white space. The column ``host`` holds a site name or a URL.
-    ``count_column`` names a column to be set to the number of lines dropped.
+    ``count_column`` names a column to be set to the number of lines dropped. With ``spare_whole_pages``,
+    a page that would be left blank stays unchanged, since it may be an often copied article.
 
     Every row counts as a page, repeated ones and those without id or text too, and every row is
     returned, if need be with an empty text. A null text stays null. Blank lines stay, as do lines
@@ -43,6 +45,9 @@ def drop_boilerplate_lines(
     dropped = F.transform(F.transform(lines, _line_hash), lambda hashed: _holds(F.col("boilerplate"), hashed))
     kept = F.array_compact(F.zip_with(lines, dropped, lambda line, goes: F.when(~goes, line)))
     marked = attach(pages, boilerplate, ["host"], "host_pages", "left").select("row", kept.alias("kept"))
+    if spare_whole_pages:
+        has_text = F.exists("kept", lambda line: _line_hash(line).isNotNull())
+        marked = marked.withColumn("kept", F.when(has_text, F.col("kept")).otherwise(lines))
     row = F.col("row").withField("text", F.array_join("kept", "\n"))
     if count_column:
         row = row.withField(count_column, F.coalesce(F.array_size(lines) - F.array_size("kept"), F.lit(0)).cast("long"))

@@ -35,6 +35,13 @@ def test_every_stage_takes_effect_on_what_the_one_before_it_kept(spark, folder,
     }
 
 
+def test_one_copy_of_an_article_that_its_site_keeps_repeating_survives(spark, folder, library):
+    footer = prose("footer", 20)
+    article = f"{prose('first')}\n\n{prose('second')}\n{footer}"
+    documents(spark, [*[article] * 4, f"{prose(4)}\n{footer}"]).write.parquet(f"{folder}/documents.parquet")
+    assert by_id(corpus_pipeline.run(spark, folder), "ids") == {0: library.encode(article), 4: library.encode(prose(4))}
+
+
 def test_an_empty_corpus(spark, folder):
     documents(spark, []).write.parquet(f"{folder}/documents.parquet")
     assert records(corpus_pipeline.run(spark, folder)) == []
