@@ -6,15 +6,23 @@ Accurate Network Embeddings via Very Sparse Random Projection", 2019). Unlike sk
 this needs no model on any one machine, only one pass over the links per step.
 """
 
+from itertools import chain, pairwise
+
+import numpy as np
 from pyspark.sql import DataFrame
 
 from linkrank.functions import draws
+from linkrank.functions.arrays import token, uniform
 from linkrank.functions.columns import named
 from linkrank.operators.graph import undirected
 from linkrank.parameters import SEED, check_count
+from linkrank.plans.blocks import NOTE, receive, send
 from linkrank.plans.layout import LinkGraph
 from linkrank.plans.workspace import Loop, Workspace
 
+# Links for whose targets the random coordinates are drawn at once.
+DRAWN_LINKS = 20_000
+
 
 def walk_embeddings(edges: DataFrame, dimensions: int = 32, steps: int = 3, seed: int = SEED) -> DataFrame:
     """``(id, embedding)`` for every vertex, each embedding of length 1."""
@@ -23,6 +31,9 @@ def walk_embeddings(edges: DataFrame, dimensions: int = 32, steps: int = 3, seed
     axes = [f"x{axis}" for axis in range(dimensions)]
     with Workspace(edges.sparkSession) as work:
         graph = LinkGraph(work, undirected(edges))
+        embedding = f"array({', '.join(axes)}) AS embedding"
+        if graph.suits_blocks:
+            return work.result(_move_in_blocks(graph, axes, steps, seed).selectExpr("id", embedding))
         random = {axis: f"{draws.uniform(seed, 'id', number)} - 0.5D" for number, axis in enumerate(axes)}
         points = _unit_length(graph.vertices.select("id", *named(**random)), axes)
         loop = Loop(work)
@@ -32,7 +43,57 @@ def walk_embeddings(edges: DataFrame, dimensions: int = 32, steps: int = 3, seed
             pulled = _unit_length(graph.forward.deliver(points, points, **pulls), list(pulls))
             moved = pulled.selectExpr("id", *[f"{axis} + pull_{axis} AS {axis}" for axis in axes])
             points = _unit_length(moved, axes)
-        return work.result(points.selectExpr("id", f"array({', '.join(axes)}) AS embedding"))
+        return work.result(points.selectExpr("id", embedding))
+
+
+def _move_in_blocks(graph: LinkGraph, axes: list[str], steps: int, seed: int) -> DataFrame:
+    """The same steps on a large graph, between whose blocks coordinates travel at single precision.
+
+    The first step sends nothing: links run both ways, and a neighbour's start follows from its id.
+    """
+    blocks, piece = graph.blocks, DRAWN_LINKS
+    seeded = np.int64(graph.session.sql(f"SELECT {draws.token(seed)}").first()[0])
+
+    def unit(points):
+        points /= np.sqrt(np.einsum("ij,ij->j", points, points))
+        return points
+
+    def start(ids):
+        tokens = token(ids, seeded)
+        return unit(np.array([uniform(token(np.int32([axis]), tokens)) - 0.5 for axis in range(len(axes))]))
+
+    def first_pulls(links, pulls):
+        for (low, high), offset in zip(pairwise(links["link_cuts"]), links["target_cuts"]):
+            for begin in range(low, high, piece):
+                part = slice(begin, min(begin + piece, high))
+                sources, entries = links["sources"][part].astype(np.intp), links["entries"][part].astype(np.intp)
+                drawn = start(links["targets"][offset + entries[0] : offset + entries[-1] + 1])
+                for pull, coordinates in zip(pulls, drawn):
+                    np.add.at(pull, sources, coordinates[entries - entries[0]])
+
+    def step(first: bool, last: bool):
+        def move(_block, note, mail, links):
+            pulls = np.zeros((len(axes), len(links["id"])))
+            if first:
+                first_pulls(links, pulls)
+            for sender, sums in mail:
+                receive(links, sender, sums, dict(zip(axes, pulls)))
+            for pull, coordinates in zip(unit(pulls), start(links["id"]) if first else note.values()):
+                pull += coordinates
+            points = dict(zip(axes, unit(pulls)))
+            if last:
+                yield NOTE, {"id": links["id"], **points}
+            else:
+                for receiver, sums in chain(send(links, points, {}), [(NOTE, points)]):
+                    yield receiver, {axis: sums[axis].astype(np.float32) for axis in axes}
+
+        return move
+
+    links = blocks.arrange(lambda own: {name: array for name, array in own.items() if name != "weight_weight"})
+    messages = blocks.ids
+    for number in range(steps):
+        messages = blocks.exchange(messages, step(number == 0, number == steps - 1), links)
+    return blocks.rows(messages, ", ".join(["id long", *[f"{axis} double" for axis in axes]]))
 
 
 def _unit_length(rows: DataFrame, axes: list[str]) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkrank.functions.columns import named
-from linkrank.plans import skew
+from linkrank.plans import blocks, skew
 from linkrank.plans.workspace import Workspace
 from linkrank.session import derived_session
 
@@ -24,6 +24,8 @@ TASK_ROWS_SETTING = "spark.linkrank.maxTaskRows"
 # Steps planned as one job where no total is needed in between.
 CHAINED_STEPS = 10
 
+ENDS = ("src", "dst", "id")
+
 LOOP_SETTINGS = {
     # Adaptive execution would re-plan after every stage and make checkpoints forget their
     # partitioning. It has nothing to add here: partitions are sized and hubs are split beforehand.
@@ -34,6 +36,9 @@ LOOP_SETTINGS = {
     "spark.sql.ui.explainMode": "simple",
     # Without stage numbers in class names, all steps share one compiled class.
     "spark.sql.codegen.useIdInClassName": "false",
+    # Each Arrow batch is divided among all blocks, so short ones would make many tiny messages.
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "500000",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "16m",
 }
 
 
@@ -107,6 +112,17 @@ class LinkGraph:
         """Carries messages against the links."""
         return Adjacency(self, self.links, "dst", "src", self.hubs("fan_in", "id"))
 
+    @property
+    def suits_blocks(self) -> bool:
+        """Whether the graph is large, has 64-bit ids, and no vertex has more links than a block holds."""
+        numbered = all(kind == "bigint" for name, kind in self.links.dtypes + self.vertices.dtypes if name in ENDS)
+        return numbered and self.link_count >= blocks.MIN_LINKS and self._widest["fan_out"] <= blocks.BLOCK_LOAD
+
+    @cached_property
+    def blocks(self) -> blocks.Blocks:
+        """Carries arrays along the links of a graph that ``suits_blocks``."""
+        return blocks.Blocks(self)
+
     @cached_property
     def fingerprint(self) -> str:
         """A digest of the links and vertices that does not depend on the order of rows."""

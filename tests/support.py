@@ -1,9 +1,12 @@
 """Building small inputs and reading results."""
 
+import random
 from datetime import UTC, datetime, timedelta
 
+from pytest import approx
+
 from linkrank.operators import compare
-from linkrank.plans import lanes, layout, skew, slots
+from linkrank.plans import blocks, lanes, layout, skew, slots
 from linkrank.session import local_table
 from linkrank.sources.archive import CHANGES, LINKS
 
@@ -12,6 +15,7 @@ ONE_DANGLING = [(0, 1), (0, 2), (0, 3), (1, 2), (3, 0), (3, 2)]
 TWO_DANGLING = [(0, 1), (0, 2), (0, 3), (1, 2), (1, 4), (3, 0), (3, 2)]
 # A repeated edge, a self-loop, gaps in the ids, and a 64-bit id without in-edges.
 IRREGULAR = [(10, 20), (10, 20), (10, 30), (20, 20), (20, 10), (5_000_000_000, 10)]
+FEED = "change_id long, src long, dst long, op string, weight double, changed_at timestamp"
 
 
 def shrink_limits(patch) -> None:
@@ -24,6 +28,28 @@ def shrink_limits(patch) -> None:
     patch.setattr(compare, "CHUNK_CELLS", 7)
 
 
+def use_blocks(patch) -> None:
+    """Treat every graph as a large one, and fail if messages or walkers are still joined row by row."""
+    patch.setattr(blocks, "MIN_LINKS", 1)
+    patch.setattr(layout, "MIN_TASK_ROWS", 100)
+    patch.delattr(layout.Adjacency, "meet")
+    patch.delattr(slots.WalkLayout, "extend")
+
+
+def same_in_blocks(patch, compute) -> None:
+    """Check that a result is the same from blocks as from joined rows."""
+    expected = [tuple(approx(x, rel=1e-9) if isinstance(x, float) else x for x in row) for row in rows(compute())]
+    use_blocks(patch)
+    assert expected and rows(compute()) == expected
+
+
+def tangled_graph() -> list[tuple]:
+    """Random links with a hub, a portal, repeats, dangling vertices and the extreme 64-bit ids."""
+    draw = random.Random(5)
+    edges = [(draw.randrange(-10, 40), draw.randrange(-10, 60)) for _ in range(130)] + [(2, 3)] * 20 + IRREGULAR
+    return edges + [(0, page) for page in range(150)] + [(page, 1) for page in range(40)] + [(-(2**63), 2**63 - 1)]
+
+
 def at(minutes: float) -> datetime:
     """An instant, counted from a Monday at midnight UTC."""
     return datetime(2024, 1, 1, tzinfo=UTC) + timedelta(minutes=minutes)
