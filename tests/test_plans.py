@@ -9,6 +9,7 @@ from pytest import approx
 
 import linkrank
 from linkrank.operators.power import PowerIteration, Surfer
+from linkrank.operators.walks import _draw_starts
 from linkrank.plans import layout, skew, slots
 from linkrank.plans.layout import LinkGraph, partitions_for
 from linkrank.plans.ordering import top_per_group, with_total_before
@@ -203,3 +204,11 @@ def test_a_cluster_must_name_its_shared_folder():
 def test_the_default_folder_lies_on_the_sessions_file_system(spark, tmp_path):
     folder = files.session_scratch(derived_session(spark, {"hadoop.tmp.dir": str(tmp_path)}))
     assert [f"file:{made}" for made in tmp_path.iterdir()] == [folder]
+
+
+def test_the_starts_of_topic_walks_are_never_broadcast(spark):
+    with Workspace(spark) as work:
+        shares = work.save(spark.range(4).selectExpr("'arts' AS topic", "id", "0.25D AS value"))
+        text = plan(_draw_starts(work, shares, 50_000_000, seed=1))
+    (join,) = [line for line in text.splitlines() if "Join" in line and "cell#" in line]
+    assert "BuildRight" in join
