@@ -17,6 +17,7 @@ from typing import Any
 from pyspark.sql import DataFrame
 
 from linkrank.functions.columns import double, linf, named
+from linkrank.operators.block_power import BlockRanks
 from linkrank.parameters import DAMPING, check_damping
 from linkrank.plans.layout import CHAINED_STEPS, LinkGraph
 from linkrank.plans.workspace import Loop
@@ -81,10 +82,12 @@ class PowerIteration:
             measured = self.ranks.agg(*named(**sums)).collect()[0].asDict()
             self.mass = self._masses("rank", measured)
             self._restart_mass = self._masses("restart", measured)
+        totals = {name: mass.total for name, mass in self._restart_mass.items()}
+        self._blocks = BlockRanks(graph, self.ranks, surfers, totals) if graph.suits_blocks else None
 
     def advance(self, steps: int) -> PowerIteration:
         """Take ``steps`` steps, in as few jobs as the surfers allow."""
-        stride = CHAINED_STEPS if all(s.leaks for s in self._surfers) else 2
+        stride = CHAINED_STEPS if self._blocks or all(s.leaks for s in self._surfers) else 2
         for done in range(0, steps, stride):
             self._run(min(stride, steps - done), {})
         return self
@@ -141,6 +144,8 @@ class PowerIteration:
         Only the first knows its dangling rank. A second lets that rank leak, and the shortfall in
         the stored total then tells how much to hand back, which halves the jobs and the writes.
         """
+        if self._blocks:
+            return self._adopt(self._blocks.advance(steps, previous=bool(metrics)), metrics)
         ranks = self.ranks
         previous = [f"{s.name} AS previous_{s.name}" for s in self._surfers] if metrics else []
         for step in range(1, steps + 1):
@@ -152,6 +157,13 @@ class PowerIteration:
         self.ranks = stored.frame.selectExpr(*self._fixed, *columns)
         return stored.metrics
 
+    def _adopt(self, ranks: DataFrame, metrics: dict[str, str]) -> dict[str, Any]:
+        """Take over the ranks that the blocks have reached, and measure them."""
+        measured = ranks.agg(*named(**self._sums("rank"), **metrics)).collect()[0].asDict()
+        self.mass = self._masses("rank", measured)
+        self.ranks = ranks.select(*self._fixed, *[s.name for s in self._surfers])
+        return measured
+
     def _update(self, senders: DataFrame, restarts: Mapping[Surfer, str], keep: Sequence[str]) -> DataFrame:
         """One step of each surfer in ``restarts``. ``keep`` is SQL over the stored ranks to put beside the new."""
         inflows, columns = {}, []
