@@ -109,6 +109,8 @@ class PowerIteration:
         (surfer,) = self._surfers
         if surfer.leaks or surfer.restart != "1":
             raise ValueError("only a surfer that restarts evenly and does not leak can be run until it converges")
+        if self._blocks:
+            return self._converge_in_blocks(tolerance, max_steps)
         name, halfway = surfer.name, replace(surfer, name="halfway")
         sums = {**self._sums("rank"), **self._sums("halfway", {name: "halfway"})}
         moves = {
@@ -157,6 +159,14 @@ class PowerIteration:
         self.ranks = stored.frame.selectExpr(*self._fixed, *columns)
         return stored.metrics
 
+    def _converge_in_blocks(self, tolerance: float, max_steps: int) -> tuple[int, bool]:
+        for done in range(0, max_steps, CHAINED_STEPS):
+            ranks = self._blocks.advance(min(CHAINED_STEPS, max_steps - done), tolerance=tolerance)
+            found = self._adopt(ranks, {"taken": "max(_taken)", "move": "max(_move)"})
+            if found["move"] < tolerance:
+                return done + found["taken"], True
+        return max_steps, False
+
     def _adopt(self, ranks: DataFrame, metrics: dict[str, str]) -> dict[str, Any]:
         """Take over the ranks that the blocks have reached, and measure them."""
         measured = ranks.agg(*named(**self._sums("rank"), **metrics)).collect()[0].asDict()
