@@ -2,10 +2,12 @@
 
 import math
 
+import numpy as np
 from pyspark.sql import DataFrame
 
-from linkrank.functions.columns import double, l2, zero_below
+from linkrank.functions.columns import double, l2, named, zero_below
 from linkrank.parameters import STEPS, check_count
+from linkrank.plans.blocks import NOTE, inbox, receive, send
 from linkrank.plans.layout import CHAINED_STEPS, LinkGraph
 from linkrank.plans.workspace import Loop, Workspace
 
@@ -34,6 +36,8 @@ def hubs_and_authorities(edges: DataFrame, steps: int = STEPS) -> DataFrame:
     check_count("steps", steps, 1)
     with Workspace(edges.sparkSession) as work:
         graph = LinkGraph(work, edges)
+        if graph.suits_blocks:
+            return work.result(_score_in_blocks(graph, steps))
         ones = graph.vertices.selectExpr("id", "1D AS value")
         authorities = _multiply(graph, ones, ["forward", *["backward", "forward"] * (steps - 1)])
         hubs = _multiply(graph, authorities, ["backward"])
@@ -41,6 +45,47 @@ def hubs_and_authorities(edges: DataFrame, steps: int = STEPS) -> DataFrame:
         return work.result(scores.fillna(0.0, ["hub", "authority"]))
 
 
+def _score_in_blocks(graph: LinkGraph, steps: int) -> DataFrame:
+    """The same scores on a large graph. Each vector's length travels with it, and scales the next one."""
+    blocks, loop, count = graph.blocks, Loop(graph.work), graph.blocks.count
+
+    def as_hubs(first: bool, last: bool):
+        def step(_block, note, mail, own, links):
+            hub, squares, copies = np.full(len(own["id"]), float(first)), float(first), links.get("weight_weight")
+            for sender, message in mail:
+                part = slice(*links["link_cuts"][sender : sender + 2])
+                heard = message["value"][links["entries"][part]]
+                np.add.at(hub, links["sources"][part], heard if copies is None else heard * copies[part])
+                squares += message["squares"][0]
+            hub /= math.sqrt(squares)
+            if last:
+                yield NOTE, {**own, **note, "hub": hub}
+            else:
+                yield from send(links, {"value": hub}, {"value": copies})
+
+        return step
+
+    def as_authorities(_block, _note, mail, own, links):
+        authority = np.zeros(len(own["id"]))
+        for sender, sums in mail:
+            receive(links, sender, sums, {"value": authority})
+        squares = np.square(authority).sum(keepdims=True)
+        for receiver in range(count):
+            yield receiver, {"value": authority[inbox(links, receiver)], "squares": squares}
+        yield NOTE, {"authority": authority}
+
+    tables = blocks.ids, blocks.matrix
+    messages = blocks.exchange(blocks.ids, as_hubs(True, False), *tables)
+    for done in range(1, steps + 1):
+        messages = blocks.exchange(messages, as_authorities, *tables)
+        messages = blocks.exchange(messages, as_hubs(False, done == steps), *tables)
+        if done == steps or 2 * done % CHAINED_STEPS == 0:
+            messages = loop.advance(messages, 1).frame
+    scores = blocks.rows(messages, "id long, hub double, authority double")
+    lengths = scores.agg(*named(hub=l2("hub"), authority=l2("authority"))).first().asDict()
+    return scores.select("id", *named(**{name: f"{name} / {double(length)}" for name, length in lengths.items()}))
+
+
 def _multiply(graph: LinkGraph, vector: DataFrame, directions: list[str]) -> DataFrame:
     """Pass a vector over the links in each direction in turn, and scale it to length 1.
 
