@@ -7,12 +7,15 @@ from pyspark.sql import functions as F
 
 from linkrank.functions.columns import named
 from linkrank.parameters import check_count
+from linkrank.plans.layout import partitions_for
 from linkrank.plans.ordering import with_total_before
 from linkrank.plans.skew import frequent_keys, lookup_ends, repeat_rows, salted_join
 
 IS_EDGE = "src IS NOT NULL AND dst IS NOT NULL"
 BOTH_ENDS = "stack(2, src, true, dst, false) AS (id, leaving)"
 DEGREES = {"out_degree": "count_if(leaving)", "in_degree": "count_if(NOT leaving)"}
+# The hash tables that one task of the summary fills.
+SUMMARY_TABLES = 3
 
 
 class Graph(NamedTuple):
@@ -99,10 +102,11 @@ def out_neighbor_blocks(edges: DataFrame, size: int = 1000) -> DataFrame:
 
 
 def graph_summary(links: DataFrame) -> DataFrame:
-    """One row of counts that describe a raw link table, from a single scan of it.
+    """One row of counts that describe a raw link table, from a single scan of its columns.
 
     Rows are reduced to unordered pairs, pairs to vertices and vertices to totals. Rows with a null
-    end travel along as the one vertex whose id is null.
+    end travel along as the one vertex whose id is null. The rows are counted beforehand, so that each
+    task gets a bounded number of pairs whatever the sizes of the files.
     """
     pairs = (
         links.selectExpr(
@@ -110,6 +114,7 @@ def graph_summary(links: DataFrame) -> DataFrame:
             f"if({IS_EDGE}, greatest(src, dst), NULL) AS high",
             "src <= dst AS rising",
         )
+        .repartition(partitions_for(links.sparkSession, SUMMARY_TABLES * links.count()), "low", "high")
         .groupBy("low", "high")
         .agg(*named(up="count_if(rising)", down="count_if(NOT rising)", rejected="count_if(rising IS NULL)"))
     )

@@ -212,3 +212,10 @@ def test_the_starts_of_topic_walks_are_never_broadcast(spark):
         text = plan(_draw_starts(work, shares, 50_000_000, seed=1))
     (join,) = [line for line in text.splitlines() if "Join" in line and "cell#" in line]
     assert "BuildRight" in join
+
+
+def test_the_summary_takes_more_tasks_for_more_pairs(spark, monkeypatch):
+    monkeypatch.setattr(layout, "MAX_TASK_ROWS", 100)
+    summary = linkrank.graph_summary(spark.range(1700).selectExpr("id AS src", "id + 1 AS dst"))
+    _, shuffle, before = plan(summary).partition(", 51), REPARTITION_BY_NUM")
+    assert shuffle and "Aggregate" not in before and summary.first().distinct_edges == 1700
