@@ -48,10 +48,11 @@ class BlockRanks:
         blocks = self._blocks
         if self._state is None:
             self._state = self._loop.advance(blocks.table(self._start), 1).frame
-        messages = blocks.ids
+        messages, uneven = self._state, any(restart is None for _, _, restart, _ in self._rules.values())
         for number in range(steps + 1):
             step = _step(self._rules, number, number == steps, previous, tolerance)
-            messages = blocks.exchange(messages, step, self._state, blocks.matrix)
+            state = [self._state] if number == steps or (number and uneven) else []
+            messages = blocks.exchange(messages, step, *state, blocks.matrix)
         self._state = self._loop.advance(messages, steps + 1).frame
         columns = [f"{name} {kind}" for name, kind in self._start.dtypes] + ["_taken long", "_move double"]
         columns += [f"previous_{name} double" for name in self._rules if previous]
@@ -59,10 +60,13 @@ class BlockRanks:
 
 
 def _step(rules: Mapping[str, tuple], number: int, last: bool, previous: bool, tolerance: float):
-    """What a block does to finish step ``number`` of a job and, unless that is the ``last``, begin the next."""
+    """What a block does to finish step ``number`` of a job and, unless that is the ``last``, begin the next.
+
+    The vertices' columns are its note at first. Later it gets them only for restart weights and at the end.
+    """
 
     def finish(note, mail, state, links):
-        inflows = {name: np.zeros(len(state["id"])) for name in rules}
+        inflows = {name: np.zeros(len(links["fan_out"])) for name in rules}
         dangling, move = np.zeros(len(rules)), 0.0
         for sender, message in mail:
             receive(links, sender, message, inflows)
@@ -77,23 +81,22 @@ def _step(rules: Mapping[str, tuple], number: int, last: bool, previous: bool, t
         move = max(np.abs(ranks[name] - note[name]).max() for name in rules) if tolerance else np.inf
         return {**ranks, "_taken": np.array([number]), "_move": np.array([move])}
 
-    def begin(ranks, state, links):
+    def begin(ranks, links):
         values, weights, dangling = {}, {}, []
         for name, (weight, *_) in rules.items():
-            weights[name], out = links.get(f"weight_{weight}"), state[f"out_{weight}"]
-            shared = weights[name] is not None and weights[name].dtype.kind == "f"
-            values[name] = ranks[name] if shared else ranks[name] / np.maximum(out, 1)
+            weights[name], out = links.get(f"weight_{weight}"), links.get(f"out_weight_{weight}", links["fan_out"])
+            values[name] = ranks[name] / np.maximum(out, 1)
             dangling.append(ranks[name][out <= 0].sum())
         for receiver, sums in send(links, values, weights):
             yield receiver, {**sums, "_dangling": np.array(dangling), "_move": ranks["_move"]}
 
-    def step(_block, note, mail, state, links):
-        stored = {name: state[name] for name in rules}
-        ranks = finish(note, mail, state, links) if number else {**stored, "_move": np.array([np.inf])}
+    def step(_block, note, mail, *tables):
+        state, links = ({}, *tables)[-2:]
+        ranks = finish(note, mail, state, links) if number else {**note, "_move": np.array([np.inf])}
         if last:
-            yield NOTE, {**state, **ranks, **{f"previous_{name}": stored[name] for name in rules if previous}}
+            yield NOTE, {**state, **ranks, **{f"previous_{name}": state[name] for name in rules if previous}}
         else:
-            yield from begin(ranks, state, links)
-            yield NOTE, ranks if tolerance else {}
+            yield from begin(ranks, links)
+            yield NOTE, ranks if tolerance and number else {}
 
     return step

@@ -67,7 +67,10 @@ class Blocks:
 
     @cached_property
     def matrix(self) -> DataFrame:
-        """The table that ``send`` and ``receive`` need. Fractional weights are shares of their vertex's total."""
+        """The table that ``send`` and ``receive`` need. Fractional weights are shares of their vertex's total.
+
+        It also has each vertex's ``fan_out`` and, prefixed ``out_``, its sum of each weight in the table.
+        """
         return self.arrange(_as_matrix)
 
     def arrange(self, function: Callable[[Arrays], Arrays]) -> DataFrame:
@@ -119,17 +122,20 @@ class Blocks:
         return messages.select("data").mapInArrow(unpacked, schema)
 
     def exchange(self, messages: DataFrame, step: Callable[..., Mail], *tables: DataFrame) -> DataFrame:
-        """Shuffle the messages to their blocks and run a step there. Tables that are kept do not move."""
+        """Shuffle the messages to their blocks and run a step there. Tables that are kept do not move.
+
+        The joins put the rows in their final order, so the tables, which are large, are not sorted with them.
+        """
         joined = self._placed(messages)
         for number, table in enumerate(tables):
-            beside = (table if table.is_cached else self._placed(table)).toDF("home", "unused", f"table_{number}")
-            joined = joined.join(beside, F.expr(f"block = home AND sender = {NOTE}"), "left").drop("home", "unused")
+            beside = (table if table.is_cached else self._placed(table)).toDF("home", "note", f"table_{number}")
+            joined = joined.join(beside, F.expr("block = home AND sender = note"), "left").drop("home", "note")
         return _apply(joined.sortWithinPartitions("block", "sender"), step)
 
     def keep(self, table: DataFrame) -> DataFrame:
         """Cache a table. It is written first, or a plan that uses it twice would compute it anew."""
         work = self._graph.work
-        return work.cache(work.checkpoint(self._placed(table).sortWithinPartitions("block")).frame)
+        return work.cache(work.checkpoint(self._placed(table).sortWithinPartitions("block", "sender")).frame)
 
     def _placed(self, messages: DataFrame) -> DataFrame:
         return messages.repartitionById(self.count, "block")
@@ -200,12 +206,16 @@ def _sort_links(links: Arrays, ids: np.ndarray, borders: np.ndarray) -> Arrays:
 
 def _as_matrix(links: Arrays) -> Arrays:
     matrix = {name: links[name] for name in ("sources", "entries", "link_cuts")}
+    sources, size = links["sources"], len(links["id"])
+    matrix["fan_out"] = narrow(np.bincount(sources, minlength=size))
     for name, weight in links.items():
-        if name.startswith("weight_") and weight.dtype.kind == "f":
-            totals = np.bincount(links["sources"], weight)[links["sources"]]
-            matrix[name] = weight / np.where(totals > 0, totals, 1)
-        elif name.startswith("weight_"):
-            matrix[name] = narrow(weight)
+        if name.startswith("weight_"):
+            totals = np.bincount(sources, weight, size)
+            if weight.dtype.kind == "f":
+                matrix[name], totals = weight / np.where(totals > 0, totals, 1)[sources], totals > 0
+            else:
+                matrix[name] = narrow(weight)
+            matrix[f"out_{name}"] = narrow(totals)
     return matrix
 
 
