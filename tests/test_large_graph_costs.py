@@ -3,10 +3,15 @@
 import pytest
 from pytest import approx
 
+from linkrank.operators import block_walks, walks
+from linkrank.operators.power import PowerIteration, Surfer
+from linkrank.plans import slots
 from linkrank.plans.blocks import Blocks
+from linkrank.plans.layout import LinkGraph
+from linkrank.plans.workspace import Workspace
 from linkrank.streaming.links import RankPublisher
 from tests import brute_force
-from tests.support import IRREGULAR, column, edge_table, use_blocks
+from tests.support import IRREGULAR, column, edge_table, same_in_blocks, tangled_graph, use_blocks
 
 
 @pytest.fixture
@@ -23,3 +28,19 @@ def test_most_steps_of_a_streams_batch_read_only_the_links(spark, rounds, tmp_pa
     job._publish(0, edge_table(spark, edges := IRREGULAR[:3]))
     assert column(job.read()) == approx(brute_force.true_ranks(edges), rel=0.01)
     assert rounds.count(2) <= len(rounds) / 6
+
+
+def test_measuring_ranks_costs_no_further_round(spark, rounds):
+    with Workspace(spark) as work:
+        run = PowerIteration(LinkGraph(work, edge_table(spark, tangled_graph())), [Surfer()])
+        run.measure(move="max(value - previous_value)")
+        rounds.clear()
+        run.measure(move="max(value - previous_value)")
+        assert column(run.advance(2).ranks) == approx(brute_force.pagerank(tangled_graph(), 4))
+        assert len(rounds) == 3
+
+
+def test_squads_of_walkers_make_the_same_visits(spark, monkeypatch):
+    monkeypatch.setattr(slots, "MAX_CHAINED_HOPS", 4)
+    monkeypatch.setattr(block_walks, "SQUAD", 37)
+    same_in_blocks(monkeypatch, lambda: walks.monte_carlo_pagerank(edge_table(spark, tangled_graph()), damping=0.1))
