@@ -75,7 +75,8 @@ class Blocks:
 
     def arrange(self, function: Callable[[Arrays], Arrays]) -> DataFrame:
         """A cached table of what ``function`` makes of each block's ``_sort_links``, with its inbox."""
-        borders, nothing = self._borders, dict.fromkeys(self._graph.links.columns, np.empty(0, np.int64))
+        rows = self._graph.links.drop(*self._graph.unit_weights)
+        borders, nothing = self._borders, dict.fromkeys(rows.columns, np.empty(0, np.int64))
 
         def arranged(_block, _note, mail, own):
             links = _sort_links(concatenate([nothing, *(part for _, part in mail)]), own["id"], borders)
@@ -83,7 +84,7 @@ class Blocks:
             for receiver, (low, high) in enumerate(pairwise(links["target_cuts"])):
                 yield receiver, {"id": links["targets"][low:high]}
 
-        announced = self.exchange(self.deal(self._graph.links, "src"), arranged, self.ids)
+        announced = self.exchange(self.deal(rows, "src"), arranged, self.ids)
         return self.keep(self.exchange(announced, _add_inbox, self.ids))
 
     def deal(self, rows: DataFrame, key: str = "id") -> DataFrame:

@@ -69,7 +69,9 @@ class LinkGraph:
         merge: bool = True,
     ):
         self.work = work
+        self._merged = merge
         weights = weights or {"weight": "count(*)" if merge else "1L"}
+        self.unit_weights = [name for name, sql in weights.items() if sql == "1L"]
         weighed = named(**weights)
         links = work.save(
             edges.groupBy("src", "dst").agg(*weighed) if merge else edges.select("src", "dst", *weighed),
@@ -91,7 +93,7 @@ class LinkGraph:
         self.links, *extra = (table.opened_in(self.session).frame for table in tables)
 
         vertices = work.checkpoint(
-            _vertex_totals(self.links, list(weights), extra),
+            _vertex_totals(self.links, list(weights), self.unit_weights, extra),
             size="count(*)",
             fan_out="coalesce(max(fan_out), 0)",
             fan_in="coalesce(max(fan_in), 0)",
@@ -127,6 +129,10 @@ class LinkGraph:
     def fingerprint(self) -> str:
         """A digest of the links and vertices that does not depend on the order of rows."""
         hashes = self.links.selectExpr("xxhash64(*) AS hash").union(self.vertices.selectExpr("xxhash64(id)"))
+        if not self._merged:
+            # An exclusive or would let the copies of a link cancel. Sums of 16 bits each do not overflow.
+            sums = hashes.selectExpr(*[f"sum(shiftright(hash, {low}) & 65535)" for low in range(0, 64, 16)]).first()
+            return "-".join(str(number or 0) for number in (self.size, self.link_count, *sums))
         digest = hashes.agg(*named(digest="coalesce(bit_xor(hash), 0)")).first().digest
         return f"{self.size}-{self.link_count}-{digest % 2**64:016x}"
 
@@ -185,12 +191,12 @@ class Adjacency:
         return receivers.join(self.gather(senders, **messages).hint("shuffle_hash"), "id", "left")
 
 
-def _vertex_totals(links: DataFrame, weights: list[str], extra: list[DataFrame]) -> DataFrame:
+def _vertex_totals(links: DataFrame, weights: list[str], units: list[str], extra: list[DataFrame]) -> DataFrame:
     ends = links.selectExpr("stack(2, src, true, dst, false) AS (id, leaving)", *weights)
     for ids in extra:
         ends = ends.unionByName(ids, allowMissingColumns=True)
     totals = {"fan_out": "count_if(leaving)", "fan_in": "count_if(NOT leaving)"}
     for weight in weights:
-        totals[f"out_{weight}"] = f"sum(if(leaving, {weight}, 0))"
-        totals[f"in_{weight}"] = f"sum(if(NOT leaving, {weight}, 0))"
+        totals[f"out_{weight}"] = totals["fan_out"] if weight in units else f"sum(if(leaving, {weight}, 0))"
+        totals[f"in_{weight}"] = totals["fan_in"] if weight in units else f"sum(if(NOT leaving, {weight}, 0))"
     return ends.groupBy("id").agg(*named(**totals))

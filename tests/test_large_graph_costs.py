@@ -3,12 +3,14 @@
 import pytest
 from pytest import approx
 
+from linkrank.jobs import resumable
 from linkrank.operators import block_walks, walks
 from linkrank.operators.power import PowerIteration, Surfer
 from linkrank.plans import slots
 from linkrank.plans.blocks import Blocks
 from linkrank.plans.layout import LinkGraph
 from linkrank.plans.workspace import Workspace
+from linkrank.sources.tables import StateMismatchError
 from linkrank.streaming.links import RankPublisher
 from tests import brute_force
 from tests.support import IRREGULAR, column, edge_table, same_in_blocks, tangled_graph, use_blocks
@@ -44,3 +46,11 @@ def test_squads_of_walkers_make_the_same_visits(spark, monkeypatch):
     monkeypatch.setattr(slots, "MAX_CHAINED_HOPS", 4)
     monkeypatch.setattr(block_walks, "SQUAD", 37)
     same_in_blocks(monkeypatch, lambda: walks.monte_carlo_pagerank(edge_table(spark, tangled_graph()), damping=0.1))
+
+
+def test_resumable_ranks_tell_repeated_links_apart_without_merging_them(spark, writes, tmp_path):
+    edges = [(1, 2), (2, 1), (1, 2), (1, 2)]
+    resumable.resumable_rank(edge_table(spark, edges), str(tmp_path), stop_after=1)
+    assert writes[0].rows == len(edges)
+    with pytest.raises(StateMismatchError):
+        resumable.resumable_rank(edge_table(spark, [edge[::-1] for edge in edges]), str(tmp_path))
