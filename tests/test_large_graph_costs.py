@@ -54,3 +54,10 @@ def test_resumable_ranks_tell_repeated_links_apart_without_merging_them(spark, w
     assert writes[0].rows == len(edges)
     with pytest.raises(StateMismatchError):
         resumable.resumable_rank(edge_table(spark, [edge[::-1] for edge in edges]), str(tmp_path))
+
+
+def test_walkers_in_blocks_reserve_no_slots(spark, rounds, monkeypatch):
+    monkeypatch.setattr(slots, "MAX_CHAINED_HOPS", 2)
+    monkeypatch.delattr(slots, "_reserve_slots")
+    ranks = walks.monte_carlo_pagerank(edge_table(spark, [(1, 2), (1, 2), (2, 3)]), walks=3, damping=1, max_hops=5)
+    assert column(ranks, "visits") == {1: 3, 2: 6, 3: 9}
