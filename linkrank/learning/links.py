@@ -16,8 +16,11 @@ from pyspark.sql import functions as F
 
 from linkrank.functions import draws
 from linkrank.functions.columns import double, named
-from linkrank.operators.graph import degrees
+from linkrank.learning.block_links import best_places
+from linkrank.operators.graph import IS_EDGE, degrees
 from linkrank.parameters import check_count
+from linkrank.plans import lanes
+from linkrank.plans.layout import LinkGraph, is_large
 from linkrank.plans.ordering import top_per_group, with_total_before
 from linkrank.plans.skew import frequent_keys, lookup, lookup_ends, repeat_rows, salted_join
 from linkrank.plans.workspace import Stored, Workspace
@@ -31,6 +34,10 @@ def suggest_links(edges: DataFrame, count: int = 5) -> DataFrame:
     """``(src, position, dst, score)``: the ``count`` best new targets of every page with a link."""
     check_count("count", count, 1)
     with Workspace(edges.sparkSession) as work:
+        if count <= lanes.MAX_LANES and is_large(edges) and edges.where(f"NOT ({IS_EDGE})").isEmpty():
+            graph = LinkGraph(work, edges, weights={"weight": "1L"})
+            if graph.suits_blocks:
+                return work.result(_suggest_in_blocks(graph, count))
         pairs = work.save(edges.select(*PAIR).distinct()).frame
         pages = work.save(degrees(pairs), sources="count_if(out_degree > 0)")
         links = work.save(lookup_ends(pairs, pages.frame)).frame
@@ -52,6 +59,14 @@ def mark_later_added(suggestions: DataFrame, changes: DataFrame) -> DataFrame:
     return marked.select(*suggestions.columns, "later_added")
 
 
+def _suggest_in_blocks(graph: LinkGraph, count: int) -> DataFrame:
+    work, pages = graph.work, graph.vertices.selectExpr("id", "fan_in AS popularity")
+    chart = work.save(with_total_before(pages, "place", [F.desc("popularity"), "id"], work=work))
+    best = work.save(best_places(graph, chart.opened_in(graph.session).frame, count))
+    targets = lookup(best.frame, chart.frame.selectExpr("place", "id AS dst"), ["place"], size=best.rows)
+    return targets.selectExpr("id AS src", "position", "dst", "score")
+
+
 def _linking_pages(links: DataFrame) -> DataFrame:
     """Each page, as ``src``, with every page that links to it and the ``length`` of that list."""
     return links.select(*named(src="dst", dst="src", popularity="src_in_degree", length="dst_in_degree"))

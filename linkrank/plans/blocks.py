@@ -145,7 +145,7 @@ class Blocks:
 def send(links: Arrays, values: Arrays, weights: Mapping[str, np.ndarray | None]) -> Mail:
     """For every block, the sums per target of the vertices' ``values``, times any ``weights`` of their links."""
     for receiver, (low, high) in enumerate(pairwise(links["link_cuts"])):
-        sources, entries = (links[name][low:high].astype(np.intp) for name in ("sources", "entries"))
+        sources, entries = links_to(links, receiver)
         sums = {}
         for name, value in values.items():
             weight = weights.get(name)
@@ -165,6 +165,12 @@ def inbox(links: Arrays, sender: int) -> np.ndarray:
     return links["inbox"][links["inbox_cuts"][sender] : links["inbox_cuts"][sender + 1]]
 
 
+def links_to(links: Arrays, receiver: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each link to the block ``receiver``, its source's position and its target's entry in the inbox there."""
+    low, high = links["link_cuts"][receiver : receiver + 2]
+    return links["sources"][low:high].astype(np.intp), links["entries"][low:high].astype(np.intp)
+
+
 def _borders(graph: LinkGraph) -> np.ndarray:
     """The first id of each block but the first, from a sample of the vertices that is weighted by load."""
     total = graph.link_count + VERTEX_LOAD * graph.size

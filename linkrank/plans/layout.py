@@ -48,6 +48,11 @@ def partitions_for(spark: SparkSession, rows: int) -> int:
     return max(2, spread, math.ceil(rows / limit))
 
 
+def is_large(edges: DataFrame) -> bool:
+    """Whether there are enough edges for blocks, for work that needs no ``LinkGraph`` otherwise."""
+    return edges.count() >= blocks.MIN_LINKS
+
+
 class LinkGraph:
     """The distinct links and the vertices of a graph, in a session of their own.
 

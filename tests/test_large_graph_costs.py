@@ -1,9 +1,12 @@
 """What the work on a large graph reads, sorts and shuffles."""
 
+import random
+
 import pytest
 from pytest import approx
 
 from linkrank.jobs import resumable
+from linkrank.learning import block_links, links
 from linkrank.operators import block_walks, walks
 from linkrank.operators.power import PowerIteration, Surfer
 from linkrank.plans import slots
@@ -13,7 +16,14 @@ from linkrank.plans.workspace import Workspace
 from linkrank.sources.tables import StateMismatchError
 from linkrank.streaming.links import RankPublisher
 from tests import brute_force
-from tests.support import IRREGULAR, column, edge_table, same_in_blocks, tangled_graph, use_blocks
+from tests.support import IRREGULAR, column, edge_table, rows, same_in_blocks, tangled_graph, use_blocks
+
+
+def sites() -> list[tuple]:
+    """A ``tangled_graph`` beside groups of pages that mostly link among themselves."""
+    draw = random.Random(2)
+    pages = [draw.randrange(100, 400) for _ in range(900)]
+    return tangled_graph() + [(page, page + 30 * draw.randint(-3, 3) + (draw.random() < 0.1)) for page in pages]
 
 
 @pytest.fixture
@@ -61,3 +71,12 @@ def test_walkers_in_blocks_reserve_no_slots(spark, rounds, monkeypatch):
     monkeypatch.delattr(slots, "_reserve_slots")
     ranks = walks.monte_carlo_pagerank(edge_table(spark, [(1, 2), (1, 2), (2, 3)]), walks=3, damping=1, max_hops=5)
     assert column(ranks, "visits") == {1: 3, 2: 6, 3: 9}
+
+
+@pytest.mark.parametrize("edges", [sites(), IRREGULAR])
+def test_blocks_suggest_the_same_links_without_joining_candidates(spark, monkeypatch, edges):
+    expected = rows(links.suggest_links(edge_table(spark, edges)))
+    use_blocks(monkeypatch)
+    monkeypatch.setattr(block_links, "CANDIDATES", 50)
+    monkeypatch.delattr(links, "_open_lists")
+    assert rows(links.suggest_links(edge_table(spark, edges))) == expected
