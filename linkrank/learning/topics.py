@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from linkrank.functions.columns import named
 from linkrank.learning.labels import HELD_OUT, Learned, held_out_pairs, latest_judgements, training_labels
-from linkrank.operators.graph import undirected
 from linkrank.operators.power import PowerIteration, Surfer
 from linkrank.parameters import check_count
 from linkrank.plans.lanes import lane_batches, union_all
@@ -23,7 +22,7 @@ def learn_topics(edges: DataFrame, reviews: DataFrame, steps: int = 6) -> Learne
     check_count("steps", steps, 1)
     labels = latest_judgements(reviews, "topic")
     with Workspace(edges.sparkSession) as work:
-        graph = LinkGraph(work, undirected(edges), weights={"weight": "max(1)"})
+        graph = LinkGraph(work, _neighbors(edges), merge=False)
         known = graph.adopt(training_labels(labels))
         commonest = known.groupBy("label").count().orderBy(F.desc("count"), "label").first()
         fallback = F.lit(commonest.label if commonest else None).cast("string")
@@ -42,6 +41,13 @@ def learn_topics(edges: DataFrame, reviews: DataFrame, steps: int = 6) -> Learne
     return Learned(topics, quality.unpivot([], None, "metric", "value"))
 
 
+def _neighbors(edges: DataFrame) -> DataFrame:
+    """Each linked pair once in either direction. Repeats are merged before the pairs are doubled."""
+    pairs = edges.selectExpr("if(src < dst, src, dst) AS low", "if(src < dst, dst, src) AS high").distinct()
+    both = pairs.selectExpr("stack(2, low, high, true, high, low, low <> high) AS (src, dst, needed)")
+    return both.where("needed").drop("needed")
+
+
 def _vote(score, topic):
     """At single precision, scores that differ only by their order of summation tie."""
     return F.struct(score.cast("float").alias("score"), topic.alias("topic"))

@@ -6,7 +6,7 @@ import pytest
 from pytest import approx
 
 from linkrank.jobs import resumable
-from linkrank.learning import block_links, links
+from linkrank.learning import block_links, links, topics
 from linkrank.operators import block_walks, walks
 from linkrank.operators.power import PowerIteration, Surfer
 from linkrank.plans import slots
@@ -80,3 +80,8 @@ def test_blocks_suggest_the_same_links_without_joining_candidates(spark, monkeyp
     monkeypatch.setattr(block_links, "CANDIDATES", 50)
     monkeypatch.delattr(links, "_open_lists")
     assert rows(links.suggest_links(edge_table(spark, edges))) == expected
+
+
+def test_topics_spread_over_each_pair_once_in_either_direction(spark):
+    expected = sorted({*tangled_graph(), *[edge[::-1] for edge in tangled_graph()]})
+    assert rows(topics._neighbors(edge_table(spark, tangled_graph()))) == expected
