@@ -63,7 +63,7 @@ def resumable_walks(
     check_walks(walks, damping)
     spark = links.sparkSession
     with Workspace(spark) as work:
-        graph = LinkGraph(work, valid_edges(links), vertices)
+        graph = LinkGraph(work, valid_edges(links), vertices, merge=False)
         claim_folder(spark, state, job="walks", graph=graph.fingerprint, walks=walks, damping=damping, seed=seed)
         layout = WalkLayout(graph, damping)
         walkers = Walkers(layout, seed, log=CommitLog(spark, f"{state}/progress"))

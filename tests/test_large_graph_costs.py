@@ -85,3 +85,11 @@ def test_blocks_suggest_the_same_links_without_joining_candidates(spark, monkeyp
 def test_topics_spread_over_each_pair_once_in_either_direction(spark):
     expected = sorted({*tangled_graph(), *[edge[::-1] for edge in tangled_graph()]})
     assert rows(topics._neighbors(edge_table(spark, tangled_graph()))) == expected
+
+
+def test_resumable_walks_do_not_merge_repeated_links(spark, writes, tmp_path):
+    edges = edge_table(spark, IRREGULAR)
+    visits = column(resumable.resumable_walks(edges, str(tmp_path), damping=0.3), "visits")
+    assert writes[0].rows == len(IRREGULAR)
+    with Workspace(spark) as work:
+        assert visits == column(walks.walk_graph(LinkGraph(work, edges), walks.WALKS, 0.3, walks.SEED), "visits")
