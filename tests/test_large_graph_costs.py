@@ -7,9 +7,9 @@ from pytest import approx
 
 from linkrank.jobs import resumable
 from linkrank.learning import block_links, links, topics
-from linkrank.operators import block_walks, walks
+from linkrank.operators import block_walks, giant, shape, walks
 from linkrank.operators.power import PowerIteration, Surfer
-from linkrank.plans import slots
+from linkrank.plans import blocks, slots
 from linkrank.plans.blocks import Blocks
 from linkrank.plans.layout import LinkGraph
 from linkrank.plans.workspace import Workspace
@@ -93,3 +93,19 @@ def test_resumable_walks_do_not_merge_repeated_links(spark, writes, tmp_path):
     assert writes[0].rows == len(IRREGULAR)
     with Workspace(spark) as work:
         assert visits == column(walks.walk_graph(LinkGraph(work, edges), walks.WALKS, 0.3, walks.SEED), "visits")
+
+
+@pytest.mark.parametrize("ring", [4, 9])
+def test_the_bow_tie_is_the_same_with_a_dense_part_folded(spark, monkeypatch, ring):
+    dense = [(a, b) for a in range(10, 17) for b in range(10, 17)]
+    around = [(1, 12), (1, 2), (2, 20), (13, 20), (1, 3), (4, 5), (6, 6)]
+    edges = dense + around + [(20 + n, 20 + (n + 1) % ring) for n in range(ring)]
+    searched, find = [], shape.weak_components
+    monkeypatch.setattr(blocks, "MIN_LINKS", len(edges))
+    monkeypatch.setattr(giant, "ROUNDS", 2)
+    monkeypatch.setattr(shape, "weak_components", lambda rest: searched.append(rest.count()) or find(rest))
+    inner, outer, bypass = ("core", "out", "tube") if ring < 7 else ("in", "core", "in")
+    expected = dict.fromkeys(range(10, 17), inner) | dict.fromkeys(range(20, 20 + ring), outer)
+    expected |= {1: "in", 2: bypass, 3: "tendril", 4: "apart", 5: "apart", 6: "apart"}
+    assert column(shape.bow_tie(edge_table(spark, edges)), "region") == expected
+    assert searched == [len(edges) - len(dense) + 1]
