@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from linkrank.functions.columns import double, named, utc_day
 from linkrank.parameters import check_count
+from linkrank.plans.blocks import Blocks
 from linkrank.plans.layout import LinkGraph
 from linkrank.plans.workspace import Workspace
+from linkrank.session import derived_session
 
 # A HyperLogLog sketch with 2^bits registers has a standard error of 1.04 / sqrt(2^bits).
 GROWTH_BITS = 14
@@ -16,6 +18,17 @@ SUPPORTER_BITS = 8
 # A quantile is off by at most one in this many positions.
 QUANTILE_ACCURACY = 10_000
 
+NEAREST = f"hll_sketch_agg(src, {SUPPORTER_BITS})"
+MERGED = "hll_union_agg(sketch)"
+ESTIMATE = "hll_sketch_estimate(sketch) AS estimate"
+# How many times more memory a block needs for sketches than for ranks.
+SKETCH_WIDTH = 4
+# Aggregates use the order that their rows already have, and joins leave the rows in their blocks.
+STREAMING_MERGE = {
+    "spark.sql.execution.useObjectHashAggregateExec": "false",
+    "spark.sql.requireAllClusterKeysForCoPartition": "false",
+}
+
 
 def daily_summaries(edges: DataFrame) -> DataFrame:
     """Per UTC day of ``seen_at``: the number of edges, and sketches of their vertices and links."""
@@ -77,13 +90,34 @@ def approx_supporters(edges: DataFrame, hops: int = 3) -> DataFrame:
     links however many paths there are (Boldi et al., "HyperANF", 2011).
     """
     check_count("hops", hops, 1)
-    # With a link to itself, a vertex keeps its own sketch in the aggregate that merges the others.
-    looped = edges.selectExpr("stack(3, src, dst, src, src, dst, dst) AS (src, dst)")
     with Workspace(edges.sparkSession) as work:
-        graph = LinkGraph(work, looped)
-        nearest = named(sketch=f"hll_sketch_agg(src, {SUPPORTER_BITS})")
-        known = graph.links.groupBy(F.expr("dst AS id")).agg(*nearest)
-        for _ in range(hops - 1):
-            known = graph.forward.gather(known, sketch="hll_union_agg(sketch)")
-        others = "greatest(hll_sketch_estimate(sketch), fan_in) - 1 AS supporters"
+        # With a link to itself, a vertex keeps its own sketch in the aggregate that merges the others.
+        graph = LinkGraph(work, edges.selectExpr("stack(3, src, dst, src, src, dst, dst) AS (src, dst)"))
+        known = _sketch_in_blocks(graph, hops) if graph.suits_blocks else _sketch(graph, hops)
+        others = "greatest(estimate, fan_in) - 1 AS supporters"
         return work.result(known.join(graph.vertices.hint("shuffle_hash"), "id").selectExpr("id", others))
+
+
+def _sketch(graph: LinkGraph, hops: int) -> DataFrame:
+    known = graph.links.groupBy(F.expr("dst AS id")).agg(*named(sketch=NEAREST))
+    for _ in range(hops - 1):
+        known = graph.forward.gather(known, sketch=MERGED)
+    return known.selectExpr("id", ESTIMATE)
+
+
+def _sketch_in_blocks(graph: LinkGraph, hops: int) -> DataFrame:
+    """A block's links lie in the order of their targets, so it merges their sketches as they stream by.
+
+    No sketch is sorted or spilled per link, and only one per block and target is shuffled.
+    """
+    blocks, session = Blocks(graph, SKETCH_WIDTH), derived_session(graph.session, STREAMING_MERGE)
+
+    def delivered(rows: DataFrame, sketch: str) -> DataFrame:
+        sent = rows.groupBy("block", "dst").agg(*named(sketch=sketch)).selectExpr("dst AS src", "sketch")
+        return blocks.place(sent, "src").groupBy("block", "src").agg(*named(sketch=MERGED))
+
+    links = blocks.place(graph.links_in(session).select("src", "dst"), "src").sortWithinPartitions("block", "dst")
+    known = delivered(links, NEAREST)
+    for _ in range(hops - 1):
+        known = delivered(links.join(known.hint("shuffle_hash"), ["block", "src"]), MERGED)
+    return graph.adopt(known.selectExpr("src AS id", ESTIMATE))

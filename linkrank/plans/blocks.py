@@ -53,11 +53,12 @@ class Blocks:
 
     A step is called as ``step(block, note, mail, *tables)``, where ``mail`` gives each sender with its
     arrays. It yields receivers with theirs, and its next note under the receiver ``NOTE``.
+    For work that needs ``width`` times the usual memory, the blocks are that much smaller.
     """
 
-    def __init__(self, graph: LinkGraph):
+    def __init__(self, graph: LinkGraph, width: int = 1):
         self._graph = graph
-        self._borders = _borders(graph)
+        self._borders = _borders(graph, width)
         self.count = len(self._borders) + 1
 
     @cached_property
@@ -101,6 +102,15 @@ class Blocks:
         notes = notes.selectExpr("int(id) AS block", f"{NOTE} AS sender", "binary(NULL) AS data")
         return notes.union(rows.mapInArrow(dealt, MESSAGES))
 
+    def place(self, rows: DataFrame, key: str) -> DataFrame:
+        """Shuffle plain rows to the ``block`` of their vertex ``key``, which a binary search finds."""
+        borders, block = F.lit(self._borders.tolist()).cast("array<long>"), F.col("block")
+        rows = rows.withColumn("block", F.lit(0))
+        for bit in reversed(range(self.count.bit_length())):
+            beyond = F.get(borders, block + (2**bit - 1)) <= F.col(key)
+            rows = rows.withColumn("block", block + F.when(beyond, 2**bit).otherwise(0))
+        return self._placed(rows)
+
     def table(self, vertices: DataFrame) -> DataFrame:
         """The table of a frame that has one row for every vertex, in the order of their ids."""
 
@@ -171,11 +181,11 @@ def links_to(links: Arrays, receiver: int) -> tuple[np.ndarray, np.ndarray]:
     return links["sources"][low:high].astype(np.intp), links["entries"][low:high].astype(np.intp)
 
 
-def _borders(graph: LinkGraph) -> np.ndarray:
+def _borders(graph: LinkGraph, width: int) -> np.ndarray:
     """The first id of each block but the first, from a sample of the vertices that is weighted by load."""
     total = graph.link_count + VERTEX_LOAD * graph.size
     wave = min(graph.partitions, graph.session.sparkContext.defaultParallelism)
-    count = wave * math.ceil(total / BLOCK_LOAD / wave)
+    count = wave * math.ceil(width * total / BLOCK_LOAD / wave)
     load, unit = f"fan_out + {VERTEX_LOAD}", double(total / count / SAMPLES_PER_BLOCK)
     drawn = graph.vertices.where(f"{draws.uniform('id')} * {unit} < {load}")
     sample = drawn.selectExpr("id", f"greatest({load}, {unit}) AS load").toArrow().sort_by("id")

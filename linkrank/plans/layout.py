@@ -89,6 +89,7 @@ class LinkGraph:
         if any(table.metrics["broken"] for table in tables):
             raise ValueError("vertex ids must not be null; see linkrank.valid_edges")
 
+        self._stored_links = links
         self.link_count: int = links.rows
         self.heaviest_link: float = links.metrics["heaviest"]
         self.partitions = partitions_for(work.spark, sum(table.rows for table in tables))
@@ -153,6 +154,10 @@ class LinkGraph:
         hubs = self.vertices.where(f"{fan} > {limit}").selectExpr(f"id AS {key}", shards)
         return self.adopt(hubs.repartition(1))
 
+    def links_in(self, session: SparkSession) -> DataFrame:
+        """The ``links``, read under another session's settings."""
+        return self._stored_links.opened_in(session).frame
+
     def adopt(self, frame: DataFrame) -> DataFrame:
         """Compute a frame under its own session's settings and open the result in the graph's."""
         return self.work.save(frame).opened_in(self.session).frame

@@ -7,7 +7,7 @@ from pytest import approx
 
 from linkrank.jobs import resumable
 from linkrank.learning import block_links, links, topics
-from linkrank.operators import block_walks, giant, shape, walks
+from linkrank.operators import block_walks, giant, shape, sketches, walks
 from linkrank.operators.power import PowerIteration, Surfer
 from linkrank.plans import blocks, slots
 from linkrank.plans.blocks import Blocks
@@ -109,3 +109,13 @@ def test_the_bow_tie_is_the_same_with_a_dense_part_folded(spark, monkeypatch, ri
     expected |= {1: "in", 2: bypass, 3: "tendril", 4: "apart", 5: "apart", 6: "apart"}
     assert column(shape.bow_tie(edge_table(spark, edges)), "region") == expected
     assert searched == [len(edges) - len(dense) + 1]
+
+
+def test_blocks_merge_the_sketches_of_supporters(spark, monkeypatch):
+    edges = sites()
+    near = {page: {page} for page in brute_force.endpoints(edges)}
+    for _ in range(3):
+        near = {page: known.union(*[near[src] for src, dst in edges if dst == page]) for page, known in near.items()}
+    use_blocks(monkeypatch)
+    expected = {page: approx(len(known) - 1, rel=0.25 if len(known) > 20 else 0) for page, known in near.items()}
+    assert column(sketches.approx_supporters(edge_table(spark, edges)), "supporters") == expected
