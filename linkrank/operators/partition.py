@@ -13,17 +13,13 @@ from pyspark.sql import functions as F
 
 from linkrank.functions import draws
 from linkrank.functions.columns import named
-from linkrank.operators import graph as structure
+from linkrank.operators.block_shards import MOVING_SHARE, TIERS, lowest_tiers, move_vertices
 from linkrank.parameters import check_count
+from linkrank.plans import lanes
 from linkrank.plans.layout import LinkGraph
 from linkrank.plans.ordering import with_total_before
 from linkrank.plans.workspace import Loop, Workspace
 
-# The share of vertices that may move in one round. If all could, two neighbours would swap forever.
-MOVING_SHARE = 0.8
-# Moves are granted by tiers of their gain per edge moved, with this many tiers to a factor of two.
-TIERS = 16
-
 
 def partition_graph(edges: DataFrame, shards: int = 8, slack: float = 0.1, rounds: int = 14) -> DataFrame:
     """``(id, shard, out_degree, cut_edges)``, the last being a vertex's out-edges that leave its shard.
@@ -33,17 +29,22 @@ def partition_graph(edges: DataFrame, shards: int = 8, slack: float = 0.1, round
     check_count("shards", shards, 1)
     check_count("rounds", rounds, 0)
     with Workspace(edges.sparkSession) as work:
-        degrees = work.save(structure.degrees(edges).drop("in_degree"), edges="greatest(sum(out_degree), 1)")
-        total = degrees.metrics["edges"]
-        ranged = with_total_before(degrees.frame, "earlier", ["id"], "out_degree", work=work)
+        directed = LinkGraph(work, edges, merge=False)
+        total, degrees = max(directed.link_count, 1), directed.vertices.selectExpr("id", "fan_out AS out_degree")
+        ranged = with_total_before(degrees, "earlier", ["id"], "out_degree", work=work)
         first = named(shard=f"int(least(earlier * {shards} div {total}, {shards - 1}))")
+        capacity = (1 + slack) * total / shards
+        # A block holds every vertex's votes for all shards, so it takes only a few shards.
+        if directed.suits_blocks and shards <= lanes.MAX_LANES:
+            begun = directed.adopt(ranged.select("id", *first))
+            return work.result(move_vertices(directed, begun, shards, capacity, rounds))
 
         both_ways = edges.selectExpr("stack(2, src, dst, true, dst, src, false) AS (src, dst, along)")
         graph = LinkGraph(work, both_ways, weights={"weight": "count_if(src <> dst)", "against": "count_if(NOT along)"})
         state, loop = graph.vertices_with(ranged.select("id", "out_degree", *first)), Loop(work)
         for number in range(rounds):
             wishes = loop.advance(_wishes(graph, state, number), 2).frame
-            state = _grant(wishes, shards, (1 + slack) * total / shards)
+            state = _grant(wishes, shards, capacity)
 
         return work.result(_tally(graph, state, "against", cut_edges="sum(if(other = shard, 0, votes))"))
 
@@ -68,10 +69,7 @@ def _grant(wishes: DataFrame, shards: int, capacity: float) -> DataFrame:
     """Let into each shard the best tiers that fit. Only one total per shard and tier is collected."""
     entries = wishes.selectExpr("stack(2, shard, NULL, out_degree, wanted, tier, if(tier IS NULL, 0, out_degree))")
     totals = entries.toDF("shard", "tier", "edges").groupBy("shard", "tier").sum("edges").collect()
-    loads, lowest = Counter({shard: edges for shard, tier, edges in totals if tier is None}), [2**31 - 1] * shards
-    for shard, tier, edges in sorted((row for row in totals if row.tier is not None), reverse=True):
-        loads[shard] += edges
-        if loads[shard] <= capacity:
-            lowest[shard] = tier
+    loads = Counter({shard: edges for shard, tier, edges in totals if tier is None})
+    lowest = lowest_tiers(loads, (row for row in totals if row.tier is not None), shards, capacity)
     granted = F.col("tier") >= F.get(F.lit(lowest), "wanted")
     return wishes.withColumn("shard", F.when(granted, F.col("wanted")).otherwise(F.col("shard")))

@@ -7,7 +7,7 @@ from pytest import approx
 
 from linkrank.jobs import resumable
 from linkrank.learning import block_links, links, topics
-from linkrank.operators import block_walks, giant, shape, sketches, walks
+from linkrank.operators import block_walks, giant, partition, shape, sketches, walks
 from linkrank.operators.power import PowerIteration, Surfer
 from linkrank.plans import blocks, slots
 from linkrank.plans.blocks import Blocks
@@ -119,3 +119,7 @@ def test_blocks_merge_the_sketches_of_supporters(spark, monkeypatch):
     use_blocks(monkeypatch)
     expected = {page: approx(len(known) - 1, rel=0.25 if len(known) > 20 else 0) for page, known in near.items()}
     assert column(sketches.approx_supporters(edge_table(spark, edges)), "supporters") == expected
+
+
+def test_blocks_move_vertices_to_the_same_shards(spark, monkeypatch):
+    same_in_blocks(monkeypatch, lambda: partition.partition_graph(edge_table(spark, sites()), shards=5, rounds=6))
