@@ -5,7 +5,7 @@ import random
 import pytest
 from pytest import approx
 
-from linkrank.jobs import resumable
+from linkrank.jobs import refresh, resumable
 from linkrank.learning import block_links, links, topics
 from linkrank.operators import block_walks, giant, partition, shape, sketches, walks
 from linkrank.operators.power import PowerIteration, Surfer
@@ -13,10 +13,11 @@ from linkrank.plans import blocks, slots
 from linkrank.plans.blocks import Blocks
 from linkrank.plans.layout import LinkGraph
 from linkrank.plans.workspace import Workspace
+from linkrank.session import local_table
 from linkrank.sources.tables import StateMismatchError
 from linkrank.streaming.links import RankPublisher
 from tests import brute_force
-from tests.support import IRREGULAR, column, edge_table, rows, same_in_blocks, tangled_graph, use_blocks
+from tests.support import FEED, IRREGULAR, at, column, edge_table, rows, same_in_blocks, tangled_graph, use_blocks
 
 
 def sites() -> list[tuple]:
@@ -123,3 +124,10 @@ def test_blocks_merge_the_sketches_of_supporters(spark, monkeypatch):
 
 def test_blocks_move_vertices_to_the_same_shards(spark, monkeypatch):
     same_in_blocks(monkeypatch, lambda: partition.partition_graph(edge_table(spark, sites()), shards=5, rounds=6))
+
+
+def test_a_refresh_does_not_merge_repeated_links(spark, writes, tmp_path):
+    feed = local_table(spark, [(1, 30, 999, "add", 1.0, at(0))], FEED)
+    merge = refresh.refresh_ranks(edge_table(spark, IRREGULAR), feed, str(tmp_path), steps=2)
+    assert column(merge, "new_value") == approx(brute_force.pagerank([*IRREGULAR, (30, 999)], 2))
+    assert [table.rows for table in writes if "heaviest" in table.metrics] == [len(IRREGULAR), len(IRREGULAR) + 1]
