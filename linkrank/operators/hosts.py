@@ -10,7 +10,7 @@ from linkrank.operators.reports import best_first, rank_per_edge
 from linkrank.parameters import DAMPING, STEPS, check_count, check_iteration
 from linkrank.plans.layout import LinkGraph
 from linkrank.plans.ordering import top_per_group
-from linkrank.plans.skew import lookup_ends
+from linkrank.plans.skew import lookup, lookup_ends
 from linkrank.plans.workspace import Workspace
 
 
@@ -46,11 +46,15 @@ def top_pages_per_host(ranks: DataFrame, hosts: DataFrame, count: int = 3) -> Da
 def host_rank_flow(ranks: DataFrame, edges: DataFrame, hosts: DataFrame, damping: float = DAMPING) -> DataFrame:
     """Each site's pages and rank, and the rank that its edges keep inside, bring in and take out."""
     pages = rank_per_edge(ranks, edges, damping).join(hosts, "id", "left")
-    links = lookup_ends(distinct_links(edges), pages.select("id", "host", "per_edge"), sample_of=edges)
+    sent = lookup(edges.select("src", "dst"), pages.selectExpr("id AS src", "host AS src_host", "per_edge"), ["src"])
+    # A site's pages share most of their targets, so few rows are left to look up the other end.
+    flows = sent.groupBy("src_host", "dst").agg(*named(amount="sum(per_edge)"))
+    targets = ranks.join(hosts, "id", "left").selectExpr("id AS dst", "host AS dst_host")
+    links = lookup(flows, targets, ["dst"], sample_of=edges)
     ends = links.selectExpr(
         "stack(2, src_host, true, dst_host, false) AS (host, leaving)",
         "src_host <=> dst_host AS inside",
-        "copies * src_per_edge AS amount",
+        "amount",
     )
     members = ranks.join(hosts, "id").select("host", "value")
     totals = named(

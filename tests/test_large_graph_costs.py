@@ -7,7 +7,7 @@ from pytest import approx
 
 from linkrank.jobs import refresh, resumable
 from linkrank.learning import block_links, links, topics
-from linkrank.operators import block_walks, giant, partition, shape, sketches, walks
+from linkrank.operators import block_walks, giant, hosts, partition, shape, sketches, walks
 from linkrank.operators.power import PowerIteration, Surfer
 from linkrank.plans import blocks, slots
 from linkrank.plans.blocks import Blocks
@@ -131,3 +131,13 @@ def test_a_refresh_does_not_merge_repeated_links(spark, writes, tmp_path):
     merge = refresh.refresh_ranks(edge_table(spark, IRREGULAR), feed, str(tmp_path), steps=2)
     assert column(merge, "new_value") == approx(brute_force.pagerank([*IRREGULAR, (30, 999)], 2))
     assert [table.rows for table in writes if "heaviest" in table.metrics] == [len(IRREGULAR), len(IRREGULAR) + 1]
+
+
+def test_flows_are_summed_per_site_before_their_targets_are_looked_up(spark, monkeypatch):
+    joined, lookup = [], hosts.lookup
+    monkeypatch.setattr(hosts, "lookup", lambda *given, **named: joined.append(given[0]) or lookup(*given, **named))
+    edges = edge_table(spark, [(page, target) for page in range(10) for target in (0, 10, 10, 11)])
+    pages = spark.range(11).selectExpr("id", "if(id < 10, 'a', 'b') AS host")
+    flow = hosts.host_rank_flow(spark.range(12).selectExpr("id", "1D AS value"), edges, pages, damping=1)
+    assert rows(flow) == [("a", 10, 10, 2.5, 0, 7.5), ("b", 1, 1, 0, 5, 0)]
+    assert [table.count() for table in joined] == [40, 3]
