@@ -7,7 +7,7 @@ from pytest import approx
 
 from linkrank.jobs import refresh, resumable
 from linkrank.learning import block_links, links, topics
-from linkrank.operators import block_walks, giant, hosts, partition, shape, sketches, walks
+from linkrank.operators import block_walks, giant, hosts, partition, shape, sketches, variants, walks
 from linkrank.operators.power import PowerIteration, Surfer
 from linkrank.plans import blocks, slots
 from linkrank.plans.blocks import Blocks
@@ -141,3 +141,8 @@ def test_flows_are_summed_per_site_before_their_targets_are_looked_up(spark, mon
     flow = hosts.host_rank_flow(spark.range(12).selectExpr("id", "1D AS value"), edges, pages, damping=1)
     assert rows(flow) == [("a", 10, 10, 2.5, 0, 7.5), ("b", 1, 1, 0, 5, 0)]
     assert [table.count() for table in joined] == [40, 3]
+
+
+def test_weighted_ranks_do_not_merge_repeated_links(spark, writes):
+    ranks = variants.weighted_pagerank(edge_table(spark, IRREGULAR).selectExpr("*", "0.5D AS weight"), steps=2)
+    assert column(ranks) == approx(brute_force.pagerank(IRREGULAR, 2)) and writes[0].rows == len(IRREGULAR)
