@@ -23,6 +23,11 @@ OWN_FEATURES = {
 }
 
 
+def feature_graph(work: Workspace, edges: DataFrame) -> LinkGraph:
+    """A graph with partitions small enough for the wide rows that ``with_neighborhood`` joins and sums."""
+    return LinkGraph(work, edges, width=len(OWN_FEATURES))
+
+
 def page_features(graph: LinkGraph) -> DataFrame:
     """Each vertex's rank and degrees. Ranks average 1, so they compare across crawls of any size."""
     ranks = rank_graph(graph, Surfer(leaks=True), STEPS)

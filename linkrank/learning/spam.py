@@ -10,9 +10,8 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
 
 from linkrank.functions.columns import named
-from linkrank.learning.features import fit, page_features, with_neighborhood
+from linkrank.learning.features import feature_graph, fit, page_features, with_neighborhood
 from linkrank.learning.labels import HELD_OUT, Learned, held_out_pairs, latest_judgements, training_labels
-from linkrank.plans.layout import LinkGraph
 from linkrank.plans.workspace import Workspace, materialize
 from linkrank.session import local_table
 
@@ -23,7 +22,7 @@ REGULARIZATION = 0.001
 def spam_features(edges: DataFrame, labels: DataFrame) -> DataFrame:
     """The features of every vertex, given the boolean spam ``labels`` that may be used."""
     with Workspace(edges.sparkSession) as work:
-        graph = LinkGraph(work, edges)
+        graph = feature_graph(work, edges)
         pages = work.checkpoint(page_features(graph).join(graph.adopt(labels), "id", "left")).frame
         means = {name: f"avg({name})" for name in ("log_rank", "log_targets", "log_sources")}
         described = with_neighborhood(graph, pages, **means, spam="count_if(label)", good="count_if(NOT label)")

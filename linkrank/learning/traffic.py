@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkrank.functions.columns import named
-from linkrank.learning.features import fit, page_features
+from linkrank.learning.features import feature_graph, fit, page_features
 from linkrank.learning.labels import HELD_OUT, Learned, held_out_pairs, log_traffic, training_labels
-from linkrank.plans.layout import LinkGraph
 from linkrank.plans.workspace import Workspace
 
 # Keeps the fit well-posed, since degrees with and without repeats are nearly the same feature.
@@ -17,7 +16,7 @@ REGULARIZATION = 0.001
 
 def traffic_features(edges: DataFrame) -> DataFrame:
     with Workspace(edges.sparkSession) as work:
-        return work.result(page_features(LinkGraph(work, edges)))
+        return work.result(page_features(feature_graph(work, edges)))
 
 
 def traffic_estimates(model: PipelineModel, features: DataFrame) -> DataFrame:

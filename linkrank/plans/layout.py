@@ -63,6 +63,7 @@ class LinkGraph:
 
     Merging repeated edges takes a shuffle of its own. Work that only adds weights up can do without,
     by passing ``merge=False``: then each edge is a link, and ``weights`` are SQL over that one row.
+    Work whose messages are ``width`` times as large as a rank gets partitions that much smaller.
     """
 
     def __init__(
@@ -72,6 +73,7 @@ class LinkGraph:
         listed: DataFrame | None = None,
         weights: Mapping[str, str] | None = None,
         merge: bool = True,
+        width: int = 1,
     ):
         self.work = work
         self._merged = merge
@@ -92,7 +94,7 @@ class LinkGraph:
         self._stored_links = links
         self.link_count: int = links.rows
         self.heaviest_link: float = links.metrics["heaviest"]
-        self.partitions = partitions_for(work.spark, sum(table.rows for table in tables))
+        self.partitions = partitions_for(work.spark, width * sum(table.rows for table in tables))
         self.session = derived_session(
             work.spark, {**LOOP_SETTINGS, "spark.sql.shuffle.partitions": str(self.partitions)}
         )

@@ -6,10 +6,10 @@ import pytest
 from pytest import approx
 
 from linkrank.jobs import refresh, resumable
-from linkrank.learning import block_links, links, topics
+from linkrank.learning import block_links, links, spam, topics
 from linkrank.operators import block_walks, giant, hosts, partition, shape, sketches, variants, walks
 from linkrank.operators.power import PowerIteration, Surfer
-from linkrank.plans import blocks, slots
+from linkrank.plans import blocks, layout, slots
 from linkrank.plans.blocks import Blocks
 from linkrank.plans.layout import LinkGraph
 from linkrank.plans.workspace import Workspace
@@ -146,3 +146,9 @@ def test_flows_are_summed_per_site_before_their_targets_are_looked_up(spark, mon
 def test_weighted_ranks_do_not_merge_repeated_links(spark, writes):
     ranks = variants.weighted_pagerank(edge_table(spark, IRREGULAR).selectExpr("*", "0.5D AS weight"), steps=2)
     assert column(ranks) == approx(brute_force.pagerank(IRREGULAR, 2)) and writes[0].rows == len(IRREGULAR)
+
+
+def test_wide_features_are_summed_in_smaller_partitions(spark, monkeypatch, writes):
+    monkeypatch.setattr(layout, "MAX_TASK_ROWS", 10)
+    spam.spam_features(edge_table(spark, IRREGULAR), local_table(spark, [(10, True)], "id long, label boolean"))
+    assert writes[1].frame.rdd.getNumPartitions() == 4
