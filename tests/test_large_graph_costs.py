@@ -152,3 +152,9 @@ def test_wide_features_are_summed_in_smaller_partitions(spark, monkeypatch, writ
     monkeypatch.setattr(layout, "MAX_TASK_ROWS", 10)
     spam.spam_features(edge_table(spark, IRREGULAR), local_table(spark, [(10, True)], "id long, label boolean"))
     assert writes[1].frame.rdd.getNumPartitions() == 4
+
+
+def test_weekly_ranks_do_not_merge_repeated_links(spark, writes):
+    dated = edge_table(spark, IRREGULAR).selectExpr("*", "timestamp_seconds(0) AS seen_at")
+    assert column(variants.weekly_pagerank(dated, steps=2)) == approx(brute_force.pagerank(IRREGULAR, 2))
+    assert writes[0].rows == len(IRREGULAR)
