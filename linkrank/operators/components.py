@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from linkrank.functions.columns import named
 from linkrank.operators import graph as structure
 from linkrank.operators.chains import find_series, fold_series
+from linkrank.operators.giant import Folded, with_giant_folded
 from linkrank.operators.reachability import spread_minimum
 from linkrank.plans.layout import LinkGraph
 from linkrank.plans.skew import lookup, lookup_ends
@@ -68,8 +69,14 @@ def strong_components(edges: DataFrame) -> DataFrame:
     exactly one component, which is how a giant one is found. The other regions have their series
     folded and are split again, so the passes are logarithmic in number even for a chain of cycles.
     """
-    with Workspace(edges.sparkSession) as work:
-        return _describe(work, structure.vertices(edges), _strong_labels(work, edges.where("src <> dst"), orders=1))
+    return with_giant_folded(edges, folded_strong_components)
+
+
+def folded_strong_components(folded: Folded) -> DataFrame:
+    """``strong_components`` for the vertices that are left of a graph whose giant is already folded."""
+    with Workspace(folded.edges.sparkSession) as work:
+        labels = _strong_labels(work, folded.edges.where("src <> dst"), orders=1)
+        return folded.resized(_describe(work, structure.vertices(folded.edges), labels))
 
 
 def _strong_labels(work: Workspace, edges: DataFrame, orders: int) -> DataFrame:

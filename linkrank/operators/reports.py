@@ -7,7 +7,7 @@ from linkrank.functions.columns import double, named
 from linkrank.operators.graph import distinct_links, out_degrees
 from linkrank.parameters import DAMPING, check_count
 from linkrank.plans.ordering import top_per_group, top_rows, with_total_before
-from linkrank.plans.skew import lookup, lookup_ends
+from linkrank.plans.skew import lookup
 
 # Sums of doubles vary in their last digits from run to run; at this precision equal ranks tie.
 ORDER_DECIMALS = 6
@@ -69,7 +69,9 @@ def rank_contributors(
 def rank_sinks(ranks: DataFrame, edges: DataFrame, components: DataFrame) -> DataFrame:
     """The strong ``components`` that have an edge inside and none leaving, and the rank they trap."""
     membership = components.select("id", "component")
-    links = lookup_ends(distinct_links(edges), membership, sample_of=edges)
+    sent = lookup(edges.select("src", "dst"), membership.toDF("src", "src_component"), ["src"])
+    bundles = sent.groupBy("src_component", "dst").agg(*named(copies="count(*)"))
+    links = lookup(bundles, membership.toDF("dst", "dst_component"), ["dst"], sample_of=edges)
     ends = links.selectExpr(
         "stack(2, src_component, true, dst_component, false) AS (component, leaving)",
         "src_component = dst_component AS inside",

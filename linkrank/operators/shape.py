@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from linkrank.functions.columns import named
 from linkrank.operators import graph as structure
-from linkrank.operators.components import strong_components, weak_components
+from linkrank.operators.components import folded_strong_components, weak_components
 from linkrank.operators.giant import Folded, with_giant_folded
 from linkrank.operators.reachability import reached_from
 from linkrank.plans.layout import LinkGraph
@@ -27,8 +27,8 @@ def bow_tie(edges: DataFrame) -> DataFrame:
 
 def _regions(folded: Folded) -> DataFrame:
     edges, spark = folded.edges, folded.edges.sparkSession
-    strong, weak = side_by_side(spark, lambda: strong_components(edges), lambda: weak_components(edges))
-    core = folded.resized(strong).orderBy(F.desc("vertices"), "component").first()
+    strong, weak = side_by_side(spark, lambda: folded_strong_components(folded), lambda: weak_components(edges))
+    core = strong.orderBy(F.desc("vertices"), "component").first()
     if core is None:
         return weak.selectExpr("id", "'apart' AS region")
     piece = weak.where(F.col("id") == core.component).first().component

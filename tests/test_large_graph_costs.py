@@ -7,7 +7,7 @@ from pytest import approx
 
 from linkrank.jobs import refresh, resumable
 from linkrank.learning import block_links, links, spam, topics
-from linkrank.operators import block_walks, giant, hosts, partition, shape, sketches, variants, walks
+from linkrank.operators import block_walks, components, giant, hosts, partition, shape, sketches, variants, walks
 from linkrank.operators.power import PowerIteration, Surfer
 from linkrank.plans import blocks, layout, slots
 from linkrank.plans.blocks import Blocks
@@ -158,3 +158,13 @@ def test_weekly_ranks_do_not_merge_repeated_links(spark, writes):
     dated = edge_table(spark, IRREGULAR).selectExpr("*", "timestamp_seconds(0) AS seen_at")
     assert column(variants.weekly_pagerank(dated, steps=2)) == approx(brute_force.pagerank(IRREGULAR, 2))
     assert writes[0].rows == len(IRREGULAR)
+
+
+def test_strong_components_are_exact_though_the_search_for_the_giant_stops_early(spark, monkeypatch, writes):
+    edges = tangled_graph()
+    monkeypatch.setattr(blocks, "MIN_LINKS", len(edges))
+    monkeypatch.setattr(giant, "ROUNDS", 1)
+    monkeypatch.setattr(giant, "LOCAL_HOPS", 1)
+    assert rows(components.strong_components(edge_table(spark, edges))) == brute_force.strong_components(edges)
+    (folded,) = [table.metrics["size"] for table in writes if "head" in table.metrics]
+    assert 1 < folded < max(size for _, _, size in brute_force.strong_components(edges))
