@@ -1,13 +1,19 @@
 """Runs of vertices that each lead to exactly one other, crossed in logarithmically many passes."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from linkrank.functions import draws
 from linkrank.functions.columns import named
 from linkrank.plans.skew import lookup, lookup_ends
 from linkrank.plans.workspace import Stored, Workspace
 
 # Longer than any path without a cycle. Lengths inside a cycle stop doubling here.
 ENDLESS = 2**61
+# From this many pointers on, the first passes stop at anchors: one in ANCHOR_SPACING ids, chosen by hash.
+ANCHOR_ROWS = 250_000
+ANCHOR_SPACING = 8
+ANCHOR_PASSES = 4
 
 
 def follow_chains(work: Workspace, pointers: DataFrame, watch: str = "false", **merged: str) -> Stored:
@@ -16,6 +22,9 @@ def follow_chains(work: Workspace, pointers: DataFrame, watch: str = "false", **
     Every pass doubles their reach. Those that got there have ``ended``; the others lead into a cycle.
     Further columns are ``merged`` by SQL over a pointer's own and its head's, which are prefixed
     ``next_``. Passes go on while any pointer ends or meets the condition ``watch``.
+
+    Many pointers first gather at anchors, after which few of them are still another's head. Only those
+    take the later passes, and a last one brings all the others along.
     """
     columns = ["head", "gap", "ended", *merged]
     doubled = named(
@@ -25,13 +34,31 @@ def follow_chains(work: Workspace, pointers: DataFrame, watch: str = "false", **
         moved=f"NOT ended AND (next_ended IS NOT FALSE OR {watch})",
         **merged,
     )
-    state = work.save(pointers.selectExpr("*", "false AS ended"), moved="count(*)")
-    while state.metrics["moved"]:
-        heads = state.frame.selectExpr("id AS head", *[f"{name} AS next_{name}" for name in columns])
-        joined = lookup(state.frame, heads, ["head"], "left", size=state.rows)
-        spent, state = state, work.save(joined.select("id", *doubled), moved="count_if(moved)")
+
+    def jump(rows: DataFrame, known: Stored, size: int) -> DataFrame:
+        heads = known.frame.selectExpr("id AS head", *[f"{name} AS next_{name}" for name in columns])
+        return lookup(rows, heads, ["head"], "left", size=size).select("id", *doubled)
+
+    def replace(spent: Stored, rows: DataFrame) -> Stored:
+        stored = work.save(rows, moved="count_if(moved)")
         work.discard(spent)
-    return state
+        return stored
+
+    def finish(state: Stored) -> Stored:
+        while state.metrics["moved"]:
+            state = replace(state, jump(state.frame, state, state.rows))
+        return state
+
+    state = work.save(pointers.selectExpr("*", "false AS ended"), moved="count(*)")
+    if state.rows < ANCHOR_ROWS:
+        return finish(state)
+    waiting = F.expr(f"ended OR {draws.choice(str(ANCHOR_SPACING), 'head')} = 0")
+    for _ in range(ANCHOR_PASSES):
+        jumped = jump(state.frame.where(~waiting), state, state.rows)
+        state = replace(state, jumped.unionByName(state.frame.where(waiting), allowMissingColumns=True))
+    wanted = state.frame.where("NOT ended").selectExpr("head AS id").distinct()
+    leading = finish(work.save(state.frame.join(wanted, "id", "left_semi"), moved="count(*)"))
+    return replace(state, jump(state.frame, leading, state.rows))
 
 
 def find_series(work: Workspace, edges: DataFrame) -> Stored:

@@ -1,13 +1,25 @@
 """What the work on a large graph reads, sorts and shuffles."""
 
 import random
+from itertools import pairwise
 
 import pytest
 from pytest import approx
 
 from linkrank.jobs import refresh, resumable
 from linkrank.learning import block_links, links, spam, topics
-from linkrank.operators import block_walks, components, giant, hosts, partition, shape, sketches, variants, walks
+from linkrank.operators import (
+    block_walks,
+    chains,
+    components,
+    giant,
+    hosts,
+    partition,
+    shape,
+    sketches,
+    variants,
+    walks,
+)
 from linkrank.operators.power import PowerIteration, Surfer
 from linkrank.plans import blocks, layout, slots
 from linkrank.plans.blocks import Blocks
@@ -168,3 +180,15 @@ def test_strong_components_are_exact_though_the_search_for_the_giant_stops_early
     assert rows(components.strong_components(edge_table(spark, edges))) == brute_force.strong_components(edges)
     (folded,) = [table.metrics["size"] for table in writes if "head" in table.metrics]
     assert 1 < folded < max(size for _, _, size in brute_force.strong_components(edges))
+
+
+def test_few_pointers_take_the_later_passes_along_series(spark, monkeypatch, writes):
+    monkeypatch.setattr(chains, "ANCHOR_ROWS", 1)
+    ids = random.Random(6).sample(range(-5000, 5000), 500)
+    runs, rings = [ids[:300], ids[300:303]], [ids[303:305], ids[305:310], ids[310:]]
+    edges = [edge for run in runs + [ring + ring[:1] for ring in rings] for edge in pairwise(run)]
+    runs += [ring[ring.index(min(ring)) :] + ring[: ring.index(min(ring))] for ring in rings]
+    with Workspace(spark) as work:
+        found = rows(chains.find_series(work, edge_table(spark, edges)).frame)
+    assert found == sorted((page, run[0], position) for run in runs for position, page in enumerate(run))
+    assert sum(table.rows > len(ids) / 2 for table in writes) == 8
