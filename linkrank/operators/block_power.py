@@ -51,7 +51,7 @@ class BlockRanks:
         if self._state is None:
             self._state = self._loop.advance(blocks.table(self._start), 1).frame
         uneven = any(restart is None for _, _, restart, _ in self._rules.values())
-        messages, first = (self._state, 0) if self._begun is None or not steps else (self._begun, 1)
+        messages, first = (self._state, 0) if self._begun is None or tolerance or not steps else (self._begun, 1)
         for number in range(first, steps + 1):
             step = _step(self._rules, number, number == steps, previous, tolerance)
             state = [self._state] if number == steps or (number and uneven) else []
@@ -101,7 +101,7 @@ def _step(rules: Mapping[str, tuple], number: int, last: bool, previous: bool, t
         ranks = finish(note, mail, state, links) if number else {**note, "_move": np.array([np.inf])}
         if last:
             yield NOTE, {**state, **ranks, **{f"previous_{name}": state[name] for name in rules if previous}}
-        elif tolerance and number:
+        elif tolerance:
             yield NOTE, ranks
         if previous or not last:
             yield from begin(ranks, links)
