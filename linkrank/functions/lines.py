@@ -1,6 +1,6 @@
 """Expressions that take apart the ``value`` column of a text line."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # An id is an optional sign and ASCII digits. Only ASCII spaces and tabs pad or separate fields, and
@@ -12,13 +12,16 @@ BLANK = r"^[ \t]*+\z"
 COMMENT = r"^[ \t]*+#"
 
 
-def edge_ids(pattern: str) -> Column:
-    """The columns ``src`` and ``dst``; null if the line does not match or a number exceeds 64 bits."""
-    spaced = r"ltrim(replace(value, '\t', ' '))"
-    first = f"substring_index({spaced}, ' ', 1)"
-    second = f"substring_index(ltrim(substr({spaced}, length({first}) + 1)), ' ', 1)"
-    ids = F.expr(f"struct(try_cast({first} AS long) AS src, try_cast({second} AS long) AS dst)")
-    return _fields_of(F.when(F.col("value").rlike(pattern), ids))
+def with_edge_ids(lines: DataFrame, pattern: str) -> DataFrame:
+    """Add the columns ``src`` and ``dst``; null if the line does not match or a number exceeds 64 bits.
+
+    What both need gets a column of its own, as a generator would compute it anew for each use.
+    """
+    split = lines.withColumn("_spaced", F.expr(r"ltrim(replace(value, '\t', ' '))"))
+    split = split.withColumn("_first", F.expr("substring_index(_spaced, ' ', 1)"))
+    second = "substring_index(ltrim(substr(_spaced, length(_first) + 1)), ' ', 1)"
+    ids = F.expr(f"struct(try_cast(_first AS long) AS src, try_cast({second} AS long) AS dst)")
+    return split.select("*", _fields_of(F.when(F.col("value").rlike(pattern), ids))).drop("_spaced", "_first")
 
 
 def edge_labels() -> Column:

@@ -29,8 +29,10 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """
     lines = spark.read.text(path)
     if "file_name" in lines.columns:
-        parts = spark.read.schema("value string, file_name string").text(path)
-        return parts.selectExpr("file_name", "value", "file_name AS file")
+        # Listing the subfolders takes a task each, so it is repeated only if their names were not taken as text.
+        if ("file_name", "string") not in lines.dtypes:
+            lines = spark.read.schema("value string, file_name string").text(path)
+        return lines.selectExpr("file_name", "value", "file_name AS file")
     return lines.selectExpr(*LINE_COLUMNS, "_metadata.file_path AS file")
 
 
@@ -59,7 +61,7 @@ def parse_edge_list(lines: DataFrame) -> DataFrame:
 
 def _parse(lines: DataFrame, pattern: str, otherwise: Column) -> DataFrame:
     status = F.when(F.expr("src IS NOT NULL AND dst IS NOT NULL"), EDGE).otherwise(otherwise)
-    return lines.select("*", syntax.edge_ids(pattern)).withColumn("status", status)
+    return syntax.with_edge_ids(lines, pattern).withColumn("status", status)
 
 
 def accepted_lines(parsed: DataFrame, quarantine: str | None, ends: Sequence[str] = ("src", "dst")) -> DataFrame:
