@@ -16,6 +16,8 @@ HASH_SEED = np.int64(42)
 PRIMES = np.array(
     [0x9E3779B185EBCA87, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x85EBCA77C2B2AE63, 0x27D4EB2F165667C5], np.uint64
 )
+# The head of a double holds its sign, its exponent and the first bits of its fraction.
+DOUBLE_PARTS = np.dtype([("tail", "V6"), ("head", "<u2")])
 
 
 class Compressed(dict):
@@ -41,6 +43,47 @@ def unpack(cell: pa.BinaryScalar) -> Arrays:
     return {name: batch[name].values.to_numpy() for name in batch.schema.names}
 
 
+def compress_if_sparse(arrays: Arrays) -> Arrays:
+    """Mark the arrays as ``Compressed`` if over a third of their values are zeros."""
+    filled, size = (sum(map(measure, arrays.values())) for measure in (np.count_nonzero, len))
+    return Compressed(arrays) if 3 * filled < 2 * size else arrays
+
+
+def squeeze(table: np.ndarray) -> Arrays:
+    """Rows of doubles in a form that compresses well and loses no bit.
+
+    A row that repeats an earlier one only names that twin. The heads in a row tend to be alike, so
+    their differences are kept apart from the tails, which are noise to a compressor.
+    """
+    bits = np.ascontiguousarray(table, "<f8").view(np.uint64)
+    digests = bits @ (token(np.arange(bits.shape[1])).view(np.uint64) | 1)
+    _, first, groups = np.unique(digests, return_index=True, return_inverse=True)
+    twins = first[groups]
+    fresh = twins == np.arange(len(bits))
+    fresh[~fresh] = (bits[~fresh] != bits[twins[~fresh]]).any(axis=1)
+    parts = bits[fresh].view(DOUBLE_PARTS)
+    rises = np.diff(parts["head"], prepend=np.uint16(0)).T.ravel() + 128
+    return {
+        "fresh": np.packbits(fresh),
+        "twins": narrow((np.cumsum(fresh) - 1)[twins[~fresh]]),
+        "high": (rises >> 8).astype(np.uint8),
+        "low": rises.astype(np.uint8),
+        "tails": parts["tail"].flatten().view(np.uint8),
+    }
+
+
+def unsqueeze(arrays: Arrays, width: int) -> np.ndarray:
+    """The reverse of ``squeeze``, for rows of ``width`` doubles."""
+    rises = (arrays["high"].astype(np.uint16) << 8 | arrays["low"]) - 128
+    parts = np.empty((len(rises) // width, width), DOUBLE_PARTS)
+    parts["head"] = np.cumsum(rises.reshape(width, -1), axis=0, dtype=np.uint16).T
+    parts["tail"] = arrays["tails"].view("V6").reshape(-1, width)
+    fresh = np.unpackbits(arrays["fresh"], count=len(parts) + len(arrays["twins"])).view(bool)
+    picks = np.cumsum(fresh) - 1
+    picks[~fresh] = arrays["twins"]
+    return parts.view("<f8").take(picks, axis=0)
+
+
 def narrow(array: np.ndarray) -> np.ndarray:
     """Whole numbers from 0 on, in the smallest type that holds them."""
     return array.astype(np.min_scalar_type(-1 - int(array.max(initial=0))), copy=False)

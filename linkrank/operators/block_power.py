@@ -2,23 +2,34 @@
 
 Each block's dangling rank and largest move travel with its messages. Every block thus knows both totals
 at the next step, and any number of steps make one job.
+
+The messages of many surfers are most of what a job shuffles, so they are squeezed. Until a job's last step,
+the rank that they bring to vertices without links also travels as one sum, since only its total is used.
 """
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Mapping, Sequence
 from typing import TYPE_CHECKING
 
 import numpy as np
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
-from linkrank.plans.blocks import NOTE, receive, send
+from linkrank.functions.arrays import Arrays, Compressed, compress_if_sparse, squeeze, unsqueeze
+from linkrank.plans.blocks import NOTE, inbox, receive, send
 from linkrank.plans.layout import LinkGraph
 from linkrank.plans.workspace import Loop
 
 if TYPE_CHECKING:
     from linkrank.operators.power import Surfer
 
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+# With fewer surfers than this, smaller messages are not worth the time that it takes to make them.
+MANY_SURFERS = 3
+
 
 class BlockRanks:
     """Advances the ``ranks`` of a ``PowerIteration``, given the total restart weight of each surfer."""
@@ -53,7 +64,7 @@ class BlockRanks:
         uneven = any(restart is None for _, _, restart, _ in self._rules.values())
         messages, first = (self._state, 0) if self._begun is None or tolerance or not steps else (self._begun, 1)
         for number in range(first, steps + 1):
-            step = _step(self._rules, number, number == steps, previous, tolerance)
+            step = _step(self._rules, number, steps, previous, tolerance)
             state = [self._state] if number == steps or (number and uneven) else []
             messages = blocks.exchange(messages, step, *state, blocks.matrix)
         stored = self._loop.advance(messages, steps + 1).frame
@@ -65,17 +76,20 @@ class BlockRanks:
         return blocks.rows(self._state, ", ".join(columns))
 
 
-def _step(rules: Mapping[str, tuple], number: int, last: bool, previous: bool, tolerance: float):
-    """What a block does to finish step ``number`` of a job and begin the next, if one is to follow.
+def _step(rules: Mapping[str, tuple], number: int, steps: int, previous: bool, tolerance: float):
+    """What a block does to finish step ``number`` of a job of ``steps`` and begin the next, if one is to follow.
 
     The vertices' columns are its note at first. Later it gets them only for restart weights and at the end.
     """
+    last, many = number == steps, len(rules) >= MANY_SURFERS
 
-    def finish(note, mail, state, links):
+    def finish(note, mail, state, links, dead_ends):
         inflows = {name: np.zeros(len(links["fan_out"])) for name in rules}
         dangling, move = np.zeros(len(rules)), 0.0
         for sender, message in mail:
-            receive(links, sender, message, inflows)
+            receive(links, sender, dict(zip(rules, unsqueeze(message, len(rules)).T)) if many else message, inflows)
+            if "_dead_ends" in message:
+                dead_ends[sender] = message["_dead_ends"].copy()
             dangling += message["_dangling"]
             move = max(move, message["_move"][0])
         if move < tolerance:
@@ -87,23 +101,39 @@ def _step(rules: Mapping[str, tuple], number: int, last: bool, previous: bool, t
         move = max(np.abs(ranks[name] - note[name]).max() for name in rules) if tolerance else np.inf
         return {**ranks, "_taken": np.array([number]), "_move": np.array([move])}
 
-    def begin(ranks, links):
+    def begin(ranks, links, dead_ends):
         values, weights, dangling = {}, {}, []
         for name, (weight, *_) in rules.items():
             weights[name], out = links.get(f"weight_{weight}"), links.get(f"out_weight_{weight}", links["fan_out"])
             values[name] = ranks[name] / np.maximum(out, 1)
             dangling.append(ranks[name][out <= 0].sum())
         for receiver, sums in send(links, values, weights):
-            yield receiver, {**sums, "_dangling": np.array(dangling), "_move": ranks["_move"]}
+            news = {"_dangling": np.array(dangling), "_move": ranks["_move"]}
+            # The answer to this message finishes step ``number + 2``.
+            if many and not tolerance and number + 2 < steps:
+                news["_dead_ends"] = np.packbits(links["fan_out"][inbox(links, receiver)] == 0)
+            yield receiver, Compressed(_shrink(sums, dead_ends.get(receiver)), **news) if many else {**sums, **news}
 
     def step(_block, note, mail, *tables):
-        state, links = ({}, *tables)[-2:]
-        ranks = finish(note, mail, state, links) if number else {**note, "_move": np.array([np.inf])}
+        (state, links), dead_ends = ({}, *tables)[-2:], {}
+        ranks = finish(note, mail, state, links, dead_ends) if number else {**note, "_move": np.array([np.inf])}
         if last:
-            yield NOTE, {**state, **ranks, **{f"previous_{name}": state[name] for name in rules if previous}}
+            earlier = {f"previous_{name}": state[name] for name in rules if previous}
+            yield NOTE, compress_if_sparse({**state, **ranks, **earlier})
         elif tolerance:
             yield NOTE, ranks
         if previous or not last:
-            yield from begin(ranks, links)
+            yield from begin(ranks, links, dead_ends)
 
     return step
+
+
+def _shrink(sums: Arrays, dead_ends: np.ndarray | None) -> Arrays:
+    """Squeeze the sums for one block. Of the targets whose bit is set in ``dead_ends``, the first gets it all."""
+    table = np.stack(list(sums.values()))
+    if dead_ends is not None and len(ends := np.flatnonzero(np.unpackbits(dead_ends))):
+        for column in table:
+            total = column[ends].sum()
+            column[ends] = 0
+            column[ends[0]] = total
+    return squeeze(table.T)

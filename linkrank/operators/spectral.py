@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from linkrank.functions.columns import double, l2, named, zero_below
 from linkrank.parameters import STEPS, check_count
-from linkrank.plans.blocks import NOTE, inbox, receive, send
+from linkrank.plans.blocks import NOTE, inbox, links_to, receive, send
 from linkrank.plans.layout import CHAINED_STEPS, LinkGraph
 from linkrank.plans.workspace import Loop, Workspace
 
@@ -54,8 +54,9 @@ def _score_in_blocks(graph: LinkGraph, steps: int) -> DataFrame:
             hub, squares, copies = np.full(len(own["id"]), float(first)), float(first), links.get("weight_weight")
             for sender, message in mail:
                 part = slice(*links["link_cuts"][sender : sender + 2])
-                heard = message["value"][links["entries"][part]]
-                np.add.at(hub, links["sources"][part], heard if copies is None else heard * copies[part])
+                sources, entries = links_to(links, sender)
+                heard = message["value"][entries]
+                np.add.at(hub, sources, heard if copies is None else heard * copies[part])
                 squares += message["squares"][0]
             hub /= math.sqrt(squares)
             if last:

@@ -26,7 +26,17 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from linkrank.functions import draws
-from linkrank.functions.arrays import Arrays, Compressed, concatenate, narrow, pack, split, take, unpack
+from linkrank.functions.arrays import (
+    Arrays,
+    Compressed,
+    compress_if_sparse,
+    concatenate,
+    narrow,
+    pack,
+    split,
+    take,
+    unpack,
+)
 from linkrank.functions.columns import double
 from linkrank.session import derived_session
 
@@ -86,9 +96,9 @@ class Blocks:
 
         def arranged(_block, _note, mail, own):
             links = _sort_links(concatenate([nothing, *(part for _, part in mail)]), own["id"], borders)
-            yield NOTE, function(links)
+            yield NOTE, Compressed(function(links))
             for receiver, (low, high) in enumerate(pairwise(links["target_cuts"])):
-                yield receiver, {"id": links["targets"][low:high]}
+                yield receiver, Compressed(id=links["targets"][low:high])
 
         announced = self.exchange(self._deal(rows, "src", rows.sparkSession), arranged, self.ids)
         return self.keep(self.exchange(announced, _add_inbox, self.ids))
@@ -124,7 +134,7 @@ class Blocks:
 
         def ordered(_block, _note, mail):
             columns = concatenate(part for _, part in mail)
-            yield NOTE, take(columns, np.argsort(columns["id"]))
+            yield NOTE, compress_if_sparse(take(columns, np.argsort(columns["id"])))
 
         return self.exchange(self.deal(vertices), ordered)
 
@@ -195,7 +205,8 @@ def inbox(links: Arrays, sender: int) -> np.ndarray:
 def links_to(links: Arrays, receiver: int) -> tuple[np.ndarray, np.ndarray]:
     """For each link to the block ``receiver``, its source's position and its target's entry in the inbox there."""
     low, high = links["link_cuts"][receiver : receiver + 2]
-    return links["sources"][low:high].astype(np.intp), links["entries"][low:high].astype(np.intp)
+    firsts = np.unpackbits(links["firsts"][low // 8 : high // 8 + 1])[low % 8 :][: high - low]
+    return links["sources"][low:high].astype(np.intp), np.cumsum(firsts, dtype=np.intp) - 1
 
 
 def _borders(graph: LinkGraph, width: int) -> np.ndarray:
@@ -215,8 +226,9 @@ def _sort_links(links: Arrays, ids: np.ndarray, borders: np.ndarray) -> Arrays:
     """A block's links in the order of their targets.
 
     A link leaves the vertex at the position in ``sources``, for the one that ``entries`` picks among the
-    distinct ``targets`` in the receiving block. The cuts divide links and targets by that block. A
-    weight that is 1 throughout is left out.
+    distinct ``targets`` in the receiving block. The cuts divide links and targets by that block. In
+    ``firsts`` one bit marks each target's first link, which tells the entries too. A weight that is 1
+    throughout is left out.
     """
     by_source = np.argsort(links["src"])
     links["src"][by_source] = np.searchsorted(ids, links["src"][by_source])
@@ -231,6 +243,7 @@ def _sort_links(links: Arrays, ids: np.ndarray, borders: np.ndarray) -> Arrays:
         "id": ids,
         "sources": narrow(sources),
         "entries": narrow(entries),
+        "firsts": np.packbits(first),
         "targets": targets,
         "link_cuts": link_cuts,
         "target_cuts": target_cuts,
@@ -239,7 +252,7 @@ def _sort_links(links: Arrays, ids: np.ndarray, borders: np.ndarray) -> Arrays:
 
 
 def _as_matrix(links: Arrays) -> Arrays:
-    matrix = {name: links[name] for name in ("sources", "entries", "link_cuts")}
+    matrix = {name: links[name] for name in ("sources", "firsts", "link_cuts")}
     sources, size = links["sources"], len(links["id"])
     matrix["fan_out"] = narrow(np.bincount(sources, minlength=size))
     for name, weight in links.items():

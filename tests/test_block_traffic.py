@@ -1,14 +1,17 @@
 """How much the blocks of a large graph are handed, and how much they send."""
 
 import numpy as np
+import pytest
 
 import linkrank
 from linkrank.functions import arrays
+from linkrank.operators import variants
 from linkrank.plans import blocks, slots
 from linkrank.plans.layout import LinkGraph
 from linkrank.plans.workspace import Workspace
+from linkrank.session import local_table
 from linkrank.sources.edge_files import read_lines
-from tests.support import edge_table, rows, use_blocks, write_files
+from tests.support import edge_table, rows, same_in_blocks, use_blocks, write_files
 
 
 def test_late_walkers_make_only_their_own_blocks_read_links(spark, monkeypatch):
@@ -45,3 +48,29 @@ def test_parts_of_files_are_listed_once_and_keep_their_names(spark, monkeypatch,
     write_files(tmp_path / "file_name=a%3Ab", part="3 4")
     assert rows(read_lines(spark, str(tmp_path))) == [("007", "1 2", "007"), ("a:b", "3 4", "a:b")]
     assert len(listed) == 1
+
+
+def test_topics_send_pages_without_links_their_ranks_only_once(spark, monkeypatch):
+    draw, topics, leaves = np.random.default_rng(3), 8, 4000
+    targets = np.r_[draw.integers(0, 100, 1000), np.repeat(np.arange(100, 100 + leaves), 3)]
+    edges = edge_table(spark, list(zip(draw.integers(0, 100, len(targets)).tolist(), targets.tolist())))
+    starts = [(f"t{topic}", page, 1.0) for topic in range(topics) for page in (topic, 100 + topic)]
+    pages = local_table(spark, starts, "topic string, id long, weight double")
+    sent, message = spark.sparkContext.accumulator(0), blocks._message
+
+    def weighed(block, sender, content):
+        packed = message(block, sender, content)
+        sent.add(packed.nbytes if "_dangling" in content else 0)
+        return packed
+
+    monkeypatch.setattr(blocks, "_message", weighed)
+    same_in_blocks(monkeypatch, lambda: variants.topic_pagerank(edges, pages, steps=6))
+    assert 0 < sent.value < 3 * leaves * topics * 8
+
+
+@pytest.mark.parametrize("size", [0, 1, 500])
+def test_squeezed_rows_lose_no_bit(size):
+    draw = np.random.default_rng(size)
+    table = draw.choice([0.0, -0.0, 5e-324, 1 / 3, -1 / 3, 1e308, np.inf, np.nan], (size, 3))
+    packed = arrays.pack(arrays.Compressed(arrays.squeeze(table)))
+    assert arrays.unsqueeze(arrays.unpack(packed[0]), 3).tobytes() == table.tobytes()
