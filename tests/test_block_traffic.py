@@ -11,7 +11,7 @@ from linkrank.plans.layout import LinkGraph
 from linkrank.plans.workspace import Workspace
 from linkrank.session import local_table
 from linkrank.sources.edge_files import read_lines
-from tests.support import edge_table, rows, same_in_blocks, use_blocks, write_files
+from tests.support import edge_table, rows, same_in_blocks, tangled_graph, use_blocks, write_files
 
 
 def test_late_walkers_make_only_their_own_blocks_read_links(spark, monkeypatch):
@@ -74,3 +74,16 @@ def test_squeezed_rows_lose_no_bit(size):
     table = draw.choice([0.0, -0.0, 5e-324, 1 / 3, -1 / 3, 1e308, np.inf, np.nan], (size, 3))
     packed = arrays.pack(arrays.Compressed(arrays.squeeze(table)))
     assert arrays.unsqueeze(arrays.unpack(packed[0]), 3).tobytes() == table.tobytes()
+
+
+def test_a_trace_does_not_store_the_ranks_of_every_step(spark, monkeypatch, writes):
+    def trace():
+        writes.clear()
+        return variants.convergence_trace(edge_table(spark, tangled_graph()), steps=12)
+
+    same_in_blocks(monkeypatch, trace)
+    assert len(writes) == 7
+
+
+def test_a_trace_goes_on_after_all_static_rank_has_leaked(spark, monkeypatch):
+    same_in_blocks(monkeypatch, lambda: variants.convergence_trace(edge_table(spark, [(1, 2)]), steps=3, damping=1))
